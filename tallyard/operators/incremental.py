@@ -64,6 +64,7 @@ def refresh_summary(
     if not summary.has(load):
         touched = ledger.append(batch)
         summary.replace(touched, summarise(ledger.read(touched)), load)
+        ledger.compact()
 
 
 def upsert(

@@ -10,6 +10,8 @@ from tallyard.sources.scratch import materialize, materialize_measured
 
 _POINT = ["lon", "lat"]
 _BLOCK = [*_POINT, "first", "size"]
+_APPLICATION = ["choice", "site", "miles"]
+# How many sites a point lists at first. Only points that all of them turn away look further.
 _FIRST_CHOICES = 8
 
 
@@ -40,19 +42,20 @@ def stable_assignment(
     while True:
         judged, found = materialize_measured(
             _judge(blocks, capacity),
-            turned_away=F.bool_or(F.col("kept") < F.col("size")),
-            contested=F.bool_or("contested"),
-            out_of_choices=F.bool_or(F.col("site").isNull()),
+            turned_away=F.expr("any(kept < size)"),
+            contested=F.expr("any(contested)"),
+            out_of_choices=F.expr("any(site is null)"),
         )
         if not found["turned_away"]:
-            return _spread(members, member, judged).select(member, F.col("site").alias(site), "miles")
+            assigned = _hand_out(judged, members, member)
+            return assigned.select(member, F.col("site").alias(site), "miles")
         if found["contested"]:
             judged = materialize(_settle_by_id(judged, members, member))
         if found["out_of_choices"]:
             depth = min(4 * depth, site_count)
             further = _choices(judged.where(F.col("site").isNull()), sites, depth)
             choices = materialize(choices.unionByName(further))
-        blocks = _next_applications(judged, choices, capacity)
+        blocks = _next_applications(judged, choices)
 
 
 def _choices(points: DataFrame, sites: DataFrame, depth: int) -> DataFrame:
@@ -61,26 +64,26 @@ def _choices(points: DataFrame, sites: DataFrame, depth: int) -> DataFrame:
 
 
 def _judge(blocks: DataFrame, capacity: int) -> DataFrame:
-    """Add how many of each block its site has ``kept``.
+    """Add how many of each block its site has ``kept``, and whether that block ``fills`` the site.
 
     A block is ``contested`` if the last ``room`` of its site falls to several points at exactly the
     same distance, between which only the members' ids can decide.
     """
-    at_site = Window.partitionBy("site")
-    equally_far = at_site.orderBy("miles").rangeBetween(Window.currentRow, Window.currentRow)
-    size, point = F.col("size"), F.struct(*_POINT)
-    ahead = F.sum(size).over(at_site.orderBy("miles", *_BLOCK)) - size
-    rivals = F.sum(size).over(equally_far)
-    room = capacity - F.sum(size).over(at_site.orderBy("miles")) + rivals
-    several_points = F.min(point).over(equally_far) != F.max(point).over(equally_far)
-    applied = F.col("site").isNotNull()
-    kept = F.greatest(F.lit(0), F.least(size, capacity - ahead))
-    return blocks.withColumns(
-        {
-            "kept": F.when(applied, kept).otherwise(0),
-            "room": room,
-            "contested": applied & several_points & room.between(1, rivals - 1),
-        }
+    by_miles = "partition by site order by miles"
+    equally_far = f"{by_miles} range between current row and current row"
+    queued = blocks.selectExpr(
+        "*",
+        f"{capacity} - sum(size) over ({by_miles}, lon, lat, first) + size as free",
+        f"sum(size) over ({equally_far}) as rivals",
+        f"sum(size) over ({by_miles}) as no_farther",
+        f"min((lon, lat)) over ({equally_far}) != max((lon, lat)) over ({equally_far}) as mixed",
+    )
+    return queued.selectExpr(
+        *blocks.columns,
+        "if(site is null, 0, greatest(0, least(size, free))) as kept",
+        "free between 1 and size as fills",
+        f"{capacity} - no_farther + rivals as room",
+        "site is not null and mixed and room between 1 and rivals - 1 as contested",
     )
 
 
@@ -93,31 +96,24 @@ def _settle_by_id(judged: DataFrame, members: DataFrame, member: str) -> DataFra
     return judged.where(~F.col("contested")).unionByName(settled)
 
 
-def _next_applications(judged: DataFrame, choices: DataFrame, capacity: int) -> DataFrame:
+def _next_applications(judged: DataFrame, choices: DataFrame) -> DataFrame:
     """The kept parts where they are, and the rest at their next site that might take them.
 
     A part whose known choices are used up gets a null site.
     """
-    held = judged.where("kept > 0").withColumn("size", F.col("kept"))
-    held = held.select(*_BLOCK, "choice", "site", "miles")
-    full = held.groupBy("site").agg(F.sum("size").alias("load"), F.max("miles").alias("limit"))
-    promising = choices.join(full.where(F.col("load") >= capacity), "site", "left").where(
-        F.col("limit").isNull() | (F.col("miles") <= F.col("limit"))
-    )
-    turned_away = judged.where("kept < size").select(
-        *_POINT,
-        (F.col("first") + F.col("kept")).alias("first"),
-        (F.col("size") - F.col("kept")).alias("size"),
-        F.col("choice").alias("tried"),
+    held = judged.where("kept > 0").selectExpr(*_POINT, "first", "kept as size", *_APPLICATION)
+    turned_away = judged.where("kept < size").selectExpr(
+        *_POINT, "first + kept as first", "size - kept as size", "choice as tried"
     )
-    options = turned_away.join(promising, _POINT).where("choice > tried").select(*held.columns)
-    no_option = turned_away.withColumnRenamed("tried", "choice")
-    moved = first_per_key(
-        options.unionByName(no_option, allowMissingColumns=True),
-        _BLOCK,
-        [F.col("site").isNull(), "choice"],
+    full = judged.where("fills").selectExpr("site", "miles as farthest")
+    options = (
+        turned_away.join(choices, _POINT)
+        .join(full, "site", "left")
+        .where("choice > tried and (farthest is null or miles <= farthest)")
+        .select(*_BLOCK, *_APPLICATION)
+        .union(turned_away.selectExpr(*_BLOCK, "tried", "null", "null"))
     )
-    return held.unionByName(moved)
+    return held.union(first_per_key(options, _BLOCK, [F.isnull("site"), "choice"]))
 
 
 def _members_of(blocks: DataFrame, members: DataFrame, member: str) -> DataFrame:
@@ -128,7 +124,7 @@ def _members_of(blocks: DataFrame, members: DataFrame, member: str) -> DataFrame
     return numbered.join(blocks, _POINT).where(offset.between(0, F.col("size") - 1)).drop("_number")
 
 
-def _spread(members: DataFrame, member: str, blocks: DataFrame) -> DataFrame:
+def _hand_out(blocks: DataFrame, members: DataFrame, member: str) -> DataFrame:
     """Hand each member its block's site. Only points that were split need their members in order."""
     parts = F.count("*").over(Window.partitionBy(*_POINT))
     blocks = materialize(blocks.select(*_BLOCK, "site", "miles", (parts > 1).alias("split")))

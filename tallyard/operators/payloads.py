@@ -7,7 +7,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Spark reads on after an error inside a field; only this column gives that away.
+    "columnNameOfCorruptRecord": "_damaged",
+}
 _END = "_end_of_payload"
 
 
@@ -56,8 +61,10 @@ def _with_content(rows: DataFrame, payload: str, data_type: str) -> DataFrame:
     """Add ``_content``: the payload as a struct or map, null unless it is a JSON object."""
     # Spark stops reading after the first value and would accept `{"a": 1} junk`. Inside a list,
     # ahead of a closing marker, the marker is only reached if the payload is exactly one value.
-    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":""}}]'))
-    parsed = rows.withColumn("_parsed", F.from_json(listed, f"array<{data_type}>", _STRICT))
-    complete = (F.array_size("_parsed") == 2) & F.get("_parsed", 1)[_END].isNotNull()
+    wrapped = F.concat(F.lit('{"_values":['), payload, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"_values array<{data_type}>, _damaged string", _STRICT)
+    values = F.col("_parsed._values")
+    sound = F.isnull("_parsed._damaged") & (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
     # Filters cannot be pushed through a generator, below which each would parse the payload again.
-    return parsed.withColumn("_content", F.explode(F.array(F.when(complete, F.get("_parsed", 0)))))
+    content = F.explode(F.array(F.when(sound, F.get(values, 0))))
+    return rows.withColumn("_parsed", parsed).withColumn("_content", content)

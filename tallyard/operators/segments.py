@@ -5,6 +5,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.scratch import materialize_counted
 
 _SEED = 1
@@ -16,14 +17,15 @@ def k_means_segments(
     rows: DataFrame, features: str, segments: int, weight: str | None = None
 ) -> DataFrame:
     """Replace the vectors in ``features`` by a ``segment`` from 1, learnt by k-means."""
-    rows, count = materialize_counted(rows)
+    # The starting centres are drawn by position, so a fixed layout makes a run repeatable.
+    labels = rows.drop(features).columns
+    laid_out = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*labels))
+    rows, count = materialize_counted(laid_out.sortWithinPartitions(*labels))
     if count == 0 or segments == 1:
-        return rows.drop(features).withColumn("segment", F.lit(1))
-    learner = KMeans(
-        featuresCol=features, predictionCol="segment", k=segments, seed=_SEED, maxIter=_MAX_ITERATIONS
-    )
+        return rows.select(*labels, F.lit(1).alias("segment"))
+    learner = KMeans(featuresCol=features, k=segments, seed=_SEED, maxIter=_MAX_ITERATIONS)
     model = (learner.setWeightCol(weight) if weight else learner).fit(rows)
-    return model.transform(rows).drop(features).withColumn("segment", F.col("segment") + 1)
+    return model.transform(rows).select(*labels, (F.col("prediction") + 1).alias("segment"))
 
 
 def with_indicators(rows: DataFrame, words: str, features: str) -> DataFrame:

@@ -9,10 +9,13 @@ from tallyard.functions.geo import direction, miles_between, unit_vector
 from tallyard.functions.numbers import sum_where
 from tallyard.operators.proximity import as_sites, within_miles
 from tallyard.sources.readers import literal_table
-from tallyard.sources.scratch import materialize, materialize_measured
+from tallyard.sources.scratch import materialize
 
 Centre = tuple[float, float]
 
+# Rounding leaves the centre of a single point up to this far from it.
+_SAME_POINT_MILES = 1e-9
+
 
 def add_sites_greedily(
     points: DataFrame, point: str, weight: str, count: int, tie_miles: float
@@ -28,43 +31,35 @@ def add_sites_greedily(
     """
     points = materialize(points.select(point, weight, "lon", "lat", "current_miles"))
     candidates = as_sites(points.select(F.col(point).alias("candidate"), "lon", "lat"))
-    helpful = within_miles(points, candidates, F.col("current_miles"))
+    tasks = points.sparkSession.sparkContext.defaultParallelism
+    helpful = within_miles(points.repartition(tasks, point), candidates, F.col("current_miles"))
+    # Every candidate is among these with its own point, even if it saves nothing.
     helpful = materialize(helpful.select(point, "candidate", "miles"))
 
-    picks, distances = [], [F.col("current_miles")]
-    for _ in range(count):
-        current = points.select(point, weight, distances[-1].alias("current_miles"))
-        savings = (
-            helpful.join(materialize(current) if picks else current, point)
-            .where("miles < current_miles")
-            .groupBy("candidate")
-            .agg(F.sum(F.col(weight) * F.expr("current_miles - miles")).alias("saving"))
-        )
-        offers = candidates.where(~F.col("candidate").isin(picks)).join(savings, "candidate", "left")
-        offers, best = materialize_measured(offers.fillna(0, ["saving"]), saving=F.max("saving"))
-        if best["saving"] is None:
+    schema = f"pick int, {point} bigint, total_miles double, gained bigint"
+    outcome, picks = literal_table(points.sparkSession, schema), []
+    saving = F.sum(F.col(weight) * F.expr("greatest(current_miles - miles, 0)")).alias("saving")
+    while len(picks) < count:
+        open_offers = helpful.where(~F.col("candidate").isin(picks)).join(points, point)
+        offers = open_offers.groupBy("candidate").agg(saving)
+        best = offers.select(F.max("saving")).scalar()
+        winner = offers.where(F.col("saving") >= best - tie_miles).agg(F.min("candidate")).first()[0]
+        if winner is None:
             break
-        tied = offers.where(F.col("saving") >= best["saving"] - tie_miles)
-        winner = tied.orderBy("candidate").first()
-        to_winner = miles_between("lon", "lat", F.lit(winner.site_lon), F.lit(winner.site_lat))
-        picks.append(winner.candidate)
-        distances.append(F.least(distances[-1], to_winner))
-
-    if not picks:
-        schema = f"pick int, {point} bigint, total_miles double, gained bigint"
-        return literal_table(points.sparkSession, schema)
-    steps = [
-        F.struct(F.lit(number), F.lit(chosen).cast("bigint"), before.alias("a"), after.alias("b"))
-        for number, (chosen, before, after) in enumerate(zip(picks, distances, distances[1:]), 1)
-    ]
-    return (
-        points.select(weight, F.inline(F.array(*steps)).alias("pick", point, "before", "after"))
-        .groupBy("pick", point)
-        .agg(
-            F.sum(F.col(weight) * F.col("after")).alias("total_miles"),
-            sum_where(F.col("after") < F.col("before"), weight).alias("gained"),
+        picks.append(winner)
+        helped = helpful.where(F.col("candidate") == winner).drop("candidate")
+        points = materialize(
+            points.join(helped, point, "left").select(
+                point,
+                weight,
+                F.least("current_miles", "miles").alias("current_miles"),
+                F.expr("miles < current_miles").alias("gained"),
+            )
         )
-    )
+        total = F.sum(F.col(weight) * F.col("current_miles"))
+        gained = sum_where(F.col("gained"), weight)
+        outcome = outcome.union(points.select(F.lit(len(picks)), F.lit(winner), total, gained))
+    return outcome
 
 
 def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
@@ -96,16 +91,17 @@ def spherical_k_means(
         miles_between(mass_lon, mass_lat, "centre_lon", "centre_lat").alias("drift"),
         F.max(F.struct("miles", "lon", "lat")).alias("outlier"),
     ]
-    centres = list(centres)
+    centres, wanted = list(centres), len(centres)
     while centres:
         assigned = with_nearest_centre(points, centres)
         clusters = sorted(
             assigned.groupBy("centre", "centre_lon", "centre_lat").agg(*measures).collect()
         )
-        unused = len(centres) - len(clusters)
-        if not unused and max(cluster.drift for cluster in clusters) <= tolerance_miles:
-            break
-        outliers = sorted((c.outlier for c in clusters if c.outlier.miles > 0), reverse=True)
+        unserved = [c.outlier for c in clusters if c.outlier.miles > _SAME_POINT_MILES]
+        additions = sorted(unserved, reverse=True)[: wanted - len(clusters)]
+        settled = all(cluster.drift <= tolerance_miles for cluster in clusters)
+        if settled and not additions:
+            return [(cluster.centre_lon, cluster.centre_lat) for cluster in clusters]
         centres = [tuple(cluster.mass) for cluster in clusters]
-        centres += [(outlier.lon, outlier.lat) for outlier in outliers[:unused]]
+        centres += [(outlier.lon, outlier.lat) for outlier in additions]
     return centres

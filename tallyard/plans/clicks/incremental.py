@@ -13,11 +13,10 @@ from tallyard.functions import all_known
 from tallyard.functions.dates import day_of, month_of, week_of
 from tallyard.operators.incremental import pending_loads, refresh_summary
 from tallyard.plans.clicks.log import (
-    ADD_TO_CART,
-    CHECKOUT,
     ENVELOPE,
     EVENT_SCHEMA,
     FIELDS,
+    KEY_ACTIONS,
     SEARCH,
     VIEW,
     clicks_named,
@@ -27,8 +26,6 @@ from tallyard.plans.clicks.log import (
 from tallyard.sources.scratch import scratch_path
 from tallyard.sources.tables import StoredTable
 
-KEY_ACTIONS = (SEARCH, VIEW, ADD_TO_CART, CHECKOUT)
-
 _DAILY_TOTALS = (
     "event_day date, num_events bigint, num_unique_sessions bigint, num_searches bigint, "
     "num_recipe_views bigint, last_load date"

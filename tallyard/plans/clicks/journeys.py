@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import day_of
+from tallyard.functions.dates import day_of, week_of
 from tallyard.functions.text import clean
+from tallyard.operators.cohorts import cohort_cells, cohort_counts
 from tallyard.operators.events import split_visits
 from tallyard.operators.graphs import page_rank
 from tallyard.operators.payloads import with_payload_fields
@@ -15,6 +16,7 @@ from tallyard.plans.clicks.log import (
     ADD_TO_CART,
     CHECKOUT,
     CLICK_LOG,
+    KEY_ACTIONS,
     PAYLOAD,
     SEARCH,
     VIEW,
@@ -71,6 +73,16 @@ def inactivity_visits(spark: SparkSession, source: str, gap_minutes: int = 30) -
     return split_visits(events, "user_id", "event_timestamp", gap_minutes * 60)
 
 
+def visitor_retention(spark: SparkSession, source: str, weeks: int = 8) -> DataFrame:
+    """Per week of a shop user's first key action, how many take another in each week after."""
+    log = read_click_log(spark, source, ["user_id", "event_timestamp"])
+    week = week_of("event_timestamp").alias("event_week")
+    activity = materialize(clicks_named(log, KEY_ACTIONS).select("user_id", week).distinct())
+    members = activity.groupBy("user_id").agg(F.min("event_week").alias("signup_week"))
+    cells = cohort_cells(cohort_counts(members, activity, weeks))
+    return cells.withColumnRenamed("signup_week", "first_week")
+
+
 def search_term_report(spark: SparkSession, source: str) -> DataFrame:
     """Per search term, its searches and sessions, and how often a recipe view came next."""
     clicks = clicks_named(read_click_log(spark, source, _IN_SESSION), [SEARCH, VIEW], ["query"])

@@ -28,6 +28,8 @@ SEARCH = "search"
 VIEW = "view_recipe"
 ADD_TO_CART = "add_to_cart"
 CHECKOUT = "checkout"
+# The events that make a user count as active.
+KEY_ACTIONS = (SEARCH, VIEW, ADD_TO_CART, CHECKOUT)
 
 
 def read_click_log(spark: SparkSession, source: str, required: Sequence[str] = ()) -> DataFrame:

@@ -147,6 +147,19 @@ select user_id, visit::int visit_number, min(moment) visit_start, max(moment) vi
 from numbered group by all
 """
 
+VISITOR_RETENTION = f"""
+with {CLICKS},
+visitors as (
+    select user_id, list(distinct {sunday("event_day")}) as weeks from clicks
+    where user_id is not null and event_day is not null
+        and event in ('search', 'view_recipe', 'add_to_cart', 'checkout')
+    group by user_id
+)
+select list_min(weeks) first_week, count(*) cohort_size, n::int week_num,
+    count(*) filter (list_contains(weeks, list_min(weeks) + 7 * n::int)) active_users
+from visitors, range(9) numbers(n) group by all
+"""
+
 SEARCH_TERM_REPORT = f"""
 with {CLICKS},
 steps as (

@@ -1,6 +1,7 @@
 """Learning what normal traffic looks like: how it grows, and which sessions are not people."""
 
 import logging
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +22,8 @@ BASELINE_DAYS = 28
 
 # How far the upper quartile of a normal distribution lies above its median, in deviations.
 _QUARTILE_DEVIATIONS = 0.6745
-# Most sessions are alike in small whole numbers, which would make the learnt deviation 0.
-_LEAST_DEVIATION = 0.5
+# If most sessions tie at 1, the learnt deviation is 0. It is never taken as less than the step to 2.
+_LEAST_DEVIATION = math.log1p(2) - math.log1p(1)
 
 
 def session_forecast(
@@ -103,7 +104,7 @@ def automated_session_detection(
             F.count("*").alias("active_hours"),
         )
     )
-    traits = [F.log("events_per_active_minute"), F.log("active_hours")]
+    traits = [F.log1p("events_per_active_minute"), F.log1p("active_hours")]
     quartiles = sessions.select([F.percentile_approx(trait, [0.5, 0.75]) for trait in traits]).first()
     haste, endurance = map(_deviation, traits, quartiles)
     score = F.greatest(haste, endurance)

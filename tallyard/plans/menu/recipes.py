@@ -25,7 +25,7 @@ _DOUBT = 3
 
 def read_tagged_recipes(spark: SparkSession, source: str) -> DataFrame:
     """Every recipe with its id, name, and the sorted set of its cleaned ``tags``."""
-    recipes = spread_small_table(read_table(spark, source, "recipe"), "recipe_id")
+    recipes = _read_recipes(spark, source)
     return recipes.select("recipe_id", "recipe_name", tag_set("tag_list").alias("tags"))
 
 
@@ -36,7 +36,7 @@ def suggestion_order() -> list[Column]:
 
 def recipe_tag_index(spark: SparkSession, source: str) -> DataFrame:
     """Per tag as written, how often and on how many recipes it occurs, and the recipe to suggest."""
-    mentions = flatten_tags(read_table(spark, source, "recipe"), "tag_list", "recipe_tag")
+    mentions = flatten_tags(_read_recipes(spark, source), "tag_list", "recipe_tag")
     counts = mentions.groupBy("recipe_tag").agg(
         F.count("*").alias("mentions"), F.count_distinct("recipe_id").alias("recipes")
     )
@@ -93,6 +93,10 @@ def recipe_tag_model(spark: SparkSession, source: str, proposals: int = 3) -> Da
     return judged.select("recipe_id", "place", "held_out", "tag", "score")
 
 
+def _read_recipes(spark: SparkSession, source: str) -> DataFrame:
+    return spread_small_table(read_table(spark, source, "recipe"), "recipe_id")
+
+
 def _learn_rules(examples: DataFrame, per_word: int) -> DataFrame:
     """For each ``word`` its likeliest tags, with their ``place`` and ``score``."""
     uses = examples.groupBy("word").agg(F.count("*").alias("uses"))

@@ -17,8 +17,8 @@ from tallyard.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# What a viewer from another taste group counts for. It orders the recipes a group never viewed.
-_OUTSIDER_WEIGHT = 0.01
+# What any viewer counts for beside one from the group. It orders the recipes a group never viewed.
+_OVERALL_WEIGHT = 0.01
 
 
 def recipe_recommender(
@@ -30,7 +30,7 @@ def recipe_recommender(
 ) -> DataFrame:
     """Suggest to each user the unseen recipes that users of similar taste view most.
 
-    Users are grouped by the tags of the recipes they viewed before ``cutoff``. Each group ranks all
+    Users are grouped by the tags of the recipes they viewed before ``cutoff``. Each group ranks
     recipes once, so no user is ever scored against the whole catalogue. Later views only serve to
     log the hit rate, beside that of suggesting the most-viewed recipes to everyone.
     """
@@ -43,10 +43,15 @@ def recipe_recommender(
     )
     seen = first_views.where("earlier").drop("earlier")
     users = materialize(_taste_groups(seen, recipes, groups))
-    suggested = materialize(_best_unseen(users, seen, groups, suggestions))
+    audiences = materialize(seen.join(users, "user_id").groupBy("segment", "recipe_id").count())
+    everyone = F.lit(0)
+    overall = materialize(_ranked(audiences.withColumn("segment", everyone)))
+    ranking = _group_rankings(audiences, overall, users, suggestions)
+    suggested = materialize(_best_unseen(users, ranking, seen, suggestions))
 
     later = first_views.where("not earlier").join(users, "user_id", "left_semi")
-    most_viewed = _best_unseen(users.withColumn("segment", F.lit(1)), seen, 1, suggestions)
+    tested = users.join(later, "user_id", "left_semi").withColumn("segment", everyone)
+    most_viewed = _best_unseen(materialize(tested), overall, seen, suggestions)
     logger.info(
         "hit rate: %s; most-viewed recipes: %s",
         hit_rate(suggested, later),
@@ -71,22 +76,33 @@ def _taste_groups(seen: DataFrame, recipes: DataFrame, groups: int) -> DataFrame
     return viewed.join(segments, "user_id", "left").fillna(1, ["segment"])
 
 
-def _best_unseen(users: DataFrame, seen: DataFrame, groups: int, count: int) -> DataFrame:
-    """Per user, the first ``count`` recipes of their group's ranking that they have not seen."""
-    audiences = materialize(seen.join(users, "user_id").groupBy("segment", "recipe_id").count())
-    overall = (
-        audiences.groupBy("recipe_id")
-        .agg((F.sum("count") * _OUTSIDER_WEIGHT).alias("count"))
-        .withColumn("segment", F.explode(F.sequence(F.lit(1), F.lit(groups))))
-    )
-    scores = audiences.unionByName(overall).groupBy("segment", "recipe_id")
-    scores = materialize(scores.agg(F.sum("count").alias("score")))
-    ranking = with_total_before(scores, ["segment"], [F.desc("score"), "recipe_id"], F.lit(1), "turn")
+def _group_rankings(
+    audiences: DataFrame, overall: DataFrame, users: DataFrame, count: int
+) -> DataFrame:
+    """Per group, its own recipes and as many of the most viewed as its busiest user could need."""
+    busiest = users.groupBy("segment").agg(F.max("viewed").alias("viewed"))
+    reserves = _with_turns(busiest, count).join(overall.drop("segment"), "turn")
+    contenders = audiences.join(reserves["segment", "recipe_id"], ["segment", "recipe_id"], "full")
+    weight = F.coalesce("count", F.lit(0)) + F.col("score") * _OVERALL_WEIGHT
+    weighted = contenders.join(overall["recipe_id", "score"], "recipe_id")
+    return _ranked(weighted.withColumn("count", weight))
+
 
-    # Even if all that a user has seen heads the ranking, this far down it holds enough others.
-    turns = F.explode(F.sequence(F.lit(0), F.col("viewed") + count - 1))
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Per ``segment`` and recipe, the summed counts as ``score``, and its ``turn`` from 0."""
+    scores = materialize(counts.groupBy("segment", "recipe_id").agg(F.sum("count").alias("score")))
+    return with_total_before(scores, ["segment"], [F.desc("score"), "recipe_id"], F.lit(1), "turn")
+
+
+def _with_turns(users: DataFrame, count: int) -> DataFrame:
+    """Even if all that a user has viewed heads a ranking, these turns hold ``count`` others."""
+    return users.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("viewed") + count - 1)))
+
+
+def _best_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, count: int) -> DataFrame:
+    """Per user, the first ``count`` recipes of their group's ranking that they have not seen."""
     unseen = (
-        users.withColumn("turn", turns)
+        _with_turns(users, count)
         .join(ranking, ["segment", "turn"])
         .join(seen, ["user_id", "recipe_id"], "left_anti")
     )

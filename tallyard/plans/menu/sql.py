@@ -31,6 +31,23 @@ select customer_id, email, first_name, tags[1] food_pref_1, tags[2] food_pref_2,
 from answers join mentions on recipe_tag = tags[1] group by all order by email nulls last
 """
 
+MAILING_EXCLUSION_AUDIT = f"""
+with {NETWORK}
+select case
+        when customer_id in (select customer_id from ({SUGGEST_RECIPES})) then 'mailed'
+        when not exists (from homes where customer_id = c.customer_id) then 'no_address'
+        when not exists (
+            from homes join entries using (city, state) where customer_id = c.customer_id
+        ) then 'unlisted_place'
+        when not exists (
+            from customer_survey join recipe_tags using (tag_id)
+            where is_active and customer_id = c.customer_id
+        ) then 'no_preference'
+        else 'no_recipe' end outcome,
+    count(*) customers
+from customer_data c group by outcome
+"""
+
 CUSTOMER_PREFERENCES_WIDE = f"""
 with {_TAGS}
 select customer_id, len(tags) pref_count, tags[1] food_pref_1, tags[2] food_pref_2,

@@ -8,17 +8,26 @@ from tallyard.operators.geocoding import PLACE, gazetteer_entries, geocode
 from tallyard.operators.itemsets import contained_itemsets, subsets
 from tallyard.operators.ranking import first_per_key, top_n, top_n_wide
 from tallyard.operators.tags import match_by_tag
+from tallyard.operators.validation import first_fault
 from tallyard.plans.menu.preferences import SHOWN_PREFERENCES, read_preferences
 from tallyard.plans.menu.recipes import read_tagged_recipes, suggestion_order
 from tallyard.sources.readers import read_tables
 from tallyard.sources.reports import write_report
 from tallyard.sources.scratch import materialize
 
+_MAILING_SOURCES = (
+    "customer_data",
+    "customer_address",
+    "us_cities",
+    "customer_survey",
+    "recipe_tags",
+    "recipe",
+)
+
 
 def suggest_recipes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the mailing list: each customer's first preferences, and a recipe with the first."""
-    names = ["customer_data", "customer_address", "us_cities", "customer_survey", "recipe_tags"]
-    mailing = build_suggestions(*read_tables(spark, source, *names, "recipe"))
+    mailing = build_suggestions(*read_tables(spark, source, *_MAILING_SOURCES))
     return write_report(mailing, output, [F.asc_nulls_last("email"), "customer_id"])
 
 
@@ -57,6 +66,24 @@ def build_suggestions(
     return suggested.withColumnRenamed("recipe_name", "suggested_recipe")
 
 
+def mailing_exclusion_audit(spark: SparkSession, source: str) -> DataFrame:
+    """How many customers are on the mailing list, and at which step each of the others drops out."""
+    tables = read_tables(spark, source, *_MAILING_SOURCES)
+    customers, addresses, cities, answers, tags, _ = tables
+    listed = gazetteer_entries(cities)
+    steps = {
+        "no_address": addresses,
+        "unlisted_place": geocode(addresses, listed, "customer_city", "customer_state", "left_semi"),
+        "no_preference": answers.where("is_active").join(tags, "tag_id", "left_semi"),
+        "no_recipe": build_suggestions(*tables),
+    }
+    for name, rows in steps.items():
+        passed = rows.select("customer_id", F.lit(True).alias(name)).distinct()
+        customers = customers.join(passed, "customer_id", "left")
+    outcome = F.coalesce(first_fault({name: F.isnull(name) for name in steps}), F.lit("mailed"))
+    return customers.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("customers"))
+
+
 def best_matching_recipes(spark: SparkSession, source: str) -> DataFrame:
     """For each customer, the recipe that carries most of their three shown preferences.
 

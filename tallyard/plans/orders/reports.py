@@ -10,6 +10,7 @@ from tallyard.functions.dates import day_of
 from tallyard.functions.numbers import money
 from tallyard.functions.text import clean
 from tallyard.operators.ranking import joined_by_place, top_n_summary, top_n_wide
+from tallyard.operators.skew import skew_join
 from tallyard.sources.readers import read_table, read_tables
 from tallyard.sources.reports import write_report
 from tallyard.sources.scratch import materialize, materialize_counted
@@ -64,14 +65,10 @@ def build_urgent_order_report(
     are fetched for a shortlist of recent customers, which spares their shuffle, and for everyone
     only if too few of those turn out to have any.
     """
-    urgent = _urgent_orders(orders)
-    in_segment = customer.where(clean("c_mktsegment") == SEGMENT)
-    summaries = _summarise_orders(urgent, ["customer_key"], price_order).join(
-        in_segment, F.col("customer_key") == F.col("c_custkey"), "left_semi"
-    )
+    summaries = _segment_summaries(customer, orders, price_order)
 
     def with_parts(customers: DataFrame) -> DataFrame:
-        theirs = urgent.join(customers, "customer_key", "left_semi")
+        theirs = _urgent_orders(orders).join(customers, "customer_key", "left_semi")
         lines = _lines(lineitem).join(materialize(theirs["customer_key", "order_key"]), "order_key")
         order = [
             F.desc_nulls_last("spent"),
@@ -87,6 +84,23 @@ def build_urgent_order_report(
     return report.orderBy(*_recency())
 
 
+def urgent_order_differences(spark: SparkSession, source: str) -> DataFrame:
+    """The automobile customers whose urgent total depends on how prices are ordered, and by how much.
+
+    It explains why figures move when a report switches from ``text_asc`` to ``highest``.
+    """
+    customer, orders = read_tables(spark, source, "customer", "orders")
+    dearest, as_text = (
+        _segment_summaries(customer, orders, price_order).drop("last_order_date")
+        for price_order in ("highest", "text_asc")
+    )
+    return (
+        dearest.join(as_text.toDF("customer_key", "text_total", "text_orders"), "customer_key")
+        .withColumn("understated_by", F.col("total_spent") - F.col("text_total"))
+        .where(F.col("understated_by") != 0)
+    )
+
+
 def top_orders_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per customer and priority, the order count and the total, keys and date of the dearest three."""
     keys = ["customer_key", "priority"]
@@ -102,10 +116,9 @@ def top_orders_summary(spark: SparkSession, source: str) -> DataFrame:
 def top_parts_wide(spark: SparkSession, source: str) -> DataFrame:
     """Per customer, the three distinct parts they spent most on in urgent orders, as columns."""
     orders, lineitem = read_tables(spark, source, "orders", "lineitem")
+    lines = _lines(lineitem).where(F.col("part_key").isNotNull())
     spending = (
-        _lines(lineitem)
-        .where(F.col("part_key").isNotNull())
-        .join(_urgent_orders(orders), "order_key")
+        skew_join(lines, _urgent_orders(orders), ["order_key"])
         .groupBy("customer_key", "part_key")
         .agg(F.sum("quantity").alias("quantity"), F.sum("spent").alias("spent"))
     )
@@ -137,6 +150,12 @@ def _lines(lineitem: DataFrame) -> DataFrame:
     )
 
 
+def _segment_summaries(customer: DataFrame, orders: DataFrame, order: PriceOrder) -> DataFrame:
+    in_segment = customer.where(clean("c_mktsegment") == SEGMENT)
+    summaries = _summarise_orders(_urgent_orders(orders), ["customer_key"], order)
+    return summaries.join(in_segment, F.col("customer_key") == F.col("c_custkey"), "left_semi")
+
+
 def _summarise_orders(orders: DataFrame, keys: Sequence[str], price_order: PriceOrder) -> DataFrame:
     by_price = {
         "highest": F.desc_nulls_last("price"),

@@ -51,6 +51,23 @@ URGENT_ORDER_REPORT = _URGENT_ORDER_REPORT.format(by_price="price desc")
 
 URGENT_ORDER_REPORT_TEXT_ORDER = _URGENT_ORDER_REPORT.format(by_price="price::varchar")
 
+URGENT_ORDER_DIFFERENCES = f"""
+with {TYPED_ORDERS},
+placed as (
+    select *,
+        row_number() over (partition by customer_key order by price desc nulls last, order_key) a,
+        row_number() over (partition by customer_key order by price::varchar, order_key) b
+    from typed_orders join customer on c_custkey = customer_key
+    where priority = '1-urgent' and trim(lower(c_mktsegment), ' ') = 'automobile'
+)
+select customer_key, (sum(price) filter (a <= 3))::decimal(22,2) total_spent,
+    string_agg(order_key, ',' order by a) filter (a <= 3) order_numbers,
+    (sum(price) filter (b <= 3))::decimal(22,2) text_total,
+    string_agg(order_key, ',' order by b) filter (b <= 3) text_orders,
+    total_spent - text_total understated_by
+from placed group by customer_key having understated_by <> 0
+"""
+
 TOP_ORDERS_SUMMARY = f"""
 with {TYPED_ORDERS}
 select customer_key, priority, count(*) order_count,

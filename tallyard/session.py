@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Recording where each column expression was written makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A day of streaming state does not fit the heap.

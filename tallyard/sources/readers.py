@@ -1,18 +1,19 @@
 """Reading the source tables by name."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tallyard.sources.schemas import conform
+from tallyard.sources.schemas import conform, parse_schema
 
 CATALOG_PREFIX = "catalog:"
 
 # The usual size of a Parquet row group, the smallest piece that one task can read.
-_SPLIT_BYTES = 128 * 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -33,13 +34,13 @@ def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFram
 
 
 def spread_small_table(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a table of a few small files out to all cores, ahead of costly work on each row.
+    """Deal a table that one task might read alone out to all cores, ahead of costly work per row.
 
     A table that splits into enough tasks by itself is returned as it is, and never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > cores // 2 * _SPLIT_BYTES or len(rows.inputFiles()) > cores // 2:
+    if size > _ROW_GROUP_BYTES or len(rows.inputFiles()) > cores // 2:
         return rows
     return rows.repartition(cores, *by)
 
@@ -48,12 +49,10 @@ def literal_table(
     spark: SparkSession, schema: str | StructType, rows: Sequence[Sequence] = ()
 ) -> DataFrame:
     """A few rows of job parameters, or none, as a table that needs no Python worker."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-        for row in rows or [[None] * len(fields)]
-    ]
-    table = spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    fields = parse_schema(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(fields))
+    table = spark.range(1, numPartitions=1).select(F.inline(parsed))
     return table if rows else table.where(F.lit(False))
 
 

@@ -1,5 +1,7 @@
 """The columns and types that the jobs expect of each source table."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,29 +64,36 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it in an unusable type."""
 
 
+@cache
+def parse_schema(columns: str) -> T.StructType:
+    return T.StructType.fromDDL(columns)
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table`` in their declared types; other columns are left out.
 
     Raises one ``SchemaError`` that names every column at fault.
     """
-    stored = {field.name.lower(): field.dataType for field in rows.schema}
+    if rows.schema.simpleString() == parse_schema(SCHEMAS[table]).simpleString():
+        return rows
+    stored_types = {field.name.lower(): field.dataType for field in rows.schema}
     columns, faults = [], []
-    for field in T.StructType.fromDDL(SCHEMAS[table]):
-        if field.name not in stored:
-            faults.append(f"{field.name} is missing")
-        elif (value := _convert(F.col(field.name), stored[field.name], field.dataType)) is None:
-            found, declared = stored[field.name].simpleString(), field.dataType.simpleString()
-            faults.append(f"{field.name} is {found}, not {declared}")
+    for field in parse_schema(SCHEMAS[table]):
+        name, declared, stored = field.name, field.dataType, stored_types.get(field.name)
+        if stored is None:
+            faults.append(f"{name} is missing")
+        elif stored.simpleString() == declared.simpleString():
+            columns.append(name)
+        elif (converted := _convert(F.col(name), stored, declared)) is not None:
+            columns.append(converted.alias(name))
         else:
-            columns.append(value.alias(field.name))
+            faults.append(f"{name} is {stored.simpleString()}, not {declared.simpleString()}")
     if faults:
         raise SchemaError(f"{table}: " + "; ".join(faults))
     return rows.select(*columns)
 
 
 def _convert(value: Column, stored: T.DataType, declared: T.DataType) -> Column | None:
-    if stored.simpleString() == declared.simpleString():
-        return value
     if isinstance(stored, _CASTABLE.get(declared, ())):
         return value.cast(declared)
     if isinstance(stored, T.TimestampType) and declared == T.TimestampNTZType():

@@ -16,11 +16,12 @@ from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.sources.folders import Folder
 from tallyard.sources.readers import literal_table
-from tallyard.sources.schemas import SchemaError
+from tallyard.sources.schemas import SchemaError, parse_schema
 
 
 class Load(NamedTuple):
@@ -47,7 +48,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = parse_schema(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._summary = summary
         self._listings = Folder(spark, f"{path}/listings")
@@ -74,12 +75,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the given ones."""
-        writes = self._current()["partitions"]
-        folders = [
-            f"{self.path}/data/write={write}/{self.partition_by}={partition}"
-            for partition in sorted(writes if partitions is None else set(partitions))
-            for write in writes.get(partition, [])
-        ]
+        folders = self._folders(self.partitions() if partitions is None else partitions)
         if not folders:
             return literal_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
@@ -105,18 +101,51 @@ class StoredTable:
         self._listing = after
         return filled
 
+    def compact(self, most_writes: int = 32) -> None:
+        """Rewrite the partitions that are scattered over more than ``most_writes`` folders."""
+        writes = self._current()["partitions"]
+        if scattered := [name for name in writes if len(writes[name]) > most_writes]:
+            self.replace(scattered, self.read(scattered))
+
+    def unlisted_folders(self) -> list[str]:
+        """The folders of superseded and unfinished updates.
+
+        They can be expired once no job that started before this call is still running.
+        """
+        data, listed = f"{self.path}/data", set(self._folders(self.partitions()))
+        writes = [f"{data}/{name}" for name in Folder(self.spark, data).names()]
+        folders = [
+            f"{write}/{self.partition_by}={partition}"
+            for write in writes
+            for partition in self._partitions_in(write)
+        ]
+        return [folder for folder in folders if folder not in listed]
+
+    def _folders(self, partitions: Iterable[str]) -> list[str]:
+        writes = self._current()["partitions"]
+        return [
+            f"{self.path}/data/write={write}/{self.partition_by}={partition}"
+            for partition in sorted(set(partitions))
+            for write in writes.get(partition, [])
+        ]
+
+    def _partitions_in(self, write: str) -> list[str]:
+        prefix = f"{self.partition_by}="
+        names = Folder(self.spark, write).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         rows = rows.select(*self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise SchemaError(f"{rows.schema.simpleString()} does not fit {self.path}")
         if self._summary:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+            # By a hash, or Spark would fold this into an earlier shuffle and shrink it to one task.
+            tasks = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(tasks, F.xxhash64(self.partition_by))
         else:
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(path)
-        prefix = f"{self.partition_by}="
-        names = Folder(self.spark, path).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return self._partitions_in(path)
 
     def _current(self) -> dict:
         while self._listings.holds(name := _listing_name(self._listing["number"] + 1)):

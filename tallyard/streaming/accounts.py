@@ -97,6 +97,7 @@ def follow_plan_history(
         affected = materialize(decisive.join(changed, "billable_id", "left_semi"))
         rebuilt = periods(affected, "billable_id", "updated_at", "plan")
         upsert(history.with_bucket(rebuilt), load, history, overwrite_keys(["billable_id"]))
+        records.compact()
 
     feed.each_batch(feed.read(spark, "billing"), f"{output}/checkpoint", store)
     return history.rows()

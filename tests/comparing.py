@@ -1,4 +1,4 @@
-"""Comparing a job's result with DuckDB SQL over the same tables."""
+"""Comparing results with DuckDB SQL over the same tables, or with rows worked out in Python."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -50,6 +50,23 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after the DataFrame has been collected, as it was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in result.collect()]
+
+
+def miles(a: Sequence[float], b: Sequence[float]) -> float:
+    """The distance between two (lon, lat) points."""
+    north, east = math.radians(b[1] - a[1]), math.radians(b[0] - a[0])
+    narrowing = math.cos(math.radians(a[1])) * math.cos(math.radians(b[1]))
+    term = math.sin(north / 2) ** 2 + narrowing * math.sin(east / 2) ** 2
+    return 2 * 6371008.8 * math.asin(math.sqrt(min(term, 1))) / 1609
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.5f}" for value in row if isinstance(value, float)]
