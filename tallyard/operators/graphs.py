@@ -37,7 +37,8 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = ("source", "target")
     proper = edges.where(F.col("source") != F.col("target"))
-    return materialize_counted(proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
+    ordered = proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+    return materialize_counted(ordered.distinct())
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -70,23 +71,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``nodes`` is one column of distinct ids. A node passes its score on in proportion to the
     ``weight`` of its edges, or evenly to all nodes if it has none.
     """
-    nodes, count = materialize_counted(nodes.toDF("node"))
-    outgoing = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
-    shares = edges.join(outgoing, "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing") * damping).alias("share")
+    # The iterations join on numbers, which is much cheaper than on ids that may be text.
+    numbered = nodes.toDF("node").withColumn("number", F.monotonically_increasing_id())
+    numbered, count = materialize_counted(numbered)
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    senders = materialize(outgoing.join(numbered.toDF("source", "sender"), "source"))
+    shares = (
+        edges.join(senders, "source")
+        .join(numbered.toDF("target", "number"), "target")
+        .select("sender", "number", (F.col("weight") / F.col("outgoing") * damping).alias("share"))
     )
     # An empty link to itself keeps a node that nobody links to in every iteration's result.
-    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    links = shares.union(numbered.select("number", "number", F.lit(0.0)))
+    # With a node's incoming links side by side, their sum is nearly done before each shuffle.
+    links = materialize(links.hint("rebalance", "number"))
 
-    # A score is what arrived over links plus an even part, which is whatever the links did not carry.
-    received, even_part = nodes.withColumn("received", F.lit(0.0)), 1 / max(count, 1)
+    # A score is what arrived over links, plus an even part of whatever the links did not carry.
+    received, even_part = numbered.select("number", F.lit(0.0).alias("received")), 1 / max(count, 1)
     for _ in range(iterations):
         passed = (F.col("received") + even_part) * F.col("share")
         received, measures = materialize_measured(
-            links.join(received.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
+            links.join(received.withColumnRenamed("number", "sender"), "sender")
+            .groupBy("number")
             .agg(F.sum(passed).alias("received")),
             carried=F.coalesce(F.sum("received"), F.lit(0.0)),
         )
         even_part = (1 - measures["carried"]) / max(count, 1)
-    return received.select("node", (F.col("received") + even_part).alias("score"))
+    score = (F.col("received") + even_part).alias("score")
+    return numbered.join(received, "number").select("node", score)

@@ -5,6 +5,7 @@ and be run again: finished loads are skipped, and an unfinished one has left not
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +44,16 @@ def pending_loads(
 
 
 def equal_slices(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
-    """All rows in ``count`` consecutive ranges of ``by`` of about equal size, nulls first."""
-    if count == 1:
-        return [rows]
+    """All rows in up to ``count`` consecutive ranges of ``by`` of about equal size, nulls first."""
     shares = [number / count for number in range(1, count)]
-    cuts = rows.select(F.percentile_approx(by, shares).cast("array<string>")).first()[0] or []
-    limits = [F.lit(cut).cast(rows.schema[by].dataType) for cut in cuts]
-    number = sum((F.when(F.col(by) > limit, 1).otherwise(0) for limit in limits), F.lit(0))
-    return [rows.where(number == wanted) for wanted in range(count)]
+    # As text, because Python would read a time in its own time zone.
+    cuts = shares and rows.select(F.percentile_approx(by, shares).cast("array<string>")).first()[0]
+    if not cuts:
+        return [rows]
+    value, limits = F.col(by), [F.lit(cut).cast(rows.schema[by].dataType) for cut in cuts]
+    between = [(value > low) & (value <= high) for low, high in pairwise(limits)]
+    ranges = [value.isNull() | (value <= limits[0]), *between, value > limits[-1]]
+    return [rows.where(inside) for inside in ranges]
 
 
 def refresh_summary(
@@ -88,11 +91,12 @@ def touched_partitions(batch: DataFrame, table: StoredTable) -> tuple[DataFrame,
 
 
 def overwrite_keys(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A ``merge`` in which the batch's rows replace the stored rows with the same, even null, key."""
+    """A ``merge`` in which the batch replaces the stored rows with its keys; null is a key."""
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(batch[key]) for key in keys]
-        return stored.join(batch, same_key, "left_anti").unionByName(batch)
+        replaced = batch.select(*keys).distinct()
+        same_key = [stored[key].eqNullSafe(replaced[key]) for key in keys]
+        return stored.join(replaced, same_key, "left_anti").unionByName(batch)
 
     return merge
 

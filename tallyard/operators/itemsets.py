@@ -58,15 +58,21 @@ def contained_itemsets(rows: DataFrame, items: str, wanted: DataFrame, max_items
             F.collect_set(F.element_at("itemset", -1)).alias("_next")
         )
     )
-    level, found = rows.withColumn("itemset", F.slice(items, 1, 0)), []
-    for _ in range(max_items):
-        level = (
-            level.join(extensions, "itemset")
-            .withColumn("_item", F.explode(F.array_intersect("_next", items)))
-            .select(*rows.columns, F.array_append("itemset", F.col("_item")).alias("itemset"))
+
+    def extended(level: DataFrame, by: Column) -> DataFrame:
+        longer = F.array_append("itemset", F.col("_item")).alias("itemset")
+        return level.withColumn("_item", F.explode(by)).select(*rows.columns, longer)
+
+    singles = extensions.where("size(itemset) = 0").select(F.explode("_next").alias("_item"))
+    levels = [
+        extended(rows.withColumn("itemset", _empty_set()), F.col(items)).join(
+            singles, F.get("itemset", 0) == F.col("_item"), "left_semi"
         )
-        found.append(level)
-    return reduce(DataFrame.unionByName, found)
+    ]
+    while len(levels) < max_items:
+        extensible = levels[-1].join(extensions, "itemset")
+        levels.append(extended(extensible, F.array_intersect("_next", items)))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _empty_set() -> Column:

@@ -125,7 +125,7 @@ def _members_of(blocks: DataFrame, members: DataFrame, member: str) -> DataFrame
 
 
 def _hand_out(blocks: DataFrame, members: DataFrame, member: str) -> DataFrame:
-    """Hand each member its block's site. Only points that were split need their members in order."""
+    """Hand each member its block's site. Only split points need their members in order."""
     parts = F.count("*").over(Window.partitionBy(*_POINT))
     blocks = materialize(blocks.select(*_BLOCK, "site", "miles", (parts > 1).alias("split")))
     whole = members.join(blocks.where(~F.col("split")), _POINT)

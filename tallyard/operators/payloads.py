@@ -64,7 +64,8 @@ def _with_content(rows: DataFrame, payload: str, data_type: str) -> DataFrame:
     wrapped = F.concat(F.lit('{"_values":['), payload, F.lit(f',{{"{_END}":""}}]}}'))
     parsed = F.from_json(wrapped, f"_values array<{data_type}>, _damaged string", _STRICT)
     values = F.col("_parsed._values")
-    sound = F.isnull("_parsed._damaged") & (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+    complete = (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+    sound = complete & F.isnull("_parsed._damaged")
     # Filters cannot be pushed through a generator, below which each would parse the payload again.
     content = F.explode(F.array(F.when(sound, F.get(values, 0))))
     return rows.withColumn("_parsed", parsed).withColumn("_content", content)

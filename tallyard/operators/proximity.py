@@ -46,11 +46,11 @@ def nearest_sites(
     """Each distinct point row with its ``k`` nearest sites, their ``miles`` and rank ``choice``.
 
     Equally distant sites are ordered by their ``tie_break`` column; without one they share a rank
-    and all stay.
+    and all stay. The sites are read twice, so materialize them.
     """
     if tie_break:
         sites = top_n(sites, ["site_lon", "site_lat"], [tie_break], k, "_place").drop("_place")
-    filed = _filed_sites(materialize(sites))
+    filed = _filed_sites(sites)
 
     # Any cell with k sites bounds the search: they all lie within the far corner of their box.
     boxes = filed.groupBy("_cell").agg(
@@ -133,7 +133,8 @@ def _filed_sites(sites: DataFrame) -> DataFrame:
 
 def _pairs_in_reach(points: DataFrame, filed: DataFrame) -> DataFrame:
     level = f"cast(least(floor(log2(4 / _reach)), {_FINEST_LEVEL}) as int)"
-    probes = points.withColumn("_reach", F.col("_reach") + _SLACK).withColumn("_level", F.expr(level))
+    probes = points.withColumn("_reach", F.col("_reach") + _SLACK)
+    probes = probes.withColumn("_level", F.expr(level))
     for axis in _AXES:
         span = f"sequence({_index(f'{axis} - _reach')}, {_index(f'{axis} + _reach')})"
         probes = probes.withColumn(f"_cell{axis}", F.explode(F.expr(span)))

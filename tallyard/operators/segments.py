@@ -30,14 +30,15 @@ def k_means_segments(
 
 def with_indicators(rows: DataFrame, words: str, features: str) -> DataFrame:
     """Add a vector with a 1 for each of a row's ``words``, for a small vocabulary."""
-    return CountVectorizer(inputCol=words, outputCol=features, binary=True).fit(rows).transform(rows)
+    vectorizer = CountVectorizer(inputCol=words, outputCol=features, binary=True)
+    return vectorizer.fit(rows).transform(rows)
 
 
 def word_profiles(uses: DataFrame, key: str, word: str) -> DataFrame:
     """Per key, a unit vector ``profile`` of its mix of words, in which rare words count for more.
 
-    Words are hashed, and count with the logarithm of their uses. So neither an open vocabulary nor a
-    very busy key can make a profile large.
+    Words are hashed, and count with the logarithm of their uses. So neither an open vocabulary nor
+    a very busy key can make a profile large.
     """
     hashed = F.pmod(F.xxhash64(word), F.lit(_PROFILE_FEATURES)).alias("word")
     emphasis = (F.floor(F.log2("count")) + 1).cast("int")

@@ -18,11 +18,11 @@ _MISS_RATE = 0.005
 
 
 def similar_sets(rows: DataFrame, key: str, items: str, threshold: float, n: int) -> DataFrame:
-    """Up to ``n`` other rows (``similar``) per row, whose Jaccard ``similarity`` reaches a threshold.
+    """Per row, up to ``n`` ``similar`` rows whose Jaccard ``similarity`` reaches a threshold.
 
     Equal sets are folded into one before any matching. Among short sets the search is exact: a row
-    gets ``n`` matches if it has that many. Pairs with a long set are found with a chance of at least
-    99.5%. Every reported similarity is exact.
+    gets ``n`` matches if it has that many. Pairs with a long set are found with a chance of at
+    least 99.5%. Every reported similarity is exact.
     """
     members = materialize(rows.select(key, F.col(items).alias("items")).where("size(items) > 0"))
     # One key more than needed, as a row's own is of no use to it.
@@ -70,8 +70,8 @@ def _sharing_a_subset(sets: DataFrame, longest: int, threshold: float, n: int) -
     Whether a shared subset is enough depends only on the three sizes. So all sets of one size that
     offer a subset are equally good partners, and ``n`` + 1 of them stand in for any number.
     """
-    level = sets.select("set", "size", F.transform("items", lambda i: F.xxhash64(i)).alias("hashes"))
-    level = level.withColumns(
+    hashes = F.transform("items", lambda item: F.xxhash64(item)).alias("hashes")
+    level = sets.select("set", "size", hashes).withColumns(
         {
             "subset": F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)),
             "kept": F.col("size"),
@@ -81,7 +81,7 @@ def _sharing_a_subset(sets: DataFrame, longest: int, threshold: float, n: int) -
     levels = [level]
     for _ in range(_spare_items(longest, threshold)):
         level = (
-            level.where(((F.col("kept") - 1) / F.col("size") >= threshold))
+            level.where((F.col("kept") - 1) / F.col("size") >= threshold)
             .where("dropped < size - 1")
             .withColumn("dropped", F.expr("explode(sequence(dropped + 1, size - 1))"))
             .withColumns({"subset": F.expr("subset ^ hashes[dropped]"), "kept": F.col("kept") - 1})
@@ -98,19 +98,17 @@ def _sharing_a_subset(sets: DataFrame, longest: int, threshold: float, n: int) -
 def _long_matches(sets: DataFrame, longest_short: int, threshold: float, n: int) -> DataFrame:
     """Matches that involve a long set, by banded MinHash (Broder, 1997).
 
-    A set first tries a few members of each of its buckets, which settles crowds of near copies. Only
-    if that leaves it short does it try the other members.
+    A set first tries a few members of each of its buckets, which settles crowds of near copies.
+    Only if that leaves it short does it try the other members.
     """
     bands = math.ceil(-math.log(_MISS_RATE) / threshold**_BAND_HASHES)
     minima = [
         F.expr(f"array_min(transform(items, item -> xxhash64(item, band, {row})))")
         for row in range(_BAND_HASHES)
     ]
-    filed = materialize(
-        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).select(
-            F.xxhash64(*minima).alias("bucket"), "set", (F.col("size") > longest_short).alias("long")
-        )
-    )
+    is_long = (F.col("size") > longest_short).alias("long")
+    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    filed = materialize(banded.select(F.xxhash64(*minima).alias("bucket"), "set", is_long))
 
     def compare(seekers: DataFrame, partners: DataFrame) -> DataFrame:
         partners = partners.select(*filed.columns).toDF("bucket", "other", "other_long")
@@ -124,7 +122,7 @@ def _long_matches(sets: DataFrame, longest_short: int, threshold: float, n: int)
 
 
 def _measured(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs that are truly similar: set, items, similarity and the other set's keys."""
+    """The truly similar pairs, once each: set, items, similarity and the other set's keys."""
     others = sets.select("set", "items", "keys").toDF("other", "other_items", "keys")
     shared = F.size(F.array_intersect("items", "other_items"))
     similarity = shared / (F.size("items") + F.size("other_items") - shared)

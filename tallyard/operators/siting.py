@@ -43,7 +43,8 @@ def add_sites_greedily(
         open_offers = helpful.where(~F.col("candidate").isin(picks)).join(points, point)
         offers = open_offers.groupBy("candidate").agg(saving)
         best = offers.select(F.max("saving")).scalar()
-        winner = offers.where(F.col("saving") >= best - tie_miles).agg(F.min("candidate")).first()[0]
+        tied = offers.where(F.col("saving") >= best - tie_miles)
+        (winner,) = tied.select(F.min("candidate")).first()
         if winner is None:
             break
         picks.append(winner)

@@ -17,6 +17,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Use ahead of a sketch, so that one per core has to be merged and not one per file."""
+    spark = rows.sparkSession
+    # With dynamic allocation, the cores present at this moment may be only a few.
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the rows of hot keys, or ``None`` if no key is hot.
 
@@ -27,7 +34,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = F.xxhash64(*keys)
     tracked = F.lit(_TRACKED_KEYS)
     total, leaders = (
-        rows.coalesce(spark.sparkContext.defaultParallelism)
+        one_task_per_core(rows)
         .agg(F.count("*"), F.call_function("approx_top_k", fingerprint, tracked, tracked))
         .first()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def within_edits(
     rows: DataFrame, text: str, known: DataFrame, name: str, keys: Sequence[str], max_edits: int
 ) -> DataFrame:
-    """Each row with the ``known`` rows of the same keys whose ``name`` is few ``edits`` from ``text``.
+    """Each row with the ``known`` rows of its keys whose ``name`` is few ``edits`` from its text.
 
     A name is cut into one piece more than there may be edits, so one piece survives unharmed, close
     to its own position (Li, Deng, Wang and Feng, "Pass-Join", 2011). Only texts that contain such a
@@ -25,8 +25,9 @@ def within_edits(
     )
     # Some unharmed piece has at most as many edits before it as there are pieces before it, and
     # likewise after it, which limits how far it can have shifted.
-    growth = F.length(text) - F.col("_length")
-    lengths = F.sequence(F.greatest(F.length(text) - max_edits, F.lit(0)), F.length(text) + max_edits)
+    length = F.length(text)
+    growth = length - F.col("_length")
+    lengths = F.sequence(F.greatest(length - max_edits, F.lit(0)), length + max_edits)
     probes = (
         rows.withColumn("_length", F.explode(lengths))
         .withColumn("_piece", each_piece)

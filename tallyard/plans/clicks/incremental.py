@@ -57,7 +57,7 @@ def key_action_rollup(
     output: str | None = None,
     actions: Sequence[str] = KEY_ACTIONS,
 ) -> DataFrame:
-    """Bring the per-user, per-day table of key actions up to date, one load per month of arrival."""
+    """Bring each user's daily key actions up to date, one load per month of arrival."""
     output = output or scratch_path(spark, "key-actions")
     ledger_schema = f"{_ACTION}, event_id bigint, received_at timestamp_ntz"
     ledger = StoredTable(spark, f"{output}/deliveries", ledger_schema, "event_date")

@@ -18,8 +18,9 @@ LOADED = "loaded"
 def ingest_click_files(spark: SparkSession, feed: Feed, table: str, quarantine: str) -> DataFrame:
     """Load the JSON-lines files not yet loaded, and account for everything stored so far.
 
-    Sound rows go to ``table``, by event day, and the others to ``quarantine`` with their reason, all
-    unchanged and with repeats kept. The result counts the stored rows by arrival day and outcome.
+    Sound rows go to ``table``, by event day, and the others to ``quarantine`` with their reason,
+    all unchanged and with repeats kept. The result counts the stored rows by arrival day and
+    outcome.
     """
     columns = SCHEMAS[CLICK_LOG]
     events = StoredTable(spark, table, f"{columns}, event_day date", "event_day")

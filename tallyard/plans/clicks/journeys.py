@@ -117,7 +117,7 @@ def viewed_next_recipes(spark: SparkSession, source: str, top: int = 3) -> DataF
 def recipe_rank(
     spark: SparkSession, source: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Score every viewed recipe by where browsing leads, with PageRank on the moves between them."""
+    """Score viewed recipes by where browsing leads, with PageRank on the moves between them."""
     views = _session_views(spark, source)
     edges = materialize(_moves(views).toDF("source", "target", "weight"))
     scores = page_rank(views.select("recipe_id").distinct(), edges, iterations, damping)

@@ -60,7 +60,7 @@ def daily_event_rollup(
 def daily_event_rollup_named(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Write the daily rollup with the top recipe's name, for the days on which it is a known one."""
+    """Write the daily rollup with the top recipe's name, for days led by a known recipe."""
     return daily_event_rollup(spark, source, output, with_names=True)
 
 

@@ -224,8 +224,9 @@ from (
 PAYLOAD_KEY_PROFILE = f"""
 with {CLICKS}
 select entry.key payload_key,
-    case entry.type when 'VARCHAR' then 'string' when 'BOOLEAN' then 'boolean' when 'NULL' then 'null'
-        when 'ARRAY' then 'array' when 'OBJECT' then 'object' else 'number' end value_type,
+    case entry.type when 'VARCHAR' then 'string' when 'BOOLEAN' then 'boolean'
+        when 'NULL' then 'null' when 'ARRAY' then 'array' when 'OBJECT' then 'object'
+        else 'number' end value_type,
     count(*) deliveries, min(received_at)::date first_day, max(received_at)::date last_day
 from clicks, json_each(payload) entry group by all
 """

@@ -22,7 +22,7 @@ BASELINE_DAYS = 28
 
 # How far the upper quartile of a normal distribution lies above its median, in deviations.
 _QUARTILE_DEVIATIONS = 0.6745
-# If most sessions tie at 1, the learnt deviation is 0. It is never taken as less than the step to 2.
+# If most sessions tie at 1, the learnt deviation is 0, so the step from 1 to 2 is its floor.
 _LEAST_DEVIATION = math.log1p(2) - math.log1p(1)
 
 
@@ -86,9 +86,9 @@ def automated_session_detection(
     """Tell robots and kiosks from people, by how far each session lies from the typical one.
 
     A robot clicks much faster than people do, and a kiosk's session is active in many more hours.
-    What is typical is learnt from the log itself, without labels: a log-normal distribution for each
-    of the two, fitted to the quartiles, which the automated minority cannot move. ``score`` is the
-    larger deviation from them.
+    What is typical is learnt from the log itself, without labels: a log-normal distribution for
+    each of the two, fitted to the quartiles, which the automated minority cannot move. ``score`` is
+    the larger deviation from them.
     """
     log = read_table(spark, source, CLICK_LOG).where(all_known("session_id", "event_timestamp"))
     events = log.select("session_id", "event_timestamp", "event_id").distinct()
@@ -105,8 +105,8 @@ def automated_session_detection(
         )
     )
     traits = [F.log1p("events_per_active_minute"), F.log1p("active_hours")]
-    quartiles = sessions.select([F.percentile_approx(trait, [0.5, 0.75]) for trait in traits]).first()
-    haste, endurance = map(_deviation, traits, quartiles)
+    quartiles = [F.percentile_approx(trait, [0.5, 0.75]) for trait in traits]
+    haste, endurance = map(_deviation, traits, sessions.select(quartiles).first())
     score = F.greatest(haste, endurance)
     kind = F.when(score <= threshold, "person").when(haste > endurance, "robot").otherwise("kiosk")
     return sessions.withColumns({"score": score, "kind": kind, "is_automated": score > threshold})

@@ -15,7 +15,8 @@ with {NETWORK}
 select customer_id, first_name || ' ' || last_name customer_name, supplier_id, miles supplier_miles,
     (select count(*) from customer_survey s where s.customer_id = c.customer_id and is_active)
         food_pref_count,
-    (select count(distinct session_id) from website_activity where user_id = c.customer_id) sessions,
+    (select count(distinct session_id) from website_activity where user_id = c.customer_id)
+        sessions,
     (select max(event_timestamp) from website_activity where user_id = c.customer_id) last_seen
 from customer_data c left join customer_routes using (customer_id)
 """
@@ -37,6 +38,7 @@ reachable(customer_id, origin) as (
     union
     select there, origin from reachable join links on here = customer_id where origin < there
 )
-select customer_id, min(origin) household_id, count(*) over (partition by min(origin)) household_size
+select customer_id, min(origin) household_id,
+    count(*) over (partition by min(origin)) household_size
 from reachable group by customer_id
 """

@@ -12,12 +12,17 @@ from tallyard.operators.geocoding import (
     hub_names,
     unique_places,
     with_hub_distances,
-    with_place,
 )
 from tallyard.operators.proximity import as_sites, diameters, within_miles
 from tallyard.operators.ranking import first_per_key
 from tallyard.operators.spelling import within_edits
-from tallyard.plans.delivery.network import HUBS, IMPACTED_AREAS, Network, Place
+from tallyard.plans.delivery.network import (
+    HUBS,
+    IMPACTED_AREAS,
+    Network,
+    Place,
+    addresses_per_place,
+)
 from tallyard.sources.readers import read_tables
 from tallyard.sources.scratch import materialize
 
@@ -77,7 +82,7 @@ def ambiguous_places(spark: SparkSession, source: str) -> DataFrame:
     counts = entries.groupBy(*PLACE).agg(F.count("*").alias("entries"))
     repeated = materialize(counts.where("entries > 1"))
     spreads = diameters(entries.join(repeated, PLACE, "left_semi"), PLACE, "spread_miles")
-    residents = _addresses_per_place(addresses).join(repeated, PLACE, "left_semi")
+    residents = addresses_per_place(addresses).join(repeated, PLACE, "left_semi")
     return (
         repeated.join(spreads, PLACE, "left")
         .join(residents, PLACE, "left")
@@ -91,7 +96,7 @@ def fuzzy_geocode(spark: SparkSession, source: str, max_edits: int = 2) -> DataF
     """City spellings that match no place, each with the closest name in its state, if any."""
     addresses, cities = read_tables(spark, source, "customer_address", "us_cities")
     names = gazetteer_entries(cities).groupBy(*PLACE).agg(F.min("city_id").alias("city_id"))
-    spellings = _addresses_per_place(addresses).where("city != '' and state != ''")
+    spellings = addresses_per_place(addresses).where("city != '' and state != ''")
     unknown = materialize(spellings.join(names, PLACE, "left_anti"))
     proposals = names.withColumnRenamed("city", "proposed_city")
     close = within_edits(unknown[PLACE], "city", proposals, "proposed_city", ["state"], max_edits)
@@ -103,8 +108,3 @@ def fuzzy_geocode(spark: SparkSession, source: str, max_edits: int = 2) -> DataF
         "proposed_city",
         "edits",
     )
-
-
-def _addresses_per_place(addresses: DataFrame) -> DataFrame:
-    placed = with_place(addresses, "customer_city", "customer_state")
-    return placed.groupBy(*PLACE).agg(F.count("*").alias("addresses"))

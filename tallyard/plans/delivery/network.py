@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.geocoding import PLACE, geocode, unique_places
+from tallyard.operators.geocoding import PLACE, geocode, unique_places, with_place
 from tallyard.operators.proximity import as_sites, nearest_sites
 from tallyard.operators.ranking import first_per_key
 from tallyard.sources.readers import literal_table, read_table
@@ -36,6 +36,12 @@ IMPACTED_AREAS = (
 HUBS = (Place("chicago", "il"), Place("gary", "in"))
 
 
+def addresses_per_place(addresses: DataFrame) -> DataFrame:
+    """The number of ``addresses`` for each cleaned city and state, listed or not."""
+    placed = with_place(addresses, "customer_city", "customer_state")
+    return placed.groupBy(*PLACE).agg(F.count("*").alias("addresses"))
+
+
 class Network:
     """The places, addresses and suppliers of one source, each read when first needed."""
 
@@ -57,13 +63,12 @@ class Network:
         """The located suppliers, with ``site_lon`` and ``site_lat``."""
         suppliers = read_table(self._spark, self._source, "supplier_info")
         located = geocode(suppliers, self.places, "supplier_city", "supplier_state")
-        return as_sites(located.select("supplier_id", "supplier_name", "lon", "lat"))
+        return materialize(as_sites(located.select("supplier_id", "supplier_name", "lon", "lat")))
 
     @cached_property
     def demand(self) -> DataFrame:
         """The places where somebody lives, with their number of ``addresses``."""
-        located = self.addresses_in(self.places)
-        return materialize(located.groupBy(*self.places.columns).agg(F.count("*").alias("addresses")))
+        return materialize(self.places.join(addresses_per_place(self.addresses), PLACE))
 
     def addresses_in(self, places: DataFrame) -> DataFrame:
         """The addresses with the columns of their rows in a table of places."""
@@ -74,13 +79,13 @@ class Network:
         return geocode(named, self.places, *PLACE)
 
     def nearest_suppliers(self, places: DataFrame, k: int = 1) -> DataFrame:
-        """Each place with its ``k`` nearest suppliers: ``choice``, ``supplier_id`` and ``miles``."""
+        """Each place with ``choice``, ``supplier_id`` and ``miles`` of its nearest suppliers."""
         sites = self.suppliers.drop("supplier_name")
         nearest = nearest_sites(places, sites, k, tie_break="supplier_id")
         return materialize(nearest.drop("site_lon", "site_lat"))
 
     def customer_suppliers(self) -> DataFrame:
-        """Per ``customer_id``, the ``supplier_id`` nearest to any of their addresses, and ``miles``."""
+        """Per customer, the supplier nearest to any of their addresses, and its ``miles``."""
         served = self.addresses_in(self.nearest_suppliers(self.places))
         served = served.select("customer_id", "supplier_id", "miles").dropna(subset="customer_id")
         return first_per_key(served, ["customer_id"], ["miles", "supplier_id"])

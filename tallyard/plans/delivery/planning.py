@@ -12,7 +12,7 @@ from tallyard.operators.matching import stable_assignment
 from tallyard.operators.proximity import as_sites, within_miles
 from tallyard.operators.siting import add_sites_greedily, spherical_k_means, with_nearest_centre
 from tallyard.plans.delivery.network import Network
-from tallyard.sources.scratch import materialize, materialize_counted
+from tallyard.sources.scratch import materialize
 
 # Totals that differ by less than this many miles count as equal.
 TIE_MILES = 0.001
@@ -28,7 +28,7 @@ def delivery_zones(spark: SparkSession, source: str, hop_miles: float = 15.0) ->
     others = as_sites(points.withColumnRenamed("source", "target"))
     hops = within_miles(points, others, hop_miles).where("source < target")
     zones = connected_components(points, "source", hops).withColumnRenamed("component", "zone_id")
-    zoned = materialize(demand.join(zones, ["lon", "lat"]).select("city_id", "addresses", "zone_id"))
+    zoned = materialize(demand.join(zones, ["lon", "lat"])["city_id", "addresses", "zone_id"])
     sizes = zoned.groupBy("zone_id").agg(
         F.count("*").alias("zone_places"), F.sum("addresses").alias("zone_addresses")
     )
@@ -55,10 +55,10 @@ def capacity_assignment(spark: SparkSession, source: str, headroom: int = 2) ->
     than one of its own.
     """
     network = Network(spark, source)
-    suppliers, supplier_count = materialize_counted(network.suppliers)
+    supplier_count = network.suppliers.count()
     addresses = network.addresses_in(network.places).where(F.lit(supplier_count > 0))
     capacity = math.ceil(headroom * addresses.count() / max(supplier_count, 1))
-    return stable_assignment(addresses, "address_id", suppliers, "supplier_id", capacity)
+    return stable_assignment(addresses, "address_id", network.suppliers, "supplier_id", capacity)
 
 
 def depot_clusters(spark: SparkSession, source: str, depots: int = 10) -> DataFrame:

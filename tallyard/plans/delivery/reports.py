@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions import all_known
 from tallyard.functions.geo import miles_between
 from tallyard.functions.text import clean, full_name
 from tallyard.operators.geocoding import PLACE, gazetteer_entries, geocode, hub_names
 from tallyard.operators.proximity import as_sites, nearest_sites
-from tallyard.operators.ranking import top_n
 from tallyard.operators.skew import skew_join
 from tallyard.plans.delivery.network import HUBS, IMPACTED_AREAS, Place
 from tallyard.sources.readers import literal_table, read_tables
@@ -29,7 +29,7 @@ def nearest_supplier(spark: SparkSession, source: str, output: str | None = None
         spark, source, "customer_data", "customer_address", "supplier_info", "us_cities"
     )
     order = [F.asc_nulls_last(name) for name in ("last_name", "first_name", "customer_id")]
-    return write_report(build_nearest_supplier(*tables), output, order)
+    return write_report(build_nearest_supplier(*tables), output, order, tie_break=["address_id"])
 
 
 def build_nearest_supplier(
@@ -43,35 +43,27 @@ def build_nearest_supplier(
     entries = gazetteer_entries(cities)
     located = geocode(suppliers, entries, "supplier_city", "supplier_state")
     sites = materialize(as_sites(located.select("supplier_id", "supplier_name", "lon", "lat")))
-    nearest = materialize(
-        nearest_sites(entries.select("city_id", "lon", "lat"), sites.select(*_SITE).distinct())
-        .join(sites, _SITE)
-        .select(F.col("city_id").alias("origin"), "miles", "supplier_id", "supplier_name")
-    )
-    # An entry from which nothing can be measured gets a null origin, which offers every supplier.
-    distances = nearest.select("origin", "miles").distinct()
-    origins = materialize(
-        entries.join(distances, F.col("city_id") == F.col("origin"), "left").select(
-            *PLACE, "origin", "miles"
-        )
+    nearest = nearest_sites(entries["city_id", "lon", "lat"], sites[_SITE].distinct())
+    routes = materialize(entries.join(nearest, "city_id", "left").select(*PLACE, *_SITE, "miles"))
+
+    matches = geocode(addresses, routes, "customer_city", "customer_state")
+    least = matches.groupBy("customer_id").agg(F.min("miles").alias("shipping_distance_miles"))
+    closest = skew_join(matches, customers.join(least, "customer_id"), ["customer_id"]).where(
+        F.col("miles").eqNullSafe(F.col("shipping_distance_miles"))
     )
-    offers = nearest.drop("miles").unionByName(sites.drop(*_SITE), allowMissingColumns=True)
-    offers = offers.withColumnRenamed("origin", "offered_to")
-
-    matches = geocode(addresses, origins, "customer_city", "customer_state")
-    closest = top_n(matches, ["customer_id"], [F.asc_nulls_last("miles")], 1, keep_ties=True)
-    return (
-        closest.join(customers, "customer_id")
-        .join(offers, F.col("origin").eqNullSafe(F.col("offered_to")))
-        .select(
-            "customer_id",
-            "first_name",
-            "last_name",
-            "email",
-            "supplier_id",
-            "supplier_name",
-            F.col("miles").alias("shipping_distance_miles"),
-        )
+    # Each supplier is on offer at its own point, and at the null point of unmeasurable routes.
+    measurable = sites.where(all_known(*_SITE))
+    offers = measurable.unionByName(sites.drop(*_SITE), allowMissingColumns=True)
+    offers = offers.toDF("supplier_id", "supplier_name", "lon", "lat")
+    return closest.join(offers, F.expr("site_lon <=> lon and site_lat <=> lat")).select(
+        "customer_id",
+        "first_name",
+        "last_name",
+        "email",
+        "supplier_id",
+        "supplier_name",
+        "shipping_distance_miles",
+        "address_id",
     )
 
 
@@ -87,7 +79,8 @@ def impacted_customers(
         spark, source, "customer_data", "customer_address", "customer_survey", "us_cities"
     )
     report = build_impacted_customers(*tables, areas, hubs)
-    return write_report(report, output, [F.asc_nulls_last(name) for name in report.columns])
+    order = [F.asc_nulls_last("customer_name")]
+    return write_report(report, output, order, tie_break=["address_id"])
 
 
 def build_impacted_customers(
@@ -105,7 +98,7 @@ def build_impacted_customers(
     """
     routes = materialize(_routes(gazetteer_entries(cities), areas, hubs))
     impacted = geocode(addresses, routes, "customer_city", "customer_state")
-    impacted = materialize(impacted.select("customer_id", *routes.columns))
+    impacted = materialize(impacted.select("customer_id", "address_id", *routes.columns))
     # Spark moves this filter ahead of the count if the impacted are few enough to broadcast.
     answers = survey.where("is_active").groupBy("customer_id").count()
     answers = answers.join(impacted.select("customer_id").distinct(), "customer_id", "left_semi")
@@ -115,6 +108,7 @@ def build_impacted_customers(
         F.col("state").alias("customer_state"),
         F.col("count").alias("food_pref_count"),
         *routes.drop(*PLACE).columns,
+        "address_id",
     )
 
 

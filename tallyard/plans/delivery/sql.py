@@ -170,6 +170,7 @@ reachable(city_id, origin) as (
 )
 select city_id, addresses, zone_id, count(*) over zones zone_places,
     (sum(addresses) over zones)::bigint zone_addresses
-from inhabited join (select city_id, min(origin) zone_id from reachable group by all) using (city_id)
+from inhabited
+    join (select city_id, min(origin) zone_id from reachable group by all) using (city_id)
 window zones as (partition by zone_id)
 """

@@ -51,13 +51,14 @@ def supplier_radius_coverage(spark: SparkSession, source: str) -> DataFrame:
         for miles in COVERAGE_MILES
     ]
     no_fallback = F.col("fallback_miles").isNull() | (F.col("fallback_miles") > widest)
+    dependent = (F.col("miles") <= widest) & no_fallback
     return (
         network.demand.join(nearest, "city_id", "left")
         .groupBy(F.col("state").alias("customer_state"))
         .agg(
             F.sum("addresses").alias("addresses"),
             *in_range,
-            sum_where((F.col("miles") <= widest) & no_fallback, "addresses").alias("single_supplier"),
+            sum_where(dependent, "addresses").alias("single_supplier"),
         )
     )
 
@@ -79,7 +80,7 @@ def supplier_outage_impact(spark: SparkSession, source: str) -> DataFrame:
 def supplier_top_recipes(spark: SparkSession, source: str, top: int = 3) -> DataFrame:
     """Per supplier, the recipes viewed by most of the customers it is nearest to, for stocking."""
     views = recipe_views(read_click_log(spark, source, required=["user_id"]))
-    viewed = materialize(views.select(F.col("user_id").alias("customer_id"), "recipe_id").distinct())
+    viewed = materialize(views.selectExpr("user_id as customer_id", "recipe_id").distinct())
     served = skew_join(viewed, Network(spark, source).customer_suppliers(), ["customer_id"])
     leaders = top_items(served, ["supplier_id"], "recipe_id", top, count="viewers")
     return leaders.select("supplier_id", "place", "recipe_id", "viewers")

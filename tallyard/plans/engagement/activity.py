@@ -64,7 +64,7 @@ def growth_accounting(spark: SparkSession, source: str) -> DataFrame:
     )
     every_week = F.sequence(F.min("week_start"), F.max("week_start"), F.expr("interval 7 days"))
     weeks = counts.select(every_week.alias("weeks")).select(F.explode("weeks").alias("week_start"))
-    previous = counts.select(F.date_add("week_start", 7), "active_users").toDF("week_start", "before")
+    previous = counts.selectExpr("week_start + 7 as week_start", "active_users as before")
     return (
         weeks.join(counts, "week_start", "left")
         .join(previous, "week_start", "left")

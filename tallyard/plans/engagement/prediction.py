@@ -62,7 +62,7 @@ def retention_model(
 
 
 def first_week_features(users: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per user, whether they were ``retained``, and ``features`` known by the end of their first week.
+    """Per user, the ``features`` known after their first week, and whether they were ``retained``.
 
     An action is known once it has been recorded, which can be long after its date.
     """

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.skew import one_task_per_core
 from tallyard.plans.engagement.retention import LAST_WEEK, weekly_activity
 from tallyard.sources.readers import read_table
 from tallyard.sources.scratch import scratch_path
@@ -21,9 +22,10 @@ def approx_retention(spark: SparkSession, source: str, summaries: str | None = N
     the stored sketches. Merging a sketch twice changes nothing, so a run may be repeated.
     """
     summaries = summaries or scratch_path(spark, "weekly-sketches")
-    activity = weekly_activity(read_table(spark, source, "event_rollup_table"))
+    activity = one_task_per_core(weekly_activity(read_table(spark, source, "event_rollup_table")))
     bits = _sketch_bits(activity)
-    sketches = activity.groupBy("event_week").agg(F.theta_sketch_agg("user_id", bits).alias("users"))
+    sketch = F.theta_sketch_agg("user_id", bits).alias("users")
+    sketches = activity.groupBy("event_week").agg(sketch)
     sketches.write.mode("append").parquet(summaries)
     return weekly_returns(spark.read.schema(sketches.schema).parquet(summaries), bits)
 
@@ -42,7 +44,7 @@ def weekly_returns(sketches: DataFrame, bits: int) -> DataFrame:
 
 
 def _with_later_weeks(weeks: DataFrame) -> DataFrame:
-    """From one value per week, each ``base`` value beside the ``later`` one ``week_num`` weeks on."""
+    """Each week's value as ``base``, beside the ``later`` one ``week_num`` weeks on."""
     return (
         weeks.toDF("base_week", "base")
         .withColumn("week_num", F.explode(F.sequence(F.lit(1), F.lit(LAST_WEEK))))

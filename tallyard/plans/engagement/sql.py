@@ -30,7 +30,8 @@ with {COHORTS}
 select signup_week, cohort_size, {_WEEK_COLUMNS}
 from (
     select signup_week, cohort_size, list(
-        ((20000 * active_users + cohort_size) // (2 * cohort_size)) / 100 order by week_num) percents
+        ((20000 * active_users + cohort_size) // (2 * cohort_size)) / 100 order by week_num
+    ) percents
     from retention_cells group by all
 ) order by signup_week
 """
@@ -65,7 +66,8 @@ group by day
 GROWTH_ACCOUNTING = f"""
 with {COHORTS},
 weeks as (
-    select unnest(generate_series(min(event_week), max(event_week), interval 7 day))::date week_start
+    select unnest(generate_series(min(event_week), max(event_week), interval 7 day))::date
+        week_start
     from user_weeks
 ),
 standing as (
@@ -73,7 +75,8 @@ standing as (
         bool_or(event_week = week_start - 7) last_week, bool_or(event_week < week_start) ever
     from weeks, user_weeks group by week_start, user_id
 )
-select week_start, count(*) filter (here) active_users, count(*) filter (here and not ever) new_users,
+select week_start, count(*) filter (here) active_users,
+    count(*) filter (here and not ever) new_users,
     count(*) filter (here and last_week) retained_users,
     count(*) filter (here and ever and not last_week) returning_users,
     count(*) filter (last_week and not here) lost_users
@@ -106,6 +109,7 @@ attributed as (
     from (select distinct * from event_rollup_table)
     where user_id is not null and event_date is not null
 )
-select {sunday("event_date")} event_week, plan, count(*) actions, count(distinct user_id) active_users
+select {sunday("event_date")} event_week, plan, count(*) actions,
+    count(distinct user_id) active_users
 from attributed group by all
 """

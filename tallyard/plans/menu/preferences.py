@@ -43,7 +43,7 @@ def customer_preferences_wide(spark: SparkSession, source: str) -> DataFrame:
 
 
 def tag_demand_supply(spark: SparkSession, source: str) -> DataFrame:
-    """Per tag, the customers who want it and the recipes that carry it, to find gaps in the menu."""
+    """Per tag, the customers who want it and the recipes that carry it, to find menu gaps."""
 
     def per_tag(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.explode("tags").alias("tag")).groupBy("tag").count().toDF("tag", name)
@@ -94,7 +94,7 @@ def frequent_preference_sets(
     support = max(min_customers, math.ceil(everyone / one_in))
     frequent = frequent_itemsets(tastes, "tags", "customers", support).toDF("tags", "customers")
     share = F.col("customers") / everyone
-    singles = frequent.where(F.size("tags") == 1).select(F.get("tags", 0), share).toDF("tag", "share")
+    singles = frequent.where("size(tags) = 1").select(F.get("tags", 0), share).toDF("tag", "share")
     return (
         frequent.where(F.size("tags") > 1)
         .withColumn("tag", F.explode("tags"))

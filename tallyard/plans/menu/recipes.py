@@ -35,7 +35,7 @@ def suggestion_order() -> list[Column]:
 
 
 def recipe_tag_index(spark: SparkSession, source: str) -> DataFrame:
-    """Per tag as written, how often and on how many recipes it occurs, and the recipe to suggest."""
+    """Per tag as written, its mentions, the recipes that carry it, and the one to suggest."""
     mentions = flatten_tags(_read_recipes(spark, source), "tag_list", "recipe_tag")
     counts = mentions.groupBy("recipe_tag").agg(
         F.count("*").alias("mentions"), F.count_distinct("recipe_id").alias("recipes")
@@ -58,8 +58,8 @@ def recipe_tag_model(spark: SparkSession, source: str, proposals: int = 3) -> Da
 
     Proposals are made for untagged and held-out recipes. A tag's score is its highest share among
     the training recipes that have one of the name's words. So a name's best tags are always among
-    the best of its single words, and the model needs to keep no others. The share of right proposals
-    is logged beside that of always proposing the most common tags.
+    the best of its single words, and the model needs to keep no others. The share of right
+    proposals is logged beside that of always proposing the most common tags.
     """
     name = F.lower(F.coalesce("recipe_name", F.lit("")))
     words = F.array_union(F.split(name, r"[^\p{L}\p{M}\p{N}]+"), F.lit([_ANY_NAME]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import clean
-from tallyard.operators.geocoding import PLACE, gazetteer_entries, geocode
+from tallyard.operators.geocoding import PLACE, gazetteer_entries, geocode, with_place
 from tallyard.operators.itemsets import contained_itemsets, subsets
 from tallyard.operators.ranking import first_per_key, top_n, top_n_wide
 from tallyard.operators.tags import match_by_tag
@@ -43,8 +43,8 @@ def build_suggestions(
     """Per customer in a listed place, their first active answers as columns and a matching recipe.
 
     Answers are ordered by the tag as written and shown cleaned. Each counts once per match of the
-    customer's addresses with the gazetteer, so one tag can fill several slots. Customers whose first
-    preference is on no recipe, in exactly that spelling, are left out.
+    customer's addresses with the gazetteer, so one tag can fill several slots. Customers whose
+    first preference is on no recipe, in exactly that spelling, are left out.
     """
     listed = gazetteer_entries(cities).groupBy(*PLACE).count()
     located = geocode(addresses, listed, "customer_city", "customer_state")
@@ -67,13 +67,13 @@ def build_suggestions(
 
 
 def mailing_exclusion_audit(spark: SparkSession, source: str) -> DataFrame:
-    """How many customers are on the mailing list, and at which step each of the others drops out."""
+    """How many customers are on the mailing list, and at which steps the others drop out."""
     tables = read_tables(spark, source, *_MAILING_SOURCES)
     customers, addresses, cities, answers, tags, _ = tables
-    listed = gazetteer_entries(cities)
+    placed = with_place(addresses, "customer_city", "customer_state")
     steps = {
         "no_address": addresses,
-        "unlisted_place": geocode(addresses, listed, "customer_city", "customer_state", "left_semi"),
+        "unlisted_place": placed.join(gazetteer_entries(cities), PLACE, "left_semi"),
         "no_preference": answers.where("is_active").join(tags, "tag_id", "left_semi"),
         "no_recipe": build_suggestions(*tables),
     }
@@ -103,7 +103,7 @@ def best_matching_recipes(spark: SparkSession, source: str) -> DataFrame:
     carried = contained_itemsets(recipes["turn", "tags"], "tags", wishes, SHOWN_PREFERENCES)
     winners = materialize(carried.groupBy("itemset").agg(F.min("turn").alias("turn")))
     options = wishes.join(winners, "itemset").withColumn("matched_prefs", F.size("itemset"))
-    best = first_per_key(options, ["shown"], [F.desc("matched_prefs"), "turn"]).join(recipes, "turn")
+    best = first_per_key(options, ["shown"], [F.desc("matched_prefs"), "turn"])
     choice = ["recipe_id", "recipe_name", "matched_prefs"]
-    chosen = customers.join(materialize(best.select("shown", *choice)), "shown")
-    return chosen.select("customer_id", *choice)
+    chosen = materialize(best.join(recipes, "turn").select("shown", *choice))
+    return customers.join(chosen, "shown").select("customer_id", *choice)

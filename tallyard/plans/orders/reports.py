@@ -85,7 +85,7 @@ def build_urgent_order_report(
 
 
 def urgent_order_differences(spark: SparkSession, source: str) -> DataFrame:
-    """The automobile customers whose urgent total depends on how prices are ordered, and by how much.
+    """The automobile customers whose urgent total depends on the price order, and by how much.
 
     It explains why figures move when a report switches from ``text_asc`` to ``highest``.
     """
@@ -102,7 +102,7 @@ def urgent_order_differences(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_orders_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Per customer and priority, the order count and the total, keys and date of the dearest three."""
+    """Per customer and priority, the order count and a summary of the three dearest orders."""
     keys = ["customer_key", "priority"]
     orders = customer_orders(read_table(spark, source, "orders"))
     counts = orders.groupBy(*keys).agg(F.count("*").alias("order_count")).alias("counts")

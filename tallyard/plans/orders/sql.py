@@ -37,7 +37,8 @@ slots as (
     select customer_key, {_PART_SLOTS}
     from (
         select *, row_number() over (partition by customer_key
-            order by spent desc nulls last, order_key, part_key nulls last, quantity nulls last) place
+            order by spent desc nulls last, order_key, part_key nulls last, quantity nulls last
+        ) place
         from urgent_lines
     ) group by customer_key
 )

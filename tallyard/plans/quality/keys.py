@@ -51,11 +51,13 @@ _OUTCOME = (
 )
 
 
-def source_reference_checks(spark: SparkSession, source: str, review: str | None = None) -> DataFrame:
+def source_reference_checks(
+    spark: SparkSession, source: str, review: str | None = None
+) -> DataFrame:
     """Count the null and dangling values of each join key, and write the dangling rows for review.
 
-    The checks run side by side. One that cannot run, say because its table does not fit the declared
-    schema, is logged and shows as not passed, without counts; the others are unaffected.
+    The checks run side by side. One that cannot run, say because its table does not fit the
+    declared schema, is logged and shows as not passed, without counts; the others are unaffected.
     """
     review = review or scratch_path(spark, "dangling")
 

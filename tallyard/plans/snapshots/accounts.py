@@ -9,9 +9,11 @@ from tallyard.functions import all_known
 DATABASE = "Database"
 READY = "ready"
 
+SERVICE_TABLES = ("hosted_databases", "billing", "app_user")
+
 
 def staff_ids(users: DataFrame) -> DataFrame:
-    """The ids to leave out. Repeats stay, since Spark cannot split a skewed join to a grouped table."""
+    """The ids to leave out. Repeats stay: Spark cannot split a skewed join to a grouped table."""
     return users.where("is_staff").select("user_id")
 
 

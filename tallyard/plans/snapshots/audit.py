@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.validation import first_fault
-from tallyard.plans.snapshots.accounts import database_plans, is_active_database, staff_ids
+from tallyard.plans.snapshots.accounts import (
+    SERVICE_TABLES,
+    database_plans,
+    is_active_database,
+    staff_ids,
+)
 from tallyard.sources.readers import read_tables
 from tallyard.sources.scratch import materialize_counted
 
 
 def snapshot_exclusion_audit(spark: SparkSession, source: str) -> DataFrame:
     """How many databases the snapshots count once, several times or not at all, and why."""
-    databases, billing, users = read_tables(spark, source, "hosted_databases", "billing", "app_user")
+    databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
     staff, staff_count = materialize_counted(staff_ids(users).distinct())
     plans = database_plans(billing).groupBy("id").agg(F.count("*").alias("plans"))
     outcome = first_fault(

@@ -11,7 +11,13 @@ from tallyard.operators.history import store_days
 from tallyard.operators.populations import daily_headcounts, not_in
 from tallyard.operators.ranking import first_per_key
 from tallyard.plans.period import FIRST_DAY, LAST_DAY
-from tallyard.plans.snapshots.accounts import latest_first, outside_users, plan_records, staff_ids
+from tallyard.plans.snapshots.accounts import (
+    SERVICE_TABLES,
+    latest_first,
+    outside_users,
+    plan_records,
+    staff_ids,
+)
 from tallyard.sources.readers import read_table, read_tables
 from tallyard.sources.scratch import scratch_path
 
@@ -46,13 +52,14 @@ def database_snapshot_backfill(
     last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Fill in missing days of database totals, each database under the plan it had on that day."""
-    databases, billing, users = read_tables(spark, source, "hosted_databases", "billing", "app_user")
+    databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
     counted = not_in(databases.where(all_known("actor_id")), "actor_id", staff_ids(users))
     # Only a day's last record matters, which bounds a database's rows by the calendar.
     records = plan_records(billing).withColumn("since", day_of("updated_at"))
+    in_order = Window.partitionBy("billable_id").orderBy("since")
     spells = (
         first_per_key(records, ["billable_id", "since"], latest_first())
-        .withColumn("until", F.lead("since").over(Window.partitionBy("billable_id").orderBy("since")))
+        .withColumn("until", F.lead("since").over(in_order))
         .join(counted, F.col("billable_id") == F.col("id"))
     )
     since, until = F.col("since"), F.col("until")
@@ -61,5 +68,6 @@ def database_snapshot_backfill(
         "total_databases": (since, until),
     }
     totals = daily_headcounts(spells, ["plan"], spans, first_day, last_day)
+    in_use = totals.where("total_databases > 0")
     history = history or scratch_path(spark, "database-history")
-    return store_days(totals.where("total_databases > 0"), history, days_from_to(first_day, last_day))
+    return store_days(in_use, history, days_from_to(first_day, last_day))

@@ -18,6 +18,7 @@ from tallyard.operators.history import restate_day, store_days
 from tallyard.operators.populations import not_in, population_counts
 from tallyard.plans.period import LAST_DAY
 from tallyard.plans.snapshots.accounts import (
+    SERVICE_TABLES,
     database_billing,
     database_plans,
     is_active_database,
@@ -27,7 +28,12 @@ from tallyard.plans.snapshots.accounts import (
 from tallyard.sources.readers import read_table, read_tables
 from tallyard.sources.scratch import materialize, scratch_path
 
-_SOURCES = ("hosted_databases", "billing", "app_user")
+# What each history's columns after the day are called when the three are listed together.
+_COMMON_NAMES = {
+    "db_states": ["plan", "state", "active"],
+    "databases": ["plan", "active", "non_deleted", "total"],
+    "users": ["active", "non_deleted", "total"],
+}
 
 
 def count_database_states(
@@ -67,8 +73,9 @@ def run_db_state_snapshot(
 ) -> DataFrame:
     """Store the active databases per plan and state under ``day``, by default today."""
     day = day or today()
-    databases, billing, users = read_tables(spark, source, *_SOURCES)
-    return store_days(count_database_states(databases, billing, staff_ids(users), day), history, [day])
+    databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
+    counts = count_database_states(databases, billing, staff_ids(users), day)
+    return store_days(counts, history, [day])
 
 
 def run_database_snapshot(
@@ -76,8 +83,9 @@ def run_database_snapshot(
 ) -> DataFrame:
     """Store the active, undeleted and total databases per plan under ``day``, by default today."""
     day = day or today()
-    databases, billing, users = read_tables(spark, source, *_SOURCES)
-    return store_days(count_databases(databases, billing, staff_ids(users), day), history, [day])
+    databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
+    counts = count_databases(databases, billing, staff_ids(users), day)
+    return store_days(counts, history, [day])
 
 
 def run_user_snapshot(
@@ -98,22 +106,21 @@ def run_metric_snapshots(
     later stores the same counts as a punctual one, as far as the sources record it.
     """
     day = day or today()
-    databases, billing, users = read_tables(spark, source, *_SOURCES)
+    databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
     databases = _as_of(databases, day, "created_at", ["deleted_at"])
     billing = _as_of(billing, day, "synced_at")
     users = _as_of(users, day, "created_at", ["confirmed_at", "deleted_at"])
     staff = materialize(staff_ids(users))
-    counts = ["active", "non_deleted", "total"]
-    snapshots = [
-        ("db_states", count_database_states(databases, billing, staff, day), ["plan", "state", "active"]),
-        ("databases", count_databases(databases, billing, staff, day), ["plan", *counts]),
-        ("users", count_users(users, staff, day), counts),
-    ]
+    snapshots = {
+        "db_states": count_database_states(databases, billing, staff, day),
+        "databases": count_databases(databases, billing, staff, day),
+        "users": count_users(users, staff, day),
+    }
     stored = [
-        store_days(rows, f"{histories}/{name}", [day])
-        .toDF("day", *columns)
+        store_days(counts, f"{histories}/{name}", [day])
+        .toDF("day", *_COMMON_NAMES[name])
         .select(F.lit(name).alias("snapshot_name"), "*")
-        for name, rows, columns in snapshots
+        for name, counts in snapshots.items()
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)
 
@@ -142,13 +149,15 @@ def metric_snapshots_run(spark: SparkSession, source: str) -> DataFrame:
 
 
 def count_billed_databases(databases: DataFrame, billing: DataFrame, day: date) -> DataFrame:
-    """Per plan, the databases named by any of the given billing rows that had arrived by ``day``."""
+    """Per plan, the databases named by those of the billing rows that had arrived by ``day``."""
     named = _as_of(billing, day, "synced_at").select(F.col("billable_id").alias("id"), "plan")
     known = named.distinct().join(databases, "id")
     return population_counts(known, ["plan"], "id", {"total_databases": F.lit(True)}, day)
 
 
-def restate_billed_databases(spark: SparkSession, source: str, history: str, day: date) -> DataFrame:
+def restate_billed_databases(
+    spark: SparkSession, source: str, history: str, day: date
+) -> DataFrame:
     """Count one day's billed databases anew and replace that day of the history, and no other."""
     databases, billing = read_tables(spark, source, "hosted_databases", "billing")
     with_plan = database_billing(billing).where(all_known("plan"))

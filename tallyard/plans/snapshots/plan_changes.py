@@ -20,6 +20,7 @@ from tallyard.sources.scratch import materialize, scratch_path
 from tallyard.sources.tables import StoredTable
 
 PLAN_PERIODS = "billable_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, plan string"
+_SET_ASIDE = f"{SCHEMAS['billing']}, load date"
 
 
 def plan_history_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def plan_history_snapshot(spark: SparkSession, source: str, output: str | None =
     output = output or scratch_path(spark, "plan-history")
     billing = read_table(spark, source, "billing")
     history = VersionHistory(spark, f"{output}/history", PLAN_PERIODS, "billable_id")
-    set_aside = StoredTable(spark, f"{output}/set_aside", f"{SCHEMAS['billing']}, load date", "load")
+    set_aside = StoredTable(spark, f"{output}/set_aside", _SET_ASIDE, "load")
     for load, rows in pending_loads(billing, "synced_at", month_of, history, database_billing):
         set_aside.replace([load.name], rows.where(~is_plan_record()))
         extract = first_per_key(plan_records(rows), ["billable_id"], latest_first())

@@ -30,7 +30,8 @@ from billed group by day, plan
 
 SNAPSHOT_USERS = f"""
 with {ACCOUNTS}
-select date '2024-06-30' as day, count(confirmed_at) filter (deleted_at is null) total_confirmed_users,
+select date '2024-06-30' as day,
+    count(confirmed_at) filter (deleted_at is null) total_confirmed_users,
     count(*) - count(deleted_at) total_non_deleted_users, count(*) total_users
 from accounts where is_staff is not true having count(*) > 0
 """
@@ -95,7 +96,8 @@ extracts as (
 ),
 versions as (
     from extracts qualify coalesce(updated_at > max(updated_at) over (
-        partition by billable_id order by run rows between unbounded preceding and 1 preceding), true)
+        partition by billable_id order by run rows between unbounded preceding and 1 preceding
+    ), true)
 )
 select billable_id, updated_at valid_from,
     lead(updated_at) over (partition by billable_id order by updated_at) valid_to, plan
@@ -113,8 +115,8 @@ steps as (
     select *, lag(plan) over in_order from_plan, lag(updated_at) over in_order since
     from runs window in_order as (partition by billable_id order by updated_at, billing_id)
 )
-select date_trunc('month', updated_at)::date change_month, from_plan, plan to_plan, count(*) changes,
-    count(distinct billable_id) changed_databases,
+select date_trunc('month', updated_at)::date change_month, from_plan, plan to_plan,
+    count(*) changes, count(distinct billable_id) changed_databases,
     avg(date_diff('microsecond', since, updated_at) / 86400e6) mean_days_on_plan
 from steps where from_plan is not null group by all
 """

@@ -42,7 +42,8 @@ def spread_small_table(rows: DataFrame, *by: str) -> DataFrame:
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size > _ROW_GROUP_BYTES or len(rows.inputFiles()) > cores // 2:
         return rows
-    return rows.repartition(cores, *by)
+    # By a hash, so that no later join inherits this layout and with it loses Spark's skew handling.
+    return rows.repartition(cores, F.xxhash64(*by))
 
 
 def literal_table(

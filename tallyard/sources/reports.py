@@ -8,14 +8,24 @@ from tallyard.functions import ColumnOrName
 from tallyard.sources.scratch import scratch_path
 
 
-def write_report(rows: DataFrame, output: str | None, order: Sequence[ColumnOrName]) -> DataFrame:
+def write_report(
+    rows: DataFrame,
+    output: str | None,
+    order: Sequence[ColumnOrName],
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
     """Write ``rows`` as Parquet files that are sorted within and across files.
 
-    An existing ``output`` is an error, never overwritten; without one the report goes to the
-    scratch folder. Returns the stored report in order. Spark reads files by size rather than by
-    name, so that takes a second sort, which only a caller who uses the result pays for.
+    The ``tie_break`` columns are sorted on last and not written; they let Spark split a mass of
+    equal rows over several tasks. An existing ``output`` is an error, never overwritten; without
+    one the report goes to the scratch folder.
+
+    Returns the stored report in order. Spark reads files by size rather than by name, so that takes
+    a second sort, which only a caller who uses the result pays for.
     """
     spark = rows.sparkSession
     path = output or scratch_path(spark, "report")
-    rows.orderBy(*order).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).orderBy(*order)
+    report = rows.orderBy(*order, *tie_break).drop(*tie_break)
+    report.write.parquet(path)
+    stored = spark.read.schema(report.schema).parquet(path)
+    return stored.orderBy(*order, "_metadata.row_index")

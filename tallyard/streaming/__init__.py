@@ -1,6 +1,6 @@
 """Jobs that keep tables current from files as they land.
 
-Each ``follow_`` function reads a ``Feed`` and keeps its tables and checkpoint under ``output``. It can
-be stopped at any point and started again with the same folders, without losing or doubling a row.
-Each ``stream_`` function replays a whole source table through one of them.
+Each ``follow_`` function reads a ``Feed`` and keeps its tables and checkpoint under ``output``. It
+can be stopped at any point and started again with the same folders, without losing or doubling a
+row. Each ``stream_`` function replays a whole source table through one of them.
 """

@@ -42,7 +42,8 @@ def follow_retention(
 ) -> DataFrame:
     """Keep the weekly active users of the cohorts since ``start`` current in ``cells``.
 
-    The users are read from ``source``. A batch recounts the calendar weeks that its actions fall in.
+    The users are read from ``source``. A batch recounts the calendar weeks that its actions fall
+    in.
     """
     members = signups(recorded_since(read_table(spark, source, "app_user"), start))
     active = StoredTable(spark, f"{output}/active_weeks", _ACTIVE_WEEKS, "event_week")
@@ -81,8 +82,8 @@ def follow_plan_history(
 ) -> DataFrame:
     """Keep each database's plan periods current in ``periods``, fitting late records into the past.
 
-    A late record can bring a record to light that merely repeated its plan until then. So all records
-    are kept, and the periods of the databases in a batch are derived from them again.
+    A late record can bring a record to light that merely repeated its plan until then. So all
+    records are kept, and the periods of the databases in a batch are derived from them again.
     """
     records = KeyedTable(spark, f"{output}/records", _RECORDS, "billable_id", buckets)
     history = KeyedTable(spark, f"{output}/periods", PLAN_PERIODS, "billable_id", buckets)

@@ -39,7 +39,7 @@ def first_deliveries(log: DataFrame) -> DataFrame:
 
 
 def follow_events(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
-    """Append each event once to ``events``, and undated or very late deliveries to ``set_aside``."""
+    """Append each event once to ``events``, and undated or very late rows to ``set_aside``."""
     log = feed.read(spark, CLICK_LOG)
     reason = F.when(F.col("event_timestamp").isNull(), "undated").otherwise("late")
     tables = {

@@ -17,9 +17,9 @@ def is_on_time() -> Column:
 def with_event_time(clicks: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``event_time`` to on-time ``clicks``, with a watermark that none of them can fall behind.
 
-    Client clocks can run ahead, and one such event would push a plain watermark past events that are
-    still to come. Spark goes by the lowest of several watermarks, so a second one, on the arrival
-    times of the raw ``log``, holds the first back. That branch contributes no rows.
+    Client clocks can run ahead, and one such event would push a plain watermark past events that
+    are still to come. Spark goes by the lowest of several watermarks, so a second one, on the
+    arrival times of the raw ``log``, holds the first back. That branch contributes no rows.
     """
     # One second more, because a row exactly on the watermark already counts as late.
     delay = f"{ALLOWED_LATENESS_SECONDS + 1} seconds"

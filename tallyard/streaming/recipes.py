@@ -62,9 +62,9 @@ def _new_leaders(leaders: DataFrame, changed: DataFrame) -> DataFrame:
 def follow_search_attribution(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Keep each recipe view linked to the search that led to it in ``views``.
 
-    A view is written at once and corrected if its search arrives later, so none is left waiting when
-    the stream ends. A join of the two streams would instead pair every view with every recent search
-    of its session.
+    A view is written at once and corrected if its search arrives later, so none is left waiting
+    when the stream ends. A join of the two streams would instead pair every view with every recent
+    search of its session.
     """
     steps = StoredTable(spark, f"{output}/steps", f"{_STEP}, day date", "day")
     views = StoredTable(spark, f"{output}/views", f"{_STEP}, {_SEARCH}, day date", "day")
@@ -77,7 +77,7 @@ def follow_search_attribution(spark: SparkSession, feed: Feed, output: str) -> D
 
 
 def _searches_and_views(log: DataFrame) -> DataFrame:
-    """Views under their ``day``, and searches, without a recipe id, under each day they can affect."""
+    """Views under their ``day``; searches, without a recipe id, under each day they affect."""
     log = log.where(is_on_time() & all_known("session_id"))
     is_search, time = F.col("event") == SEARCH, F.col("event_timestamp")
     last_day = day_of(F.when(is_search, time + F.expr(SEARCH_EFFECT)).otherwise(time))

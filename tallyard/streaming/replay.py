@@ -1,30 +1,40 @@
 """Feeding an archived table through a streaming job, to build its tables from scratch."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.incremental import equal_slices
+from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.feeds import Feed
 from tallyard.sources.readers import read_table, spread_small_table
 from tallyard.sources.scratch import scratch_path
 
-# How many batches a replay is cut into. A job's state holds about one batch, so use more for more data.
+# A replay has at least this many batches.
 BATCHES_SETTING = "spark.tallyard.replayBatches"
 DEFAULT_BATCHES = 3
+# A job's state holds about one batch, so a large table is cut finer than that.
+_ROWS_PER_STATE_PARTITION = 1_000_000
 
 Follower = Callable[[SparkSession, Feed, str], DataFrame]
 
 
-def replay(spark: SparkSession, source: str, table: str, arrival: str, follow: Follower) -> DataFrame:
+def replay(
+    spark: SparkSession, source: str, table: str, arrival: str, follow: Follower
+) -> DataFrame:
     """Land all rows of ``table`` unchanged, batch by batch in ``arrival`` order.
 
     After each batch the job resumes from its checkpoint and catches up. Returns its final result.
     """
     folder = scratch_path(spark, f"replay-{table}")
     feed = Feed(f"{folder}/landing")
-    batches = int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
-    for batch in equal_slices(read_table(spark, source, table), arrival, batches):
+    rows = read_table(spark, source, table)
+    batches = max(
+        int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES))),
+        math.ceil(rows.count() / shuffle_partitions(spark) / _ROWS_PER_STATE_PARTITION),
+    )
+    for batch in equal_slices(rows, arrival, batches):
         spread_small_table(batch, arrival).write.mode("append").parquet(feed.landing)
         result = follow(spark, feed, f"{folder}/output")
     return result

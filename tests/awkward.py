@@ -30,6 +30,8 @@ _PLACES = [
 ]
 _TAGS = ["vegan", " Vegan", "quick", "Spicy ", "éclair", "fig", "low salt", "a,b", "rare", "", None]
 _RECIPE_IDS = [f"r{number}" for number in range(40)] + ["7", ""]
+_QUERIES = ["fig", " FIG ", 'a "b"\\', "é  e", "", " ", None, 12, 1.5]
+_OTHER_FIELDS = [{}, {"cause": {"event": "search"}}, {"items": [], "retry": True}]
 _BROKEN_PAYLOADS = [
     None,
     "",
@@ -54,6 +56,9 @@ class _Dice(random.Random):
     def maybe(self, value: object, share_null: float = 0.08) -> object:
         return None if self.random() < share_null else value
 
+    def flag(self, share_true: float) -> bool | None:
+        return self.maybe(self.random() < share_true)
+
     def key(self, highest: int) -> int:
         """Key 1 takes a third of the draws; some others lie beyond ``highest`` and dangle."""
         return 1 if self.random() < 1 / 3 else self.randint(1, highest + 3)
@@ -89,7 +94,8 @@ def _shop(dice: _Dice) -> dict[str, list[tuple]]:
     ]
     entries += [("Ashland", "KY", None), (None, "KY", (-83.0, 38.0)), ("Lost", None, (-83.0, 38.0))]
     dice.shuffle(entries)
-    unlisted = [("Chicgo", "IL"), ("\tGary", "IN"), ("Zela", "TX"), ("x", "KS"), ("", "KS"), ("Ox", "")]
+    misspelt = [("Chicgo", "IL"), ("\tGary", "IN"), ("Zela", "TX"), ("x", "KS")]
+    unlisted = [*misspelt, ("", "KS"), ("Ox", "")]
 
     def place() -> tuple:
         city, state, *_ = places[0] if dice.random() < 0.25 else dice.choice(entries + unlisted)
@@ -109,7 +115,10 @@ def _shop(dice: _Dice) -> dict[str, list[tuple]]:
             (number, city and dice.untidy(city), state and dice.untidy(state), point)
             for number, (city, state, point) in enumerate(entries, 1)
         ],
-        "supplier_info": [(n, name(), *place()) for n in range(1, 15)] + [(15, "M", "Middle", "KS")],
+        "supplier_info": [
+            *[(n, name(), *place()) for n in range(1, 15)],
+            (15, "M", "Middle", "KS"),
+        ],
         "customer_data": [(n, name(), name(), contact("m{}@mail.test")) for n in range(1, 121)],
         "customer_address": [
             (n, dice.maybe(dice.key(120)), contact('{} "Elm"\nSt'), *place(), edited())
@@ -119,10 +128,11 @@ def _shop(dice: _Dice) -> dict[str, list[tuple]]:
 
 
 def _menu(dice: _Dice) -> dict[str, list[tuple]]:
-    elements = [tag for tag in _TAGS if tag != "rare"] + ['"quick"', ' "fig" ', "spicy", "solo", " "]
+    elements = [tag for tag in _TAGS if tag != "rare"]
+    elements += ['"quick"', ' "fig" ', "spicy", "solo", " "]
     names = ["Fig pie", "fig pie", "Quick vegan stew", "Éclair", " Spicy dal", "", None]
     answers = [
-        (dice.maybe(dice.key(120)), dice.maybe(dice.key(len(_TAGS))), dice.maybe(dice.random() < 0.8))
+        (dice.maybe(dice.key(120)), dice.maybe(dice.key(len(_TAGS))), dice.flag(0.8))
         for _ in range(800)
     ]
     return {
@@ -142,8 +152,8 @@ def _clicks(dice: _Dice) -> dict[str, list[tuple]]:
         if dice.random() < 0.8:
             fields["recipe_id"] = dice.choice([*_RECIPE_IDS[-20:], *["r1"] * 5, 7, "unknown", None])
         if dice.random() < 0.7:
-            fields["query"] = dice.choice(["fig", " FIG ", 'a "b"\\', "é  e", "", " ", None, 12, 1.5])
-        return fields | dice.choice([{}, {"cause": {"event": "search"}}, {"items": [], "retry": True}])
+            fields["query"] = dice.choice(_QUERIES)
+        return fields | dice.choice(_OTHER_FIELDS)
 
     lags = [0, 0, 5, 5, 60, 3600, 3600.000001, 86400, 86400.000001, 900_000, -20, -400_000]
     deliveries = []
@@ -151,7 +161,8 @@ def _clicks(dice: _Dice) -> dict[str, list[tuple]]:
         fields, session, user = content(), dice.key(25), dice.maybe(dice.key(60))
         time = dice.moment(dice.choice(["2024-03-09", "2024-05-31", "2024-06-15"]), 3)
         for _ in range(dice.choice([1, 1, 1, 2, 3])):
-            payload = json.dumps(fields, indent=dice.choice([None, 1]), ensure_ascii=number % 2 == 0)
+            indent = dice.choice([None, 1])
+            payload = json.dumps(fields, indent=indent, ensure_ascii=number % 2 == 0)
             deliveries.append(
                 (
                     number // 2,
@@ -181,7 +192,7 @@ def _service(dice: _Dice) -> dict[str, list[tuple]]:
         return number, dice.maybe(dice.key(70)), kind, plan, moment(), dice.moment("2024-05-25", 40)
 
     users = [
-        (n, moment(), moment(0.3), moment(0.7), dice.maybe(dice.random() < 0.1), dice.maybe("ad", 0.5))
+        (n, moment(), moment(0.3), moment(0.7), dice.flag(0.1), dice.maybe("ad", 0.5))
         for n in range(1, 91)
     ]
     states = ["ready", "ready", "Ready", "ready ", "sleeping", None]
@@ -200,7 +211,8 @@ def _orders(dice: _Dice) -> dict[str, list[tuple]]:
     def price() -> float | None:
         return dice.maybe(dice.choice(_PRICES))
 
-    priorities = ["1-URGENT", "1-URGENT", " 1-urgent ", "1-1-URGENT", '2-"HIGH",\r\n\\x', "1-", " ", ""]
+    priorities = ["1-URGENT", "1-URGENT", " 1-urgent "]
+    priorities += ["1-1-URGENT", '2-"HIGH",\r\n\\x', "1-", " ", ""]
     segments = ["AUTOMOBILE", " Automobile ", "automobile", "\tAUTOMOBILE", "MACHINERY", None]
     return {
         "customer": [(n, dice.choice(segments)) for n in range(1, 61)],

@@ -34,7 +34,7 @@ def click(
     received: str | None = None,
     **fields: object,
 ) -> tuple:
-    """A row of the click log for user 1, which arrives at once unless ``received`` says otherwise."""
+    """A row of the click log for user 1, which by default is ``received`` at once."""
     payload = json.dumps({"event": event, **fields})
     return event_id, session, 1, time and at(time), payload, at(received or time)
 

@@ -2,8 +2,7 @@
 
 import pytest
 
-from tallyard.plans.clicks import feed, incremental, journeys, rollups, traffic
-from tallyard.plans.clicks import sketches as click_sketches
+from tallyard.plans.clicks import feed, incremental, journeys, rollups
 from tallyard.plans.clicks import sql as clicks_sql
 from tallyard.plans.customers import addresses as current_addresses
 from tallyard.plans.customers import profiles
@@ -11,10 +10,9 @@ from tallyard.plans.customers import sql as customers_sql
 from tallyard.plans.delivery import addresses, planning, suppliers
 from tallyard.plans.delivery import reports as distance_reports
 from tallyard.plans.delivery import sql as delivery_sql
-from tallyard.plans.engagement import activity, prediction, retention
-from tallyard.plans.engagement import sketches as user_sketches
+from tallyard.plans.engagement import activity, retention
 from tallyard.plans.engagement import sql as engagement_sql
-from tallyard.plans.menu import preferences, recipes, recommender, suggestions
+from tallyard.plans.menu import preferences, recipes, suggestions
 from tallyard.plans.menu import sql as menu_sql
 from tallyard.plans.orders import cohorts
 from tallyard.plans.orders import reports as order_reports

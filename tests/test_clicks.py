@@ -79,11 +79,15 @@ def test_a_new_load_updates_only_the_days_it_touches(spark, make_source, output)
     grown = make_source(website_activity=first + late)
     after = daily_rollup_incremental(spark, grown, output)
 
-    expected = [(MAY_1, 2, 1, 2, 0, date(2024, 5, 5)), (date(2024, 5, 2), 1, 1, 1, 0, date(2024, 4, 28))]
+    expected = [
+        (MAY_1, 2, 1, 2, 0, date(2024, 5, 5)),
+        (date(2024, 5, 2), 1, 1, 1, 0, date(2024, 4, 28)),
+    ]
     assert_same_rows(after.collect(), expected)
     (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
     assert "event_day=2024-05-02" in untouched
-    assert set(daily_rollup_incremental(spark, grown, output).inputFiles()) == set(after.inputFiles())
+    repeated = daily_rollup_incremental(spark, grown, output)
+    assert set(repeated.inputFiles()) == set(after.inputFiles())
 
 
 def test_a_period_that_was_still_filling_is_loaded_again(spark, make_source, output):
@@ -185,7 +189,7 @@ def test_heavy_recipes_among_more_than_the_sketch_can_track(spark, make_source):
 
 
 def test_forecast_beats_the_flat_baseline(spark, large_sample, caplog):
-    sql = "select event_timestamp::date, count(distinct session_id) from website_activity group by 1"
+    sql = f"with {CLICKS} select event_day, count(distinct session_id) from clicks group by 1"
     actual = dict(query(large_sample, sql))
     flat = sum(actual[date(2024, 6, 17) - timedelta(back)] for back in range(1, 29)) / 28
     with caplog.at_level(logging.INFO, "tallyard"):
@@ -209,7 +213,10 @@ def test_forecast_ignores_a_flood_and_the_future(spark, make_source):
 
 
 def test_robots_and_kiosks_are_kept_out_of_the_rollup(spark, make_source):
-    people = [click(1, "2024-05-01", "search", session=None), click(2, None, None, received="2024-05-01")]
+    people = [
+        click(1, "2024-05-01", "search", session=None),
+        click(2, None, None, received="2024-05-01"),
+    ]
     for n in range(60):
         people += session(f"p{n}", "search", *["view_recipe"] * (n % 25), step=10 + 7 * n)
     robot = session("robot", *["view_recipe"] * 200, step=0.8)

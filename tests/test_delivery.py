@@ -26,15 +26,23 @@ def address(number: int, customer: int, city: str, state: str) -> tuple:
     return number, customer, "1 Elm St", city, state, None
 
 
+def select(source: str, what: str) -> list[tuple]:
+    return query(source, f"with {NETWORK} select {what}")
+
+
 def points(source: str, key: str, table: str) -> dict[int, tuple]:
-    rows = query(source, f"with {NETWORK} select {key}, lon, lat from {table}")
+    rows = select(source, f"{key}, lon, lat from {table}")
     return {number: (lon, lat) for number, lon, lat in rows}
 
 
 def test_nearest_supplier_keeps_ties_and_sorts_nulls_last(spark, make_source, output):
     source = make_source(
         us_cities=CITIES,
-        supplier_info=[(7, "A", " OAKLAND", "ca"), (8, "B", "Oakland", "CA"), (9, "C", "Blank", "CA")],
+        supplier_info=[
+            (7, "A", " OAKLAND", "ca"),
+            (8, "B", "Oakland", "CA"),
+            (9, "C", "Blank", "CA"),
+        ],
         customer_data=[(1, "Al", None, None), (2, "Bo", "Zed", None), (3, "Cy", "Abe", None)],
         customer_address=[
             address(1, 1, "Chicago", "IL"),
@@ -75,10 +83,10 @@ def test_a_missing_hub_is_never_the_nearer_one(spark, without_gary):
 
 def test_fuzzy_geocode(spark, source):
     names = defaultdict(list)
-    for city_id, city, state in query(source, f"with {NETWORK} select city_id, city, state from entries"):
+    for city_id, city, state in select(source, "city_id, city, state from entries"):
         if city is not None:
             names[state].append((city_id, city))
-    spellings = Counter(query(source, f"with {NETWORK} select city, state from homes"))
+    spellings = Counter(select(source, "city, state from homes"))
     expected = []
     for (city, state), count in spellings.items():
         if city and state and all(name != city for _, name in names[state]):
@@ -97,10 +105,10 @@ def test_capacity_assignment(spark, source):
 
 def greedy_sites(source: str) -> list[tuple]:
     places = points(source, "city_id", "located_homes")
-    weights = Counter(row[0] for row in query(source, f"with {NETWORK} select city_id from located_homes"))
+    weights = dict(select(source, "city_id, count(*) from located_homes group by city_id"))
     shops = points(source, "supplier_id", "located_shops").values()
     weight = np.array([weights[city] for city in places])
-    nearest = np.array([min((miles(a, b) for b in shops), default=math.inf) for a in places.values()])
+    nearest = np.array([min([math.inf, *(miles(a, b) for b in shops)]) for a in places.values()])
     options = {city: np.array([miles(a, b) for a in places.values()]) for city, b in places.items()}
     picks = []
     while options and len(picks) < 5:

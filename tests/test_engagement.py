@@ -54,10 +54,10 @@ def test_the_run_date_defaults_to_today(spark, make_source, output):
 
 
 def check_estimated_returns(spark, source: str) -> None:
-    rows = query(source, f"with {COHORTS} select event_week, list(user_id) from user_weeks group by 1")
-    active = {week: set(users) for week, users in rows}
+    sql = f"with {COHORTS} select event_week, list(user_id) from user_weeks group by 1 order by 1"
+    active = {week: set(users) for week, users in query(source, sql)}
     found = approx_retention(spark, source).collect()
-    assert sorted(row[:2] for row in found) == [(w, n) for w in sorted(active) for n in range(1, 13)]
+    assert sorted(row[:2] for row in found) == [(w, n) for w in active for n in range(1, 13)]
     for week, number, estimate, returned in found:
         later = active.get(week + timedelta(weeks=number), set())
         tolerance = max(2, 0.05 * len(active[week]))
@@ -102,7 +102,10 @@ def test_predictions_rank_and_are_calibrated_on_later_signups(spark, large_sampl
 def test_features_see_nothing_after_the_first_week(spark, make_source):
     source = make_source(
         app_user=[user(1, "2024-05-01"), user(2, "2024-05-01", confirmed="2024-05-08")],
-        event_rollup_table=[action(2, "2024-05-02", recorded="2024-05-08"), action(2, "2024-05-15")],
+        event_rollup_table=[
+            action(2, "2024-05-02", recorded="2024-05-08"),
+            action(2, "2024-05-15"),
+        ],
     )
     tables = read_tables(spark, source, "app_user", "event_rollup_table")
     idle, busy_later = first_week_features(*tables).orderBy("user_id").collect()

@@ -70,7 +70,8 @@ def test_a_missing_column_fails_before_any_write(spark, make_source, output, job
     ],
 )
 def test_reports_come_in_code_point_order_with_nulls_last(spark, awkward, job, columns):
-    keys = [[(row[name] is None, row[name]) for name in columns] for row in job(spark, awkward).collect()]
+    report = job(spark, awkward).collect()
+    keys = [[(row[name] is None, row[name]) for name in columns] for row in report]
     assert len(keys) > 1 and keys == sorted(keys)
 
 
@@ -101,7 +102,7 @@ def test_an_older_address_never_replaces_a_newer_one(spark, make_source, output)
     # The addresses are made up.
     new = make_source(customer_address=[(1, 7, "", " Gary", "IN", at("2024-02-01"))])
     old = make_source(
-        customer_address=[(2, 7, "", "Oakland", "CA", at("2024-01-01")), (3, None, "", "", "", None)]
+        customer_address=[(2, 7, "", "Ox", "KS", at("2024-01-01")), (3, None, "", "", "", None)]
     )
     for name, source in [("new", new), ("old", old), ("old", old)]:
         current = run_address_upsert(spark, source, output, name)
@@ -145,7 +146,7 @@ def test_the_command_line_saves_a_result(spark, make_source, output):
 
 
 def test_the_command_line_follows_a_feed(spark, tmp_path, output, capsys):
-    write_file(tmp_path / "in" / "a.parquet", "website_activity", [click(1, "2024-05-01", "search")])
+    write_file(tmp_path / "in/a.parquet", "website_activity", [click(1, "2024-05-01", "search")])
     words = ["follow_events", "--landing", str(tmp_path / "in"), "--output", output]
     cli.run(spark, cli.build_parser().parse_args(words))
     assert "search" in capsys.readouterr().out

@@ -40,7 +40,8 @@ def test_full_name_needs_both_parts(value):
 
 
 def test_tag_set_drops_blanks_and_repeats(value):
-    assert value(text.tag_set(F.lit([' "Fig" ', "fig", None, " ", "éa", "b"]))) == ["b", "fig", "éa"]
+    tags = F.lit([' "Fig" ', "fig", None, " ", "éa", "b"])
+    assert value(text.tag_set(tags)) == ["b", "fig", "éa"]
     assert value(text.tag_set(F.lit(None).cast("array<string>"))) == []
 
 
@@ -90,7 +91,8 @@ def test_times_ignore_a_clock_change_in_the_session_zone(value, setting):
     setting("spark.sql.session.timeZone", "America/New_York")
     before, skipped = wall_clock("2024-03-10 01:30:00"), wall_clock("2024-03-10 02:30:00.000001")
     assert value(dates.clock_seconds(before, wall_clock("2024-03-10 03:30:00"))) == 7200
-    assert value(dates.utc_wall_clock(dates.utc_instant(skipped))) == at("2024-03-10 02:30:00.000001")
+    round_trip = dates.utc_wall_clock(dates.utc_instant(skipped))
+    assert value(round_trip) == at("2024-03-10 02:30:00.000001")
 
 
 @pytest.mark.parametrize(

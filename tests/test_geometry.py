@@ -29,10 +29,14 @@ def table_of(spark, key: str, points):
     return literal_table(spark, f"{key} bigint, lon double, lat double", rows)
 
 
+def sites_of(spark, points):
+    return as_sites(table_of(spark, "s", points))
+
+
 @pytest.mark.parametrize("radius", [0.0, 1.5, 900.0, 20_000.0])
 def test_within_a_fixed_radius(spark, radius):
     points, sites = scatter(1, 40), scatter(2, 30)
-    found = within_miles(table_of(spark, "p", points), as_sites(table_of(spark, "s", sites)), radius)
+    found = within_miles(table_of(spark, "p", points), sites_of(spark, sites), radius)
     pairs = [(p, s, miles(a, b)) for p, a in enumerate(points) for s, b in enumerate(sites)]
     assert_same_rows(found["p", "s", "miles"].collect(), [row for row in pairs if row[2] <= radius])
 
@@ -40,10 +44,9 @@ def test_within_a_fixed_radius(spark, radius):
 def test_within_a_radius_of_each_point(spark):
     points, sites = scatter(3, 40), scatter(4, 30)
     radius = F.pow("p", 2) / 2
-    found = within_miles(table_of(spark, "p", points), as_sites(table_of(spark, "s", sites)), radius)
-    expected = [
-        (p, s) for p, a in enumerate(points) for s, b in enumerate(sites) if miles(a, b) <= p * p / 2
-    ]
+    found = within_miles(table_of(spark, "p", points), sites_of(spark, sites), radius)
+    pairs = [(p, s, miles(a, b)) for p, a in enumerate(points) for s, b in enumerate(sites)]
+    expected = [(p, s) for p, s, distance in pairs if distance <= p * p / 2]
     assert_same_rows(found["p", "s"].collect(), expected)
 
 
@@ -53,7 +56,7 @@ def test_nearest_sites(spark, site_count, k):
     without_a_point = [(None, 1.0)]
     found = nearest_sites(
         table_of(spark, "p", points + without_a_point),
-        as_sites(table_of(spark, "s", sites + without_a_point)),
+        sites_of(spark, sites + without_a_point),
         k,
         tie_break="s",
     )
@@ -68,7 +71,7 @@ def test_nearest_sites(spark, site_count, k):
 
 
 def test_equally_near_sites_all_stay_without_a_tie_break(spark):
-    sites = as_sites(table_of(spark, "s", [(-1.0, 0.0), (1.0, 0.0), (1.0, 0.0), (2.0, 0.0)]))
+    sites = sites_of(spark, [(-1.0, 0.0), (1.0, 0.0), (1.0, 0.0), (2.0, 0.0)])
     found = nearest_sites(table_of(spark, "p", [(0.0, 0.0)]), sites)
     assert sorted(row.s for row in found.collect()) == [0, 1, 2]
 
@@ -87,7 +90,7 @@ def test_diameters(spark):
 
 
 def assign(spark, members, sites, capacity):
-    site_table = as_sites(table_of(spark, "s", sites))
+    site_table = sites_of(spark, sites)
     return stable_assignment(table_of(spark, "m", members), "m", site_table, "s", capacity)
 
 

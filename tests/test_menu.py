@@ -103,7 +103,8 @@ def test_recommendations_are_unseen_and_beat_the_most_viewed(spark, request, cap
         source,
         f"""with {CLICKS} select user_id, recipe_id, min(event_day) < date '2024-06-17'
         from clicks join recipe using (recipe_id)
-        where event = 'view_recipe' and user_id is not null and event_day is not null group by all""",
+        where event = 'view_recipe' and user_id is not null and event_day is not null
+        group by all""",
     )
     seen, later = defaultdict(set), defaultdict(set)
     for user, recipe, earlier in views:

@@ -59,7 +59,8 @@ def test_an_unknown_price_order_is_refused(spark, empty):
 
 def clean(spark, folder, text: str):
     (folder / "export.csv").write_text(text)
-    return clean_order_export(spark, *[f"{folder}/{n}" for n in ("export.csv", "orders", "rejects")])
+    paths = [f"{folder}/{name}" for name in ("export.csv", "orders", "rejects")]
+    return clean_order_export(spark, *paths)
 
 
 def test_export_cleaning(spark, tmp_path):

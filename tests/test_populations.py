@@ -37,7 +37,7 @@ def test_a_long_exclusion_list_is_shuffled_and_its_hot_key_split(spark, setting)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kB")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kB")
-    rows = spark.range(90_000, numPartitions=8).withColumn("owner", F.expr("if(id % 3 = 0, id, -1)"))
+    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, -1) owner")
     kept = not_in(rows, "owner", spark.range(30_000)).agg(F.count("*"), F.max("id"))
     assert rows_of(kept) == [(80_000, 89_999)]
     assert "skew=true" in physical_plan(kept) and "Broadcast" not in physical_plan(kept)

@@ -110,6 +110,7 @@ def test_no_task_gets_a_hot_key_to_itself(spark, setting):
 
     numbered = with_total_before(rows, ["key"], ["id"], F.lit(1), "number")
     joined = skew_join(rows, rows.groupBy("key").agg(F.max("id").alias("number")), ["key"])
+    is_hot = F.expr("key = 0 and number >= 0")
     for result in (numbered, joined):
-        tasks = result.groupBy(F.spark_partition_id()).agg(F.expr("count(if(key = 0, number, null))"))
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count_if(is_hot))
         assert max(hot_rows for _, hot_rows in tasks.collect()) < 20_000

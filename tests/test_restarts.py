@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyard.plans.clicks.incremental import key_action_rollup
+from tallyard.plans.clicks.log import CLICK_LOG
 from tallyard.plans.clicks.sql import KEY_ACTION_ROLLUP
 from tallyard.plans.snapshots.backfill import user_snapshot_backfill
 from tallyard.plans.snapshots.metrics import run_metric_snapshots
@@ -84,8 +85,8 @@ def test_a_backfill_resumes_without_doubling_a_day(spark, awkward, output, despi
 @pytest.mark.parametrize(
     ("follow", "table", "arrival", "sql"),
     [
-        (follow_sessions, "website_activity", "received_at", streaming_sql.ON_TIME_SESSION_METRICS),
-        (follow_trending_recipes, "website_activity", "received_at", streaming_sql.TRENDING_RECIPES),
+        (follow_sessions, CLICK_LOG, "received_at", streaming_sql.ON_TIME_SESSION_METRICS),
+        (follow_trending_recipes, CLICK_LOG, "received_at", streaming_sql.TRENDING_RECIPES),
         (follow_plan_history, "billing", "synced_at", streaming_sql.PLAN_PERIODS),
     ],
     ids=["sessions", "trending", "plan_periods"],

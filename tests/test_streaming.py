@@ -66,8 +66,9 @@ def test_a_session_grows_over_batches(deliver):
 
 def test_a_row_that_is_weeks_late_corrects_its_day(deliver):
     deliver(follow_daily_rollup, view(1, "2024-05-01", "b"), view(2, "2024-05-20", "c"))
-    late = [view(n, "2024-05-01", recipe, received="2024-05-30") for n, recipe in [(1, "b"), (3, "a")]]
-    leaders = {row[0]: row[-1] for row in deliver(follow_daily_rollup, *late)}
+    repeat = view(1, "2024-05-01", "b", received="2024-05-30")
+    late = view(3, "2024-05-01", "a", received="2024-05-30")
+    leaders = {row[0]: row[-1] for row in deliver(follow_daily_rollup, repeat, late)}
     assert leaders == {date(2024, 5, 1): "a", date(2024, 5, 20): "c"}
 
 
