@@ -15,6 +15,7 @@ from tallyard.sources.scratch import materialize, materialize_measured
 from tallyard.sources.tables import Load, StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
 
@@ -56,41 +57,45 @@ def equal_slices(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
     return [rows.where(inside) for inside in ranges]
 
 
+def append_once(table: StoredTable, batch: DataFrame, load: Load) -> None:
+    if not _skipped(table, batch, load):
+        table.append(batch, load)
+
+
+def upsert(table: StoredTable, batch: DataFrame, load: Load, merge: Merge) -> None:
+    """Rewrite the partitions that a batch touches as ``merge(their stored rows, batch)``."""
+    if not _skipped(table, batch, load):
+        partitions = F.collect_set(table.partition_by).cast("array<string>")
+        batch, found = materialize_measured(batch, touched=partitions)
+        if touched := found["touched"]:
+            table.replace(touched, merge(table.read(touched), batch), load)
+
+
 def refresh_summary(
-    batch: DataFrame, load: Load, ledger: StoredTable, summary: StoredTable, summarise: Transform
+    ledger: StoredTable, summary: StoredTable, batch: DataFrame, load: Load, summarise: Transform
 ) -> None:
     """Add a batch to a ledger of facts, and summarise the partitions that it touched anew.
 
     Both tables are partitioned alike. ``summarise`` must ignore repeated facts: a stop between the
     two writes makes the next run add the batch to the ledger again.
     """
-    if not summary.has(load):
+    if not _skipped(summary, batch, load):
         touched = ledger.append(batch)
-        summary.replace(touched, summarise(ledger.read(touched)), load)
+        summary.replace(touched, summarise(ledger.read(touched)) if touched else None, load)
         ledger.compact()
 
 
-def upsert(
-    batch: DataFrame,
-    load: Load,
-    table: StoredTable,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Rewrite the partitions that a batch touches as ``merge(their stored rows, batch)``."""
-    # Even a batch that is skipped gets computed, because that is when a stream saves its state.
-    batch, touched = touched_partitions(batch, table)
-    if touched and not table.has(load):
-        table.replace(touched, merge(table.read(touched), batch), load)
+def _skipped(table: StoredTable, batch: DataFrame, load: Load) -> bool:
+    """Whether ``table`` already has the load.
 
-
-def touched_partitions(batch: DataFrame, table: StoredTable) -> tuple[DataFrame, list[str]]:
-    """Materialize a batch and name the partitions of ``table`` that it falls into."""
-    partitions = F.collect_set(table.partition_by).cast("array<string>")
-    stored, measures = materialize_measured(batch, partitions=partitions)
-    return stored, measures["partitions"]
+    The batch is then computed all the same, because that is when a stream saves its state.
+    """
+    if done := table.has(load):
+        batch.write.format("noop").mode("append").save()
+    return done
 
 
-def overwrite_keys(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def overwrite_keys(keys: Sequence[str]) -> Merge:
     """A ``merge`` in which the batch replaces the stored rows with its keys; null is a key."""
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def daily_rollup_incremental(
 
     log = read_click_log(spark, source)
     for load, clicks in pending_loads(log, "received_at", week_of, totals, parse):
-        refresh_summary(clicks, load, ledger, totals, _daily_totals)
+        refresh_summary(ledger, totals, clicks, load, _daily_totals)
     return totals.read()
 
 
@@ -73,7 +73,7 @@ def key_action_rollup(
 
     log = read_click_log(spark, source)
     for load, clicks in pending_loads(log, "received_at", month_of, rollup, parse):
-        refresh_summary(clicks, load, ledger, rollup, _action_counts)
+        refresh_summary(ledger, rollup, clicks, load, _action_counts)
     return rollup.read()
 
 

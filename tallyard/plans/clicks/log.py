@@ -34,8 +34,7 @@ KEY_ACTIONS = (SEARCH, VIEW, ADD_TO_CART, CHECKOUT)
 
 def read_click_log(spark: SparkSession, source: str, required: Sequence[str] = ()) -> DataFrame:
     """The deliveries in which the ``required`` columns are known, laid out for parsing."""
-    log = spread_small_table(read_table(spark, source, CLICK_LOG), "event_id", "received_at")
-    return log.where(all_known(*required))
+    return spread_small_table(read_table(spark, source, CLICK_LOG)).where(all_known(*required))
 
 
 def parse_clicks(log: DataFrame) -> DataFrame:

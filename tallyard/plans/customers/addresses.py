@@ -45,7 +45,7 @@ def upsert_addresses(
     cleaned = batch.where(all_known("customer_id")).withColumns(
         {name: clean(name) for name in ("customer_city", "customer_state")}
     )
-    upsert(current.with_bucket(cleaned), load, current, keep_latest)
+    upsert(current, current.with_bucket(cleaned), load, keep_latest)
     return current.rows()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import all_known
 from tallyard.functions.dates import day_of, midnight
 from tallyard.functions.numbers import sum_where
+from tallyard.plans.snapshots.accounts import distinct_users
 from tallyard.sources.readers import read_tables
 from tallyard.sources.scratch import materialize, materialize_measured
 
@@ -66,7 +67,7 @@ def first_week_features(users: DataFrame, actions: DataFrame) -> DataFrame:
 
     An action is known once it has been recorded, which can be long after its date.
     """
-    account = ["user_id", "created_at", "confirmed_at", "deleted_at", "signup_source"]
+    account = ["created_at", "confirmed_at", "deleted_at", "signup_source"]
     daily = (
         actions.where(all_known("user_id"))
         .groupBy("user_id", "event_date", day_of("created_at").alias("recorded_on"))
@@ -87,11 +88,10 @@ def first_week_features(users: DataFrame, actions: DataFrame) -> DataFrame:
         **{f"active_on_{day}": F.count_if(F.col("recorded_age") == day) > 0 for day in days},
     }
     table = (
-        users.select(*account)
-        .distinct()
+        distinct_users(users, *account)
         .join(daily, "user_id", "left")
         .withColumn("recorded_age", age("recorded_on"))
-        .groupBy(*account)
+        .groupBy("user_id", *account)
         .agg(
             (F.count_if(age("event_date").between(*TARGET_DAYS)) > 0).alias("retained"),
             *[signal.cast("double").alias(name) for name, signal in signals.items()],

@@ -12,7 +12,7 @@ from tallyard.functions.numbers import rounded_ratio
 from tallyard.operators.cohorts import active_weeks, cohort_cells, cohort_counts
 from tallyard.operators.ranking import first_per_key
 from tallyard.plans.period import LAST_DAY
-from tallyard.plans.snapshots.accounts import owner_plan_records
+from tallyard.plans.snapshots.accounts import distinct_users, owner_plan_records
 from tallyard.sources.readers import read_tables
 from tallyard.sources.reports import write_report
 
@@ -95,8 +95,7 @@ def recorded_since(rows: DataFrame, start: date) -> DataFrame:
 
 
 def signups(users: DataFrame, first_weekday: int = calendar.SUNDAY) -> DataFrame:
-    week = week_of("created_at", first_weekday).alias("signup_week")
-    return users.select("user_id", week).distinct()
+    return distinct_users(users, week_of("created_at", first_weekday).alias("signup_week"))
 
 
 def weekly_activity(actions: DataFrame, first_weekday: int = calendar.SUNDAY) -> DataFrame:

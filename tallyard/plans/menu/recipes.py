@@ -94,7 +94,7 @@ def recipe_tag_model(spark: SparkSession, source: str, proposals: int = 3) -> Da
 
 
 def _read_recipes(spark: SparkSession, source: str) -> DataFrame:
-    return spread_small_table(read_table(spark, source, "recipe"), "recipe_id")
+    return spread_small_table(read_table(spark, source, "recipe"))
 
 
 def _learn_rules(examples: DataFrame, per_word: int) -> DataFrame:

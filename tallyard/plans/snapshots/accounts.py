@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions import all_known
+from tallyard.functions import ColumnOrName, all_known
 
 # The billable type of a database (organizations reuse the same ids), and its state when running.
 DATABASE = "Database"
@@ -17,9 +17,14 @@ def staff_ids(users: DataFrame) -> DataFrame:
     return users.where("is_staff").select("user_id")
 
 
-def outside_users(users: DataFrame, *columns: str) -> DataFrame:
-    """One row per user who is not known to be staff, with ``user_id`` and the given columns."""
-    return users.where(~F.col("is_staff").eqNullSafe(True)).select("user_id", *columns).distinct()
+def distinct_users(users: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """One row per ``user_id``, with the given columns. Rows that share an id are copies."""
+    return users.select("user_id", *columns).dropDuplicates(["user_id"])
+
+
+def outside_users(users: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The ``distinct_users`` who are not known to be staff."""
+    return distinct_users(users.where(~F.col("is_staff").eqNullSafe(True)), *columns)
 
 
 def is_undeleted() -> Column:

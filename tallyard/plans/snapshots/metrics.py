@@ -21,6 +21,7 @@ from tallyard.plans.snapshots.accounts import (
     SERVICE_TABLES,
     database_billing,
     database_plans,
+    distinct_users,
     is_active_database,
     is_undeleted,
     staff_ids,
@@ -65,7 +66,8 @@ def count_users(users: DataFrame, staff: DataFrame, day: date) -> DataFrame:
         "total_non_deleted_users": is_undeleted(),
         "total_users": F.lit(True),
     }
-    return population_counts(not_in(users, "user_id", staff), [], "user_id", conditions, day)
+    counted = not_in(distinct_users(users, "confirmed_at", "deleted_at"), "user_id", staff)
+    return population_counts(counted, [], "user_id", conditions, day)
 
 
 def run_db_state_snapshot(

@@ -14,6 +14,8 @@ PREFERRED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs that repeat steps per load or iteration outgrow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A day of streaming state does not fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

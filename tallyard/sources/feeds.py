@@ -4,11 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyard.sources.schemas import SCHEMAS
 from tallyard.sources.tables import Load
 
+BatchHandler = Callable[[DataFrame, Load], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,14 +32,8 @@ class Feed:
         """The landed Parquet files as a stream in the declared schema of ``table``."""
         return self.reader(spark, SCHEMAS[table]).parquet(self.landing)
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
-
-    def each_batch(
-        self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Load], None]
-    ) -> None:
-        """Pass each batch's new and changed rows to ``handle``.
+    def start(self, stream: DataFrame, checkpoint: str, handle: BatchHandler) -> StreamingQuery:
+        """Start passing each batch's new and changed rows to ``handle``.
 
         After a restart the last batch may come again, with the same rows and as the same ``Load``.
         """
@@ -45,8 +41,13 @@ class Feed:
         def handle_batch(rows: DataFrame, number: int) -> None:
             handle(rows, Load("stream", number))
 
+        pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-        await_all(self.start(writer, checkpoint))
+        return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
+
+    def each_batch(self, stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
+        """Like ``start``, and wait for the end."""
+        await_all(self.start(stream, checkpoint, handle))
 
 
 def await_all(*queries: StreamingQuery) -> None:

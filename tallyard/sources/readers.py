@@ -33,7 +33,7 @@ def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFram
     return [read_table(spark, source, table) for table in tables]
 
 
-def spread_small_table(rows: DataFrame, *by: str) -> DataFrame:
+def spread_small_table(rows: DataFrame) -> DataFrame:
     """Deal a table that one task might read alone out to all cores, ahead of costly work per row.
 
     A table that splits into enough tasks by itself is returned as it is, and never shuffled.
@@ -42,8 +42,7 @@ def spread_small_table(rows: DataFrame, *by: str) -> DataFrame:
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size > _ROW_GROUP_BYTES or len(rows.inputFiles()) > cores // 2:
         return rows
-    # By a hash, so that no later join inherits this layout and with it loses Spark's skew handling.
-    return rows.repartition(cores, F.xxhash64(*by))
+    return rows.repartition(cores)
 
 
 def literal_table(

@@ -86,13 +86,13 @@ class StoredTable:
         return self.replace([], rows, load)
 
     def replace(
-        self, partitions: Iterable[str], rows: DataFrame, load: Load | None = None
+        self, partitions: Iterable[str], rows: DataFrame | None, load: Load | None = None
     ) -> list[str]:
         """In one step, empty ``partitions``, add ``rows`` and record ``load`` as taken in."""
         before = self._current()
         number = before["number"] + 1
         write = f"{number:06d}-{uuid4().hex[:8]}"
-        filled = self._write(rows, f"{self.path}/data/write={write}")
+        filled = [] if rows is None else self._write(rows, f"{self.path}/data/write={write}")
         writes = before["partitions"] | {partition: [] for partition in partitions}
         writes |= {partition: [*writes.get(partition, []), write] for partition in filled}
         loads = before["loads"] | ({load.name: load.version} if load else {})

@@ -61,7 +61,7 @@ def follow_retention(
     def store(actions: DataFrame, load: Load) -> None:
         weeks = weekly_activity(recorded_since(actions, start)).distinct().join(members, "user_id")
         tracked = weeks.where(weeks_between("signup_week", "event_week").between(0, LAST_WEEK))
-        refresh_summary(tracked, load, active, cells, recount)
+        refresh_summary(active, cells, tracked, load, recount)
 
     feed.each_batch(feed.read(spark, "event_rollup_table"), f"{output}/checkpoint", store)
     return cells.read().drop("event_week")
@@ -97,7 +97,7 @@ def follow_plan_history(
         changed = materialize(arrived.select("billable_id").distinct())
         affected = materialize(decisive.join(changed, "billable_id", "left_semi"))
         rebuilt = periods(affected, "billable_id", "updated_at", "plan")
-        upsert(history.with_bucket(rebuilt), load, history, overwrite_keys(["billable_id"]))
+        upsert(history, history.with_bucket(rebuilt), load, overwrite_keys(["billable_id"]))
         records.compact()
 
     feed.each_batch(feed.read(spark, "billing"), f"{output}/checkpoint", store)

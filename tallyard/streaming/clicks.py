@@ -1,12 +1,14 @@
 """Live versions of the click rollups. Files must land in the order in which their rows arrived."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
 from tallyard.functions.dates import day_of
-from tallyard.operators.events import session_measures
-from tallyard.operators.incremental import overwrite_keys, refresh_summary, upsert
+from tallyard.operators.events import combine_sessions, daily_sessions
+from tallyard.operators.incremental import append_once, refresh_summary, upsert
 from tallyard.plans.clicks.log import (
     CLICK_LOG,
     ENVELOPE,
@@ -18,10 +20,13 @@ from tallyard.plans.clicks.log import (
 )
 from tallyard.plans.clicks.rollups import build_daily_rollup
 from tallyard.sources.feeds import Feed, await_all
+from tallyard.sources.schemas import SCHEMAS
 from tallyard.sources.tables import Load, StoredTable
-from tallyard.streaming.lateness import is_on_time, with_event_time
+from tallyard.streaming.lateness import first_occurrences, is_on_time, with_event_time
 from tallyard.streaming.replay import replay
 
+_EVENTS = f"{EVENT_SCHEMA}, event_day date"
+_SET_ASIDE = f"{SCHEMAS[CLICK_LOG]}, reason string"
 _SESSIONS = (
     "event_day date, session_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
     "session_length_in_seconds bigint, num_search_events bigint, num_recipe_views bigint"
@@ -33,49 +38,42 @@ _ROLLUP = (
 
 
 def first_deliveries(log: DataFrame) -> DataFrame:
-    """Each on-time event of a stream once, with its ``event_time``."""
+    """Each on-time event of a stream once, with its ``event_day``."""
     clicks = parse_clicks(log.where(is_on_time())).select(*ENVELOPE, *FIELDS)
-    return with_event_time(clicks, log).dropDuplicates()
+    events = first_occurrences(with_event_time(clicks, log)).drop("event_time")
+    return events.withColumn("event_day", day_of("event_timestamp"))
 
 
 def follow_events(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Append each event once to ``events``, and undated or very late rows to ``set_aside``."""
+    events = StoredTable(spark, f"{output}/events", _EVENTS, "event_day")
+    set_aside = StoredTable(spark, f"{output}/set_aside", _SET_ASIDE, "reason")
     log = feed.read(spark, CLICK_LOG)
     reason = F.when(F.col("event_timestamp").isNull(), "undated").otherwise("late")
-    tables = {
-        "events": first_deliveries(log).drop("event_time"),
-        "set_aside": log.where(~is_on_time()).withColumn("reason", reason),
-    }
-    queries = [
-        feed.start(
-            rows.writeStream.format("parquet").option("path", f"{output}/{name}"),
-            f"{output}/checkpoint/{name}",
-        )
-        for name, rows in tables.items()
-    ]
-    await_all(*queries)
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{output}/events")
+    unusable = log.where(~is_on_time()).withColumn("reason", reason)
+    await_all(
+        feed.start(first_deliveries(log), f"{output}/checkpoint", partial(append_once, events)),
+        feed.start(unusable, f"{output}/set_aside_checkpoint", partial(append_once, set_aside)),
+    )
+    return events.read().drop("event_day")
 
 
 def follow_sessions(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Keep each session's daily length and counts current in ``sessions``.
 
-    A session's row is written as soon as it changes, so the days still open need no final flush.
+    A batch's new events are added to their sessions at once, so open days need no final flush.
     """
     table = StoredTable(spark, f"{output}/sessions", _SESSIONS, "event_day")
-    event_day = day_of("event_timestamp").alias("event_day")
-    # The window adds nothing to the grouping but lets the watermark release finished days.
-    sessions = (
-        first_deliveries(feed.read(spark, CLICK_LOG))
-        .groupBy(F.window("event_time", "1 day"), event_day, "session_id")
-        .agg(*session_measures("event_timestamp", session_counters()))
-        .drop("window")
-    )
+    counters = session_counters()
+
+    def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return combine_sessions(stored.unionByName(batch), "session_id", list(counters))
 
-    def store(changed: DataFrame, load: Load) -> None:
-        upsert(changed, load, table, overwrite_keys(["event_day", "session_id"]))
+    def store(events: DataFrame, load: Load) -> None:
+        sessions = daily_sessions(events, "session_id", "event_timestamp", counters)
+        upsert(table, sessions, load, add_up)
 
-    feed.each_batch(sessions, f"{output}/checkpoint", store)
+    feed.each_batch(first_deliveries(feed.read(spark, CLICK_LOG)), f"{output}/checkpoint", store)
     return table.read()
 
 
@@ -85,7 +83,7 @@ def follow_daily_rollup(spark: SparkSession, feed: Feed, output: str) -> DataFra
     A row counts however late it is, so no watermark could ever release streaming state. The events
     are kept in a table by day instead, and a batch reads only the days that it touches.
     """
-    events = StoredTable(spark, f"{output}/events", f"{EVENT_SCHEMA}, event_day date", "event_day")
+    events = StoredTable(spark, f"{output}/events", _EVENTS, "event_day")
     rollup = StoredTable(spark, f"{output}/rollup", _ROLLUP, "event_day", summary=True)
 
     def summarise(clicks: DataFrame) -> DataFrame:
@@ -93,7 +91,7 @@ def follow_daily_rollup(spark: SparkSession, feed: Feed, output: str) -> DataFra
 
     def store(log: DataFrame, load: Load) -> None:
         clicks = parse_clicks(log.where(all_known("event_timestamp")))
-        refresh_summary(clicks, load, events, rollup, summarise)
+        refresh_summary(events, rollup, clicks, load, summarise)
 
     feed.each_batch(feed.read(spark, CLICK_LOG), f"{output}/checkpoint", store)
     return rollup.read()

@@ -48,7 +48,7 @@ def _follow(
     def store(records: DataFrame, load: Load) -> None:
         owned = records.where(all_known("customer_id"))
         assigned = geocode(owned, places, "customer_city", "customer_state", "left")
-        upsert(table.with_bucket(assigned), load, table, keep_latest)
+        upsert(table, table.with_bucket(assigned), load, keep_latest)
 
     feed.each_batch(feed.read(spark, "customer_address"), f"{output}/checkpoint", store)
     return table.rows().drop("updated_at")

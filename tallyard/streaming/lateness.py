@@ -27,3 +27,14 @@ def with_event_time(clicks: DataFrame, log: DataFrame) -> DataFrame:
     arrivals = log.where(is_on_time()).select(utc_instant("received_at").alias("event_time"))
     clock = arrivals.withWatermark("event_time", delay).where(F.col("event_time").isNull())
     return timed.withWatermark("event_time", delay).unionByName(clock, allowMissingColumns=True)
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a watermarked stream once, in the batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
+    the shuffle; a row is new if the first batch that held it is also the latest.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_new").drop("_new")

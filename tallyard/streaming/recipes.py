@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
 from tallyard.functions.dates import day_of, utc_wall_clock
-from tallyard.operators.incremental import refresh_summary, upsert
+from tallyard.operators.incremental import refresh_summary
 from tallyard.operators.ranking import top_n
 from tallyard.operators.sequences import with_last_known
 from tallyard.plans.clicks.log import CLICK_LOG, SEARCH, VIEW, clicks_named, recipe_views
 from tallyard.sources.feeds import Feed
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import Load, StoredTable
-from tallyard.streaming.lateness import is_on_time, with_event_time
+from tallyard.streaming.lateness import first_occurrences, is_on_time, with_event_time
 from tallyard.streaming.replay import replay
 
 TRENDING_WINDOW, TRENDING_SLIDE = "24 hours", "6 hours"
@@ -20,43 +20,42 @@ TRENDING_PLACES = 3
 # How long after a search a view is still put down to it.
 SEARCH_EFFECT = "interval 30 minutes"
 
+_GAINS = "window_start timestamp_ntz, recipe_id string, sessions bigint, batch int, day date"
 _LEADERS = "window_start timestamp_ntz, place int, recipe_id string, sessions bigint, day date"
 _STEP = "session_id string, event_id bigint, event_timestamp timestamp_ntz, recipe_id string"
 _SEARCH = "search_event_id bigint, search_timestamp timestamp_ntz"
 
 
 def follow_trending_recipes(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
-    """Keep the recipes viewed by most sessions in each sliding 24 hours current in ``leaders``."""
-    table = StoredTable(spark, f"{output}/leaders", _LEADERS, "day", summary=True)
+    """Keep the recipes viewed by most sessions in each sliding 24 hours current in ``leaders``.
+
+    The stream remembers which sessions it has counted, so a batch only stores what each recipe
+    gained.
+    """
+    gains = StoredTable(spark, f"{output}/gains", _GAINS, "day")
+    leaders = StoredTable(spark, f"{output}/leaders", _LEADERS, "day", summary=True)
     log = feed.read(spark, CLICK_LOG)
     views = recipe_views(log.where(is_on_time() & all_known("session_id")))
-    window_start = utc_wall_clock("window.start")
-    audiences = (
-        with_event_time(views.select("event_timestamp", "recipe_id", "session_id"), log)
-        .select(F.window("event_time", TRENDING_WINDOW, TRENDING_SLIDE), "recipe_id", "session_id")
-        .dropDuplicates()
-        .groupBy("window", "recipe_id")
-        .agg(F.count("*").alias("sessions"))
-        .withColumns({"window_start": window_start, "day": day_of(window_start)})
-        .drop("window")
+    audiences = with_event_time(views["event_timestamp", "recipe_id", "session_id"], log).select(
+        F.window("event_time", TRENDING_WINDOW, TRENDING_SLIDE), "recipe_id", "session_id"
     )
 
-    def store(changed: DataFrame, load: Load) -> None:
-        upsert(changed, load, table, _new_leaders)
+    def store(newcomers: DataFrame, load: Load) -> None:
+        gained = (
+            newcomers.groupBy(utc_wall_clock("window.start").alias("window_start"), "recipe_id")
+            .agg(F.count("*").alias("sessions"))
+            .withColumns({"batch": F.lit(load.version), "day": day_of("window_start")})
+        )
+        refresh_summary(gains, leaders, gained, load, _window_leaders)
 
-    feed.each_batch(audiences, f"{output}/checkpoint", store)
-    return table.read().drop("day")
+    feed.each_batch(first_occurrences(audiences), f"{output}/checkpoint", store)
+    return leaders.read().drop("day")
 
 
-def _new_leaders(leaders: DataFrame, changed: DataFrame) -> DataFrame:
-    """Counts only grow, so a window's new leaders are among its old ones and those that changed."""
-    contenders = (
-        leaders.drop("place")
-        .unionByName(changed)
-        .groupBy("day", "window_start", "recipe_id")
-        .agg(F.max("sessions").alias("sessions"))
-    )
-    return top_n(contenders, ["window_start"], [F.desc("sessions"), "recipe_id"], TRENDING_PLACES)
+def _window_leaders(gains: DataFrame) -> DataFrame:
+    by_recipe = gains.distinct().groupBy("day", "window_start", "recipe_id")
+    audiences = by_recipe.agg(F.sum("sessions").alias("sessions"))
+    return top_n(audiences, ["window_start"], [F.desc("sessions"), "recipe_id"], TRENDING_PLACES)
 
 
 def follow_search_attribution(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
@@ -70,7 +69,7 @@ def follow_search_attribution(spark: SparkSession, feed: Feed, output: str) -> D
     views = StoredTable(spark, f"{output}/views", f"{_STEP}, {_SEARCH}, day date", "day")
 
     def store(log: DataFrame, load: Load) -> None:
-        refresh_summary(_searches_and_views(log), load, steps, views, _attribute_views)
+        refresh_summary(steps, views, _searches_and_views(log), load, _attribute_views)
 
     feed.each_batch(feed.read(spark, CLICK_LOG), f"{output}/checkpoint", store)
     return views.read().drop("day")

@@ -35,6 +35,6 @@ def replay(
         math.ceil(rows.count() / shuffle_partitions(spark) / _ROWS_PER_STATE_PARTITION),
     )
     for batch in equal_slices(rows, arrival, batches):
-        spread_small_table(batch, arrival).write.mode("append").parquet(feed.landing)
+        spread_small_table(batch).write.mode("append").parquet(feed.landing)
         result = follow(spark, feed, f"{folder}/output")
     return result

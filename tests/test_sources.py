@@ -66,9 +66,9 @@ def test_tables_can_come_from_the_catalog(spark):
 def test_only_a_table_in_few_small_files_is_spread(spark, output):
     cores = spark.sparkContext.defaultParallelism
     spark.range(1000, numPartitions=cores).write.parquet(output)
-    assert "Exchange" not in physical_plan(spread_small_table(spark.read.parquet(output), "id"))
+    assert "Exchange" not in physical_plan(spread_small_table(spark.read.parquet(output)))
     one_file = spark.read.parquet(str(next(Path(output).glob("*.parquet"))))
-    assert spread_small_table(one_file, "id").rdd.getNumPartitions() == cores
+    assert spread_small_table(one_file).rdd.getNumPartitions() == cores
 
 
 def test_reports_are_sorted_across_files_and_never_overwritten(spark, output, setting):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyard.sources.feeds import Feed
+from tallyard.sources.tables import StoredTable
 from tallyard.streaming.accounts import follow_plan_history, follow_retention
 from tallyard.streaming.clicks import follow_daily_rollup, follow_events, follow_sessions
 from tallyard.streaming.delivery import follow_nearest_supplier
@@ -45,7 +46,7 @@ def test_a_clock_that_runs_ahead_loses_and_doubles_nothing(spark, deliver, outpu
         click(5, None, "search", received="2024-05-12"),
     )
     assert sorted(row[0] for row in events) == [1, 2, 3]
-    set_aside = spark.read.parquet(f"{output}/set_aside").select("event_id", "reason")
+    set_aside = StoredTable.open(spark, f"{output}/set_aside").read().select("event_id", "reason")
     assert dict(set_aside.collect()) == {4: "late", 5: "undated"}
 
 
