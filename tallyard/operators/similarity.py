@@ -1,7 +1,6 @@
 """Finding rows whose sets of items are nearly the same."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,24 +69,7 @@ def _sharing_a_subset(sets: DataFrame, longest: int, threshold: float, n: int) -
     Whether a shared subset is enough depends only on the three sizes. So all sets of one size that
     offer a subset are equally good partners, and ``n`` + 1 of them stand in for any number.
     """
-    hashes = F.transform("items", lambda item: F.xxhash64(item)).alias("hashes")
-    level = sets.select("set", "size", hashes).withColumns(
-        {
-            "subset": F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)),
-            "kept": F.col("size"),
-            "dropped": F.lit(-1),
-        }
-    )
-    levels = [level]
-    for _ in range(_spare_items(longest, threshold)):
-        level = (
-            level.where((F.col("kept") - 1) / F.col("size") >= threshold)
-            .where("dropped < size - 1")
-            .withColumn("dropped", F.expr("explode(sequence(dropped + 1, size - 1))"))
-            .withColumns({"subset": F.expr("subset ^ hashes[dropped]"), "kept": F.col("kept") - 1})
-        )
-        levels.append(level)
-    offered = reduce(DataFrame.unionByName, levels).select("subset", "kept", "set", "size")
+    offered = _large_subsets(sets, longest, threshold)
     partners = top_n(offered, ["subset", "size"], ["set"], n + 1).select(
         "subset", F.col("set").alias("other"), F.col("size").alias("other_size")
     )
@@ -95,6 +77,28 @@ def _sharing_a_subset(sets: DataFrame, longest: int, threshold: float, n: int) -
     return offered.join(partners, "subset").where(enough)
 
 
+def _large_subsets(sets: DataFrame, longest: int, threshold: float) -> DataFrame:
+    """Each set's subsets large enough to share, as a hash and the number of items ``kept``.
+
+    The hash is the XOR of the items' hashes, so leaving an item out is one more XOR.
+    """
+    hashes = F.transform("items", lambda item: F.xxhash64(item)).alias("hashes")
+    subsets = sets.select("set", "size", hashes).selectExpr(
+        "*", "aggregate(hashes, 0L, (a, b) -> a ^ b) as subset", "size as kept", "-1 as left_out"
+    )
+    # Each step leaves out one later item, or none, which is the position just past the end.
+    can_spare = (F.col("kept") - 1) / F.col("size") >= threshold
+    first = F.when(can_spare, F.expr("least(left_out + 1, size)")).otherwise(F.col("size"))
+    smaller = {
+        "subset": F.expr("subset ^ coalesce(get(hashes, left_out), 0)"),
+        "kept": F.expr("kept - int(left_out < size)"),
+    }
+    for _ in range(_spare_items(longest, threshold)):
+        subsets = subsets.withColumn("left_out", F.explode(F.sequence(first, "size")))
+        subsets = subsets.withColumns(smaller)
+    return subsets.select("subset", "kept", "set", "size")
+
+
 def _long_matches(sets: DataFrame, longest_short: int, threshold: float, n: int) -> DataFrame:
     """Matches that involve a long set, by banded MinHash (Broder, 1997).
 

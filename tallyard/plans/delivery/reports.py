@@ -79,7 +79,7 @@ def impacted_customers(
         spark, source, "customer_data", "customer_address", "customer_survey", "us_cities"
     )
     report = build_impacted_customers(*tables, areas, hubs)
-    order = [F.asc_nulls_last("customer_name")]
+    order = [F.asc_nulls_last(name) for name in report.drop("address_id").columns]
     return write_report(report, output, order, tie_break=["address_id"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.operators.incremental import equal_slices
 from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.feeds import Feed
-from tallyard.sources.readers import read_table, spread_small_table
+from tallyard.sources.readers import read_table
 from tallyard.sources.scratch import scratch_path
 
 # A replay has at least this many batches.
@@ -35,6 +35,8 @@ def replay(
         math.ceil(rows.count() / shuffle_partitions(spark) / _ROWS_PER_STATE_PARTITION),
     )
     for batch in equal_slices(rows, arrival, batches):
-        spread_small_table(batch).write.mode("append").parquet(feed.landing)
+        # In an archive sorted by arrival, a batch comes from only a few of the files.
+        spread = batch.repartition(spark.sparkContext.defaultParallelism)
+        spread.write.mode("append").parquet(feed.landing)
         result = follow(spark, feed, f"{folder}/output")
     return result

@@ -10,6 +10,12 @@ from datetime import datetime, timedelta
 
 from tests.tables import at
 
+# Any key with more than its share of rows counts as hot, and the clocks change during the data.
+AWKWARD_SETTINGS = {
+    "spark.tallyard.hotKeyRows": "1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 _PLACES = [
     ("Chicago", "IL", -87.63, 41.88),
     ("Gary", "IN", -87.35, 41.59),

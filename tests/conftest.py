@@ -3,10 +3,10 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
-from tests.awkward import awkward_tables
-from tests.comparing import physical_plan
+from tests.awkward import AWKWARD_SETTINGS, awkward_tables
+from tests.comparing import recording_plans
 from tests.tables import write_source
 
 
@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.ui.enabled": "false",
@@ -50,14 +51,10 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "awkward"])
 def source(request, setting) -> str:
-    """The sample tables, and then the awkward ones.
-
-    For those, any key with more than its share of rows counts as hot, and the session lives in a
-    time zone whose clocks change during the data.
-    """
+    """The sample tables, and then the awkward ones under awkward settings."""
     if request.param == "awkward":
-        setting("spark.tallyard.hotKeyRows", "1")
-        setting("spark.sql.session.timeZone", "America/New_York")
+        for key, value in AWKWARD_SETTINGS.items():
+            setting(key, value)
     return request.getfixturevalue(request.param)
 
 
@@ -91,13 +88,6 @@ def setting(spark) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The physical plans of everything that is written as Parquet during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
+def written_plans() -> Iterator[list[str]]:
+    with recording_plans() as plans:
+        yield plans

@@ -1,5 +1,9 @@
 """Every job whose result SQL can state gives that result, by a plan that scales."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from typing import NamedTuple
+
 import pytest
 
 from tallyard.plans.clicks import feed, incremental, journeys, rollups
@@ -26,7 +30,8 @@ from tallyard.streaming import clicks as live_clicks
 from tallyard.streaming import delivery as live_delivery
 from tallyard.streaming import recipes as live_recipes
 from tallyard.streaming import sql as streaming_sql
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.awkward import AWKWARD_SETTINGS
+from tests.comparing import assert_matches_sql, physical_plan, recording_plans
 
 STATED_RESULTS = {
     distance_reports.nearest_supplier: delivery_sql.NEAREST_SUPPLIER,
@@ -103,9 +108,36 @@ STATED_RESULTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+class Runs(NamedTuple):
+    comparisons: dict[Callable, Future]
+    plans: list[str]
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def runs(request, spark) -> Iterator[Runs]:
+    """The selected jobs on one source, a few at a time since none fills the cores on so little."""
+    source = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    if request.param == "awkward":
+        for key, value in AWKWARD_SETTINGS.items():
+            session.conf.set(key, value)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    jobs = [case["job"] for case in cases if case["runs"] == request.param and "job" in case]
+    with recording_plans() as plans, ThreadPoolExecutor(4) as pool:
+
+        def compare(job) -> None:
+            result = job(session, source)
+            assert_matches_sql(result, source, STATED_RESULTS[job])
+            plans.append(physical_plan(result))
+
+        yield Runs({job: pool.submit(compare, job) for job in jobs}, plans)
+
+
 @pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, source, written_plans, job):
-    result = job(spark, source)
-    assert_matches_sql(result, source, STATED_RESULTS[job])
-    plans = "".join([*written_plans, physical_plan(result)])
-    assert [step for step in UNSCALABLE_STEPS if step in plans] == []
+def test_job_matches_its_sql(runs, job):
+    runs.comparisons[job].result()
+
+
+def test_no_job_pairs_all_rows_or_calls_python(runs):
+    wait(runs.comparisons.values())
+    assert [plan for plan in runs.plans if any(step in plan for step in UNSCALABLE_STEPS)] == []
