@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import shlex
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import NoneType, UnionType
@@ -16,6 +17,7 @@ from tallyard import plans, streaming
 from tallyard.plans.delivery.network import Place
 from tallyard.session import build_session
 from tallyard.sources.feeds import Feed
+from tallyard.sources.scratch import short_lived_scratch
 
 Job = Callable[..., DataFrame]
 
@@ -72,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyard").setLevel(logging.INFO)
-    with build_session(f"tallyard {options.job.__name__}") as spark:
+    with build_session(f"tallyard {options.job.__name__}") as spark, short_lived_scratch():
         run(spark, options)
 
 
@@ -93,7 +95,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         option = {"required": True}
     else:
-        option = {"default": parameter.default, "help": "default: %(default)s"}
+        shown = None if parameter.default is None else f"default: {_as_typed(parameter.default)}"
+        option = {"default": parameter.default, "help": shown}
     if get_origin(kind) is Sequence:
         option["nargs"], (kind,) = "+", get_args(kind)
     if get_origin(kind) is Literal:
@@ -103,3 +106,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         option["type"] = _PARSERS.get(kind, kind)
     command.add_argument("--" + parameter.name.replace("_", "-"), **option)
+
+
+def _as_typed(value: object) -> str:
+    if isinstance(value, Place):
+        return shlex.quote(",".join(value))
+    return " ".join(map(_as_typed, value)) if isinstance(value, tuple) else str(value)

@@ -42,9 +42,12 @@ def payload_entries(rows: DataFrame, payload: str, key: str, value: str) -> Data
 def may_hold_text(payload: str, texts: Sequence[str]) -> Column:
     """A cheap test that is true for every payload in which one of ``texts`` is a JSON string.
 
-    A string is either spelt out or uses a backslash escape, so all other rows can skip the parser.
+    A string is either spelt out or uses an escape, so all other rows can skip the parser. Plain
+    words can only be escaped by code point, which spares the long payloads that are full of line
+    breaks.
     """
-    return reduce(or_, [F.col(payload).contains(text) for text in [*texts, "\\"]])
+    escape = "\\u" if all(text.isidentifier() for text in texts) else "\\"
+    return reduce(or_, [F.col(payload).contains(text) for text in [*texts, escape]])
 
 
 def json_type(value: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.ranking import top_n, top_n_summary
-from tallyard.operators.skew import skew_join
+from tallyard.operators.skew import never_broadcast, skew_join
 from tallyard.sources.scratch import materialize, materialize_measured
 
 # Sets are matched through their subsets as long as they have no more than this many to offer.
@@ -74,7 +74,7 @@ def _sharing_a_subset(sets: DataFrame, longest: int, threshold: float, n: int) -
         "subset", F.col("set").alias("other"), F.col("size").alias("other_size")
     )
     enough = F.expr("kept / (size + other_size - kept)") >= threshold
-    return offered.join(partners, "subset").where(enough)
+    return never_broadcast(offered).join(partners, "subset").where(enough)
 
 
 def _large_subsets(sets: DataFrame, longest: int, threshold: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keys that hold too many rows for one task."""
+"""Keeping work evenly spread, above all when single keys hold too many rows for one task."""
 
 from collections.abc import Sequence
 
@@ -24,6 +24,14 @@ def one_task_per_core(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffled, for a table that is much larger than Spark would estimate.
+
+    Spark goes by the size of the files, however often their rows are exploded or repeat themselves.
+    """
+    return rows.hint("merge")
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the rows of hot keys, or ``None`` if no key is hot.
 

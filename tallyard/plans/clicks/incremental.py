@@ -57,7 +57,10 @@ def key_action_rollup(
     output: str | None = None,
     actions: Sequence[str] = KEY_ACTIONS,
 ) -> DataFrame:
-    """Bring each user's daily key actions up to date, one load per month of arrival."""
+    """Bring each user's daily key actions up to date, one load per month of arrival.
+
+    Finished loads are not read again, so another list of ``actions`` needs another ``output``.
+    """
     output = output or scratch_path(spark, "key-actions")
     ledger_schema = f"{_ACTION}, event_id bigint, received_at timestamp_ntz"
     ledger = StoredTable(spark, f"{output}/deliveries", ledger_schema, "event_date")

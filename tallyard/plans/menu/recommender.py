@@ -10,6 +10,7 @@ from tallyard.functions.dates import midnight
 from tallyard.operators.ranking import top_n
 from tallyard.operators.segments import k_means_segments, word_profiles
 from tallyard.operators.sequences import with_total_before
+from tallyard.operators.skew import never_broadcast
 from tallyard.plans.clicks.log import read_click_log, recipe_views
 from tallyard.plans.menu.recipes import read_tagged_recipes
 from tallyard.plans.period import HOLD_OUT_FROM
@@ -62,7 +63,7 @@ def recipe_recommender(
 
 def hit_rate(suggested: DataFrame, later: DataFrame) -> float | None:
     """The share of users with ``later`` views who viewed one of the recipes suggested to them."""
-    outcomes = later.join(suggested, ["user_id", "recipe_id"], "left")
+    outcomes = later.join(never_broadcast(suggested), ["user_id", "recipe_id"], "left")
     hits = outcomes.groupBy("user_id").agg((F.count("place") > 0).cast("int").alias("hit"))
     return hits.select(F.avg("hit")).first()[0]
 
@@ -96,7 +97,8 @@ def _ranked(counts: DataFrame) -> DataFrame:
 
 def _with_turns(users: DataFrame, count: int) -> DataFrame:
     """Even if all that a user has viewed heads a ranking, these turns hold ``count`` others."""
-    return users.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("viewed") + count - 1)))
+    turns = F.explode(F.sequence(F.lit(0), F.col("viewed") + count - 1))
+    return never_broadcast(users.withColumn("turn", turns))
 
 
 def _best_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from tallyard.functions.text import clean
 from tallyard.operators.geocoding import PLACE, gazetteer_entries, geocode, with_place
 from tallyard.operators.itemsets import contained_itemsets, subsets
 from tallyard.operators.ranking import first_per_key, top_n, top_n_wide
+from tallyard.operators.skew import never_broadcast
 from tallyard.operators.tags import match_by_tag
 from tallyard.operators.validation import first_fault
 from tallyard.plans.menu.preferences import SHOWN_PREFERENCES, read_preferences
@@ -102,7 +103,8 @@ def best_matching_recipes(spark: SparkSession, source: str) -> DataFrame:
     )
     carried = contained_itemsets(recipes["turn", "tags"], "tags", wishes, SHOWN_PREFERENCES)
     winners = materialize(carried.groupBy("itemset").agg(F.min("turn").alias("turn")))
-    options = wishes.join(winners, "itemset").withColumn("matched_prefs", F.size("itemset"))
+    options = never_broadcast(wishes).join(winners, "itemset")
+    options = options.withColumn("matched_prefs", F.size("itemset"))
     best = first_per_key(options, ["shown"], [F.desc("matched_prefs"), "turn"])
     choice = ["recipe_id", "recipe_name", "matched_prefs"]
     chosen = materialize(best.join(recipes, "turn").select("shown", *choice))

@@ -70,6 +70,7 @@ def build_urgent_order_report(
     def with_parts(customers: DataFrame) -> DataFrame:
         theirs = _urgent_orders(orders).join(customers, "customer_key", "left_semi")
         lines = _lines(lineitem).join(materialize(theirs["customer_key", "order_key"]), "order_key")
+        lines = lines.withColumn("spent", money("l_extendedprice"))
         order = [
             F.desc_nulls_last("spent"),
             *map(F.asc_nulls_last, ["order_key", "part_key", "quantity"]),
@@ -120,14 +121,14 @@ def top_parts_wide(spark: SparkSession, source: str) -> DataFrame:
     spending = (
         skew_join(lines, _urgent_orders(orders), ["order_key"])
         .groupBy("customer_key", "part_key")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("spent").alias("spent"))
+        .agg(F.sum("quantity").alias("quantity"), F.sum(money("l_extendedprice")).alias("spent"))
     )
     order = [F.desc_nulls_last("spent"), "part_key"]
     return top_n_wide(spending, ["customer_key"], order, _PART_SLOTS, SLOTS)
 
 
 def customer_orders(orders: DataFrame) -> DataFrame:
-    """The orders that name a customer, with a cleaned priority and the price in cents."""
+    """The orders that name a customer, with a cleaned priority and the price rounded to cents."""
     return orders.where(F.col("o_custkey").isNotNull()).select(
         F.col("o_orderkey").alias("order_key"),
         F.col("o_custkey").alias("customer_key"),
@@ -146,7 +147,7 @@ def _lines(lineitem: DataFrame) -> DataFrame:
         F.col("l_orderkey").alias("order_key"),
         F.col("l_partkey").alias("part_key"),
         F.col("l_quantity").alias("quantity"),
-        money("l_extendedprice").alias("spent"),
+        "l_extendedprice",
     )
 
 

@@ -1,12 +1,10 @@
 """Checking the keys that reports join on, since a null or dangling one drops rows silently."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import sum_where
 from tallyard.operators.validation import key_usage
 from tallyard.plans.snapshots.accounts import DATABASE
+from tallyard.session import side_by_side
 from tallyard.sources.readers import literal_table, read_tables
 from tallyard.sources.schemas import SchemaError
 from tallyard.sources.scratch import materialize, scratch_path
@@ -68,9 +67,7 @@ def source_reference_checks(
             logger.exception("could not check %s", check.name)
             return literal_table(spark, _OUTCOME, [(check.name, None, None, None, None, False)])
 
-    with ThreadPoolExecutor(len(KEY_CHECKS)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(outcome), c) for c in KEY_CHECKS]
-    return reduce(DataFrame.unionByName, [run.result() for run in runs])
+    return reduce(DataFrame.unionByName, side_by_side(spark, outcome, KEY_CHECKS))
 
 
 def _run_check(spark: SparkSession, source: str, check: KeyCheck, review: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""A Spark session with the settings the jobs run best under.
+"""Starting a Spark session, and running several things in it at once.
 
 The jobs accept any session and never change its settings; this one serves the command line.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, SparkContext
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
@@ -30,3 +31,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     given = SparkContext.getOrCreate(conf).getConf()
     unset = {key: value for key, value in PREFERRED_SETTINGS.items() if not given.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+def side_by_side[T, R](spark: SparkSession, step: Callable[[T], R], items: Sequence[T]) -> list[R]:
+    """Apply ``step`` to a few items at the same time, within the caller's job group and pool."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [run.result() for run in runs]

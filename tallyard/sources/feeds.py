@@ -1,14 +1,20 @@
 """Folders in which files keep arriving, read with Structured Streaming."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallyard.sources.schemas import SCHEMAS
+from tallyard.sources.readers import literal_table
+from tallyard.sources.schemas import SCHEMAS, conform
+from tallyard.sources.scratch import short_lived_scratch
 from tallyard.sources.tables import Load
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Load], None]
 
 
@@ -29,7 +35,15 @@ class Feed:
         return reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The landed Parquet files as a stream in the declared schema of ``table``."""
+        """The landed Parquet files as a stream in the declared schema of ``table``.
+
+        If files have landed already, one of them is checked against that schema first.
+        """
+        try:
+            conform(spark.read.parquet(self.landing, recursiveFileLookup=True), table)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         return self.reader(spark, SCHEMAS[table]).parquet(self.landing)
 
     def start(self, stream: DataFrame, checkpoint: str, handle: BatchHandler) -> StreamingQuery:
@@ -39,7 +53,11 @@ class Feed:
         """
 
         def handle_batch(rows: DataFrame, number: int) -> None:
-            handle(rows, Load("stream", number))
+            # A stateful stream hands its batch over in a session without adaptive execution, which
+            # sizes files and splits skew. A union belongs to the session of its first side.
+            batch = literal_table(stream.sparkSession, rows.schema).union(rows)
+            with short_lived_scratch():
+                handle(batch, Load("stream", number))
 
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
@@ -58,3 +76,10 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+            _warn_of_dropped_rows(query)
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    steps = [step for batch in query.recentProgress for step in batch.stateOperators]
+    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        logger.warning("%d rows landed out of arrival order and fell behind the watermark", dropped)

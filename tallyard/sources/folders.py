@@ -39,3 +39,6 @@ class Folder:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._path_type(self._path, name)):
             raise FileExistsError(f"{self._path}/{name} was written by someone else")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

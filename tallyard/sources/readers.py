@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tallyard.session import side_by_side
 from tallyard.sources.schemas import conform, parse_schema
 
 CATALOG_PREFIX = "catalog:"
@@ -30,7 +31,8 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, source, table) for table in tables]
+    """Like ``read_table``, with the tables' files listed at the same time."""
+    return side_by_side(spark, lambda table: read_table(spark, source, table), tables)
 
 
 def spread_small_table(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyard.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -34,6 +41,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
+    if (made := _short_lived.get()) is not None:
+        made.append(Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,3 +56,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     stored = materialize(rows)
     return stored, stored.count()
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """On leaving, remove the tables that this thread materialized inside, and nothing else."""
+    made = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder.remove()

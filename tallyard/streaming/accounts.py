@@ -42,8 +42,8 @@ def follow_retention(
 ) -> DataFrame:
     """Keep the weekly active users of the cohorts since ``start`` current in ``cells``.
 
-    The users are read from ``source``. A batch recounts the calendar weeks that its actions fall
-    in.
+    The users in ``source`` must stay as they are. A batch recounts the calendar weeks that its
+    actions fall in.
     """
     members = signups(recorded_since(read_table(spark, source, "app_user"), start))
     active = StoredTable(spark, f"{output}/active_weeks", _ACTIVE_WEEKS, "event_week")

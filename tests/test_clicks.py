@@ -10,7 +10,12 @@ import pytest
 from tallyard.plans.clicks.incremental import daily_rollup_incremental, key_action_rollup
 from tallyard.plans.clicks.ingest import ingest_click_files
 from tallyard.plans.clicks.journeys import inactivity_visits, session_funnel
-from tallyard.plans.clicks.rollups import daily_event_rollup, daily_event_rollup_named
+from tallyard.plans.clicks.log import dated_events, parse_clicks, read_click_log
+from tallyard.plans.clicks.rollups import (
+    build_daily_rollup,
+    daily_event_rollup,
+    daily_event_rollup_named,
+)
 from tallyard.plans.clicks.sketches import (
     approx_daily_uniques,
     approx_session_quantiles,
@@ -24,7 +29,7 @@ from tallyard.plans.clicks.traffic import (
 )
 from tallyard.sources.feeds import Feed
 from tallyard.sources.tables import StoredTable
-from tests.comparing import assert_matches_sql, assert_same_rows, query, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, query, rows_of
 from tests.tables import at, click
 
 MAY_1 = date(2024, 5, 1)
@@ -54,6 +59,13 @@ def test_daily_rollup_by_hand(spark, make_source, caplog):
     assert daily_event_rollup_named(spark, source).isEmpty()
 
 
+def test_both_halves_of_the_rollup_share_one_pass_over_the_log(spark, sample):
+    rollup = build_daily_rollup(dated_events(parse_clicks(read_click_log(spark, sample))))
+    rollup.collect()
+    final_plan, _ = physical_plan(rollup).split("== Initial Plan ==")
+    assert final_plan.count("from_json") == 1
+
+
 def test_funnel_steps_must_be_strictly_later(spark, make_source):
     steps = ["search", "view_recipe", "add_to_cart", "checkout"]
     log = [

@@ -114,6 +114,10 @@ def test_the_cheap_filter_lets_escaped_spellings_through(spark):
     assert [row.payload for row in kept.collect()] == texts[:2]
 
 
+def test_the_cheap_filter_knows_the_short_escapes(spark):
+    assert payloads(spark, ['{"event":"a\\/b"}']).where(may_hold_text("payload", ["a/b"])).count()
+
+
 def test_filters_on_fields_do_not_parse_again(spark):
     rows = spark.range(3).select(F.col("id").cast("string").alias("payload"))
     filtered = with_payload_fields(rows, "payload", ["a", "b"]).where("a = 'x' and b is not null")

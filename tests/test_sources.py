@@ -13,7 +13,7 @@ from tallyard.sources.folders import Folder
 from tallyard.sources.readers import literal_table, read_table, spread_small_table
 from tallyard.sources.reports import write_report
 from tallyard.sources.schemas import SchemaError, conform
-from tallyard.sources.scratch import materialize, shared_folder
+from tallyard.sources.scratch import materialize, shared_folder, short_lived_scratch
 from tallyard.sources.tables import Load, StoredTable
 from tests.comparing import physical_plan, rows_of
 from tests.tables import at
@@ -88,6 +88,15 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    before = materialize(spark.range(1))
+    with short_lived_scratch():
+        inside = materialize(spark.range(2))
+        report = write_report(inside, None, ["id"])
+    assert (before.count(), report.count()) == (1, 2)
+    assert Folder(spark, inside.inputFiles()[0].rsplit("/", 1)[0]).names() == []
+
+
 def test_a_scratch_table_is_broadcast_only_if_it_is_small(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "100kB")
     large = spark.range(10**9)

@@ -7,10 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from tallyard.sources.feeds import Feed
-from tallyard.sources.tables import StoredTable
+from tallyard.sources.feeds import Feed, await_all
+from tallyard.sources.schemas import SchemaError
+from tallyard.sources.tables import Load, StoredTable
 from tallyard.streaming.accounts import follow_plan_history, follow_retention
-from tallyard.streaming.clicks import follow_daily_rollup, follow_events, follow_sessions
+from tallyard.streaming.clicks import (
+    first_deliveries,
+    follow_daily_rollup,
+    follow_events,
+    follow_sessions,
+)
 from tallyard.streaming.delivery import follow_nearest_supplier
 from tallyard.streaming.recipes import follow_search_attribution, follow_trending_recipes
 from tests.comparing import assert_same_rows, rows_of
@@ -58,6 +64,45 @@ def test_the_watermark_follows_arrivals_and_not_a_fast_clock(deliver, output, fo
     assert watermark == at("2024-05-08 23:59:59+00:00").timestamp() * 1000
 
 
+def test_events_are_forgotten_once_no_repeat_can_come(spark, tmp_path, output):
+    log = [click(day, f"2024-05-{day}", "search") for day in range(10, 20)]
+    write_file(tmp_path / "in/a.parquet", "website_activity", log)
+    feed = Feed(str(tmp_path / "in"))
+    events = first_deliveries(feed.read(spark, "website_activity"))
+    query = feed.start(events, output, lambda batch, load: batch.count())
+    await_all(query)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_files_that_land_out_of_order_are_reported(deliver, caplog):
+    for day in (20, 21, 10):
+        deliver(follow_sessions, click(day, f"2024-05-{day}", "search"))
+    assert "1 rows landed out of arrival order" in caplog.text
+
+
+def test_a_feed_may_be_empty_but_not_of_another_table(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    feed = Feed(str(tmp_path / "in"))
+    assert follow_sessions(spark, feed, output).isEmpty()
+    write_file(tmp_path / "in/a.parquet", "recipe_tags", [(1, "fig")])
+    with pytest.raises(SchemaError, match="event_id is missing"):
+        follow_sessions(spark, feed, output)
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, output):
+    for number in range(3):
+        log = [click(n, "2024-05-01", "search") for n in (9, number)]
+        write_file(tmp_path / f"in/{number}.parquet", "website_activity", log)
+    sessions = follow_sessions(spark, Feed(str(tmp_path / "in"), batch_bytes=1), output)
+    assert sessions.first().num_search_events == 4
+    assert StoredTable.open(spark, f"{output}/sessions").has(Load("stream", 2))
+
+
+def test_a_small_batch_makes_one_file_per_day(spark, deliver, output):
+    deliver(follow_events, *[click(n, f"2024-05-0{n % 2 + 1}", "search") for n in range(100)])
+    assert len(StoredTable.open(spark, f"{output}/events").read().inputFiles()) == 2
+
+
 def test_a_session_grows_over_batches(deliver):
     search = click(1, "2024-05-01 10:00:00.9", "search", session=None)
     assert deliver(follow_sessions, search)[0][4:] == (0, 1, None)
