@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import midnight
+from tallyard.operators.skew import one_task_per_core
 from tallyard.sources.scratch import materialize, materialize_measured
 from tallyard.sources.tables import Load, StoredTable
 
@@ -48,7 +49,8 @@ def equal_slices(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
     """All rows in up to ``count`` consecutive ranges of ``by`` of about equal size, nulls first."""
     shares = [number / count for number in range(1, count)]
     # As text, because Python would read a time in its own time zone.
-    cuts = shares and rows.select(F.percentile_approx(by, shares).cast("array<string>")).first()[0]
+    quantiles = F.percentile_approx(by, shares).cast("array<string>")
+    cuts = one_task_per_core(rows).select(quantiles).first()[0] if shares else None
     if not cuts:
         return [rows]
     value, limits = F.col(by), [F.lit(cut).cast(rows.schema[by].dataType) for cut in cuts]

@@ -86,7 +86,7 @@ def impacted_customers(
 def build_impacted_customers(
     customers: DataFrame,
     addresses: DataFrame,
-    survey: DataFrame,
+    answers: DataFrame,
     cities: DataFrame,
     areas: Sequence[Place] = IMPACTED_AREAS,
     hubs: Sequence[Place] = HUBS,
@@ -100,9 +100,9 @@ def build_impacted_customers(
     impacted = geocode(addresses, routes, "customer_city", "customer_state")
     impacted = materialize(impacted.select("customer_id", "address_id", *routes.columns))
     # Spark moves this filter ahead of the count if the impacted are few enough to broadcast.
-    answers = survey.where("is_active").groupBy("customer_id").count()
-    answers = answers.join(impacted.select("customer_id").distinct(), "customer_id", "left_semi")
-    return skew_join(impacted, customers.join(answers, "customer_id"), ["customer_id"]).select(
+    counts = answers.where("is_active").groupBy("customer_id").count()
+    counts = counts.join(impacted.select("customer_id").distinct(), "customer_id", "left_semi")
+    return skew_join(impacted, customers.join(counts, "customer_id"), ["customer_id"]).select(
         full_name("first_name", "last_name").alias("customer_name"),
         F.col("city").alias("customer_city"),
         F.col("state").alias("customer_state"),

@@ -45,7 +45,7 @@ def follow_retention(
     The users in ``source`` must stay as they are. A batch recounts the calendar weeks that its
     actions fall in.
     """
-    members = signups(recorded_since(read_table(spark, source, "app_user"), start))
+    members = materialize(signups(recorded_since(read_table(spark, source, "app_user"), start)))
     active = StoredTable(spark, f"{output}/active_weeks", _ACTIVE_WEEKS, "event_week")
     cells = StoredTable(spark, f"{output}/cells", _CELLS, "event_week", summary=True)
     if not cells.has(Load("cohorts")):
