@@ -13,8 +13,9 @@ SERVICE_TABLES = ("hosted_databases", "billing", "app_user")
 
 
 def staff_ids(users: DataFrame) -> DataFrame:
-    """The ids to leave out. Repeats stay: Spark cannot split a skewed join to a grouped table."""
-    return users.where("is_staff").select("user_id")
+    """The ids to leave out, once each."""
+    # Spark cannot split a skewed join to a table that is grouped by the join key alone.
+    return users.where("is_staff").select("user_id", "is_staff").distinct().drop("is_staff")
 
 
 def distinct_users(users: DataFrame, *columns: ColumnOrName) -> DataFrame:

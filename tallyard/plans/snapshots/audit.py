@@ -17,7 +17,7 @@ from tallyard.sources.scratch import materialize_counted
 def snapshot_exclusion_audit(spark: SparkSession, source: str) -> DataFrame:
     """How many databases the snapshots count once, several times or not at all, and why."""
     databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
-    staff, staff_count = materialize_counted(staff_ids(users).distinct())
+    staff, staff_count = materialize_counted(staff_ids(users))
     plans = database_plans(billing).groupBy("id").agg(F.count("*").alias("plans"))
     outcome = first_fault(
         {
