@@ -19,6 +19,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
+    def create_until_exit(self) -> None:
+        """Create the folder, to be removed when the application ends, unless it exists already."""
+        if not self._files.exists(self._path):
+            self._files.mkdirs(self._path)
+            self._files.deleteOnExit(self._path)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -16,21 +15,21 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``; only a local session may do without one."""
-    context = spark.sparkContext
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
-    return context.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tallyard-{application}/{purpose}-{uuid4().hex}"
+    """An unused path in this application's part of the folder named in ``spark.checkpoint.dir``.
+
+    Where that is unset, the part lies in the warehouse folder and goes when the application ends.
+    """
+    context = spark.sparkContext
+    own = f"tallyard-{context.applicationId}"
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        folder = Folder(spark, f"{shared}/{own}")
+        if folder.is_local() and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder.create_until_exit()
+    return f"{shared}/{own}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -39,11 +38,14 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage, and it tells the planner the table's true size: a later join broadcasts
     it if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    if (made := _short_lived.get()) is not None:
-        made.append(Folder(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, partition_by, _short_lived.get())
+
+
+def materialize_outcome(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the tables that it stored on the way."""
+    outer = _short_lived.get()
+    with short_lived_scratch():
+        return _store(steps(), (), outer)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,3 +71,11 @@ def short_lived_scratch() -> Iterator[None]:
         _short_lived.reset(outer)
         for folder in made:
             folder.remove()
+
+
+def _store(rows: DataFrame, partition_by: Sequence[str], made: list[Folder] | None) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    if made is not None:
+        made.append(Folder(rows.sparkSession, path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,7 +13,12 @@ from tallyard.sources.folders import Folder
 from tallyard.sources.readers import literal_table, read_table, spread_small_table
 from tallyard.sources.reports import write_report
 from tallyard.sources.schemas import SchemaError, conform
-from tallyard.sources.scratch import materialize, shared_folder, short_lived_scratch
+from tallyard.sources.scratch import (
+    materialize,
+    materialize_outcome,
+    scratch_path,
+    short_lived_scratch,
+)
 from tallyard.sources.tables import Load, StoredTable
 from tests.comparing import physical_plan, rows_of
 from tests.tables import at
@@ -83,9 +88,21 @@ def test_reports_are_sorted_across_files_and_never_overwritten(spark, output, se
         write_report(spark.range(1), output, ["id"])
 
 
-def test_scratch_tables_live_in_the_shared_folder(spark):
-    stored = materialize(spark.range(5))
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
+def test_scratch_tables_default_to_the_warehouse_folder(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    assert all(warehouse in file for file in materialize(spark.range(5)).inputFiles())
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("id * 2 as id")
+
+    assert sorted(rows_of(materialize_outcome(doubled))) == [(0,), (2,), (4,)]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
 
 
 def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
@@ -104,12 +121,13 @@ def test_a_scratch_table_is_broadcast_only_if_it_is_small(spark, setting):
     assert "Broadcast" not in physical_plan(large.join(materialize(spark.range(10**5)), "id"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})
-    assert shared_folder(configured) == "hdfs:///x"
+        scratch_path(spark, "step")
+    settings = {"spark.checkpoint.dir": "hdfs:///x"}
+    configured = SimpleNamespace(sparkContext=spark.sparkContext, conf=settings)
+    assert scratch_path(configured, "step").startswith("hdfs:///x/")
 
 
 def test_stored_table_appends_and_replaces_partitions(spark, output):
