@@ -2,11 +2,17 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.llm.corpus import text_bytes
+from tallyard.llm.decontamination import find_contamination
 from tallyard.llm.language import identify_language, train_language_model
+from tallyard.llm.line_dedup import dedup_lines
 from tallyard.llm.mixing import plan_mix
+from tallyard.llm.passages import remove_repeated_passages
+from tallyard.llm.pii import DETECTORS, TERM_KIND, sanitise
+from tallyard.llm.repeats import remove_repeats
 from tallyard.llm.simhash import simhash_groups
 from tallyard.llm.token_counts import count_tokens
 from tallyard.llm.top_k import quantise, top_k_search
@@ -34,21 +40,80 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's personal data by kind, its spans as ``kind:start:end``, and its masked text.
+
+    ``base_sha256`` digests the spans that the detectors found, without the revealing terms.
+    """
+    kinds = [detector.kind for detector in DETECTORS]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return sanitise(read_corpus_table(spark, source)).select(
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(TERM_KIND),
+        "text",
+    )
+
+
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that steps of two bits lead to."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return simhash_groups(read_corpus_table(spark, source)).select("doc_id", digits, "component_id")
 
 
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the lines that came before, exactly or within one edit."""
+    deduplicated = dedup_lines(read_corpus_table(spark, source))
+    return deduplicated.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The five highest inner products with all other vectors, for each id divisible by 50."""
     vectors = quantise(read_corpus_table(spark, source, "embeddings"))
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds benchmark items, as they are or with other values, and which."""
+    benchmark = read_corpus_table(spark, source, "benchmark")
+    found = find_contamination(read_corpus_table(spark, source), benchmark)
+    return found.select("doc_id", "contaminated", "leaks")
+
+
+def exact_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    size = F.length(text_bytes()).cast("bigint")
+    return remove_repeats(read_corpus_table(spark, source)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the ``held_out`` third."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     documents = read_corpus_table(spark, source).withColumn("held_out", held_out.eqNullSafe(True))
     model = train_language_model(documents.where(~F.col("held_out")))
     return identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the passages that it has, nearly word for word, from earlier ones."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, source))
+    count = F.size("passages").cast("bigint").alias("n_passages")
+    return cleaned.select("doc_id", count, "passages", "text")
