@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import MONEY, parse_grouped_number
 from tallyard.functions.text import null_if_empty, strip_leading
 from tallyard.operators.validation import first_fault
+from tallyard.sources.reports import publish
 from tallyard.sources.scratch import materialize
 
 EXPORT_COLUMNS = ["o_orderkey", "o_custkey", "o_orderdate", "o_orderpriority", "o_totalprice"]
@@ -22,13 +23,11 @@ def clean_order_export(spark: SparkSession, export: str, output: str, quarantine
     """Turn a CSV export of orders with thousands separators into a typed table.
 
     Rows without a usable key, customer, date or price go to ``quarantine`` as they were exported,
-    with the ``reason``.
+    with the ``reason``. A stopped run can be repeated with the same folders.
     """
     checked = materialize(check_exported_orders(read_order_export(spark, export)))
-    checked.where(F.col("reason").isNotNull()).select("raw.*", "reason").write.parquet(quarantine)
-    usable = checked.where(F.col("reason").isNull()).drop("raw", "reason")
-    usable.write.parquet(output)
-    return spark.read.schema(usable.schema).parquet(output)
+    publish(checked.where(F.col("reason").isNotNull()).select("raw.*", "reason"), quarantine)
+    return publish(checked.where(F.col("reason").isNull()).drop("raw", "reason"), output)
 
 
 def read_order_export(spark: SparkSession, export: str) -> DataFrame:

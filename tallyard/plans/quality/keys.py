@@ -4,8 +4,7 @@ import logging
 from functools import reduce
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from tallyard.session import side_by_side
 from tallyard.sources.readers import literal_table, read_tables
 from tallyard.sources.schemas import SchemaError
 from tallyard.sources.scratch import materialize, scratch_path
+from tallyard.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -55,28 +55,31 @@ def source_reference_checks(
 ) -> DataFrame:
     """Count the null and dangling values of each join key, and write the dangling rows for review.
 
-    The checks run side by side. One that cannot run, say because its table does not fit the
-    declared schema, is logged and shows as not passed, without counts; the others are unaffected.
+    The checks run side by side. One whose tables are missing or do not fit the declared schema is
+    logged and shows as not passed, without counts. Any other error is raised once all checks have
+    run. Each check replaces the rows of its own stored table under ``review``.
     """
     review = review or scratch_path(spark, "dangling")
 
     def outcome(check: KeyCheck) -> DataFrame:
         try:
-            return _run_check(spark, source, check, f"{review}/{check.name}")
-        except (SchemaError, PySparkException, Py4JJavaError):
+            tables = read_tables(spark, source, check.table, check.parent)
+        except (SchemaError, AnalysisException):
             logger.exception("could not check %s", check.name)
             return literal_table(spark, _OUTCOME, [(check.name, None, None, None, None, False)])
+        return _run_check(*tables, check, f"{review}/{check.name}")
 
     return reduce(DataFrame.unionByName, side_by_side(spark, outcome, KEY_CHECKS))
 
 
-def _run_check(spark: SparkSession, source: str, check: KeyCheck, review: str) -> DataFrame:
-    rows, parents = read_tables(spark, source, check.table, check.parent)
+def _run_check(rows: DataFrame, parents: DataFrame, check: KeyCheck, review: str) -> DataFrame:
     rows = rows.where(check.condition)
     usage = materialize(key_usage(rows, check.column, parents, check.parent_column), "dangling")
     dangling = F.col("dangling")
     offenders = rows.join(usage.where(dangling), check.column, "left_semi")
-    offenders.select(*rows.columns).write.parquet(review)
+    offenders = offenders.select(*rows.columns, F.lit("dangling").alias("reason"))
+    table = StoredTable(rows.sparkSession, review, offenders.schema, "reason")
+    table.replace(["dangling"], offenders)
     return usage.select(
         F.lit(check.name).alias("check_name"),
         sum_where(F.lit(True), "uses").alias("checked_rows"),

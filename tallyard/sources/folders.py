@@ -15,16 +15,19 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
     def create_until_exit(self) -> None:
         """Create the folder, to be removed when the application ends, unless it exists already."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             self._files.mkdirs(self._path)
             self._files.deleteOnExit(self._path)
 
@@ -49,5 +52,12 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._path_type(self._path, name)):
             raise FileExistsError(f"{self._path}/{name} was written by someone else")
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that is not in use yet."""
+        target = self._path_type(path)
+        self._files.mkdirs(self._files.makeQualified(target).getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{path} was written by someone else")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -1,12 +1,39 @@
-"""Writing finished reports."""
+"""Writing finished reports, and the scores of models."""
 
+import logging
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.functions import ColumnOrName
+from tallyard.functions.digests import content_digest
+from tallyard.sources.folders import Folder
+from tallyard.sources.readers import literal_table
 from tallyard.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a Parquet folder that appears only when it is whole, and read it back.
+
+    A job can therefore be run again in place: a folder that holds these very rows counts as
+    written. One that holds anything else is an error, and is never overwritten.
+    """
+    spark = rows.sparkSession
+    if not Folder(spark, path).exists():
+        draft = f"{path.rstrip('/')}.draft-{uuid4().hex}"
+        try:
+            rows.write.parquet(draft)
+            Folder(spark, draft).move_to(path)
+        finally:
+            Folder(spark, draft).remove()
+    elif _content(spark.read.parquet(path)) != _content(rows):
+        raise FileExistsError(f"{path} already holds other rows")
+    return spark.read.schema(rows.schema).parquet(path)
+
 
 def write_report(
     rows: DataFrame,
@@ -14,18 +41,27 @@ def write_report(
     order: Sequence[ColumnOrName],
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``rows`` as Parquet files that are sorted within and across files.
+    """``publish`` the rows as files that are sorted within and across files.
 
     The ``tie_break`` columns are sorted on last and not written; they let Spark split a mass of
-    equal rows over several tasks. An existing ``output`` is an error, never overwritten; without
-    one the report goes to the scratch folder.
+    equal rows over several tasks. Without an ``output`` the report goes to the scratch folder.
 
     Returns the stored report in order. Spark reads files by size rather than by name, so that takes
     a second sort, which only a caller who uses the result pays for.
     """
-    spark = rows.sparkSession
-    path = output or scratch_path(spark, "report")
     report = rows.orderBy(*order, *tie_break).drop(*tie_break)
-    report.write.parquet(path)
-    stored = spark.read.schema(report.schema).parquet(path)
+    stored = publish(report, output or scratch_path(rows.sparkSession, "report"))
     return stored.orderBy(*order, "_metadata.row_index")
+
+
+def record_scores(spark: SparkSession, table: str | None, job: str, **scores: float | None) -> None:
+    """Log how a model did, and add a row (job, measure, value, recorded_at) per score to a table."""
+    table = table or scratch_path(spark, "scores")
+    rows = [(job, *score) for score in scores.items()]
+    scored = literal_table(spark, "job string, measure string, value double", rows)
+    scored.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(table)
+    logger.info("%s scored %s, as recorded in %s", job, scores, table)
+
+
+def _content(rows: DataFrame) -> tuple:
+    return rows.dtypes, rows.select(content_digest(*rows.columns)).first()[0]

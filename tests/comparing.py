@@ -74,6 +74,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def recorded_scores(table: str) -> dict[str, float | None]:
+    return dict(duckdb.sql(f"select measure, value from '{table}/*.parquet'").fetchall())
+
+
 def miles(a: Sequence[float], b: Sequence[float]) -> float:
     """The distance between two (lon, lat) points."""
     north, east = math.radians(b[1] - a[1]), math.radians(b[0] - a[0])

@@ -6,12 +6,12 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyard.sources.folders import Folder
 from tallyard.sources.readers import literal_table, read_table, spread_small_table
-from tallyard.sources.reports import write_report
+from tallyard.sources.reports import publish, write_report
 from tallyard.sources.schemas import SchemaError, conform
 from tallyard.sources.scratch import (
     materialize,
@@ -84,8 +84,17 @@ def test_reports_are_sorted_across_files_and_never_overwritten(spark, output, se
     assert len(files) > 1
     assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()] == expected
     assert [row.id for row in report.collect()] == expected
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="other rows"):
         write_report(spark.range(1), output, ["id"])
+    assert write_report(spark.range(500), output, [F.desc("id")]).count() == 500
+    assert sorted(Path(output).glob("*.parquet")) == files
+
+
+def test_a_failed_report_leaves_nothing_in_the_way(spark, tmp_path, output):
+    with pytest.raises(PySparkException):
+        publish(spark.range(3).select(F.expr("1 / id").alias("id")), output)
+    assert list(tmp_path.iterdir()) == []
+    assert publish(spark.range(3), output).count() == 3
 
 
 def test_scratch_tables_default_to_the_warehouse_folder(spark):
