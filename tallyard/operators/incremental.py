@@ -1,42 +1,54 @@
 """Keeping stored tables current, one load at a time.
 
-A table records a load in the same step in which it takes in its rows. So a job can stop anywhere
-and be run again: finished loads are skipped, and an unfinished one has left nothing visible.
+A job can stop anywhere and be run again: each step either records its load together with its rows,
+or changes nothing when it is repeated. A load scans the partitions that it touches, but it shuffles
+and writes only rows that share a key with its own.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import midnight
-from tallyard.operators.skew import one_task_per_core
+from tallyard.functions.digests import content_digest
 from tallyard.sources.scratch import materialize, materialize_measured
 from tallyard.sources.tables import Load, StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
 
 
+class Batch(NamedTuple):
+    """Rows on their way into a table, materialized, and the partitions that they fall into."""
+
+    rows: DataFrame
+    partitions: list[str]
+
+
 def pending_loads(
     rows: DataFrame,
     arrival: str,
     period_of: Callable[[str], Column],
     table: StoredTable,
     prepare: Transform,
+    since: date | None = None,
 ) -> Iterator[tuple[Load, DataFrame]]:
     """The loads that ``table`` still lacks, oldest first: one per period of the ``arrival`` time.
 
-    A load's version is its row count, so a period that was still filling up is offered again.
-    ``prepare`` works row by row and must keep the column ``load``, the first day of the period. It
-    runs once for all pending loads, so catching up on many costs one scan of the source.
+    A load is known by its content, so a period is offered again whenever its rows differ, be they
+    more or fewer. Rows that arrived before ``since`` are not even looked at. ``prepare`` works row
+    by row and must keep the column ``load``, the first day of the period. It runs once for all
+    pending loads, so catching up on many costs one scan of the source.
     """
+    rows = rows.where(F.col(arrival) >= midnight(since)) if since else rows
+    digest = content_digest(*rows.columns)
     rows = rows.withColumn("load", period_of(arrival))
-    sizes = sorted(rows.groupBy("load").count().dropna().collect())
-    loads = {start: Load(str(start), size) for start, size in sizes}
+    contents = sorted(rows.dropna(subset="load").groupBy("load").agg(digest).collect())
+    loads = {start: Load(f"{start}/{content}") for start, content in contents}
     pending = [start for start, load in loads.items() if not table.has(load)]
     if pending:
         recent = rows.where((F.col(arrival) >= midnight(pending[0])) & F.col("load").isin(pending))
@@ -45,85 +57,109 @@ def pending_loads(
             yield loads[start], prepared.where(F.col("load") == start)
 
 
-def equal_slices(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
-    """All rows in up to ``count`` consecutive ranges of ``by`` of about equal size, nulls first."""
-    shares = [number / count for number in range(1, count)]
+def slice_number(rows: DataFrame, by: str, count: int) -> Column:
+    """Which of ``count`` consecutive ranges of ``by``, of about equal size, a row falls into.
+
+    Ranges are numbered from 0, and nulls fall into the first.
+    """
+    shares = [number / count for number in range(1, count + 1)]
     # As text, because Python would read a time in its own time zone.
-    quantiles = F.percentile_approx(by, shares).cast("array<string>")
-    cuts = one_task_per_core(rows).select(quantiles).first()[0] if shares else None
-    if not cuts:
-        return [rows]
-    value, limits = F.col(by), [F.lit(cut).cast(rows.schema[by].dataType) for cut in cuts]
-    between = [(value > low) & (value <= high) for low, high in pairwise(limits)]
-    ranges = [value.isNull() | (value <= limits[0]), *between, value > limits[-1]]
-    return [rows.where(inside) for inside in ranges]
+    quantiles = F.percentile_approx(by, shares, 20 * count).cast("array<string>")
+    limits = F.lit(rows.select(quantiles).first()[0] or [])
+    limits = limits.cast(f"array<{rows.schema[by].dataType.simpleString()}>")
+    return F.size(F.filter(limits, lambda limit: limit < F.col(by)))
 
 
 def append_once(table: StoredTable, batch: DataFrame, load: Load) -> None:
-    if not _skipped(table, batch, load):
+    if not table.has(load):
         table.append(batch, load)
+        table.compact()
+
 
+def stored_matches(table: StoredTable, batch: Batch, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that agree with a row of the batch on ``keys``; null is a key."""
+    wanted = batch.rows.select(F.struct(*keys).alias("_wanted"))
+    return table.read(batch.partitions).join(wanted, F.struct(*keys) == F.col("_wanted"), "semi")
 
-def upsert(table: StoredTable, batch: DataFrame, load: Load, merge: Merge) -> None:
-    """Rewrite the partitions that a batch touches as ``merge(their stored rows, batch)``."""
-    if not _skipped(table, batch, load):
-        partitions = F.collect_set(table.partition_by).cast("array<string>")
-        batch, found = materialize_measured(batch, touched=partitions)
-        if touched := found["touched"]:
-            table.replace(touched, merge(table.read(touched), batch), load)
+
+def add_facts(ledger: StoredTable, rows: DataFrame) -> Batch:
+    """Add those of ``rows`` that a table of distinct rows lacks; return all of them, once each."""
+    columns = ledger.schema.names
+    partitions = F.collect_set(ledger.partition_by).cast("array<string>")
+    facts, found = materialize_measured(rows.select(*columns).distinct(), touched=partitions)
+    batch = Batch(facts, found["touched"])
+    if batch.partitions:
+        known = stored_matches(ledger, batch, columns).select(F.struct(*columns).alias("_known"))
+        ledger.append(facts.join(known, F.struct(*columns) == F.col("_known"), "anti"))
+        ledger.compact()
+    return batch
 
 
 def refresh_summary(
-    ledger: StoredTable, summary: StoredTable, batch: DataFrame, load: Load, summarise: Transform
+    ledger: StoredTable, summary: StoredTable, rows: DataFrame, load: Load, summarise: Transform
 ) -> None:
-    """Add a batch to a ledger of facts, and summarise the partitions that it touched anew.
+    """Add facts to a ledger, and summarise the partitions that they touch anew.
 
-    Both tables are partitioned alike. ``summarise`` must ignore repeated facts: a stop between the
-    two writes makes the next run add the batch to the ledger again.
+    Both tables are partitioned alike. The facts are distinct, so ``summarise`` can simply count or
+    sum them, which Spark does before any shuffle.
     """
-    if not _skipped(summary, batch, load):
-        touched = ledger.append(batch)
+    if not summary.has(load):
+        touched = add_facts(ledger, rows).partitions
         summary.replace(touched, summarise(ledger.read(touched)) if touched else None, load)
-        ledger.compact()
 
 
-def _skipped(table: StoredTable, batch: DataFrame, load: Load) -> bool:
-    """Whether ``table`` already has the load.
+def correct_sums(table: StoredTable, wanted: Batch, keys: Sequence[str]) -> None:
+    """Append what makes the other columns add up to ``wanted`` for each of its ``keys``."""
+    amounts = [name for name in table.schema.names if name not in keys]
+    reversal = {name: -F.col(name) for name in amounts}
+    entries = wanted.rows.unionByName(stored_matches(table, wanted, keys).withColumns(reversal))
+    sums = [F.sum(name).cast(table.schema[name].dataType).alias(name) for name in amounts]
+    table.append(entries.groupBy(*keys).agg(*sums))
+    table.compact()
+
 
-    The batch is then computed all the same, because that is when a stream saves its state.
+class MergingTable(StoredTable):
+    """A table that only appends, and lets ``merge`` make one of each key's rows when it is read.
+
+    ``merge`` must also accept its own results, which is what compaction stores.
     """
-    if done := table.has(load):
-        batch.write.format("noop").mode("append").save()
-    return done
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str, merge: Transform
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._merge = merge
 
-def overwrite_keys(keys: Sequence[str]) -> Merge:
-    """A ``merge`` in which the batch replaces the stored rows with its keys; null is a key."""
+    def upsert(self, batch: DataFrame, load: Load) -> None:
+        append_once(self, self._merge(batch), load)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        replaced = batch.select(*keys).distinct()
-        same_key = [stored[key].eqNullSafe(replaced[key]) for key in keys]
-        return stored.join(replaced, same_key, "left_anti").unionByName(batch)
+    def rows(self) -> DataFrame:
+        return self._compacted(self.read())
 
-    return merge
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*self.schema.names)
 
 
-class KeyedTable(StoredTable):
-    """A table spread over hash buckets of a key, so that a small batch rewrites only a few.
+class KeyedTable(MergingTable):
+    """A ``MergingTable`` spread over hash buckets of a key, whose ``merge`` picks whole rows.
 
     The number of buckets is part of the partition column's name; opening a table with another
     number therefore fails rather than scatters its keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, buckets: int, merge: Transform
+    ):
         bucket = f"bucket_of_{buckets}"
-        super().__init__(spark, path, f"{schema}, {bucket} bigint", bucket)
+        super().__init__(spark, path, f"{schema}, {bucket} bigint", bucket, merge)
         self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the layout of this table."""
         return rows.withColumn(self.partition_by, self._bucket).select(*self.schema.names)
 
+    def upsert(self, batch: DataFrame, load: Load) -> None:
+        super().upsert(self.with_bucket(batch), load)
+
     def rows(self) -> DataFrame:
-        """The whole table without its bucket column."""
-        return self.read().drop(self.partition_by)
+        return super().rows().drop(self.partition_by)

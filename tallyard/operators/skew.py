@@ -1,5 +1,6 @@
 """Keeping work evenly spread, above all when single keys hold too many rows for one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +12,16 @@ DEFAULT_HOT_ROWS = 50_000
 
 # The frequency sketch tracks this many keys, enough to find all with over 0.2% of the rows.
 _TRACKED_KEYS = 2048
+_MERGE_GROUPS = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Use ahead of a sketch, so that one per core has to be merged and not one per file."""
-    spark = rows.sparkSession
-    # With dynamic allocation, the cores present at this moment may be only a few.
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+def merge_group() -> Column:
+    """A further grouping column, by which the sketches of many input splits merge in two levels."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -41,14 +41,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = rows.sparkSession
     fingerprint = F.xxhash64(*keys)
     tracked = F.lit(_TRACKED_KEYS)
-    total, leaders = (
-        one_task_per_core(rows)
-        .agg(F.count("*"), F.call_function("approx_top_k", fingerprint, tracked, tracked))
-        .first()
+    sketches = (
+        rows.select(fingerprint.alias("key"), merge_group())
+        .groupBy("merge_group")
+        .agg(
+            (F.count("*") / shuffle_partitions(spark)).alias("fair_share"),
+            F.call_function("approx_top_k", F.col("key"), tracked, tracked).alias("leaders"),
+        )
     )
+    notable = F.filter("leaders", lambda leader: leader["count"] >= F.col("fair_share") / 4)
+    groups = sketches.select("fair_share", notable).collect()
+    counts = sum((Counter(dict(leaders)) for _, leaders in groups), Counter())
     floor = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    limit = max(floor, total / shuffle_partitions(spark))
-    hot = [leader["item"] for leader in leaders if leader["count"] >= limit]
+    limit = max(floor, sum(fair_share for fair_share, _ in groups))
+    hot = [key for key, count in counts.most_common(_TRACKED_KEYS) if count >= limit]
     return fingerprint.isin(hot) if hot else None
 
 

@@ -1,21 +1,21 @@
 """Click summaries that are kept current load by load instead of being rebuilt.
 
 Distinct counts cannot be added up across loads, so each job keeps a ledger of the few columns that
-it needs, by day. A load is parsed once, and only the days that it touches are counted again.
+it needs, by day. A load is parsed once and adds only the rows that the ledger lacks, after which
+the days that it touches are plain counts. ``since`` spares a run the look at earlier arrivals.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
 from tallyard.functions.dates import day_of, month_of, week_of
-from tallyard.operators.incremental import pending_loads, refresh_summary
+from tallyard.operators.incremental import MergingTable, add_facts, pending_loads, stored_matches
 from tallyard.plans.clicks.log import (
-    ENVELOPE,
     EVENT_SCHEMA,
-    FIELDS,
     KEY_ACTIONS,
     SEARCH,
     VIEW,
@@ -30,24 +30,30 @@ _DAILY_TOTALS = (
     "event_day date, num_events bigint, num_unique_sessions bigint, num_searches bigint, "
     "num_recipe_views bigint, last_load date"
 )
+_SESSIONS = "session_id string, event_day date"
 _ACTION = "user_id bigint, event_date date, event_name string"
+_ACTION_KEY = ["user_id", "event_date", "event_name"]
 
 
 def daily_rollup_incremental(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Bring the daily click totals up to date, one load per week of arrival, late rows included."""
     output = output or scratch_path(spark, "daily-totals")
-    ledger_schema = f"{EVENT_SCHEMA}, load date, event_day date"
-    ledger = StoredTable(spark, f"{output}/events", ledger_schema, "event_day")
+    events = StoredTable(spark, f"{output}/events", f"{EVENT_SCHEMA}, event_day date", "event_day")
+    sessions = StoredTable(spark, f"{output}/sessions", _SESSIONS, "event_day")
     totals = StoredTable(spark, f"{output}/totals", _DAILY_TOTALS, "event_day", summary=True)
 
     def parse(log: DataFrame) -> DataFrame:
-        return parse_clicks(log.where(all_known("event_timestamp"))).select(*ledger.schema.names)
+        clicks = parse_clicks(log.where(all_known("event_timestamp")))
+        return clicks.select(*events.schema.names, "load")
 
     log = read_click_log(spark, source)
-    for load, clicks in pending_loads(log, "received_at", week_of, totals, parse):
-        refresh_summary(ledger, totals, clicks, load, _daily_totals)
+    for load, clicks in pending_loads(log, "received_at", week_of, totals, parse, since):
+        days = add_facts(events, clicks).partitions
+        add_facts(sessions, clicks)
+        loads = totals.read(days)["event_day", "last_load"].union(clicks["event_day", "load"])
+        totals.replace(days, _daily_totals(events.read(days), sessions.read(days), loads), load)
     return totals.read()
 
 
@@ -56,42 +62,45 @@ def key_action_rollup(
     source: str,
     output: str | None = None,
     actions: Sequence[str] = KEY_ACTIONS,
+    since: date | None = None,
 ) -> DataFrame:
     """Bring each user's daily key actions up to date, one load per month of arrival.
 
     Finished loads are not read again, so another list of ``actions`` needs another ``output``.
     """
     output = output or scratch_path(spark, "key-actions")
-    ledger_schema = f"{_ACTION}, event_id bigint, received_at timestamp_ntz"
-    ledger = StoredTable(spark, f"{output}/deliveries", ledger_schema, "event_date")
-    rollup_schema = f"{_ACTION}, actions bigint, created_at timestamp_ntz"
-    rollup = StoredTable(spark, f"{output}/rollup", rollup_schema, "event_date")
+    events = StoredTable(spark, f"{output}/events", f"{_ACTION}, event_id bigint", "event_date")
+    schema = f"{_ACTION}, actions bigint, created_at timestamp_ntz"
+    rollup = MergingTable(spark, f"{output}/rollup", schema, "event_date", _latest_counts)
 
     def parse(log: DataFrame) -> DataFrame:
         return (
             clicks_named(log.where(all_known("user_id", "event_timestamp")), actions)
             .withColumns({"event_date": day_of("event_timestamp"), "event_name": F.col("event")})
-            .select(*ledger.schema.names, "load")
+            .select(*events.schema.names, F.col("received_at").alias("created_at"), "load")
         )
 
     log = read_click_log(spark, source)
-    for load, clicks in pending_loads(log, "received_at", month_of, rollup, parse):
-        refresh_summary(ledger, rollup, clicks, load, _action_counts)
-    return rollup.read()
-
-
-def _daily_totals(ledger: DataFrame) -> DataFrame:
-    events = ledger.groupBy("event_day", *ENVELOPE, *FIELDS).agg(F.max("load").alias("load"))
-    return events.groupBy("event_day").agg(
-        F.count("*").alias("num_events"),
-        F.count_distinct("session_id").alias("num_unique_sessions"),
+    for load, clicks in pending_loads(log, "received_at", month_of, rollup, parse, since):
+        affected = stored_matches(events, add_facts(events, clicks), _ACTION_KEY)
+        counts = affected.groupBy(*_ACTION_KEY).agg(F.count("*").alias("actions"))
+        rollup.upsert(counts.unionByName(clicks, allowMissingColumns=True), load)
+    return rollup.rows()
+
+
+def _daily_totals(events: DataFrame, sessions: DataFrame, loads: DataFrame) -> DataFrame:
+    facts = events.drop("session_id").unionByName(sessions, True).unionByName(loads, True)
+    return facts.groupBy("event_day").agg(
+        F.count("event_timestamp").alias("num_events"),
+        F.count("session_id").alias("num_unique_sessions"),
         F.count_if(F.col("event") == SEARCH).alias("num_searches"),
         F.count_if(F.col("event") == VIEW).alias("num_recipe_views"),
-        F.max("load").alias("last_load"),
+        F.max("last_load").alias("last_load"),
     )
 
 
-def _action_counts(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("user_id", "event_date", "event_name").agg(
-        F.count_distinct("event_id").alias("actions"), F.min("received_at").alias("created_at")
+def _latest_counts(versions: DataFrame) -> DataFrame:
+    """A count can only rise with further loads, and the first arrival only move back."""
+    return versions.groupBy(*_ACTION_KEY).agg(
+        F.max("actions").alias("actions"), F.min("created_at").alias("created_at")
     )

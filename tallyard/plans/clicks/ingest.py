@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import day_of
+from tallyard.operators.incremental import append_once
 from tallyard.operators.payloads import json_type, with_payload_fields
 from tallyard.operators.validation import first_fault
 from tallyard.plans.clicks.log import CLICK_LOG, PAYLOAD
@@ -29,9 +30,8 @@ def ingest_click_files(spark: SparkSession, feed: Feed, table: str, quarantine:
     def store(lines: DataFrame, load: Load) -> None:
         checked = materialize(check_deliveries(lines))
         sound = F.col("reason").isNull()
-        for target, rows in ((events, checked.where(sound)), (rejects, checked.where(~sound))):
-            if not target.has(load):
-                target.append(rows, load)
+        append_once(events, checked.where(sound), load)
+        append_once(rejects, checked.where(~sound), load)
 
     reader = feed.reader(spark, f"{columns}, raw_line string")
     lines = reader.json(feed.landing, columnNameOfCorruptRecord="raw_line")

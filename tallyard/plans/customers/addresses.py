@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
+from tallyard.functions.digests import content_digest
 from tallyard.functions.text import clean
-from tallyard.operators.incremental import DEFAULT_BUCKETS, KeyedTable, equal_slices, upsert
+from tallyard.operators.incremental import DEFAULT_BUCKETS, KeyedTable, append_once, slice_number
 from tallyard.operators.ranking import first_per_key
 from tallyard.sources.readers import read_table
 from tallyard.sources.schemas import SCHEMAS
@@ -24,43 +25,36 @@ def latest_addresses(records: DataFrame) -> DataFrame:
     return first_per_key(records.where(all_known("customer_id")), ["customer_id"], order)
 
 
-def keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return latest_addresses(stored.unionByName(batch))
-
-
-def upsert_addresses(
-    batch: DataFrame, output: str, load: Load, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_addresses(batch: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge address records into the table of current addresses, and return that table.
 
-    Batches may come in any order and more than once. Records without a customer are set aside.
+    Batches are known by their content, and may come in any order and more than once. Each stores
+    only its own latest records. Records without a customer are set aside.
     """
-    spark = batch.sparkSession
-    current = KeyedTable(spark, f"{output}/current", _CURRENT_ADDRESS, "customer_id", buckets)
+    spark, path = batch.sparkSession, f"{output}/current"
+    current = KeyedTable(spark, path, _CURRENT_ADDRESS, "customer_id", buckets, latest_addresses)
     aside_schema = f"{SCHEMAS['customer_address']}, reason string"
     set_aside = StoredTable(spark, f"{output}/set_aside", aside_schema, "reason")
-    if not set_aside.has(load):
-        unowned = batch.where(F.col("customer_id").isNull())
-        set_aside.append(unowned.withColumn("reason", F.lit("no_customer")), load)
-    cleaned = batch.where(all_known("customer_id")).withColumns(
-        {name: clean(name) for name in ("customer_city", "customer_state")}
-    )
-    upsert(current, current.with_bucket(cleaned), load, keep_latest)
+    load = Load(batch.select(content_digest(*batch.columns)).first()[0])
+    unowned = batch.where(F.col("customer_id").isNull())
+    append_once(set_aside, unowned.withColumn("reason", F.lit("no_customer")), load)
+    cleaned = {name: clean(name) for name in ("customer_city", "customer_state")}
+    current.upsert(batch.withColumns(cleaned), load)
     return current.rows()
 
 
 def run_address_upsert(
-    spark: SparkSession, source: str, output: str, delivery: str, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, source: str, output: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Merge the address records in ``source``, known by the name ``delivery``, into the table."""
-    records = read_table(spark, source, "customer_address")
-    return upsert_addresses(records, output, Load(delivery), buckets)
+    """Merge the address records in ``source`` into the table of current addresses."""
+    return upsert_addresses(read_table(spark, source, "customer_address"), output, buckets)
 
 
 def current_address_upsert(spark: SparkSession, source: str, batches: int = 3) -> DataFrame:
     """Build a new table of current, cleaned addresses from all records, a batch at a time."""
     output = scratch_path(spark, "addresses")
     records = read_table(spark, source, "customer_address")
-    for number, batch in enumerate(equal_slices(records, "address_id", batches)):
-        current = upsert_addresses(batch, output, Load("slice", number))
+    batch = slice_number(records, "address_id", batches)
+    for number in range(batches):
+        current = upsert_addresses(records.where(batch == number), output)
     return current

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import all_known
 from tallyard.functions.text import clean, full_name
 from tallyard.operators.graphs import connected_components
+from tallyard.operators.skew import skew_join
 from tallyard.plans.clicks.log import CLICK_LOG
 from tallyard.plans.delivery.network import Network
 from tallyard.sources.readers import read_tables
@@ -63,6 +64,6 @@ def household_clusters(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("customer_id").alias("target"), F.max("customer_id").alias("highest"))
         .where(F.col("target") < F.col("highest"))
     )
-    links = contacts.withColumnRenamed("customer_id", "source").join(materialize(shared), "contact")
+    links = skew_join(contacts.toDF("source", "contact"), materialize(shared), ["contact"])
     households = connected_components(customers.select("customer_id"), "customer_id", links)
     return households.toDF("customer_id", "household_id", "household_size")

@@ -1,66 +1,61 @@
 """Week-over-week returns estimated from small summaries."""
 
-import math
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import one_task_per_core
 from tallyard.plans.engagement.retention import LAST_WEEK, weekly_activity
 from tallyard.sources.readers import read_table
-from tallyard.sources.scratch import scratch_path
+from tallyard.sources.scratch import materialize_measured, scratch_path
+
+logger = logging.getLogger(__name__)
+
+# Users are dealt into shards by a hash, and each shard's sketch keeps about 2 ** bits of them.
+SHARDS = 32
+SKETCH_BITS = 14
 
 # With this many of a week's users in the sample, four standard errors come to 5% of the week.
 _USERS_SAMPLED = 6400
-_FEWEST_BITS, _MOST_BITS = 14, 26
 
 
-def approx_retention(spark: SparkSession, source: str, summaries: str | None = None) -> DataFrame:
+def approx_retention(
+    spark: SparkSession, source: str, summaries: str | None = None, bits: int = SKETCH_BITS
+) -> DataFrame:
     """Estimate how many of each week's active users return 1 to 12 weeks later.
 
-    One theta sketch per week is added to ``summaries``, and all pairs of weeks are answered from
-    the stored sketches. Merging a sketch twice changes nothing, so a run may be repeated.
+    Theta sketches of a fixed greatest size, one per week and shard, are added to ``summaries``, and
+    all pairs of weeks are answered from the stored ones. Merging a sketch twice changes nothing, so
+    a run may be repeated.
     """
     summaries = summaries or scratch_path(spark, "weekly-sketches")
-    activity = one_task_per_core(weekly_activity(read_table(spark, source, "event_rollup_table")))
-    bits = _sketch_bits(activity)
+    activity = weekly_activity(read_table(spark, source, "event_rollup_table"))
+    shard = F.pmod(F.xxhash64("user_id"), F.lit(SHARDS)).alias("shard")
     sketch = F.theta_sketch_agg("user_id", bits).alias("users")
-    sketches = activity.groupBy("event_week").agg(sketch)
+    sketches = activity.groupBy("event_week", shard).agg(sketch)
     sketches.write.mode("append").parquet(summaries)
     return weekly_returns(spark.read.schema(sketches.schema).parquet(summaries), bits)
 
 
-def weekly_returns(sketches: DataFrame, bits: int) -> DataFrame:
-    """Intersect each week's sketch of ``users`` with those of the following weeks."""
-    weeks = sketches.groupBy("event_week").agg(F.theta_union_agg("users", bits).alias("users"))
-    active = F.theta_sketch_estimate("base")
-    returned = F.coalesce(F.theta_sketch_estimate(F.theta_intersection("base", "later")), F.lit(0))
-    return _with_later_weeks(weeks).select(
-        "base_week",
-        "week_num",
-        active.alias("approx_active"),
-        F.least(returned, active).alias("approx_returned"),
-    )
+def weekly_returns(sketches: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """Intersect each week's sketches of ``users`` with those of the following weeks.
 
-
-def _with_later_weeks(weeks: DataFrame) -> DataFrame:
-    """Each week's value as ``base``, beside the ``later`` one ``week_num`` weeks on."""
-    return (
-        weeks.toDF("base_week", "base")
+    An intersection is sampled at the rate of the busier week. Where that leaves too few users of a
+    quiet week for an error within 5% of it, a warning says so.
+    """
+    merged = sketches.groupBy("event_week", "shard").agg(F.theta_union_agg("users", bits))
+    sizes = {"base": "base", "later": "later", "both": F.theta_intersection("base", "later")}
+    base, later, kept = F.col("base"), F.col("later"), SHARDS * 2**bits
+    estimates, found = materialize_measured(
+        merged.toDF("base_week", "shard", "base")
         .withColumn("week_num", F.explode(F.sequence(F.lit(1), F.lit(LAST_WEEK))))
         .withColumn("later_week", F.date_add("base_week", F.col("week_num") * 7))
-        .join(weeks.toDF("later_week", "later"), "later_week", "left")
+        .join(merged.toDF("later_week", "shard", "later"), ["later_week", "shard"], "left")
+        .groupBy("base_week", "week_num")
+        .agg(*[F.sum(F.theta_sketch_estimate(of)).alias(name) for name, of in sizes.items()]),
+        rough=F.count_if((later > kept) & (base / later * kept < _USERS_SAMPLED)),
     )
-
-
-def _sketch_bits(activity: DataFrame) -> int:
-    """The logarithm of the sketch size that keeps every estimate within its tolerance.
-
-    An intersection is sampled at the rate of the busier week, so a quiet week followed by a much
-    busier one needs larger sketches. The size follows that ratio, not the number of users.
-    """
-    sizes = activity.groupBy("event_week").agg(F.approx_count_distinct("user_id"))
-    later = F.greatest("base", "later")
-    needed = F.least(later, _USERS_SAMPLED * later / F.col("base"))
-    entries = _with_later_weeks(sizes).select(F.max(needed)).first()[0] or 1
-    return min(max(math.ceil(math.log2(entries)) + 1, _FEWEST_BITS), _MOST_BITS)
+    if found["rough"]:
+        logger.warning("%d estimates may be off by over 5%%; use more bits", found["rough"])
+    returned = F.least(F.coalesce("both", F.lit(0)), base).alias("approx_returned")
+    return estimates.select("base_week", "week_num", base.alias("approx_active"), returned)

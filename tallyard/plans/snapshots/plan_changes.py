@@ -1,11 +1,13 @@
 """How databases move between plans."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import SECONDS_PER_DAY, elapsed_seconds, month_of
 from tallyard.operators.history import VersionHistory, run_starts
-from tallyard.operators.incremental import pending_loads
+from tallyard.operators.incremental import add_facts, pending_loads
 from tallyard.operators.ranking import first_per_key
 from tallyard.operators.sequences import with_last_known
 from tallyard.plans.snapshots.accounts import (
@@ -23,18 +25,21 @@ PLAN_PERIODS = "billable_id bigint, valid_from timestamp_ntz, valid_to timestamp
 _SET_ASIDE = f"{SCHEMAS['billing']}, load date"
 
 
-def plan_history_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def plan_history_snapshot(
+    spark: SparkSession, source: str, output: str | None = None, since: date | None = None
+) -> DataFrame:
     """Merge each month's billing extract into a versioned history of every database's plan.
 
     An extract holds each database's latest record among those that arrived in that month. Records
-    without a database or a time are set aside for review.
+    without a database or a time are set aside for review. ``since`` skips earlier arrivals.
     """
     output = output or scratch_path(spark, "plan-history")
     billing = read_table(spark, source, "billing")
     history = VersionHistory(spark, f"{output}/history", PLAN_PERIODS, "billable_id")
     set_aside = StoredTable(spark, f"{output}/set_aside", _SET_ASIDE, "load")
-    for load, rows in pending_loads(billing, "synced_at", month_of, history, database_billing):
-        set_aside.replace([load.name], rows.where(~is_plan_record()))
+    loads = pending_loads(billing, "synced_at", month_of, history, database_billing, since)
+    for load, rows in loads:
+        add_facts(set_aside, rows.where(~is_plan_record()))
         extract = first_per_key(plan_records(rows), ["billable_id"], latest_first())
         history.merge(extract, "updated_at", load)
     return history.rows()

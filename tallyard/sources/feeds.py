@@ -1,6 +1,6 @@
 """Folders in which files keep arriving, read with Structured Streaming."""
 
-import logging
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,15 +8,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallyard.sources.folders import Folder
 from tallyard.sources.readers import literal_table
 from tallyard.sources.schemas import SCHEMAS, conform
 from tallyard.sources.scratch import short_lived_scratch
 from tallyard.sources.tables import Load
 
-logger = logging.getLogger(__name__)
-
 BatchHandler = Callable[[DataFrame, Load], None]
 
+# By default Spark never reads a file that is dated over a week before the newest one.
+_READ_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "365000d"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,7 +33,7 @@ class Feed:
     batch_bytes: int | None = None
 
     def reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(schema).options(**_READ_OPTIONS)
         return reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -50,14 +52,16 @@ class Feed:
         """Start passing each batch's new and changed rows to ``handle``.
 
         After a restart the last batch may come again, with the same rows and as the same ``Load``.
+        A new checkpoint counts its batches from 0 again, so tables filled under another refuse it.
         """
 
         def handle_batch(rows: DataFrame, number: int) -> None:
             # A stateful stream hands its batch over in a session without adaptive execution, which
             # sizes files and splits skew. A union belongs to the session of its first side.
             batch = literal_table(stream.sparkSession, rows.schema).union(rows)
+            metadata = json.loads(Folder(stream.sparkSession, checkpoint).read_text("metadata"))
             with short_lived_scratch():
-                handle(batch, Load("stream", number))
+                handle(batch, Load("stream", number, metadata["id"]))
 
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
@@ -65,21 +69,8 @@ class Feed:
 
     def each_batch(self, stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
         """Like ``start``, and wait for the end."""
-        await_all(self.start(stream, checkpoint, handle))
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
+        query = self.start(stream, checkpoint, handle)
+        try:
+            query.awaitTermination()
+        finally:
             query.stop()
-            _warn_of_dropped_rows(query)
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    steps = [step for batch in query.recentProgress for step in batch.stateOperators]
-    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
-        logger.warning("%d rows landed out of arrival order and fell behind the watermark", dropped)

@@ -25,10 +25,18 @@ from tallyard.sources.schemas import SchemaError, parse_schema
 
 
 class Load(NamedTuple):
-    """One unit of input. A table remembers the highest version it has taken in under each name."""
+    """One unit of input. A table remembers the highest version it has taken in under each name.
+
+    Versions under one name must come in order, and from one ``origin`` that counts them.
+    """
 
     name: str
     version: int = 0
+    origin: str | None = None
+
+
+class ForeignLoadError(ValueError):
+    """A load was numbered by someone else than those before it, so the numbers do not compare."""
 
 
 class StoredTable:
@@ -71,7 +79,13 @@ class StoredTable:
         return sorted(self._current()["partitions"])
 
     def has(self, load: Load) -> bool:
-        return self._current()["loads"].get(load.name, -1) >= load.version
+        listing = self._current()
+        if (origin := listing.get("origins", {}).get(load.name, load.origin)) != load.origin:
+            raise ForeignLoadError(
+                f"{self.path} was filled by {load.name} {origin}, not {load.origin}; "
+                "restore that checkpoint or start a new output"
+            )
+        return listing["loads"].get(load.name, -1) >= load.version
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the given ones."""
@@ -97,6 +111,8 @@ class StoredTable:
         writes |= {partition: [*writes.get(partition, []), write] for partition in filled}
         loads = before["loads"] | ({load.name: load.version} if load else {})
         after = before | {"number": number, "partitions": writes, "loads": loads}
+        if load and load.origin:
+            after["origins"] = before.get("origins", {}) | {load.name: load.origin}
         self._listings.publish_text(_listing_name(number), json.dumps(after))
         self._listing = after
         return filled
@@ -105,7 +121,7 @@ class StoredTable:
         """Rewrite the partitions that are scattered over more than ``most_writes`` folders."""
         writes = self._current()["partitions"]
         if scattered := [name for name in writes if len(writes[name]) > most_writes]:
-            self.replace(scattered, self.read(scattered))
+            self.replace(scattered, self._compacted(self.read(scattered)))
 
     def unlisted_folders(self) -> list[str]:
         """The folders of superseded and unfinished updates.
@@ -121,6 +137,9 @@ class StoredTable:
         ]
         return [folder for folder in folders if folder not in listed]
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _folders(self, partitions: Iterable[str]) -> list[str]:
         writes = self._current()["partitions"]
         return [

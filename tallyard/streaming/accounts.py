@@ -11,9 +11,9 @@ from tallyard.operators.history import periods
 from tallyard.operators.incremental import (
     DEFAULT_BUCKETS,
     KeyedTable,
-    overwrite_keys,
+    add_facts,
     refresh_summary,
-    upsert,
+    stored_matches,
 )
 from tallyard.operators.ranking import first_per_key
 from tallyard.plans.engagement.retention import (
@@ -53,7 +53,7 @@ def follow_retention(
 
     def recount(weeks: DataFrame) -> DataFrame:
         cell = ["signup_week", "event_week"]
-        counts = weeks.groupBy(*cell).agg(F.count_distinct("user_id").alias("active_users"))
+        counts = weeks.groupBy(*cell).agg(F.count("*").alias("active_users"))
         counts = materialize(counts)
         touched = cells.read().join(counts, "event_week", "left_semi").drop("active_users")
         return touched.join(counts, cell, "left").fillna(0, ["active_users"])
@@ -85,23 +85,30 @@ def follow_plan_history(
     A late record can bring a record to light that merely repeated its plan until then. So all
     records are kept, and the periods of the databases in a batch are derived from them again.
     """
-    records = KeyedTable(spark, f"{output}/records", _RECORDS, "billable_id", buckets)
-    history = KeyedTable(spark, f"{output}/periods", PLAN_PERIODS, "billable_id", buckets)
+    keyed = partial(KeyedTable, spark, key="billable_id", buckets=buckets)
+    records = keyed(f"{output}/records", _RECORDS, merge=_decisive_records)
+    history = keyed(f"{output}/periods", f"{PLAN_PERIODS}, batch int", merge=_latest_periods)
 
     def store(billing: DataFrame, load: Load) -> None:
         if history.has(load):
             return
-        arrived = materialize(records.with_bucket(plan_records(billing)))
-        known = records.read(records.append(arrived))
-        decisive = first_per_key(known, ["billable_id", "updated_at"], [F.desc("billing_id")])
-        changed = materialize(arrived.select("billable_id").distinct())
-        affected = materialize(decisive.join(changed, "billable_id", "left_semi"))
+        batch = add_facts(records, records.with_bucket(plan_records(billing)))
+        affected = materialize(_decisive_records(stored_matches(records, batch, ["billable_id"])))
         rebuilt = periods(affected, "billable_id", "updated_at", "plan")
-        upsert(history, history.with_bucket(rebuilt), load, overwrite_keys(["billable_id"]))
-        records.compact()
+        history.upsert(rebuilt.withColumn("batch", F.lit(load.version)), load)
 
     feed.each_batch(feed.read(spark, "billing"), f"{output}/checkpoint", store)
-    return history.rows()
+    return history.rows().drop("batch")
+
+
+def _decisive_records(records: DataFrame) -> DataFrame:
+    return first_per_key(records, ["billable_id", "updated_at"], [F.desc("billing_id")])
+
+
+def _latest_periods(derived: DataFrame) -> DataFrame:
+    """Each database's periods as the last batch that touched it derived them."""
+    latest = first_per_key(derived["billable_id", "batch"], ["billable_id"], [F.desc("batch")])
+    return derived.join(latest, ["billable_id", "batch"], "left_semi")
 
 
 def stream_retention(spark: SparkSession, source: str, day: date = LAST_DAY) -> DataFrame:

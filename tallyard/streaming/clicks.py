@@ -1,4 +1,4 @@
-"""Live versions of the click rollups. Files must land in the order in which their rows arrived."""
+"""Live versions of the click rollups."""
 
 from functools import partial
 
@@ -7,30 +7,46 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
 from tallyard.functions.dates import day_of
+from tallyard.functions.numbers import rounded_ratio
 from tallyard.operators.events import combine_sessions, daily_sessions
-from tallyard.operators.incremental import append_once, refresh_summary, upsert
+from tallyard.operators.incremental import (
+    Batch,
+    MergingTable,
+    add_facts,
+    append_once,
+    correct_sums,
+    stored_matches,
+)
+from tallyard.operators.ranking import top_items
 from tallyard.plans.clicks.log import (
     CLICK_LOG,
     ENVELOPE,
     EVENT_SCHEMA,
     FIELDS,
-    dated_events,
     parse_clicks,
     session_counters,
 )
-from tallyard.plans.clicks.rollups import build_daily_rollup
-from tallyard.sources.feeds import Feed, await_all
-from tallyard.sources.schemas import SCHEMAS
+from tallyard.sources.feeds import Feed
+from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import Load, StoredTable
-from tallyard.streaming.lateness import first_occurrences, is_on_time, with_event_time
+from tallyard.streaming.lateness import (
+    first_occurrences,
+    follow_on_time,
+    is_on_time,
+    with_event_time,
+)
 from tallyard.streaming.replay import replay
 
 _EVENTS = f"{EVENT_SCHEMA}, event_day date"
-_SET_ASIDE = f"{SCHEMAS[CLICK_LOG]}, reason string"
 _SESSIONS = (
     "event_day date, session_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
     "session_length_in_seconds bigint, num_search_events bigint, num_recipe_views bigint"
 )
+# What each session adds to its day. The ratio is decimal so that a correction cancels it exactly.
+_SHARES = (
+    "event_day date, session_id string, sessions bigint, seconds bigint, ratios bigint, "
+    "ratio decimal(28,15)"
+)
 _ROLLUP = (
     "event_day date, num_unique_sessions bigint, avg_session_length double, "
     "avg_search_to_recipe double, top_recipe_id string"
@@ -47,14 +63,8 @@ def first_deliveries(log: DataFrame) -> DataFrame:
 def follow_events(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Append each event once to ``events``, and undated or very late rows to ``set_aside``."""
     events = StoredTable(spark, f"{output}/events", _EVENTS, "event_day")
-    set_aside = StoredTable(spark, f"{output}/set_aside", _SET_ASIDE, "reason")
     log = feed.read(spark, CLICK_LOG)
-    reason = F.when(F.col("event_timestamp").isNull(), "undated").otherwise("late")
-    unusable = log.where(~is_on_time()).withColumn("reason", reason)
-    await_all(
-        feed.start(first_deliveries(log), f"{output}/checkpoint", partial(append_once, events)),
-        feed.start(unusable, f"{output}/set_aside_checkpoint", partial(append_once, set_aside)),
-    )
+    follow_on_time(feed, log, first_deliveries(log), output, partial(append_once, events))
     return events.read().drop("event_day")
 
 
@@ -62,41 +72,67 @@ def follow_sessions(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Keep each session's daily length and counts current in ``sessions``.
 
     A batch's new events are added to their sessions at once, so open days need no final flush.
+    Undated and very late rows go to ``set_aside``.
     """
-    table = StoredTable(spark, f"{output}/sessions", _SESSIONS, "event_day")
     counters = session_counters()
-
-    def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return combine_sessions(stored.unionByName(batch), "session_id", list(counters))
+    add_up = partial(combine_sessions, session="session_id", counts=list(counters))
+    table = MergingTable(spark, f"{output}/sessions", _SESSIONS, "event_day", add_up)
 
     def store(events: DataFrame, load: Load) -> None:
-        sessions = daily_sessions(events, "session_id", "event_timestamp", counters)
-        upsert(table, sessions, load, add_up)
+        table.upsert(daily_sessions(events, "session_id", "event_timestamp", counters), load)
 
-    feed.each_batch(first_deliveries(feed.read(spark, CLICK_LOG)), f"{output}/checkpoint", store)
-    return table.read()
+    log = feed.read(spark, CLICK_LOG)
+    follow_on_time(feed, log, first_deliveries(log), output, store)
+    return table.rows()
 
 
 def follow_daily_rollup(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Keep the daily click rollup current in ``rollup``, correcting past days for late rows.
 
     A row counts however late it is, so no watermark could ever release streaming state. The events
-    are kept in a table by day instead, and a batch reads only the days that it touches.
+    are kept in a table by day instead. A batch measures only its own sessions again, and corrects
+    what they add to their days.
     """
     events = StoredTable(spark, f"{output}/events", _EVENTS, "event_day")
+    shares = StoredTable(spark, f"{output}/session_shares", _SHARES, "event_day")
     rollup = StoredTable(spark, f"{output}/rollup", _ROLLUP, "event_day", summary=True)
-
-    def summarise(clicks: DataFrame) -> DataFrame:
-        return build_daily_rollup(dated_events(clicks))
+    session = ["event_day", "session_id"]
 
     def store(log: DataFrame, load: Load) -> None:
-        clicks = parse_clicks(log.where(all_known("event_timestamp")))
-        refresh_summary(events, rollup, clicks, load, summarise)
+        if rollup.has(load):
+            return
+        batch = add_facts(events, parse_clicks(log.where(all_known("event_timestamp"))))
+        days = batch.partitions
+        measured = materialize(_session_shares(stored_matches(events, batch, session)))
+        correct_sums(shares, Batch(measured, days), session)
+        rollup.replace(days, _roll_up(shares.read(days), events.read(days)), load)
 
     feed.each_batch(feed.read(spark, CLICK_LOG), f"{output}/checkpoint", store)
     return rollup.read()
 
 
+def _session_shares(events: DataFrame) -> DataFrame:
+    ratio = F.col("num_search_events") / F.col("num_recipe_views")
+    return daily_sessions(events, "session_id", "event_timestamp", session_counters()).select(
+        "event_day",
+        "session_id",
+        F.lit(1).alias("sessions"),
+        F.col("session_length_in_seconds").alias("seconds"),
+        ratio.isNotNull().cast("int").alias("ratios"),
+        ratio.cast("decimal(28,15)").alias("ratio"),
+    )
+
+
+def _roll_up(shares: DataFrame, events: DataFrame) -> DataFrame:
+    days = shares.groupBy("event_day").agg(
+        F.sum(F.nvl2("session_id", "sessions", F.lit(0))).alias("num_unique_sessions"),
+        rounded_ratio(F.sum("seconds"), F.sum("sessions")).alias("avg_session_length"),
+        F.try_divide(F.sum("ratio").cast("double"), F.sum("ratios")).alias("avg_search_to_recipe"),
+    )
+    leaders = top_items(events, ["event_day"], "recipe_id")
+    return days.join(leaders.withColumnRenamed("recipe_id", "top_recipe_id"), "event_day")
+
+
 def stream_unpack_events(spark: SparkSession, source: str) -> DataFrame:
     """The distinct on-time events, from a replay of the click log."""
     return replay(spark, source, CLICK_LOG, "received_at", follow_events)

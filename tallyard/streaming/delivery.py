@@ -4,10 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.functions import all_known
 from tallyard.operators.geocoding import geocode
-from tallyard.operators.incremental import DEFAULT_BUCKETS, KeyedTable, upsert
-from tallyard.plans.customers.addresses import keep_latest
+from tallyard.operators.incremental import DEFAULT_BUCKETS, KeyedTable
+from tallyard.plans.customers.addresses import latest_addresses
 from tallyard.plans.delivery.network import Network
 from tallyard.sources.feeds import Feed
 from tallyard.sources.tables import Load
@@ -43,12 +42,11 @@ def _suppliers_by_place(spark: SparkSession, source: str) -> DataFrame:
 def _follow(
     spark: SparkSession, feed: Feed, output: str, places: DataFrame, buckets: int
 ) -> DataFrame:
-    table = KeyedTable(spark, f"{output}/assignments", _ASSIGNMENTS, "customer_id", buckets)
+    path = f"{output}/assignments"
+    table = KeyedTable(spark, path, _ASSIGNMENTS, "customer_id", buckets, latest_addresses)
 
     def store(records: DataFrame, load: Load) -> None:
-        owned = records.where(all_known("customer_id"))
-        assigned = geocode(owned, places, "customer_city", "customer_state", "left")
-        upsert(table, table.with_bucket(assigned), load, keep_latest)
+        table.upsert(geocode(records, places, "customer_city", "customer_state", "left"), load)
 
     feed.each_batch(feed.read(spark, "customer_address"), f"{output}/checkpoint", store)
     return table.rows().drop("updated_at")

@@ -1,12 +1,23 @@
 """How long the click streams wait for a delivery, and so how long they must remember."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import SECONDS_PER_DAY, elapsed_seconds, utc_instant
+from tallyard.operators.incremental import append_once
+from tallyard.plans.clicks.log import CLICK_LOG
+from tallyard.sources.feeds import BatchHandler, Feed
+from tallyard.sources.folders import Folder
+from tallyard.sources.schemas import SCHEMAS
+from tallyard.sources.scratch import materialize
+from tallyard.sources.tables import Load, StoredTable
 
 ALLOWED_LATENESS_SECONDS = SECONDS_PER_DAY
 
+_SET_ASIDE = f"{SCHEMAS[CLICK_LOG]}, reason string"
+
 
 def is_on_time() -> Column:
     """True for a dated delivery that arrived within the allowed lateness, false for any other."""
@@ -38,3 +49,39 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch", F.current_timestamp())
     is_new = (F.min("_batch") == F.max("_batch")).alias("_new")
     return stamped.groupBy(*stream.columns).agg(is_new).where("_new").drop("_new")
+
+
+def follow_on_time(
+    feed: Feed, log: DataFrame, stream: DataFrame, output: str, handle: BatchHandler
+) -> None:
+    """Pass a watermarked ``stream`` to ``handle``, and store the rows of ``log`` that it misses.
+
+    They go to the table ``set_aside`` with their reason: ``undated``, ``late``, or ``out_of_order``
+    for a punctual row whose file landed after the stream had forgotten that time.
+    """
+    spark, checkpoint = log.sparkSession, f"{output}/checkpoint"
+    set_aside = StoredTable(spark, f"{output}/set_aside", _SET_ASIDE, "reason")
+
+    def split(batch: DataFrame, load: Load) -> None:
+        forgotten = _late_row_limit(Folder(spark, f"{checkpoint}/offsets"), load.version)
+        reason = (
+            F.when(F.col("result").isNotNull(), "none")
+            .when(F.col("event_timestamp").isNull(), "undated")
+            .when(~is_on_time(), "late")
+            .when(utc_instant("event_timestamp") <= forgotten, "out_of_order")
+        )
+        # A stream saves its state when its batch is computed, which must happen exactly once.
+        batch = materialize(batch.withColumn("reason", reason).dropna(subset="reason"))
+        append_once(set_aside, batch.where(F.col("result").isNull()), load)
+        handle(batch.where(F.col("result").isNotNull()).select("result.*"), load)
+
+    results = stream.select(F.struct("*").alias("result"))
+    feed.each_batch(results.unionByName(log, allowMissingColumns=True), checkpoint, split)
+
+
+def _late_row_limit(offsets: Folder, batch: int) -> Column:
+    """The time up to which Spark drops rows in a batch: the watermark of the batch before."""
+    if batch == 0:
+        return F.timestamp_millis(F.lit(0))
+    _, metadata, *_ = offsets.read_text(str(batch - 1)).splitlines()
+    return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))

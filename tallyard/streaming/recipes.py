@@ -5,14 +5,24 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
 from tallyard.functions.dates import day_of, utc_wall_clock
-from tallyard.operators.incremental import refresh_summary
-from tallyard.operators.ranking import top_n
+from tallyard.operators.incremental import (
+    MergingTable,
+    add_facts,
+    refresh_summary,
+    stored_matches,
+)
+from tallyard.operators.ranking import first_per_key, top_n
 from tallyard.operators.sequences import with_last_known
 from tallyard.plans.clicks.log import CLICK_LOG, SEARCH, VIEW, clicks_named, recipe_views
 from tallyard.sources.feeds import Feed
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import Load, StoredTable
-from tallyard.streaming.lateness import first_occurrences, is_on_time, with_event_time
+from tallyard.streaming.lateness import (
+    first_occurrences,
+    follow_on_time,
+    is_on_time,
+    with_event_time,
+)
 from tallyard.streaming.replay import replay
 
 TRENDING_WINDOW, TRENDING_SLIDE = "24 hours", "6 hours"
@@ -30,7 +40,7 @@ def follow_trending_recipes(spark: SparkSession, feed: Feed, output: str) -> Dat
     """Keep the recipes viewed by most sessions in each sliding 24 hours current in ``leaders``.
 
     The stream remembers which sessions it has counted, so a batch only stores what each recipe
-    gained.
+    gained. Rows that come too late for any of their windows go to ``set_aside``.
     """
     gains = StoredTable(spark, f"{output}/gains", _GAINS, "day")
     leaders = StoredTable(spark, f"{output}/leaders", _LEADERS, "day", summary=True)
@@ -48,12 +58,12 @@ def follow_trending_recipes(spark: SparkSession, feed: Feed, output: str) -> Dat
         )
         refresh_summary(gains, leaders, gained, load, _window_leaders)
 
-    feed.each_batch(first_occurrences(audiences), f"{output}/checkpoint", store)
+    follow_on_time(feed, log, first_occurrences(audiences), output, store)
     return leaders.read().drop("day")
 
 
 def _window_leaders(gains: DataFrame) -> DataFrame:
-    by_recipe = gains.distinct().groupBy("day", "window_start", "recipe_id")
+    by_recipe = gains.groupBy("day", "window_start", "recipe_id")
     audiences = by_recipe.agg(F.sum("sessions").alias("sessions"))
     return top_n(audiences, ["window_start"], [F.desc("sessions"), "recipe_id"], TRENDING_PLACES)
 
@@ -66,13 +76,21 @@ def follow_search_attribution(spark: SparkSession, feed: Feed, output: str) -> D
     search of its session.
     """
     steps = StoredTable(spark, f"{output}/steps", f"{_STEP}, day date", "day")
-    views = StoredTable(spark, f"{output}/views", f"{_STEP}, {_SEARCH}, day date", "day")
+    schema = f"{_STEP}, {_SEARCH}, day date"
+    views = MergingTable(spark, f"{output}/views", schema, "day", _with_latest_search)
 
     def store(log: DataFrame, load: Load) -> None:
-        refresh_summary(steps, views, _searches_and_views(log), load, _attribute_views)
+        batch = add_facts(steps, _searches_and_views(log))
+        add_facts(views, _attribute_views(stored_matches(steps, batch, ["day", "session_id"])))
 
     feed.each_batch(feed.read(spark, CLICK_LOG), f"{output}/checkpoint", store)
-    return views.read().drop("day")
+    return views.rows().drop("day")
+
+
+def _with_latest_search(links: DataFrame) -> DataFrame:
+    """Of a view's links the last one stored, since a correction can only name a later search."""
+    view = ["session_id", "event_id", "event_timestamp", "recipe_id"]
+    return first_per_key(links, view, [F.desc("search_timestamp"), F.desc("search_event_id")])
 
 
 def _searches_and_views(log: DataFrame) -> DataFrame:
@@ -92,7 +110,7 @@ def _attribute_views(steps: DataFrame) -> DataFrame:
     is_view = F.col("recipe_id").isNotNull()
     search = F.when(~is_view, F.struct("event_id", "event_timestamp"))
     order = ["event_timestamp", is_view, "event_id"]
-    steps = materialize(steps.distinct())
+    steps = materialize(steps)
     recent = F.col("search.event_timestamp") + F.expr(SEARCH_EFFECT) >= F.col("event_timestamp")
     return (
         with_last_known(steps, ["day", "session_id"], order, search, "search")

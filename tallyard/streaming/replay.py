@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators.incremental import equal_slices
+from tallyard.operators.incremental import slice_number
 from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.feeds import Feed
-from tallyard.sources.readers import read_table
+from tallyard.sources.folders import Folder
+from tallyard.sources.readers import read_table, spread_small_table
 from tallyard.sources.scratch import scratch_path
 
 # A replay has at least this many batches.
@@ -25,7 +26,8 @@ def replay(
 ) -> DataFrame:
     """Land all rows of ``table`` unchanged, batch by batch in ``arrival`` order.
 
-    After each batch the job resumes from its checkpoint and catches up. Returns its final result.
+    All batches are written in one pass and then moved in one at a time. After each the job resumes
+    from its checkpoint and catches up. Returns its final result.
     """
     folder = scratch_path(spark, f"replay-{table}")
     feed = Feed(f"{folder}/landing")
@@ -34,9 +36,14 @@ def replay(
         int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES))),
         math.ceil(rows.count() / shuffle_partitions(spark) / _ROWS_PER_STATE_PARTITION),
     )
-    for batch in equal_slices(rows, arrival, batches):
-        # In an archive sorted by arrival, a batch comes from only a few of the files.
-        spread = batch.repartition(spark.sparkContext.defaultParallelism)
-        spread.write.mode("append").parquet(feed.landing)
+    numbered = rows.withColumn("batch", slice_number(rows, arrival, batches))
+    spread_small_table(numbered).write.partitionBy("batch").parquet(f"{folder}/waiting")
+    waiting = Folder(spark, f"{folder}/waiting")
+    names = [name for number in range(batches) if waiting.holds(name := f"batch={number}")]
+    if not names:
+        rows.write.parquet(feed.landing)
+        return follow(spark, feed, f"{folder}/output")
+    for number, name in enumerate(names):
+        Folder(spark, f"{folder}/waiting/{name}").move_to(f"{feed.landing}/{number}")
         result = follow(spark, feed, f"{folder}/output")
     return result

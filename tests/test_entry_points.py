@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallyard import cli
 from tallyard.functions.dates import today
@@ -16,6 +17,7 @@ from tallyard.plans.engagement.retention import run_weekly_retention
 from tallyard.plans.menu.suggestions import suggest_recipes
 from tallyard.plans.orders.reports import urgent_order_report
 from tallyard.plans.quality.keys import source_reference_checks
+from tallyard.plans.quality.storage import expirable_folders
 from tallyard.plans.snapshots.backfill import user_snapshot_backfill
 from tallyard.plans.snapshots.metrics import (
     run_database_snapshot,
@@ -104,25 +106,34 @@ def test_an_older_address_never_replaces_a_newer_one(spark, make_source, output)
     old = make_source(
         customer_address=[(2, 7, "", "Ox", "KS", at("2024-01-01")), (3, None, "", "", "", None)]
     )
-    for name, source in [("new", new), ("old", old), ("old", old)]:
-        current = run_address_upsert(spark, source, output, name)
+    for source in (new, old, old):
+        current = run_address_upsert(spark, source, output)
     assert rows_of(current) == [(7, 1, "gary", "in", at("2024-02-01"))]
     assert StoredTable.open(spark, f"{output}/set_aside").read().count() == 1
     with pytest.raises(SchemaError, match="bucket_of_8"):
-        run_address_upsert(spark, new, output, "other", buckets=4)
+        run_address_upsert(spark, new, output, buckets=4)
 
 
 def test_key_checks_go_on_after_one_fails_and_write_what_dangles(spark, make_source, output):
     source = make_source(customer_survey=[(5, None, True), (5, None, False), (None, None, True)])
     drop_column(source, "billing", "plan")
+    source_reference_checks(spark, make_source(customer_survey=[(6, None, True)]), output)
     outcomes = {row[0]: row[1:] for row in source_reference_checks(spark, source, output).collect()}
     assert len(outcomes) == 7
     assert outcomes["billing.billable_id"] == (None, None, None, None, False)
     assert outcomes["customer_survey.customer_id"] == (3, 1, 2, 1, False)
     assert outcomes["customer_survey.tag_id"] == (3, 3, 0, 0, True)
     assert outcomes["website_activity.user_id"] == (0, 0, 0, 0, True)
-    dangling = spark.read.parquet(f"{output}/customer_survey.customer_id")
+    review = f"{output}/customer_survey.customer_id"
+    dangling = StoredTable.open(spark, review).read().drop("reason")
     assert set(rows_of(dangling)) == {(5, None, True), (5, None, False)}
+    assert expirable_folders(spark, review).count() == 1
+
+
+def test_key_checks_raise_a_write_error(spark, empty, tmp_path):
+    (tmp_path / "file").touch()
+    with pytest.raises(Py4JJavaError):
+        source_reference_checks(spark, empty, str(tmp_path / "file"))
 
 
 def test_options_are_parsed_by_the_types_of_the_parameters():

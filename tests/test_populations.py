@@ -12,7 +12,7 @@ from tallyard.operators.history import (
     restate_day,
     store_days,
 )
-from tallyard.operators.incremental import equal_slices
+from tallyard.operators.incremental import slice_number
 from tallyard.operators.populations import daily_headcounts, not_in, population_counts
 from tallyard.sources.readers import literal_table
 from tests.comparing import assert_same_rows, physical_plan, rows_of
@@ -111,5 +111,6 @@ def test_periods_join_repeats_and_treat_null_as_a_value(spark):
 
 def test_slices_hold_every_row_once_in_order(spark):
     rows = literal_table(spark, "n int", [(n,) for n in [5, None, 1, 2, 6, 4, 3]])
-    slices = [{row.n for row in part.collect()} for part in equal_slices(rows, "n", 3)]
+    number = slice_number(rows, "n", 3)
+    slices = [{row.n for row in rows.where(number == wanted).collect()} for wanted in range(3)]
     assert slices == [{None, 1, 2}, {3, 4}, {5, 6}]

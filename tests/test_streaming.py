@@ -1,15 +1,17 @@
 """The streaming jobs across batches and restarts. Every batch here is also a restart."""
 
 import json
+import os
 from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tallyard.sources.feeds import Feed, await_all
+from tallyard.sources.feeds import Feed
 from tallyard.sources.schemas import SchemaError
-from tallyard.sources.tables import Load, StoredTable
+from tallyard.sources.tables import StoredTable
 from tallyard.streaming.accounts import follow_plan_history, follow_retention
 from tallyard.streaming.clicks import (
     first_deliveries,
@@ -19,6 +21,7 @@ from tallyard.streaming.clicks import (
 )
 from tallyard.streaming.delivery import follow_nearest_supplier
 from tallyard.streaming.recipes import follow_search_attribution, follow_trending_recipes
+from tallyard.streaming.replay import BATCHES_SETTING, replay
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import at, click, write_file
 
@@ -70,14 +73,46 @@ def test_events_are_forgotten_once_no_repeat_can_come(spark, tmp_path, output):
     feed = Feed(str(tmp_path / "in"))
     events = first_deliveries(feed.read(spark, "website_activity"))
     query = feed.start(events, output, lambda batch, load: batch.count())
-    await_all(query)
+    query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_files_that_land_out_of_order_are_reported(deliver, caplog):
-    for day in (20, 21, 10):
-        deliver(follow_sessions, click(day, f"2024-05-{day}", "search"))
-    assert "1 rows landed out of arrival order" in caplog.text
+@pytest.mark.parametrize("follow", [follow_events, follow_trending_recipes])
+def test_a_file_that_lands_out_of_order_loses_no_row(spark, deliver, output, follow):
+    deliver(follow, view(1, "2024-05-20", "a"))
+    times = {"b": "2024-05-10", "c": "2024-05-18 23:59:59", "d": "2024-05-18 23:59:59.000001"}
+    rows = deliver(follow, *[view(n, times[name], name) for n, name in enumerate(times, 2)])
+    set_aside = StoredTable.open(spark, f"{output}/set_aside").read().select("event_id", "reason")
+    assert dict(set_aside.collect()) == {2: "out_of_order", 3: "out_of_order"}
+    assert {"a", "d"} <= {value for row in rows for value in row}
+    assert follow is not follow_events or len(rows) == 2
+
+
+def test_a_file_of_any_age_is_read(deliver, tmp_path):
+    deliver(follow_daily_rollup, view(1, "2024-05-01"))
+    old = tmp_path / "landing/old.parquet"
+    write_file(old, "website_activity", [view(2, "2024-05-02")])
+    os.utime(old, (10**9, 10**9))
+    assert len(deliver(follow_daily_rollup)) == 2
+
+
+def test_a_lost_checkpoint_is_refused(deliver, output):
+    deliver(follow_daily_rollup, view(1, "2024-05-01"))
+    Path(output, "checkpoint").rename(Path(output, "lost"))
+    with pytest.raises(StreamingQueryException, match="restore that checkpoint"):
+        deliver(follow_daily_rollup, view(2, "2024-05-02"))
+
+
+def test_a_replay_writes_all_its_batches_in_one_pass(spark, make_source, setting, written_plans):
+    setting(BATCHES_SETTING, "5")
+    log = [view(day, f"2024-05-{day}") for day in range(10, 20)]
+    landed = []
+
+    def follow(session, feed, _):
+        landed.append(session.read.parquet(feed.landing, recursiveFileLookup=True).count())
+
+    replay(spark, make_source(website_activity=log), "website_activity", "received_at", follow)
+    assert landed == [2, 4, 6, 8, 10] and len(written_plans) == 1
 
 
 def test_a_feed_may_be_empty_but_not_of_another_table(spark, tmp_path, output):
@@ -95,7 +130,7 @@ def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, output):
         write_file(tmp_path / f"in/{number}.parquet", "website_activity", log)
     sessions = follow_sessions(spark, Feed(str(tmp_path / "in"), batch_bytes=1), output)
     assert sessions.first().num_search_events == 4
-    assert StoredTable.open(spark, f"{output}/sessions").has(Load("stream", 2))
+    assert Path(output, "checkpoint", "commits", "2").exists()
 
 
 def test_a_small_batch_makes_one_file_per_day(spark, deliver, output):
