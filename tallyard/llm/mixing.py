@@ -29,6 +29,8 @@ MAX_PRESERVED_VALUES = 256
 # A preserved total may miss by this share per unit of its multiplier, so a solution always exists.
 _GIVE = 0.05
 _MAX_PASSES = 200
+# Rounding goes on while a source lacks over this share of its target and has documents that fit.
+_NEAR_ENOUGH = 0.005
 
 
 class Moments(NamedTuple):
@@ -244,7 +246,7 @@ def _with_copies(rated: DataFrame) -> DataFrame:
     """
     fraction = F.col("rate") - F.floor("rate")
     draw = (F.shiftrightunsigned(F.xxhash64(*KEY), 12) + 0.5) / 2.0**52
-    words, missing, reached = F.col("words"), F.col("missing"), F.col("reached")
+    words = F.col("words")
     odds = draw * (1 - fraction) / ((1 - draw) * fraction)
     units = rated.withColumns(
         {
@@ -252,22 +254,31 @@ def _with_copies(rated: DataFrame) -> DataFrame:
             "turn": F.when((fraction > 0) & (words > 0), F.log(odds)),
         }
     )
-    for spare in (0, words / 2):
-        units = materialize(units)
-        gaps = units.groupBy("source").agg(
-            (F.max("target") - F.sum(F.col("copies") * words)).alias("missing")
-        )
-        compared = units.join(F.broadcast(gaps), "source")
-        waits = F.col("turn").isNotNull() & (words - spare <= missing)
-        goes_up = reached - spare <= missing
-        rounded = _with_running_words(compared.where(waits)).withColumns(
-            {
-                "copies": F.col("copies") + goes_up.cast("int"),
-                "turn": F.when(~goes_up, F.col("turn")),
-            }
-        )
-        units = rounded.select(units.columns).union(compared.where(~waits).select(units.columns))
-    return units
+    units = materialize(units)
+    is_far = F.col("missing") > _NEAR_ENOUGH * F.col("target")
+    while not _with_missing(units).where(_waits(0) & is_far).isEmpty():
+        units = materialize(_rounded_up(units, overshoot=0))
+    return _rounded_up(units, overshoot=0.5)
+
+
+def _with_missing(units: DataFrame) -> DataFrame:
+    missing = F.max("target") - F.sum(F.col("copies") * F.col("words"))
+    return units.join(F.broadcast(units.groupBy("source").agg(missing.alias("missing"))), "source")
+
+
+def _waits(overshoot: float) -> Column:
+    return F.col("turn").isNotNull() & (F.col("words") * (1 - overshoot) <= F.col("missing"))
+
+
+def _rounded_up(units: DataFrame, overshoot: float) -> DataFrame:
+    """Serve each queue until a document would pass the target by over that share of its words."""
+    compared = _with_missing(units)
+    goes_up = F.col("reached") - F.col("words") * overshoot <= F.col("missing")
+    served = _with_running_words(compared.where(_waits(overshoot))).withColumns(
+        {"copies": F.col("copies") + goes_up.cast("int"), "turn": F.when(~goes_up, F.col("turn"))}
+    )
+    others = compared.where(~_waits(overshoot))
+    return served.select(units.columns).union(others.select(units.columns))
 
 
 def _with_running_words(queue: DataFrame) -> DataFrame:

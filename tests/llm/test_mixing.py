@@ -65,7 +65,7 @@ def test_odd_rows_and_a_capped_source(spark):
     table = documents(spark, rows, source=sources, lang=[None, "en"] * 5)
     mixed = results(mix_sources(table, [5, 2, 1], preserve=["lang"]), "size", "target", "copy")
     assert Counter(row[0] for row in mixed) == {None: 3, 903: 3, 904: 6, 905: 6, 906: 1}
-    assert {row[2] for row in mixed} == {960, 30_320 - 960}
+    assert {row[2] for row in mixed} == {3 * 323, 30_323 - 3 * 323}
     assert plan_mix(documents(spark, [], source=[]), [1]).collect() == []
 
 
