@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ _STRICT = {
     # Spark reads on after an error inside a field; only this column gives that away.
     "columnNameOfCorruptRecord": "_damaged",
 }
-_END = "_end_of_payload"
+# Drawn anew in each process, so that no payload can hold it.
+_END = f"_{token_hex(8)}"
 
 
 def with_payload_fields(
@@ -23,6 +25,8 @@ def with_payload_fields(
 
     As text, strings come unquoted and other values as compact JSON. A field is null if it is absent
     or JSON null, or if the payload is null, invalid or not an object. Names are case-sensitive.
+    A number written in digits alone keeps them, however many; one with a fraction or an exponent
+    is a floating-point value, so that ``1e3`` reads as ``1000.0``.
     """
     members = ",".join(f"`{name}`:{data_type}" for name in [*fields, _END])
     content = F.col("_content")

@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
-from tallyard.functions.dates import day_of
+from tallyard.functions.dates import clock_seconds, day_of
 from tallyard.functions.numbers import rounded_ratio
 from tallyard.operators.events import daily_sessions, unpack
 from tallyard.operators.payloads import may_hold_text
-from tallyard.operators.ranking import top_items, top_n
+from tallyard.operators.ranking import top_n
 from tallyard.plans.clicks.log import (
     ENVELOPE,
     FIELDS,
@@ -46,15 +46,11 @@ def daily_event_rollup(
     Payloads that are not JSON objects count as events without a name; their number is logged.
     """
     recipes = read_table(spark, source, "recipe") if with_names else None
-    events, found = materialize_measured(
-        unpack(read_click_log(spark, source), PAYLOAD, FIELDS, ENVELOPE).select(
-            "session_id", "event_timestamp", *FIELDS, "invalid"
-        ),
-        invalid=F.sum("invalid"),
-    )
+    events = unpack(read_click_log(spark, source), PAYLOAD, FIELDS, ENVELOPE)
+    days, found = materialize_measured(_days(events, F.col("invalid")), invalid=F.sum("invalid"))
     invalid = found["invalid"] or 0
     logger.log(logging.WARNING if invalid else logging.INFO, "invalid payloads: %d", invalid)
-    return write_report(build_daily_rollup(events, recipes), output, ["event_day"])
+    return write_report(_led_days(days, recipes), output, ["event_day"])
 
 
 def daily_event_rollup_named(
@@ -68,23 +64,47 @@ def build_daily_rollup(events: DataFrame, recipes: DataFrame | None = None) -> D
     """Roll distinct events up to the days on which any of them names a recipe.
 
     Events without a session form one group a day, which is averaged but not counted as a session.
-    Both sides are down to one row per day before they are joined, and before ``recipes`` is.
     """
-    events = events.where(all_known("event_timestamp"))
-    sessions = daily_sessions(events, "session_id", "event_timestamp", session_counters())
-    days = sessions.groupBy("event_day").agg(
-        F.count("session_id").alias("num_unique_sessions"),
-        rounded_ratio(F.sum("session_length_in_seconds"), F.count("*")).alias("avg_session_length"),
-        F.avg(F.col("num_search_events") / F.col("num_recipe_views")).alias("avg_search_to_recipe"),
+    days = _days(events, F.lit(0))
+    return _led_days(days if recipes is None else materialize(days), recipes)
+
+
+def _days(events: DataFrame, invalid: Column) -> DataFrame:
+    """A row per day, undated events included. Sessions and recipes are summed in the same pass."""
+    time, mentions = F.col("event_timestamp"), F.col("mentions")
+    searches, views = (F.sum(F.when(counted, 1)) for counted in session_counters().values())
+    levels = [["event_day", "session_id"], ["event_day", "recipe_id"]]
+    groups = (
+        events.withColumn("event_day", day_of(time))
+        .groupingSets(levels, "event_day", "session_id", "recipe_id")
+        .agg(
+            (F.grouping("session_id") == 0).alias("is_session"),
+            clock_seconds(F.min(time), F.max(time)).alias("seconds"),
+            (searches / views).alias("ratio"),
+            F.sum(invalid).alias("invalid"),
+            F.count("*").alias("mentions"),
+        )
     )
-    mentions = events.select(
-        day_of("event_timestamp").alias("event_day"), F.col("recipe_id").alias("top_recipe_id")
+
+    def of_sessions(name: str) -> Column:
+        return F.when(F.col("is_session"), F.col(name))
+
+    seconds = of_sessions("seconds")
+    contender = F.when(all_known("recipe_id"), F.struct(-mentions, "recipe_id"))
+    return groups.groupBy("event_day").agg(
+        F.count("session_id").alias("num_unique_sessions"),
+        rounded_ratio(F.sum(seconds), F.count(seconds)).alias("avg_session_length"),
+        F.avg(of_sessions("ratio")).alias("avg_search_to_recipe"),
+        F.min(contender)["recipe_id"].alias("top_recipe_id"),
+        F.sum(of_sessions("invalid")).alias("invalid"),
     )
-    leaders = top_items(mentions, ["event_day"], "top_recipe_id").select(*mentions.columns)
-    rollup = days.join(leaders, "event_day")
+
+
+def _led_days(days: DataFrame, recipes: DataFrame | None) -> DataFrame:
+    rollup = days.where(all_known("event_day", "top_recipe_id")).drop("invalid")
     if recipes is None:
         return rollup
-    named = materialize(rollup).join(recipes, F.col("top_recipe_id") == F.col("recipe_id"))
+    named = rollup.join(recipes, F.col("top_recipe_id") == F.col("recipe_id"))
     return named.select(*rollup.columns, "recipe_name")
 
 

@@ -30,6 +30,7 @@ NOT_OBJECTS = [
     '{"event":"a"}]',
     '{"event":"a"},{"event":"b"}',
     '{"event":"a"},{"event":"b"}]',
+    '{"event":"search"},{"_end_of_payload":""}]} junk',
     "{'event':'a'}",
     '{event:"a"}',
     '{"event":[,],"other":1}',
@@ -93,6 +94,12 @@ def test_agrees_with_the_standard_parser(spark, texts):
         assert event == (row.event if isinstance(event, str | None) else json.loads(row.event))
 
 
+def test_number_forms(spark):
+    forms = {"7": "7", "-7": "-7", "9" * 50: "9" * 50, "2.50": "2.5", "1e3": "1000.0"}
+    rows = literal_table(spark, "form string, text string", [(n, f'{{"n":{n}}}') for n in forms])
+    assert dict(with_payload_fields(rows, "text", ["n"])["form", "n"].collect()) == forms
+
+
 def test_entries_and_their_types(spark):
     text = '{"a":"1","b":1,"c":1.5e300,"d":false,"e":null,"f":[],"g":{"h":1},"":0.5}'
     entries = payload_entries(payloads(spark, [text]), "payload", "key", "value")
