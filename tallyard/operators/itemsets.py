@@ -31,6 +31,12 @@ def frequent_itemsets(baskets: DataFrame, items: str, weight: str, min_weight: i
         if count <= len(found):
             return reduce(DataFrame.unionByName, found)
         growing = grown.join(frequent, "itemset", "left_semi")
+        if len(found) == 1:
+            # Few items can be frequent: at most the baskets' weighted size over ``min_weight``.
+            singles = frequent.select(F.collect_list(F.get("itemset", 0))).scalar()
+            growing = growing.withColumn("rest", F.array_intersect("rest", singles))
+        alike = growing.where(F.size("rest") > 0).groupBy("itemset", "rest")
+        growing = materialize(alike.agg(F.sum(weight).alias(weight)))
 
 
 def subsets(items: str, max_items: int) -> Column:

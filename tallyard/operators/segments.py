@@ -1,7 +1,7 @@
 """Grouping rows by the words that describe them."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,43 +9,47 @@ from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.scratch import materialize_counted
 
 _SEED = 1
-_MAX_ITERATIONS = 30
-_PROFILE_FEATURES = 4096
+# K-means has settled once no centre moves further than this; it fails if that takes too long.
+_SETTLED = 1e-3
+_MAX_ITERATIONS = 1000
+_EVERY_WORD = 2**31 - 1
 
 
 def k_means_segments(
     rows: DataFrame, features: str, segments: int, weight: str | None = None
 ) -> DataFrame:
-    """Replace the vectors in ``features`` by a ``segment`` from 1, learnt by k-means."""
+    """Replace the vectors in ``features`` by a ``segment`` from 1, by k-means until it settles."""
     # The starting centres are drawn by position, so a fixed layout makes a run repeatable.
     labels = rows.drop(features).columns
     laid_out = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*labels))
     rows, count = materialize_counted(laid_out.sortWithinPartitions(*labels))
     if count == 0 or segments == 1:
         return rows.select(*labels, F.lit(1).alias("segment"))
-    learner = KMeans(featuresCol=features, k=segments, seed=_SEED, maxIter=_MAX_ITERATIONS)
+    learner = KMeans(
+        featuresCol=features, k=segments, seed=_SEED, tol=_SETTLED, maxIter=_MAX_ITERATIONS
+    )
     model = (learner.setWeightCol(weight) if weight else learner).fit(rows)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"k-means did not settle in {_MAX_ITERATIONS} iterations")
     return model.transform(rows).select(*labels, (F.col("prediction") + 1).alias("segment"))
 
 
 def with_indicators(rows: DataFrame, words: str, features: str) -> DataFrame:
     """Add a vector with a 1 for each of a row's ``words``, for a small vocabulary."""
-    vectorizer = CountVectorizer(inputCol=words, outputCol=features, binary=True)
-    return vectorizer.fit(rows).transform(rows)
+    vectorizer = CountVectorizer(inputCol=words, outputCol=features, vocabSize=_EVERY_WORD)
+    return vectorizer.setBinary(True).fit(rows).transform(rows)
 
 
 def word_profiles(uses: DataFrame, key: str, word: str) -> DataFrame:
     """Per key, a unit vector ``profile`` of its mix of words, in which rare words count for more.
 
-    Words are hashed, and count with the logarithm of their uses. So neither an open vocabulary nor
-    a very busy key can make a profile large.
+    Words count with the logarithm of their uses, so a very busy key cannot make a profile large.
     """
-    hashed = F.pmod(F.xxhash64(word), F.lit(_PROFILE_FEATURES)).alias("word")
     emphasis = (F.floor(F.log2("count")) + 1).cast("int")
-    words = F.flatten(F.collect_list(F.array_repeat("word", emphasis))).alias("words")
-    texts, count = materialize_counted(uses.groupBy(key, hashed).count().groupBy(key).agg(words))
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_PROFILE_FEATURES)
-    vectors = hashing.transform(texts)
+    words = F.flatten(F.collect_list(F.array_repeat(word, emphasis))).alias("words")
+    texts, count = materialize_counted(uses.groupBy(key, word).count().groupBy(key).agg(words))
+    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_EVERY_WORD)
+    vectors = vectorizer.fit(texts).transform(texts)
     if count == 0:
         return vectors.select(key, F.col("counts").alias("profile"))
     weighted = IDF(inputCol="counts", outputCol="weights").fit(vectors).transform(vectors)

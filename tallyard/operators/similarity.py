@@ -1,47 +1,33 @@
-"""Finding rows whose sets of items are nearly the same."""
+"""Finding rows whose sets of items are nearly the same.
 
-import math
+Two similar sets have their two rarest common items near the front of both. See Wang, Li and Feng,
+"Can we beat the prefix filtering?" (2012).
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.ranking import top_n, top_n_summary
-from tallyard.operators.skew import never_broadcast, skew_join
-from tallyard.sources.scratch import materialize, materialize_measured
+from tallyard.operators.ranking import top_n_summary
+from tallyard.operators.skew import skew_join
+from tallyard.sources.scratch import materialize, materialize_counted
 
-# Sets are matched through their subsets as long as they have no more than this many to offer.
-_MAX_SUBSETS = 300
-# For longer sets: hashes per band, and the chance of missing a pair right at the threshold.
-_BAND_HASHES = 8
-_MISS_RATE = 0.005
+# How many members of a bucket a set tries first, and by what factor that grows from wave to wave.
+_WAVE = 16
 
 
 def similar_sets(rows: DataFrame, key: str, items: str, threshold: float, n: int) -> DataFrame:
     """Per row, up to ``n`` ``similar`` rows whose Jaccard ``similarity`` reaches a threshold.
 
-    Equal sets are folded into one before any matching. Among short sets the search is exact: a row
-    gets ``n`` matches if it has that many. Pairs with a long set are found with a chance of at
-    least 99.5%. Every reported similarity is exact.
+    The search is exact for sets of any size: a row gets ``n`` matches if it has that many. Equal
+    sets are folded into one before any matching.
     """
     members = materialize(rows.select(key, F.col(items).alias("items")).where("size(items) > 0"))
     # One key more than needed, as a row's own is of no use to it.
-    keys = F.collect_list(key).alias("keys")
-    longest_short = _longest_short_set(threshold)
-    sets, sizes = materialize_measured(
-        top_n_summary(members, ["items"], [key], n + 1, [keys]).withColumns(
-            {"set": F.monotonically_increasing_id(), "size": F.size("items")}
-        ),
-        shortest_long=F.min(F.when(F.col("size") > longest_short, F.col("size"))),
-    )
-
-    short = sets.where(F.col("size") <= longest_short)
-    matches = _measured(_sharing_a_subset(short, longest_short, threshold, n), sets, threshold)
-    if sizes["shortest_long"] is not None:
-        long_enough = sets.where(F.col("size") / sizes["shortest_long"] >= threshold)
-        matches = matches.unionByName(_long_matches(long_enough, longest_short, threshold, n))
+    sets = top_n_summary(members, ["items"], [key], n + 1, [F.collect_list(key).alias("keys")])
+    sets = materialize(sets.withColumn("set", F.array_min("keys")))
 
     twins = sets.where("size(keys) > 1").select("set", "items", F.lit(1.0), "keys")
-    offers = matches.union(twins).withColumn("similar", F.explode("keys"))
+    offers = _matches(sets, threshold, n).union(twins).withColumn("similar", F.explode("keys"))
     offer = F.sort_array(F.collect_list(F.struct("place", "similar", "similarity")))
     best = top_n_summary(
         offers, ["items"], [F.desc("similarity"), "similar"], n + 1, [offer.alias("offers")]
@@ -50,79 +36,53 @@ def similar_sets(rows: DataFrame, key: str, items: str, threshold: float, n: int
     return skew_join(members, best, ["items"]).select(key, F.inline(others)).drop("place")
 
 
-def _spare_items(size: int, threshold: float) -> int:
-    """How many of a set's items a similar set can lack."""
-    return sum((size - lacking) / size >= threshold for lacking in range(1, size))
-
-
-def _longest_short_set(threshold: float) -> int:
-    for size in range(1, _MAX_SUBSETS):
-        lacking = range(_spare_items(size + 1, threshold) + 1)
-        if sum(math.comb(size + 1, count) for count in lacking) > _MAX_SUBSETS:
-            break
-    return size
+def _matches(sets: DataFrame, threshold: float, n: int) -> DataFrame:
+    """For each set, ``n`` similar ones or else all that there are.
 
-
-def _sharing_a_subset(sets: DataFrame, longest: int, threshold: float, n: int) -> DataFrame:
-    """Pairs of ``set`` and ``other`` that have a large enough subset in common.
-
-    Whether a shared subset is enough depends only on the three sizes. So all sets of one size that
-    offer a subset are equally good partners, and ``n`` + 1 of them stand in for any number.
-    """
-    offered = _large_subsets(sets, longest, threshold)
-    partners = top_n(offered, ["subset", "size"], ["set"], n + 1).select(
-        "subset", F.col("set").alias("other"), F.col("size").alias("other_size")
-    )
-    enough = F.expr("kept / (size + other_size - kept)") >= threshold
-    return never_broadcast(offered).join(partners, "subset").where(enough)
-
-
-def _large_subsets(sets: DataFrame, longest: int, threshold: float) -> DataFrame:
-    """Each set's subsets large enough to share, as a hash and the number of items ``kept``.
-
-    The hash is the XOR of the items' hashes, so leaving an item out is one more XOR.
-    """
-    hashes = F.transform("items", lambda item: F.xxhash64(item)).alias("hashes")
-    subsets = sets.select("set", "size", hashes).selectExpr(
-        "*", "aggregate(hashes, 0L, (a, b) -> a ^ b) as subset", "size as kept", "-1 as left_out"
-    )
-    # Each step leaves out one later item, or none, which is the position just past the end.
-    can_spare = (F.col("kept") - 1) / F.col("size") >= threshold
-    first = F.when(can_spare, F.expr("least(left_out + 1, size)")).otherwise(F.col("size"))
-    smaller = {
-        "subset": F.expr("subset ^ coalesce(get(hashes, left_out), 0)"),
-        "kept": F.expr("kept - int(left_out < size)"),
-    }
-    for _ in range(_spare_items(longest, threshold)):
-        subsets = subsets.withColumn("left_out", F.explode(F.sequence(first, "size")))
-        subsets = subsets.withColumns(smaller)
-    return subsets.select("subset", "kept", "set", "size")
-
-
-def _long_matches(sets: DataFrame, longest_short: int, threshold: float, n: int) -> DataFrame:
-    """Matches that involve a long set, by banded MinHash (Broder, 1997).
-
-    A set first tries a few members of each of its buckets, which settles crowds of near copies.
-    Only if that leaves it short does it try the other members.
+    A set tries the members of its buckets in growing waves and leaves as soon as it has enough, so
+    a crowd of near copies costs each of them one small wave.
     """
-    bands = math.ceil(-math.log(_MISS_RATE) / threshold**_BAND_HASHES)
-    minima = [
-        F.expr(f"array_min(transform(items, item -> xxhash64(item, band, {row})))")
-        for row in range(_BAND_HASHES)
-    ]
-    is_long = (F.col("size") > longest_short).alias("long")
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    filed = materialize(banded.select(F.xxhash64(*minima).alias("bucket"), "set", is_long))
-
-    def compare(seekers: DataFrame, partners: DataFrame) -> DataFrame:
-        partners = partners.select(*filed.columns).toDF("bucket", "other", "other_long")
-        pairs = seekers.join(partners, "bucket").where(F.col("long") | F.col("other_long"))
-        return _measured(pairs, sets, threshold)
-
-    quick = materialize(compare(filed, top_n(filed, ["bucket", "long"], ["set"], n + 1)))
-    settled = quick.groupBy("set").count().where(F.col("count") >= n)
-    thorough = compare(filed.join(settled, "set", "left_anti"), filed)
-    return quick.join(settled, "set", "left_semi").unionByName(thorough)
+    filed = _filed(sets, threshold)
+    partners = filed.select("bucket", "set", "size", "turn")
+    partners = partners.toDF("bucket", "other", "other_size", "other_turn")
+    sizes = "size", "other_size"
+    seekers, matches, tried = filed, None, 0
+    while True:
+        reach = max(tried, 1) * _WAVE
+        wave = partners.where(F.col("other_turn").between(tried, reach - 1))
+        pairs = seekers.join(wave, "bucket").where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+        found = _measured(pairs, sets, threshold)
+        matches = materialize(found if matches is None else matches.union(found).distinct())
+        settled = matches.groupBy("set").count().where(F.col("count") >= n)
+        waiting = seekers.where(F.col("members") > reach).join(settled, "set", "left_anti")
+        seekers, left = materialize_counted(waiting)
+        if not left:
+            return matches
+        tried = reach
+
+
+def _filed(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set under every shared ``bucket`` of two leading items, with its ``turn`` in there."""
+    uses = sets.select("set", F.explode("items").alias("item"))
+    uses = skew_join(uses, materialize(uses.groupBy("item").count()), ["item"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    ordered = uses.groupBy("set").agg(rarest_first.alias("items"))
+
+    size = F.size("items")
+    # A similar set lacks at most this many of the items.
+    spare = F.size(F.filter(F.sequence(F.lit(1), size), lambda kept: kept / size >= threshold)) - 1
+
+    def buckets(item: Column, at: Column) -> Column:
+        # An item is paired with itself only if it may be all that two sets share.
+        first = F.when(spare == size - 1, at).otherwise(at + 1)
+        seconds = F.slice("items", first + 1, spare + 2 - first)
+        return F.transform(seconds, lambda second: F.xxhash64(item, second))
+
+    bucket = F.explode(F.flatten(F.transform(F.slice("items", 1, spare + 1), buckets)))
+    filed = materialize(ordered.select("set", size.alias("size"), bucket.alias("bucket")))
+    shared = filed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    filed = skew_join(filed, shared, ["bucket"])
+    return materialize(filed.withColumn("turn", F.pmod(F.xxhash64("bucket", "set"), "members")))
 
 
 def _measured(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

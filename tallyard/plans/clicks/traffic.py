@@ -1,6 +1,5 @@
 """Learning what normal traffic looks like: how it grows, and which sessions are not people."""
 
-import logging
 import math
 from datetime import date, timedelta
 
@@ -9,16 +8,20 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
 from tallyard.functions.dates import day_of, midnight
+from tallyard.functions.text import clean
+from tallyard.operators.ranking import first_per_key
 from tallyard.plans.clicks.log import CLICK_LOG, dated_events, parse_clicks, read_click_log
 from tallyard.plans.clicks.rollups import build_daily_rollup
 from tallyard.plans.period import HOLD_OUT_FROM
 from tallyard.sources.readers import calendar_table, read_table
+from tallyard.sources.reports import record_scores
 from tallyard.sources.scratch import materialize, materialize_measured
 
-logger = logging.getLogger(__name__)
-
-HISTORY_DAYS = 56
 BASELINE_DAYS = 28
+# A day counts for half as much as one that is this much younger.
+HALF_LIFE_DAYS = 28
+# Growth is measured between each day and this many earlier ones of its weekday.
+_GROWTH_SPANS = 7
 
 # How far the upper quartile of a normal distribution lies above its median, in deviations.
 _QUARTILE_DEVIATIONS = 0.6745
@@ -27,25 +30,29 @@ _LEAST_DEVIATION = math.log1p(2) - math.log1p(1)
 
 
 def session_forecast(
-    spark: SparkSession, source: str, first_day: date = HOLD_OUT_FROM, days: int = 14
+    spark: SparkSession,
+    source: str,
+    first_day: date = HOLD_OUT_FROM,
+    days: int = 14,
+    scores: str | None = None,
 ) -> DataFrame:
     """Forecast daily sessions from ``first_day`` on, beside the counts that really occurred.
 
-    The model is steady growth times a level per weekday, learnt from the eight weeks before. Both
-    are medians, so an outage or a flood on single days does not move them. The error is logged
-    beside that of a flat forecast.
+    The model is steady growth times a level per weekday, learnt from all earlier days, of which
+    recent ones weigh most. Both are medians, so an outage or a flood on single days does not move
+    them. The error is added to the table ``scores``, beside that of a flat forecast.
     """
-    start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days)
+    start, end = first_day - timedelta(BASELINE_DAYS), first_day + timedelta(days)
     time = F.col("event_timestamp")
     counts = (
         read_table(spark, source, CLICK_LOG)
-        .where((time >= midnight(start)) & (time < midnight(end)))
+        .where(time < midnight(end))
         .groupBy(day_of(time).alias("event_day"))
         .agg(F.count_distinct("session_id").alias("actual_sessions"))
     )
     daily = materialize(
         calendar_table(spark, "event_day", start, end - timedelta(1))
-        .join(counts, "event_day", "left")
+        .join(counts, "event_day", "full")
         .fillna(0, ["actual_sessions"])
         .withColumn("offset", F.datediff("event_day", F.lit(first_day)))
         .withColumn("weekday", F.weekday("event_day"))
@@ -54,10 +61,10 @@ def session_forecast(
     flat = daily.where(offset.between(-BASELINE_DAYS, -1)).select(F.avg(actual)).scalar()
     forecast, errors = materialize_measured(
         _extrapolate(daily.where(offset < 0), daily.where(offset >= 0)).withColumn("flat", flat),
-        model=F.avg(F.abs(actual - F.col("forecast_sessions"))),
-        flat=F.avg(F.abs(actual - F.col("flat"))),
+        mean_error=F.avg(F.abs(actual - F.col("forecast_sessions"))),
+        baseline_mean_error=F.avg(F.abs(actual - F.col("flat"))),
     )
-    logger.info("mean absolute error: %(model).1f sessions; flat forecast: %(flat).1f", errors)
+    record_scores(spark, scores, "session_forecast", **errors)
     return forecast.select("event_day", "actual_sessions", "forecast_sessions")
 
 
@@ -67,14 +74,15 @@ def _extrapolate(past: DataFrame, future: DataFrame) -> DataFrame:
     same_weekday = Window.partitionBy("weekday").orderBy(offset)
     slopes = [
         (size - F.lag(size, n).over(same_weekday)) / (offset - F.lag(offset, n).over(same_weekday))
-        for n in range(1, HISTORY_DAYS // 7)
+        for n in range(1, _GROWTH_SPANS + 1)
     ]
-    rates = past.select(F.array(*slopes).alias("slopes")).select(F.explode("slopes").alias("rate"))
-    growth = rates.select(F.coalesce(F.median("rate"), F.lit(0.0))).scalar()
+    weight = F.floor(2**20 * F.pow(2, offset / HALF_LIFE_DAYS)) + 1
+    rates = past.withColumn("slopes", F.array(*slopes)).withColumn("rate", F.explode("slopes"))
+    growth = rates.select(F.coalesce(F.percentile("rate", 0.5, weight), F.lit(0.0))).scalar()
     levels = (
         past.withColumn("growth", growth)
         .groupBy("weekday", "growth")
-        .agg(F.median(size - F.col("growth") * offset).alias("level"))
+        .agg(F.percentile(size - F.col("growth") * offset, 0.5, weight).alias("level"))
     )
     expected = F.coalesce(F.exp(F.col("level") + F.col("growth") * offset), F.lit(0.0))
     return future.join(levels, "weekday", "left").withColumn("forecast_sessions", expected)
@@ -117,6 +125,34 @@ def _deviation(trait: Column, quartiles: list[float] | None) -> Column:
     return (trait - median) / max((upper - median) / _QUARTILE_DEVIATIONS, _LEAST_DEVIATION)
 
 
+def session_label_agreement(spark: SparkSession, source: str) -> DataFrame:
+    """Hold the detection of robots and kiosks against the manual reviews of sessions.
+
+    A session's latest review counts, unless it names no kind. Per kind, ``precision`` is the share
+    of detected sessions that the review confirms, and ``recall`` the share of reviewed ones found.
+    """
+    reviews = read_table(spark, source, "session_labels")
+    latest = first_per_key(reviews, ["session_id"], [F.desc("label_id")])
+    labels = latest.select("session_id", clean("label").alias("label"))
+    judged = (
+        automated_session_detection(spark, source)
+        .select("session_id", F.col("kind").alias("found"))
+        .join(labels.where(F.col("label").isin("person", "robot", "kiosk")), "session_id")
+    )
+    is_reviewed, is_detected = (F.col(name) == F.col("kind") for name in ("label", "found"))
+    return (
+        judged.withColumn("kind", F.explode(F.array_distinct(F.array("label", "found"))))
+        .groupBy("kind")
+        .agg(
+            F.count_if(is_reviewed).alias("reviewed"),
+            F.count_if(is_detected).alias("detected"),
+            F.count_if(is_reviewed & is_detected).alias("agreed"),
+        )
+        .withColumn("precision", F.try_divide("agreed", "detected"))
+        .withColumn("recall", F.try_divide("agreed", "reviewed"))
+    )
+
+
 def daily_event_rollup_people(spark: SparkSession, source: str) -> DataFrame:
     """The daily click rollup without the sessions of robots and kiosks."""
     automated = automated_session_detection(spark, source).where("is_automated")

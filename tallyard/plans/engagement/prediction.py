@@ -1,6 +1,5 @@
 """Predicting from a user's first week whether they will stay."""
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,10 +14,9 @@ from tallyard.functions.dates import day_of, midnight
 from tallyard.functions.numbers import sum_where
 from tallyard.plans.snapshots.accounts import distinct_users
 from tallyard.sources.readers import read_tables
+from tallyard.sources.reports import record_scores
 from tallyard.sources.scratch import materialize, materialize_measured
 
-logger = logging.getLogger(__name__)
-
 # Days since signup, from 0: the last that a prediction may see, and those that it is about.
 LAST_SEEN_DAY = 6
 TARGET_DAYS = (14, 27)
@@ -32,11 +30,12 @@ def retention_model(
     source: str,
     predict_from: date = date(2024, 5, 1),
     predict_before: date = date(2024, 6, 1),
+    scores: str | None = None,
 ) -> DataFrame:
     """Predict for the signups of a period whether they are active in their third or fourth week.
 
     A logistic regression learns from all earlier signups. The result holds the prediction beside
-    what happened, and the area under the ROC curve is logged.
+    what happened, and the area under the ROC curve is added to the table ``scores``.
     """
     users, actions = read_tables(spark, source, "app_user", "event_rollup_table")
     users = users.where(F.col("created_at") < midnight(predict_before))
@@ -58,7 +57,7 @@ def retention_model(
     scored = materialize(scored.select("user_id", "retained", "probability", "label"))
     if seen["mixed"]:
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
-        logger.info("area under the ROC curve: %.3f", area)
+        record_scores(spark, scores, "retention_model", area_under_roc=area)
     return scored.drop("label")
 
 

@@ -45,14 +45,15 @@ def weekly_returns(sketches: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """
     merged = sketches.groupBy("event_week", "shard").agg(F.theta_union_agg("users", bits))
     sizes = {"base": "base", "later": "later", "both": F.theta_intersection("base", "later")}
-    base, later, kept = F.col("base"), F.col("later"), SHARDS * 2**bits
+    sums = [F.sum(F.theta_sketch_estimate(sketch)).alias(name) for name, sketch in sizes.items()]
+    base, later, kept = F.col("base"), F.col("later"), F.col("shards") * 2**bits
     estimates, found = materialize_measured(
         merged.toDF("base_week", "shard", "base")
         .withColumn("week_num", F.explode(F.sequence(F.lit(1), F.lit(LAST_WEEK))))
         .withColumn("later_week", F.date_add("base_week", F.col("week_num") * 7))
         .join(merged.toDF("later_week", "shard", "later"), ["later_week", "shard"], "left")
         .groupBy("base_week", "week_num")
-        .agg(*[F.sum(F.theta_sketch_estimate(of)).alias(name) for name, of in sizes.items()]),
+        .agg(*sums, F.count("*").alias("shards")),
         rough=F.count_if((later > kept) & (base / later * kept < _USERS_SAMPLED)),
     )
     if found["rough"]:

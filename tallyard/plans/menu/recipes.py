@@ -1,7 +1,5 @@
 """The recipe catalogue and its tags."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +8,9 @@ from tallyard.operators.ranking import first_per_key, top_n
 from tallyard.operators.similarity import similar_sets
 from tallyard.operators.tags import flatten_tags
 from tallyard.sources.readers import read_table, spread_small_table
+from tallyard.sources.reports import record_scores
 from tallyard.sources.scratch import materialize, materialize_measured
 
-logger = logging.getLogger(__name__)
-
 # Tagged recipes whose id ends like this are kept out of training, to judge the tag model on.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
@@ -53,13 +50,15 @@ def similar_recipes(
     return pairs.withColumnRenamed("similar", "similar_recipe_id")
 
 
-def recipe_tag_model(spark: SparkSession, source: str, proposals: int = 3) -> DataFrame:
+def recipe_tag_model(
+    spark: SparkSession, source: str, proposals: int = 3, scores: str | None = None
+) -> DataFrame:
     """Learn which words of a name go with which tags, and propose tags from the name alone.
 
     Proposals are made for untagged and held-out recipes. A tag's score is its highest share among
     the training recipes that have one of the name's words. So a name's best tags are always among
     the best of its single words, and the model needs to keep no others. The share of right
-    proposals is logged beside that of always proposing the most common tags.
+    proposals is added to the table ``scores``, beside that of the most common tags.
     """
     name = F.lower(F.coalesce("recipe_name", F.lit("")))
     words = F.array_union(F.split(name, r"[^\p{L}\p{M}\p{N}]+"), F.lit([_ANY_NAME]))
@@ -71,13 +70,13 @@ def recipe_tag_model(spark: SparkSession, source: str, proposals: int = 3) -> Da
     in_training = tagged & ~F.col("held_out")
 
     rules = materialize(_learn_rules(by_word.where(in_training), proposals))
-    scores = (
+    offers = (
         by_word.where(~in_training)
         .join(rules, "word")
         .groupBy("recipe_id", "held_out", "tag")
         .agg(F.max("score").alias("score"))
     )
-    ranked = top_n(scores, ["recipe_id"], [F.desc("score"), "tag"], proposals)
+    ranked = top_n(offers, ["recipe_id"], [F.desc("score"), "tag"], proposals)
     common = rules.where(F.col("word") == _ANY_NAME).orderBy("place").collect()
     baseline = F.get(F.lit([rule.tag for rule in common]).cast("array<string>"), F.col("place") - 1)
 
@@ -86,10 +85,10 @@ def recipe_tag_model(spark: SparkSession, source: str, proposals: int = 3) -> Da
 
     judged, shares = materialize_measured(
         ranked.join(recipes.select("recipe_id", "tags"), "recipe_id"),
-        model=share_right(F.col("tag")),
-        baseline=share_right(baseline),
+        share_right=share_right(F.col("tag")),
+        baseline_share_right=share_right(baseline),
     )
-    logger.info("right held-out proposals: %(model)s; most common tags: %(baseline)s", shares)
+    record_scores(spark, scores, "recipe_tag_model", **shares)
     return judged.select("recipe_id", "place", "held_out", "tag", "score")
 
 

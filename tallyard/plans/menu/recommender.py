@@ -1,6 +1,5 @@
 """Learning from recipe views what else to show each user."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +8,14 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import midnight
 from tallyard.operators.ranking import top_n
 from tallyard.operators.segments import k_means_segments, word_profiles
-from tallyard.operators.sequences import with_total_before
-from tallyard.operators.skew import never_broadcast
+from tallyard.operators.sequences import with_last_known, with_total_before
+from tallyard.operators.skew import never_broadcast, skew_join
 from tallyard.plans.clicks.log import read_click_log, recipe_views
 from tallyard.plans.menu.recipes import read_tagged_recipes
 from tallyard.plans.period import HOLD_OUT_FROM
+from tallyard.sources.reports import record_scores
 from tallyard.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # What any viewer counts for beside one from the group. It orders the recipes a group never viewed.
 _OVERALL_WEIGHT = 0.01
 
@@ -28,12 +26,13 @@ def recipe_recommender(
     cutoff: date = HOLD_OUT_FROM,
     suggestions: int = 10,
     groups: int = 24,
+    scores: str | None = None,
 ) -> DataFrame:
     """Suggest to each user the unseen recipes that users of similar taste view most.
 
     Users are grouped by the tags of the recipes they viewed before ``cutoff``. Each group ranks
     recipes once, so no user is ever scored against the whole catalogue. Later views only serve to
-    log the hit rate, beside that of suggesting the most-viewed recipes to everyone.
+    add the hit rate to the table ``scores``, beside that of the most-viewed recipes.
     """
     recipes = materialize(read_tagged_recipes(spark, source).drop("recipe_name"))
     views = recipe_views(read_click_log(spark, source, required=["user_id", "event_timestamp"]))
@@ -44,20 +43,17 @@ def recipe_recommender(
     )
     seen = first_views.where("earlier").drop("earlier")
     users = materialize(_taste_groups(seen, recipes, groups))
-    audiences = materialize(seen.join(users, "user_id").groupBy("segment", "recipe_id").count())
+    seen = materialize(skew_join(seen, users.drop("viewed"), ["user_id"]))
+    audiences = materialize(seen.groupBy("segment", "recipe_id").count())
     everyone = F.lit(0)
     overall = materialize(_ranked(audiences.withColumn("segment", everyone)))
-    ranking = _group_rankings(audiences, overall, users, suggestions)
-    suggested = materialize(_best_unseen(users, ranking, seen, suggestions))
+    ranking = materialize(_group_rankings(audiences, overall, users, suggestions))
+    suggested = materialize(_best_unseen(seen, ranking, suggestions))
 
     later = first_views.where("not earlier").join(users, "user_id", "left_semi")
-    tested = users.join(later, "user_id", "left_semi").withColumn("segment", everyone)
-    most_viewed = _best_unseen(materialize(tested), overall, seen, suggestions)
-    logger.info(
-        "hit rate: %s; most-viewed recipes: %s",
-        hit_rate(suggested, later),
-        hit_rate(most_viewed, later),
-    )
+    most_viewed = _best_unseen(seen.withColumn("segment", everyone), overall, suggestions)
+    rates = {"hit_rate": hit_rate(suggested, later), "baseline_hit_rate": hit_rate(most_viewed, later)}
+    record_scores(spark, scores, "recipe_recommender", **rates)
     return suggested
 
 
@@ -82,7 +78,9 @@ def _group_rankings(
 ) -> DataFrame:
     """Per group, its own recipes and as many of the most viewed as its busiest user could need."""
     busiest = users.groupBy("segment").agg(F.max("viewed").alias("viewed"))
-    reserves = _with_turns(busiest, count).join(overall.drop("segment"), "turn")
+    needs = busiest.select(F.collect_list(F.struct("segment", "viewed"))).scalar()
+    reserves = overall.select("recipe_id", "turn", needs.alias("needs"))
+    reserves = reserves.select("*", F.inline("needs")).where(F.col("turn") < F.col("viewed") + count)
     contenders = audiences.join(reserves["segment", "recipe_id"], ["segment", "recipe_id"], "full")
     weight = F.coalesce("count", F.lit(0)) + F.col("score") * _OVERALL_WEIGHT
     weighted = contenders.join(overall["recipe_id", "score"], "recipe_id")
@@ -95,18 +93,15 @@ def _ranked(counts: DataFrame) -> DataFrame:
     return with_total_before(scores, ["segment"], [F.desc("score"), "recipe_id"], F.lit(1), "turn")
 
 
-def _with_turns(users: DataFrame, count: int) -> DataFrame:
-    """Even if all that a user has viewed heads a ranking, these turns hold ``count`` others."""
-    turns = F.explode(F.sequence(F.lit(0), F.col("viewed") + count - 1))
-    return never_broadcast(users.withColumn("turn", turns))
-
-
-def _best_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, count: int) -> DataFrame:
-    """Per user, the first ``count`` recipes of their group's ranking that they have not seen."""
-    unseen = (
-        _with_turns(users, count)
-        .join(ranking, ["segment", "turn"])
-        .join(seen, ["user_id", "recipe_id"], "left_anti")
-    )
-    best = top_n(unseen, ["user_id"], ["turn"], count)
-    return best.select("user_id", "place", "recipe_id", "score")
+def _best_unseen(seen: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+    """Per user, the first ``count`` gaps that their seen recipes leave in their group's ranking."""
+    user, turn = ["user_id", "segment"], F.col("turn")
+    taken = skew_join(seen, ranking, ["segment", "recipe_id"]).select(*user, turn)
+    beyond = taken.groupBy(*user).agg(F.max(turn) + count + 1)
+    taken = with_last_known(materialize(taken.union(beyond)), ["user_id"], [turn], turn, "before")
+    first = F.coalesce(F.col("before") + 1, F.lit(0))
+    gaps = top_n(taken.where(first < turn), ["user_id"], [turn], count)
+    free = F.explode(F.sequence(first, F.least(turn, first + count) - 1)).alias("turn")
+    best = materialize(top_n(gaps.select(*user, free), ["user_id"], [turn], count))
+    named = skew_join(best, ranking, ["segment", "turn"])
+    return named.select("user_id", "place", "recipe_id", "score")

@@ -47,7 +47,8 @@ def build_suggestions(
     customer's addresses with the gazetteer, so one tag can fill several slots. Customers whose
     first preference is on no recipe, in exactly that spelling, are left out.
     """
-    listed = gazetteer_entries(cities).groupBy(*PLACE).count()
+    # Stored, or the join would reuse this grouping and Spark could not split a crowded place.
+    listed = materialize(gazetteer_entries(cities).groupBy(*PLACE).count())
     located = geocode(addresses, listed, "customer_city", "customer_state")
     matches = located.groupBy("customer_id").agg(F.sum("count").alias("matches"))
 

@@ -1,7 +1,6 @@
 """The click jobs on cases worked out by hand, and their estimates against exact counts."""
 
 import json
-import logging
 import math
 from datetime import date, timedelta
 
@@ -10,12 +9,7 @@ import pytest
 from tallyard.plans.clicks.incremental import daily_rollup_incremental, key_action_rollup
 from tallyard.plans.clicks.ingest import ingest_click_files
 from tallyard.plans.clicks.journeys import inactivity_visits, session_funnel
-from tallyard.plans.clicks.log import dated_events, parse_clicks, read_click_log
-from tallyard.plans.clicks.rollups import (
-    build_daily_rollup,
-    daily_event_rollup,
-    daily_event_rollup_named,
-)
+from tallyard.plans.clicks.rollups import daily_event_rollup, daily_event_rollup_named
 from tallyard.plans.clicks.sketches import (
     approx_daily_uniques,
     approx_session_quantiles,
@@ -26,10 +20,11 @@ from tallyard.plans.clicks.traffic import (
     automated_session_detection,
     daily_event_rollup_people,
     session_forecast,
+    session_label_agreement,
 )
 from tallyard.sources.feeds import Feed
 from tallyard.sources.tables import StoredTable
-from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, query, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, query, recorded_scores, rows_of
 from tests.tables import at, click
 
 MAY_1 = date(2024, 5, 1)
@@ -59,11 +54,11 @@ def test_daily_rollup_by_hand(spark, make_source, caplog):
     assert daily_event_rollup_named(spark, source).isEmpty()
 
 
-def test_both_halves_of_the_rollup_share_one_pass_over_the_log(spark, sample):
-    rollup = build_daily_rollup(dated_events(parse_clicks(read_click_log(spark, sample))))
-    rollup.collect()
-    final_plan, _ = physical_plan(rollup).split("== Initial Plan ==")
-    assert final_plan.count("from_json") == 1
+def test_the_rollup_takes_one_pass_over_the_log_and_stores_only_days(spark, sample, written_plans):
+    daily_event_rollup(spark, sample)
+    days, report = written_plans
+    assert days.count("from_json") == 1 and "top_recipe_id" in days and "Join" not in days
+    assert "from_json" not in report
 
 
 def test_funnel_steps_must_be_strictly_later(spark, make_source):
@@ -200,20 +195,39 @@ def test_heavy_recipes_among_more_than_the_sketch_can_track(spark, make_source):
     check_heavy_recipes(spark, make_source(website_activity=log))
 
 
-def test_forecast_beats_the_flat_baseline(spark, large_sample, caplog):
+def test_forecast_beats_the_flat_baseline(spark, large_sample, output):
     sql = f"with {CLICKS} select event_day, count(distinct session_id) from clicks group by 1"
     actual = dict(query(large_sample, sql))
     flat = sum(actual[date(2024, 6, 17) - timedelta(back)] for back in range(1, 29)) / 28
-    with caplog.at_level(logging.INFO, "tallyard"):
-        rows = sorted(session_forecast(spark, large_sample).collect())
+    rows = sorted(session_forecast(spark, large_sample, scores=output).collect())
     assert [row.event_day for row in rows] == [date(2024, 6, day) for day in range(17, 31)]
     assert all(row.actual_sessions == actual[row.event_day] for row in rows)
     errors = {
-        "model": sum(abs(row.actual_sessions - row.forecast_sessions) for row in rows) / 14,
-        "flat": sum(abs(row.actual_sessions - flat) for row in rows) / 14,
+        "mean_error": sum(abs(row.actual_sessions - row.forecast_sessions) for row in rows) / 14,
+        "baseline_mean_error": sum(abs(row.actual_sessions - flat) for row in rows) / 14,
     }
-    assert errors["model"] < errors["flat"] / 2
-    assert caplog.records[-1].args == pytest.approx(errors)
+    assert errors["mean_error"] < errors["baseline_mean_error"] / 2
+    assert recorded_scores(output) == pytest.approx(errors)
+
+
+def test_forecast_learns_from_days_of_any_age(spark, make_source):
+    days = [date(2023, 1, 1) + timedelta(n) for n in range(14)]
+    log = [click(n, str(day), "search", f"s{n}") for day in days for n in range(4)]
+    forecast = session_forecast(spark, make_source(website_activity=log)).collect()
+    assert [row.forecast_sessions for row in forecast] == pytest.approx([4] * 14)
+
+
+def test_detection_is_held_against_the_latest_reviews(spark, make_source):
+    people = [row for n in range(9) for row in session(f"p{n}", "search")]
+    reviews = [("r", "person"), ("r", " Robot"), ("p0", "person"), ("p1", "kiosk"), ("p2", "unsure")]
+    source = make_source(
+        website_activity=[*people, *session("r", *["search"] * 60, step=0.5)],
+        session_labels=[(n, *review) for n, review in enumerate([*reviews, (None, "robot")])],
+    )
+    assert_same_rows(
+        session_label_agreement(spark, source).collect(),
+        [("robot", 1, 1, 1, 1.0, 1.0), ("person", 1, 2, 1, 0.5, 1.0), ("kiosk", 1, 0, 0, None, 0.0)],
+    )
 
 
 def test_forecast_ignores_a_flood_and_the_future(spark, make_source):

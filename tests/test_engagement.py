@@ -1,7 +1,6 @@
 """Retention on cases worked out by hand, and its estimates and predictions against the truth."""
 
 import calendar
-import logging
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,7 +12,7 @@ from tallyard.plans.engagement.retention import build_retention_matrix, run_week
 from tallyard.plans.engagement.sketches import approx_retention
 from tallyard.plans.engagement.sql import COHORTS
 from tallyard.sources.readers import read_tables
-from tests.comparing import physical_plan, query, rows_of
+from tests.comparing import physical_plan, query, recorded_scores, rows_of
 from tests.tables import at
 
 
@@ -53,10 +52,10 @@ def test_the_run_date_defaults_to_today(spark, make_source, output):
     assert [row.signup_week for row in matrix.collect()] == [week_start(recent)]
 
 
-def check_estimated_returns(spark, source: str) -> None:
+def check_estimated_returns(spark, source: str, **options) -> None:
     sql = f"with {COHORTS} select event_week, list(user_id) from user_weeks group by 1 order by 1"
     active = {week: set(users) for week, users in query(source, sql)}
-    found = approx_retention(spark, source).collect()
+    found = approx_retention(spark, source, **options).collect()
     assert sorted(row[:2] for row in found) == [(w, n) for w in active for n in range(1, 13)]
     for week, number, estimate, returned in found:
         later = active.get(week + timedelta(weeks=number), set())
@@ -79,24 +78,36 @@ def test_estimated_returns_of_a_quiet_week_before_busy_ones(spark, make_source):
 def test_estimated_returns_of_weeks_larger_than_their_sketches(spark, make_source):
     weeks = {"2024-01-07": range(80_000), "2024-01-14": range(30_000, 120_000)}
     actions = [action(number, day) for day, users in weeks.items() for number in users]
-    check_estimated_returns(spark, make_source(event_rollup_table=actions))
+    check_estimated_returns(spark, make_source(event_rollup_table=actions), bits=9)
+
+
+def test_a_stray_row_leaves_other_weeks_sketches_alone(spark, make_source, tmp_path, caplog):
+    def sketch_bytes(name: str, *more: tuple) -> list[int]:
+        actions = [*more, *(action(number, "2024-01-14") for number in range(50_000))]
+        approx_retention(spark, make_source(event_rollup_table=actions), f"{tmp_path}/{name}", bits=6)
+        week = spark.read.parquet(f"{tmp_path}/{name}").where("event_week = '2024-01-14'")
+        return sorted(len(row.users) for row in week.collect())
+
+    alone = sketch_bytes("alone")
+    assert max(alone) < 8 * 2**7 and "may be off" not in caplog.text
+    assert sketch_bytes("stray", action(1, "2024-01-07")) == alone
+    assert "1 estimates may be off" in caplog.text
 
 
-def test_predictions_rank_and_are_calibrated_on_later_signups(spark, large_sample, caplog):
+def test_predictions_rank_and_are_calibrated_on_later_signups(spark, large_sample, output):
     truth = query(
         large_sample,
         """select user_id, count(*) filter (event_date - u.created_at::date between 14 and 27) > 0
         from app_user u left join event_rollup_table using (user_id)
         where strftime(u.created_at, '%Y-%m') = '2024-05' group by all order by all""",
     )
-    with caplog.at_level(logging.INFO, "tallyard"):
-        rows = sorted(retention_model(spark, large_sample).collect())
+    rows = sorted(retention_model(spark, large_sample, scores=output).collect())
     assert [row[:2] for row in rows] == truth
     retained = np.array([row.retained for row in rows])
     chance = np.array([row.probability for row in rows])
     area = (np.sign(chance[retained][:, None] - chance[~retained]).mean() + 1) / 2
     assert area >= 0.75 and abs(chance.mean() - retained.mean()) <= 0.05
-    assert caplog.records[-1].args[0] == pytest.approx(area, abs=0.01)
+    assert recorded_scores(output)["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
 def test_features_see_nothing_after_the_first_week(spark, make_source):

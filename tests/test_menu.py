@@ -1,6 +1,5 @@
 """Suggestions on cases worked out by hand, and the menu models on held-out data."""
 
-import logging
 import math
 from collections import Counter, defaultdict
 
@@ -13,7 +12,7 @@ from tallyard.plans.menu.recipes import recipe_tag_model, similar_recipes
 from tallyard.plans.menu.recommender import recipe_recommender
 from tallyard.plans.menu.suggestions import suggest_recipes
 from tests.brute_force import similar_pairs, tags_of
-from tests.comparing import query, rows_of
+from tests.comparing import query, recorded_scores, rows_of
 
 
 def recipe_tags(source: str) -> dict[str, set[str]]:
@@ -78,13 +77,12 @@ def test_taste_segments(spark, request, tables):
 
 
 @pytest.mark.parametrize(("tables", "gain"), [("sample", 1.5), ("awkward", 0)])
-def test_tag_proposals_beat_the_most_common_tags(spark, request, caplog, tables, gain):
+def test_tag_proposals_beat_the_most_common_tags(spark, request, output, tables, gain):
     source = request.getfixturevalue(tables)
     tags = recipe_tags(source)
     held_out = {recipe for recipe in tags if tags[recipe] and recipe.endswith(("0", "1", "2"))}
     training = Counter(tag for recipe in tags.keys() - held_out for tag in tags[recipe])
-    with caplog.at_level(logging.INFO, "tallyard"):
-        rows = recipe_tag_model(spark, source).collect()
+    rows = recipe_tag_model(spark, source, scores=output).collect()
     proposals = ranked_lists(rows, "recipe_id", "tag")
 
     assert proposals.keys() == held_out | {recipe for recipe in tags if not tags[recipe]}
@@ -93,11 +91,11 @@ def test_tag_proposals_beat_the_most_common_tags(spark, request, caplog, tables,
     common = {tag for tag, _ in training.most_common(3)}
     right = sum(len(tags[recipe] & set(proposals[recipe])) for recipe in held_out)
     assert right >= gain * sum(len(tags[recipe] & common) for recipe in held_out)
-    assert caplog.records[-1].args["model"] == pytest.approx(right / (3 * len(held_out)))
+    assert recorded_scores(output)["share_right"] == pytest.approx(right / (3 * len(held_out)))
 
 
 @pytest.mark.parametrize(("tables", "gain"), [("large_sample", 1.2), ("awkward", 0)])
-def test_recommendations_are_unseen_and_beat_the_most_viewed(spark, request, caplog, tables, gain):
+def test_recommendations_are_unseen_and_beat_the_most_viewed(spark, request, output, tables, gain):
     source = request.getfixturevalue(tables)
     views = query(
         source,
@@ -110,8 +108,8 @@ def test_recommendations_are_unseen_and_beat_the_most_viewed(spark, request, cap
     for user, recipe, earlier in views:
         (seen if earlier else later)[user].add(recipe)
     viewers = Counter(recipe for recipes in seen.values() for recipe in recipes)
-    with caplog.at_level(logging.INFO, "tallyard"):
-        lists = ranked_lists(recipe_recommender(spark, source).collect(), "user_id", "recipe_id")
+    suggested = recipe_recommender(spark, source, scores=output).collect()
+    lists = ranked_lists(suggested, "user_id", "recipe_id")
 
     assert lists.keys() == seen.keys()
     for user, listed in lists.items():
@@ -126,9 +124,16 @@ def test_recommendations_are_unseen_and_beat_the_most_viewed(spark, request, cap
         for user in tested
     )
     assert hits >= gain * baseline
-    assert caplog.records[-1].args == pytest.approx((hits / len(tested), baseline / len(tested)))
+    rates = {"hit_rate": hits / len(tested), "baseline_hit_rate": baseline / len(tested)}
+    assert recorded_scores(output) == pytest.approx(rates)
 
 
 @pytest.mark.parametrize("job", [taste_segments, recipe_tag_model, recipe_recommender])
 def test_models_cope_with_nothing_to_learn_from(spark, empty, job):
     assert job(spark, empty).isEmpty()
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, sample, monkeypatch):
+    monkeypatch.setattr("tallyard.operators.segments._MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        taste_segments(spark, sample)

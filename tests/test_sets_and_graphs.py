@@ -69,16 +69,17 @@ def variations(sizes: list[int], copies: int) -> dict[int, set[str]]:
 
 
 @pytest.mark.parametrize(
-    ("sets", "threshold", "recall"),
+    ("sets", "threshold"),
     [
-        (variations([1, 2, 3, 5, 6, 7, 8, 9, 10] * 4, copies=4), 0.7, 1.0),
-        (variations([5, 6, 7] * 4, copies=4), 0.5, 1.0),
-        (variations([11, 12, 13, 14, 30, 100] * 4, copies=4), 0.7, 0.98),
-        (variations([10, 60], copies=150), 0.7, 0.98),
+        (variations([1, 2, 3, 5, 6, 7, 8, 9, 10] * 4, copies=4), 0.7),
+        (variations([5, 6, 7] * 4, copies=4), 0.5),
+        (variations([1, 2, 3, 40] * 20, copies=2), 0.1),
+        (variations([11, 12, 13, 14, 30, 100] * 4, copies=4), 0.7),
+        (variations([10, 60], copies=150), 0.7),
     ],
-    ids=["short", "loose", "long", "crowds"],
+    ids=["short", "loose", "one shared item", "long", "crowds"],
 )
-def test_similar_sets(spark, sets, threshold, recall):
+def test_similar_sets(spark, sets, threshold):
     rows = [(key, sorted(items)) for key, items in sets.items()]
     table = literal_table(spark, "id int, tags array<string>", rows)
     found = similar_sets(table, "id", "tags", threshold, 3).collect()
@@ -86,7 +87,7 @@ def test_similar_sets(spark, sets, threshold, recall):
     assert all(truth[key, other] == similarity for key, other, similarity in found)
     assert len(set(found)) == len(found) and max(Counter(row.id for row in found).values()) <= 3
     possible = sum(min(3, count) for count in Counter(key for key, _ in truth).values())
-    assert len(found) >= recall * possible
+    assert len(found) == possible
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark, written_plans):

@@ -97,10 +97,16 @@ def test_a_failed_report_leaves_nothing_in_the_way(spark, tmp_path, output):
     assert publish(spark.range(3), output).count() == 3
 
 
-def test_scratch_tables_default_to_the_warehouse_folder(spark):
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
-    assert all(warehouse in file for file in materialize(spark.range(5)).inputFiles())
-    assert spark.sparkContext.getCheckpointDir() is None
+def configured(spark, settings: dict[str, str]) -> SimpleNamespace:
+    """A stand-in for the session with other settings, since these cannot change once it runs."""
+    parts = {name: getattr(spark, name) for name in ("sparkContext", "_jvm", "_jsc")}
+    return SimpleNamespace(conf=settings, **parts)
+
+
+def test_scratch_tables_default_to_the_warehouse_folder(spark, output, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    path = scratch_path(configured(spark, {"spark.sql.warehouse.dir": output}), "step")
+    assert Path(path).parents[1] == Path(output)
 
 
 def test_only_the_outcome_of_several_steps_is_kept(spark):
@@ -130,13 +136,13 @@ def test_a_scratch_table_is_broadcast_only_if_it_is_small(spark, setting):
     assert "Broadcast" not in physical_plan(large.join(materialize(spark.range(10**5)), "id"))
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_a_cluster_must_name_its_shared_folder(spark, output, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(spark, "step")
-    settings = {"spark.checkpoint.dir": "hdfs:///x"}
-    configured = SimpleNamespace(sparkContext=spark.sparkContext, conf=settings)
-    assert scratch_path(configured, "step").startswith("hdfs:///x/")
+        scratch_path(configured(spark, {"spark.sql.warehouse.dir": output}), "step")
+    named = configured(spark, {"spark.checkpoint.dir": "hdfs:///x"})
+    assert scratch_path(named, "step").startswith("hdfs:///x/")
 
 
 def test_stored_table_appends_and_replaces_partitions(spark, output):
