@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyard.functions.geo import direction, miles_between, unit_vector
 from tallyard.functions.numbers import sum_where
 from tallyard.operators.proximity import as_sites, within_miles
 from tallyard.sources.readers import literal_table
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, materialize_measured
 
 Centre = tuple[float, float]
 
 # Rounding leaves the centre of a single point up to this far from it.
 _SAME_POINT_MILES = 1e-9
+_CELL_DEGREES = 1.0
 
 
 def add_sites_greedily(
@@ -26,43 +27,62 @@ def add_sites_greedily(
     of the best tie, and the lowest whole-number id in ``point`` wins. Returns per ``pick`` that id,
     the ``total_miles`` left after it and the weight that it ``gained``.
 
-    A new site only helps points to which it is nearer than their current one, so those pairs are
-    found once, by a radius search, and serve every pick.
+    One candidate of each grid cell is measured first. That bounds what any other of its cell could
+    save, and only the cells that could still win are measured in full. No pairs are stored.
     """
+    cell = F.struct(*[F.floor(F.col(axis) / _CELL_DEGREES).alias(axis) for axis in ("lon", "lat")])
     points = materialize(points.select(point, weight, "lon", "lat", "current_miles"))
-    candidates = as_sites(points.select(F.col(point).alias("candidate"), "lon", "lat"))
-    tasks = points.sparkSession.sparkContext.defaultParallelism
-    helpful = within_miles(points.repartition(tasks, point), candidates, F.col("current_miles"))
-    # Every candidate is among these with its own point, even if it saves nothing.
-    helpful = materialize(helpful.select(point, "candidate", "miles"))
+    candidates = points.select(point, cell, "lon", "lat").toDF("candidate", "cell", "lon", "lat")
 
     schema = f"pick int, {point} bigint, total_miles double, gained bigint"
     outcome, picks = literal_table(points.sparkSession, schema), []
-    saving = F.sum(F.col(weight) * F.expr("greatest(current_miles - miles, 0)")).alias("saving")
     while len(picks) < count:
-        open_offers = helpful.where(~F.col("candidate").isin(picks)).join(points, point)
-        offers = open_offers.groupBy("candidate").agg(saving)
-        best = offers.select(F.max("saving")).scalar()
-        tied = offers.where(F.col("saving") >= best - tie_miles)
-        (winner,) = tied.select(F.min("candidate")).first()
+        contenders = as_sites(candidates.where(~F.col("candidate").isin(picks)))
+        winner = _best_site(points, weight, contenders, tie_miles)
         if winner is None:
             break
-        picks.append(winner)
-        helped = helpful.where(F.col("candidate") == winner).drop("candidate")
-        points = materialize(
-            points.join(helped, point, "left").select(
-                point,
-                weight,
-                F.least("current_miles", "miles").alias("current_miles"),
-                F.expr("miles < current_miles").alias("gained"),
-            )
-        )
-        total = F.sum(F.col(weight) * F.col("current_miles"))
-        gained = sum_where(F.col("gained"), weight)
-        outcome = outcome.union(points.select(F.lit(len(picks)), F.lit(winner), total, gained))
+        picks.append(winner.candidate)
+        miles = miles_between("lon", "lat", F.lit(winner.site_lon), F.lit(winner.site_lat))
+        current = F.col("current_miles")
+        nearer = {"current_miles": F.least(current, miles), "gained": miles < current}
+        points = materialize(points.withColumns(nearer))
+        total, gained = F.sum(F.col(weight) * current), sum_where(F.col("gained"), weight)
+        outcome = outcome.union(points.select(F.lit(len(picks)), F.lit(picks[-1]), total, gained))
     return outcome
 
 
+def _best_site(points: DataFrame, weight: str, candidates: DataFrame, tie_miles: float) -> Row | None:
+    points = points.repartition(points.sparkSession.sparkContext.defaultParallelism, "lon", "lat")
+    current, site = F.col("current_miles"), ["site_lon", "site_lat"]
+
+    def saving(miles: Column) -> Column:
+        return F.sum(F.col(weight) * F.greatest(current - miles, F.lit(0.0)))
+
+    def near_best(offers: DataFrame, name: str) -> DataFrame:
+        offers = materialize(offers)
+        return offers.where(F.col(name) >= offers.select(F.max("saving")).scalar() - tie_miles)
+
+    middle = [(F.col("cell")[axis] + 0.5) * _CELL_DEGREES for axis in ("lon", "lat")]
+    off_middle = miles_between(*middle, *site)
+    scouts = candidates.groupBy("cell").agg(
+        F.min_by(F.struct(*site), off_middle).alias("scout"),
+        (F.min(off_middle) + F.max(off_middle)).alias("spread"),
+    )
+    scouts, widest = materialize_measured(
+        scouts.select("cell", "scout.*", "spread"), spread=F.coalesce(F.max("spread"), F.lit(0.0))
+    )
+    exact = saving(F.col("miles")).alias("saving")
+    bounds = (
+        within_miles(points, scouts, current + widest["spread"])
+        .groupBy("cell")
+        .agg(exact, saving(F.col("miles") - F.col("spread")).alias("at_most"))
+    )
+    promising = materialize(candidates.join(near_best(bounds, "at_most"), "cell", "left_semi"))
+    # Every candidate is among these with its own point, even if it saves nothing.
+    offers = within_miles(points, promising, current).groupBy("candidate", *site).agg(exact)
+    return near_best(offers, "saving").orderBy("candidate").first()
+
+
 def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the nearest of a few centres: ``miles``, ``centre`` (from 1) and its coordinates."""
     coordinates = ", ".join(f"array({lon!r}D, {lat!r}D)" for lon, lat in centres)

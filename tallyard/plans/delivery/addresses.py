@@ -76,15 +76,22 @@ def customers_near_impacted_areas(
 
 
 def ambiguous_places(spark: SparkSession, source: str) -> DataFrame:
-    """Places that the gazetteer lists more than once, and the surplus report rows they cause."""
+    """Places that the gazetteer lists more than once, and the surplus report rows they cause.
+
+    ``spread_miles`` is the greatest distance between two entries, and null unless two have a point.
+    """
     addresses, cities = read_tables(spark, source, "customer_address", "us_cities")
     entries = gazetteer_entries(cities)
-    counts = entries.groupBy(*PLACE).agg(F.count("*").alias("entries"))
+    counts = entries.groupBy(*PLACE).agg(
+        F.count("*").alias("entries"), F.count("lon").alias("located")
+    )
     repeated = materialize(counts.where("entries > 1"))
-    spreads = diameters(entries.join(repeated, PLACE, "left_semi"), PLACE, "spread_miles")
+    measurable = entries.join(repeated.where("located > 1"), PLACE, "left_semi")
+    spreads = diameters(measurable, PLACE, "spread_miles")
     residents = addresses_per_place(addresses).join(repeated, PLACE, "left_semi")
     return (
-        repeated.join(spreads, PLACE, "left")
+        repeated.drop("located")
+        .join(spreads, PLACE, "left")
         .join(residents, PLACE, "left")
         .fillna(0, ["addresses"])
         .withColumn("surplus_rows", F.col("addresses") * (F.col("entries") - 1))

@@ -6,7 +6,7 @@ matches twice. ``addresses.ambiguous_places`` shows where that happens.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import all_known
@@ -14,7 +14,8 @@ from tallyard.functions.geo import miles_between
 from tallyard.functions.text import clean, full_name
 from tallyard.operators.geocoding import PLACE, gazetteer_entries, geocode, hub_names
 from tallyard.operators.proximity import as_sites, nearest_sites
-from tallyard.operators.skew import skew_join
+from tallyard.operators.ranking import top_n
+from tallyard.operators.skew import find_hot_keys, skew_join
 from tallyard.plans.delivery.network import HUBS, IMPACTED_AREAS, Place
 from tallyard.sources.readers import literal_table, read_tables
 from tallyard.sources.reports import write_report
@@ -47,10 +48,7 @@ def build_nearest_supplier(
     routes = materialize(entries.join(nearest, "city_id", "left").select(*PLACE, *_SITE, "miles"))
 
     matches = geocode(addresses, routes, "customer_city", "customer_state")
-    least = matches.groupBy("customer_id").agg(F.min("miles").alias("shipping_distance_miles"))
-    closest = skew_join(matches, customers.join(least, "customer_id"), ["customer_id"]).where(
-        F.col("miles").eqNullSafe(F.col("shipping_distance_miles"))
-    )
+    closest = _closest(matches, customers, find_hot_keys(addresses, ["customer_id"]))
     # Each supplier is on offer at its own point, and at the null point of unmeasurable routes.
     measurable = sites.where(all_known(*_SITE))
     offers = measurable.unionByName(sites.drop(*_SITE), allowMissingColumns=True)
@@ -62,11 +60,29 @@ def build_nearest_supplier(
         "email",
         "supplier_id",
         "supplier_name",
-        "shipping_distance_miles",
+        F.col("miles").alias("shipping_distance_miles"),
         "address_id",
     )
 
 
+def _closest(matches: DataFrame, customers: DataFrame, is_hot: Column | None) -> DataFrame:
+    """Each customer with their matches of the fewest miles.
+
+    A rank keeps all ties in one task, so customers with masses of addresses are instead compared
+    with their minimum. They are few enough to broadcast.
+    """
+    key = ["customer_id"]
+    ordinary = matches if is_hot is None else matches.where(~is_hot)
+    ranked = top_n(ordinary, key, [F.asc_nulls_last("miles")], 1, keep_ties=True)
+    closest = ranked.drop("place").join(customers, key)
+    if is_hot is None:
+        return closest
+    hot = matches.where(is_hot)
+    least = customers.where(is_hot).join(hot.groupBy(key).agg(F.min("miles").alias("least")), key)
+    tied = hot.join(F.broadcast(least), key).where(F.col("miles").eqNullSafe(F.col("least")))
+    return closest.unionByName(tied.drop("least"))
+
+
 def impacted_customers(
     spark: SparkSession,
     source: str,

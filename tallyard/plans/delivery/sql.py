@@ -103,7 +103,8 @@ order by miles, address_id, b.city_id
 AMBIGUOUS_PLACES = f"""
 with {NETWORK},
 repeated as (
-    select city, state, count(distinct a.city_id) entries, max({MILES}) spread_miles
+    select city, state, count(distinct a.city_id) entries,
+        max({MILES}) filter (a.city_id <> b.city_id) spread_miles
     from entries a join entries b using (city, state) group by all having count(*) > 1
 )
 select city city_name, state state_abbr, entries, spread_miles, count(address_id) addresses,
