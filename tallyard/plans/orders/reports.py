@@ -36,7 +36,10 @@ def urgent_order_report(
     price_order: PriceOrder = "highest",
     limit: int = 100,
 ) -> DataFrame:
-    """Write the dearest urgent orders and line items of the most recent automobile customers."""
+    """Write the dearest urgent orders and line items of the most recent automobile customers.
+
+    Keys and prices may be stored as numbers, or as text with thousands separators.
+    """
     tables = read_tables(spark, source, "customer", "orders", "lineitem")
     return write_report(build_urgent_order_report(*tables, price_order, limit), output, _recency())
 
@@ -81,7 +84,7 @@ def build_urgent_order_report(
     shortlist, listed = materialize_counted(summaries.orderBy(*_recency()).limit(2 * limit))
     report, reported = materialize_counted(with_parts(shortlist))
     if reported < limit and listed == 2 * limit:
-        report = with_parts(summaries)
+        report = with_parts(materialize(summaries))
     return report.orderBy(*_recency())
 
 

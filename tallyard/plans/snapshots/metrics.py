@@ -2,7 +2,8 @@
 
 The sources only hold the current state, so each day's counts are stored as they were on that day.
 A stored day is never changed by a later run; ``restate_billed_databases`` shows the way to correct
-one. Staff and their databases are left out.
+one. Staff and their databases are left out: the users flagged as such, or else those in the Parquet
+table of ``user_id`` values whose path a run is given as ``staff``.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,6 +28,7 @@ from tallyard.plans.snapshots.accounts import (
     staff_ids,
 )
 from tallyard.sources.readers import read_table, read_tables
+from tallyard.sources.reports import publish
 from tallyard.sources.scratch import materialize, scratch_path
 
 # What each history's columns after the day are called when the three are listed together.
@@ -71,52 +73,71 @@ def count_users(users: DataFrame, staff: DataFrame, day: date) -> DataFrame:
 
 
 def run_db_state_snapshot(
-    spark: SparkSession, source: str, history: str, day: date | None = None
+    spark: SparkSession,
+    source: str,
+    history: str,
+    day: date | None = None,
+    staff: str | None = None,
 ) -> DataFrame:
     """Store the active databases per plan and state under ``day``, by default today."""
     day = day or today()
     databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
-    counts = count_database_states(databases, billing, staff_ids(users), day)
+    counts = count_database_states(databases, billing, _staff(users, staff), day)
     return store_days(counts, history, [day])
 
 
 def run_database_snapshot(
-    spark: SparkSession, source: str, history: str, day: date | None = None
+    spark: SparkSession,
+    source: str,
+    history: str,
+    day: date | None = None,
+    staff: str | None = None,
 ) -> DataFrame:
     """Store the active, undeleted and total databases per plan under ``day``, by default today."""
     day = day or today()
     databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
-    counts = count_databases(databases, billing, staff_ids(users), day)
+    counts = count_databases(databases, billing, _staff(users, staff), day)
     return store_days(counts, history, [day])
 
 
 def run_user_snapshot(
-    spark: SparkSession, source: str, history: str, day: date | None = None
+    spark: SparkSession,
+    source: str,
+    history: str,
+    day: date | None = None,
+    staff: str | None = None,
 ) -> DataFrame:
     """Store the confirmed, undeleted and total users under ``day``, by default today."""
     day = day or today()
     users = read_table(spark, source, "app_user")
-    return store_days(count_users(users, staff_ids(users), day), history, [day])
+    return store_days(count_users(users, _staff(users, staff), day), history, [day])
 
 
 def run_metric_snapshots(
-    spark: SparkSession, source: str, histories: str, day: date | None = None
+    spark: SparkSession,
+    source: str,
+    histories: str,
+    day: date | None = None,
+    staff: str | None = None,
+    hide_later: bool = True,
 ) -> DataFrame:
     """Store whichever of the three snapshots ``day`` still lacks, and return all three histories.
 
-    Whatever happened after that day is hidden from the run, so one that is resumed or made up for
-    later stores the same counts as a punctual one, as far as the sources record it.
+    With ``hide_later``, whatever happened after that day is hidden from the run, so one that is
+    resumed or made up for later stores the same counts as a punctual one, as far as the sources
+    record it.
     """
     day = day or today()
     databases, billing, users = read_tables(spark, source, *SERVICE_TABLES)
-    databases = _as_of(databases, day, "created_at", ["deleted_at"])
-    billing = _as_of(billing, day, "synced_at")
-    users = _as_of(users, day, "created_at", ["confirmed_at", "deleted_at"])
-    staff = materialize(staff_ids(users))
+    if hide_later:
+        databases = _as_of(databases, day, "created_at", ["deleted_at"])
+        billing = _as_of(billing, day, "synced_at")
+        users = _as_of(users, day, "created_at", ["confirmed_at", "deleted_at"])
+    excluded = materialize(_staff(users, staff))
     snapshots = {
-        "db_states": count_database_states(databases, billing, staff, day),
-        "databases": count_databases(databases, billing, staff, day),
-        "users": count_users(users, staff, day),
+        "db_states": count_database_states(databases, billing, excluded, day),
+        "databases": count_databases(databases, billing, excluded, day),
+        "users": count_users(users, excluded, day),
     }
     stored = [
         store_days(counts, f"{histories}/{name}", [day])
@@ -127,6 +148,18 @@ def run_metric_snapshots(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)
 
 
+def store_staff_list(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    flagged: bool = True,
+    signup_sources: Sequence[str] = (),
+) -> DataFrame:
+    """Write a staff table of the users ``flagged`` as staff and those from ``signup_sources``."""
+    listed = (F.col("is_staff") & F.lit(flagged)) | F.col("signup_source").isin(*signup_sources)
+    return publish(distinct_users(read_table(spark, source, "app_user").where(listed)), output)
+
+
 def snapshot_active_db_states(spark: SparkSession, source: str) -> DataFrame:
     """A new history of active databases per plan and state, for the reporting period's last day."""
     return _with_retry(run_db_state_snapshot, spark, source)
@@ -166,6 +199,13 @@ def restate_billed_databases(
     return restate_day(count_billed_databases(databases, with_plan, day), history, day)
 
 
+def _staff(users: DataFrame, table: str | None) -> DataFrame:
+    if table is None:
+        return staff_ids(users)
+    listed = users.sparkSession.read.parquet(table).select(F.col("user_id").cast("bigint"))
+    return staff_ids(listed.withColumn("is_staff", F.lit(True)))
+
+
 def _counted_databases(databases: DataFrame, billing: DataFrame, staff: DataFrame) -> DataFrame:
     return not_in(databases, "actor_id", staff).join(database_plans(billing), "id")
 

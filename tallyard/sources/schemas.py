@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.functions.dates import utc_wall_clock
+from tallyard.functions.numbers import parse_grouped_number
 
 SCHEMAS = {
     "customer_data": "customer_id bigint, first_name string, last_name string, email string",
@@ -28,6 +29,7 @@ SCHEMAS = {
         "event_id bigint, session_id string, user_id bigint, event_timestamp timestamp_ntz, "
         "event_details string, received_at timestamp_ntz"
     ),
+    "session_labels": "label_id bigint, session_id string, label string",
     "app_user": (
         "user_id bigint, created_at timestamp_ntz, confirmed_at timestamp_ntz, "
         "deleted_at timestamp_ntz, is_staff boolean, signup_source string"
@@ -58,6 +60,10 @@ _CASTABLE = {
     T.TimestampNTZType(): T.DateType,
     T.DateType(): T.TimestampNTZType,
 }
+# Keys and prices that exports write as text with thousands separators.
+GROUPED_NUMBERS = frozenset(
+    "c_custkey o_orderkey o_custkey o_totalprice l_orderkey l_partkey l_extendedprice".split()
+)
 
 
 class SchemaError(ValueError):
@@ -84,6 +90,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             faults.append(f"{name} is missing")
         elif stored.simpleString() == declared.simpleString():
             columns.append(name)
+        elif name in GROUPED_NUMBERS and isinstance(stored, T.StringType):
+            columns.append(_number_from_text(name, declared).alias(name))
         elif (converted := _convert(F.col(name), stored, declared)) is not None:
             columns.append(converted.alias(name))
         else:
@@ -93,6 +101,13 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*columns)
 
 
+def _number_from_text(name: str, declared: T.DataType) -> Column:
+    """Empty text is null. Other text that is no number fails the job rather than lose its row."""
+    fault = F.raise_error(F.concat(F.lit(f"{name} holds no number: "), name))
+    number = parse_grouped_number(name, declared.simpleString())
+    return F.when(F.trim(name) != "", F.coalesce(number, fault))
+
+
 def _convert(value: Column, stored: T.DataType, declared: T.DataType) -> Column | None:
     if isinstance(stored, _CASTABLE.get(declared, ())):
         return value.cast(declared)

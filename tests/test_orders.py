@@ -3,8 +3,11 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tallyard.plans.orders.exports import clean_order_export
 from tallyard.plans.orders.reports import urgent_order_report
@@ -95,3 +98,33 @@ def test_export_cleaning(spark, tmp_path):
 def test_an_export_with_other_columns_fails(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         clean(spark, tmp_path, HEADER.replace("o_custkey", "o_clerk") + "1,2,1997-03-04,x,1.00")
+
+
+def test_a_cleaning_that_stopped_between_its_writes_is_repeated_in_place(spark, tmp_path):
+    export, rejects = tmp_path / "export.csv", str(tmp_path / "rejects")
+    export.write_text(HEADER + "1,2,1997-03-04,x,1.00\n2,,1997-03-04,x,1.00")
+    with pytest.raises(Py4JJavaError):
+        clean_order_export(spark, str(export), f"{export}/unwritable", rejects)
+    for _ in range(2):
+        assert clean_order_export(spark, str(export), f"{tmp_path}/typed", rejects).count() == 1
+    assert spark.read.parquet(rejects).count() == 1
+
+
+def test_keys_and_prices_may_be_text(spark, make_source):
+    source = make_source(customer=[(1000, "automobile")], lineitem=[(1200, 7, 2.0, 5.0)])
+
+    def report(*prices: str | None) -> tuple:
+        orders = {
+            "o_orderkey": ["1,200", "30", "4"],
+            "o_custkey": ["1,000"] * 3,
+            "o_totalprice": prices,
+            "o_orderdate": [at("1997-01-01")] * 3,
+            "o_orderpriority": ["1-URGENT"] * 3,
+        }
+        pq.write_table(pa.table(orders), f"{source}/orders.parquet")
+        return urgent_order_report(spark, source).first()[:4]
+
+    expected = 1000, date(1997, 1, 1), Decimal("10900.10"), "1200,30,4"
+    assert report("10,000.10", "900.00", "") == expected
+    with pytest.raises(PySparkException, match="o_totalprice holds no number: n/a"):
+        report("1.00", None, "n/a")
