@@ -230,3 +230,64 @@ select entry.key payload_key,
     count(*) deliveries, min(received_at)::date first_day, max(received_at)::date last_day
 from clicks, json_each(payload) entry group by all
 """
+
+CHECKOUT_RECIPE_SALES = f"""
+with {CLICKS},
+checkouts as (
+    select distinct on (event_id) event_id, event_day, payload from clicks
+    where event = 'checkout' and event_day is not null and json_type(payload, '$.items') = 'ARRAY'
+    order by received_at, event_timestamp, event_details
+),
+items as (select event_id, event_day, unnest(payload -> '$.items[*]') item from checkouts),
+lines as (
+    select event_id, event_day, item ->> '$.recipe_id' recipe_id, item ->> '$.servings' servings
+    from items
+    where json_type(item, '$.recipe_id') = 'VARCHAR'
+        and regexp_full_match((item -> '$.servings')::varchar, '[0-9]{{1,9}}')
+)
+select event_day, recipe_id, recipe_name, count(distinct event_id) checkouts,
+    sum(servings::bigint)::bigint servings
+from lines left join recipe using (recipe_id) group by event_day, recipe_id, recipe_name
+"""
+
+CLICK_IDENTITY_STITCHING = """
+with clicks as (
+    select session_id, event_timestamp, event_id, min(user_id) own from website_activity
+    where session_id is not null and event_timestamp is not null group by all
+),
+neighbours as (
+    select *, lead(own ignore nulls) over session later, lag(own ignore nulls) over session earlier
+    from clicks window session as (partition by session_id order by event_timestamp, event_id)
+)
+select session_id, event_timestamp, event_id, coalesce(own, later, earlier) user_id,
+    case when own is not null then 'own' when later is not null then 'next'
+        when earlier is not null then 'previous' else 'anonymous' end basis
+from neighbours
+"""
+
+SITE_EXPERIMENT_REPORT = f"""
+with {CLICKS},
+dated as (
+    select *, payload ->> '$.variant' shown from clicks
+    where session_id is not null and event_timestamp is not null
+),
+exposed as (
+    select session_id, min(shown) arm, min(event_timestamp) since from dated
+    where shown is not null group by session_id having count(distinct shown) = 1
+),
+arms as (
+    select arm, goal, count(distinct e.session_id) sessions, count(distinct d.session_id) converted,
+        converted / sessions rate
+    from exposed e cross join (values ('view_recipe'), ('add_to_cart'), ('checkout')) goals(goal)
+        left join dated d on d.session_id = e.session_id and event = goal and event_timestamp >= since
+    group by arm, goal
+),
+compared as (
+    select a.*, a.rate - c.rate lift, 1 / a.sessions + 1 / c.sessions smallness,
+        (a.converted + c.converted) / (a.sessions + c.sessions) pooled
+    from arms a left join arms c on a.goal = c.goal and c.arm = 'a' and a.arm <> 'a'
+)
+select arm as "variant", goal, sessions, converted, rate,
+    lift / nullif(sqrt(pooled * (1 - pooled) * smallness), 0) z_score
+from compared
+"""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import pytest
 
-from tallyard.plans.clicks import feed, incremental, journeys, rollups
+from tallyard.plans.clicks import experiments, feed, identity, incremental, journeys, rollups, sales
 from tallyard.plans.clicks import sql as clicks_sql
 from tallyard.plans.customers import addresses as current_addresses
 from tallyard.plans.customers import profiles
@@ -65,6 +65,9 @@ STATED_RESULTS = {
     journeys.search_term_report: clicks_sql.SEARCH_TERM_REPORT,
     journeys.viewed_next_recipes: clicks_sql.VIEWED_NEXT_RECIPES,
     journeys.recipe_rank: clicks_sql.RECIPE_RANK,
+    sales.checkout_recipe_sales: clicks_sql.CHECKOUT_RECIPE_SALES,
+    identity.click_identity_stitching: clicks_sql.CLICK_IDENTITY_STITCHING,
+    experiments.site_experiment_report: clicks_sql.SITE_EXPERIMENT_REPORT,
     feed.delivery_health: clicks_sql.DELIVERY_HEALTH,
     feed.payload_key_profile: clicks_sql.PAYLOAD_KEY_PROFILE,
     incremental.daily_rollup_incremental: clicks_sql.DAILY_ROLLUP_INCREMENTAL,
