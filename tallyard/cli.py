@@ -8,7 +8,7 @@ import pkgutil
 import shlex
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,9 @@ _PARSERS = {date: date.fromisoformat, Place: lambda text: Place(*text.rsplit(","
 _HELPER_PREFIXES = ("_", "read_", "replay")
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of the job packages whose first parameter is the session."""
-    modules = [
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """The public functions whose first parameter is the session, by default of the job packages."""
+    modules = modules or [
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
@@ -43,10 +43,10 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyard", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -70,8 +70,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyard").setLevel(logging.INFO)
     with build_session(f"tallyard {options.job.__name__}") as spark, short_lived_scratch():

@@ -45,13 +45,12 @@ def _matches(sets: DataFrame, threshold: float, n: int) -> DataFrame:
     filed = _filed(sets, threshold)
     partners = filed.select("bucket", "set", "size", "turn")
     partners = partners.toDF("bucket", "other", "other_size", "other_turn")
-    sizes = "size", "other_size"
+    sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
     seekers, matches, tried = filed, None, 0
     while True:
         reach = max(tried, 1) * _WAVE
         wave = partners.where(F.col("other_turn").between(tried, reach - 1))
-        pairs = seekers.join(wave, "bucket").where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        found = _measured(pairs, sets, threshold)
+        found = _measured(seekers.join(wave, "bucket").where(sizes_allow), sets, threshold)
         matches = materialize(found if matches is None else matches.union(found).distinct())
         settled = matches.groupBy("set").count().where(F.col("count") >= n)
         waiting = seekers.where(F.col("members") > reach).join(settled, "set", "left_anti")

@@ -51,7 +51,9 @@ def add_sites_greedily(
     return outcome
 
 
-def _best_site(points: DataFrame, weight: str, candidates: DataFrame, tie_miles: float) -> Row | None:
+def _best_site(
+    points: DataFrame, weight: str, candidates: DataFrame, tie_miles: float
+) -> Row | None:
     points = points.repartition(points.sparkSession.sparkContext.defaultParallelism, "lon", "lat")
     current, site = F.col("current_miles"), ["site_lon", "site_lat"]
 

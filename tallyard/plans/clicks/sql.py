@@ -279,7 +279,8 @@ arms as (
     select arm, goal, count(distinct e.session_id) sessions, count(distinct d.session_id) converted,
         converted / sessions rate
     from exposed e cross join (values ('view_recipe'), ('add_to_cart'), ('checkout')) goals(goal)
-        left join dated d on d.session_id = e.session_id and event = goal and event_timestamp >= since
+        left join dated d
+        on d.session_id = e.session_id and event = goal and event_timestamp >= since
     group by arm, goal
 ),
 compared as (

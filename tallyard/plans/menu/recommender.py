@@ -52,8 +52,8 @@ def recipe_recommender(
 
     later = first_views.where("not earlier").join(users, "user_id", "left_semi")
     most_viewed = _best_unseen(seen.withColumn("segment", everyone), overall, suggestions)
-    rates = {"hit_rate": hit_rate(suggested, later), "baseline_hit_rate": hit_rate(most_viewed, later)}
-    record_scores(spark, scores, "recipe_recommender", **rates)
+    own, baseline = hit_rate(suggested, later), hit_rate(most_viewed, later)
+    record_scores(spark, scores, "recipe_recommender", hit_rate=own, baseline_hit_rate=baseline)
     return suggested
 
 
@@ -79,8 +79,8 @@ def _group_rankings(
     """Per group, its own recipes and as many of the most viewed as its busiest user could need."""
     busiest = users.groupBy("segment").agg(F.max("viewed").alias("viewed"))
     needs = busiest.select(F.collect_list(F.struct("segment", "viewed"))).scalar()
-    reserves = overall.select("recipe_id", "turn", needs.alias("needs"))
-    reserves = reserves.select("*", F.inline("needs")).where(F.col("turn") < F.col("viewed") + count)
+    offered = overall.withColumn("needs", needs).select("recipe_id", "turn", F.inline("needs"))
+    reserves = offered.where(F.col("turn") < F.col("viewed") + count)
     contenders = audiences.join(reserves["segment", "recipe_id"], ["segment", "recipe_id"], "full")
     weight = F.coalesce("count", F.lit(0)) + F.col("score") * _OVERALL_WEIGHT
     weighted = contenders.join(overall["recipe_id", "score"], "recipe_id")

@@ -55,7 +55,7 @@ def write_report(
 
 
 def record_scores(spark: SparkSession, table: str | None, job: str, **scores: float | None) -> None:
-    """Log how a model did, and add a row (job, measure, value, recorded_at) per score to a table."""
+    """Log how a model did, and add its scores to a table: job, measure, value, recorded_at."""
     table = table or scratch_path(spark, "scores")
     rows = [(job, *score) for score in scores.items()]
     scored = literal_table(spark, "job string, measure string, value double", rows)

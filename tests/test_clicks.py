@@ -219,14 +219,19 @@ def test_forecast_learns_from_days_of_any_age(spark, make_source):
 
 def test_detection_is_held_against_the_latest_reviews(spark, make_source):
     people = [row for n in range(9) for row in session(f"p{n}", "search")]
-    reviews = [("r", "person"), ("r", " Robot"), ("p0", "person"), ("p1", "kiosk"), ("p2", "unsure")]
+    reviews = [("r", "person"), ("r", " Robot"), ("p0", "person"), ("p1", "kiosk")]
+    reviews += [("p2", "unsure"), (None, "robot")]
     source = make_source(
         website_activity=[*people, *session("r", *["search"] * 60, step=0.5)],
-        session_labels=[(n, *review) for n, review in enumerate([*reviews, (None, "robot")])],
+        session_labels=[(n, *review) for n, review in enumerate(reviews)],
     )
     assert_same_rows(
         session_label_agreement(spark, source).collect(),
-        [("robot", 1, 1, 1, 1.0, 1.0), ("person", 1, 2, 1, 0.5, 1.0), ("kiosk", 1, 0, 0, None, 0.0)],
+        [
+            ("robot", 1, 1, 1, 1.0, 1.0),
+            ("person", 1, 2, 1, 0.5, 1.0),
+            ("kiosk", 1, 0, 0, None, 0.0),
+        ],
     )
 
 

@@ -84,7 +84,8 @@ def test_estimated_returns_of_weeks_larger_than_their_sketches(spark, make_sourc
 def test_a_stray_row_leaves_other_weeks_sketches_alone(spark, make_source, tmp_path, caplog):
     def sketch_bytes(name: str, *more: tuple) -> list[int]:
         actions = [*more, *(action(number, "2024-01-14") for number in range(50_000))]
-        approx_retention(spark, make_source(event_rollup_table=actions), f"{tmp_path}/{name}", bits=6)
+        source = make_source(event_rollup_table=actions)
+        approx_retention(spark, source, f"{tmp_path}/{name}", bits=6)
         week = spark.read.parquet(f"{tmp_path}/{name}").where("event_week = '2024-01-14'")
         return sorted(len(row.users) for row in week.collect())
 
