@@ -70,7 +70,7 @@ def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list
     """
     matches = sorted(matches)
     places = sorted({match.source_word + match.words for match in matches})
-    ending = sorted(((match.word + match.words, n) for n, match in enumerate(matches)), reverse=True)
+    ending = sorted((match.word + match.words, n) for n, match in enumerate(matches))[::-1]
     tree, scores, previous = PrefixMaximum(len(places)), [], []
     for match in matches:
         while ending and ending[-1][0] <= match.word:
@@ -102,13 +102,11 @@ def align(text: bytes, source: bytes, chain: list[Match], similarity: float) ->
     The chain's byte ranges refer to the two given texts. Gaps are aligned word by word, a chain
     that falls short is split at its worst gap, and each part is then extended at both ends.
     """
-    gaps = [
-        (
-            edit_distance(text[a.end : b.start].split(), source[a.source_end : b.source_start].split()),
-            max(_gap(a, b)),
-        )
+    skipped = (
+        (text[a.end : b.start].split(), source[a.source_end : b.source_start].split())
         for a, b in pairwise(chain)
-    ]
+    )
+    gaps = [(edit_distance(*sides), max(map(len, sides))) for sides in skipped]
     breaks = [n + 1 for n, (edits, words) in enumerate(gaps) if edits > max(_REWORDING, words / 2)]
     parts = list(pairwise([0, *breaks, len(chain)]))
     while parts:
@@ -138,9 +136,9 @@ def edit_distance(one: list, other: list) -> int:
     return next(edits for edits, front in fronts if front.get(len(other) - len(one)) == len(one))
 
 
-def _gap(one: Match, following: Match) -> tuple[int, int]:
+def _gap(one: Match, later: Match) -> tuple[int, int]:
     """The words between two matches, in the text and in its source."""
-    return following.word - one.word - one.words, following.source_word - one.source_word - one.words
+    return later.word - one.word - one.words, later.source_word - one.source_word - one.words
 
 
 def _wavefronts(one: list, other: list) -> Iterator[dict[int, int]]:

@@ -4,6 +4,8 @@ Both sides are reduced to templates with typed placeholders and joined on hashed
 counts only if it fills the slots consistently. Everything here is built from Spark's own functions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,9 @@ def find_contamination(
     """Add ``contaminated`` and the ``leaks``: (item_id, tokens, coverage, changed_slots), by item.
 
     ``benchmark`` has ``item_id`` and ``text``. An item leaks if windows of ``window`` tokens that
-    it shares with the document cover ``min_tokens`` of its tokens, or all of a shorter item. An item
-    below the window is one window. A window of fewer than ``min_literals`` ordinary words would
-    match anywhere, and so must be found with its own numbers, names and units.
+    it shares with the document cover ``min_tokens`` of its tokens, or all of a shorter item. An
+    item below the window is one window. A window of fewer than ``min_literals`` ordinary words
+    would match anywhere, and so must be found with its own numbers, names and units.
 
     Windows that line up are checked together: a value of the item must always be replaced by the
     same one, and two names not by one. ``min_consistency`` is the share of replacements that must
@@ -116,7 +118,7 @@ def _index(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
     items = _templates(benchmark.select("item_id", "text")).withColumn("tokens", _lowered(tokens))
     # Which slots hold equal values is all that the check of consistency needs of them.
     equalities = F.zip_with(
-        template, tokens, lambda kind, value: F.when(_is_slot(kind), F.array_position(tokens, value))
+        template, tokens, lambda kind, word: F.when(_is_slot(kind), F.array_position(tokens, word))
     )
     items = items.withColumn("size", F.size(tokens)).where(F.col("size") >= max(min_literals, 1))
     items = items.withColumn("length", F.least(F.lit(window), "size"))
@@ -166,7 +168,7 @@ def _leaks(hits: DataFrame, min_tokens: int, min_consistency: float) -> DataFram
     def gathered(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    def distinct_count(identify) -> Column:
+    def distinct_count(identify: Callable[[Column], Column]) -> Column:
         return F.size(F.array_distinct(F.transform("slots", identify)))
 
     slots = F.filter(F.arrays_zip("kinds", "values", "found"), lambda slot: _is_slot(slot["kinds"]))

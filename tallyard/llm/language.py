@@ -106,7 +106,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, predict.asNondeterministic()("text"))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows of ``identify_language`` that got a language with at least ``min_score``."""
     identified = identify_language(documents, model)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))

@@ -207,7 +207,7 @@ def _xor(hashes: Column) -> Column:
 
 
 def _within(one: Column, other: Column, max_edits: int) -> Column:
-    """Whether the edit distance is within the bound; equal chunks at both ends are cut off first."""
+    """Whether the edit distance is within the bound, once equal chunks are cut off both ends."""
 
     def cut_and_turn(pair: Column) -> Column:
         same = F.zip_with(_chunks(pair[0]), _chunks(pair[1]), lambda a, b: a.eqNullSafe(b))

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -50,8 +50,8 @@ def remove_repeated_passages(
 
     Seeds are winnowed k-mers of two lengths. Every run of twice ``seed_words`` equal words shares a
     short one; these find edited passages, of which those with hardly any run that long can be
-    missed. Every verbatim repeat of ``passage_words`` shares a long one that is a passage by itself,
-    and is thus found even if all its short k-mers were first seen in different documents.
+    missed. Every verbatim repeat of ``passage_words`` shares a long one that is a passage by
+    itself, and is thus found even if its short k-mers were all first seen in different documents.
 
     A null text stays null, and a repeat within one document stays.
     """
@@ -69,7 +69,7 @@ def remove_repeated_passages(
         passage = F.struct("start", "end", "source_id", *Passage._fields[2:])
         return passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
 
-    def columns(found):
+    def columns(found: Column) -> dict[str, Column]:
         kept = without_spans(text_bytes(), found["passages"])["kept"].cast("string")
         return {
             "text": F.when(F.col("text").isNotNull(), kept),
@@ -117,7 +117,7 @@ def _matches(seeds: DataFrame) -> DataFrame:
     """Per document and earlier source, the ``matches``: seeds merged along their diagonals."""
     place = [*KEY, "word", "start", "length"]
     sources = seeds.groupBy("seed").agg(F.min(F.struct(*place)).alias("first"))
-    sources = sources.select("seed", *(F.col("first")[name].alias(f"source_{name}") for name in place))
+    sources = sources.select("first.*", "seed").toDF(*[f"source_{name}" for name in place], "seed")
     pairs = skew_join(seeds, materialize(sources), ["seed"]).where("source_doc < doc")
 
     word, end = F.col("word"), F.col("word") + F.col("words")
@@ -169,10 +169,10 @@ def _aligned(chained: DataFrame, texts: DataFrame, similarity: float) -> DataFra
         start = F.element_at("chain", 1)[Match._fields.index(f"{side}start")]
         end = F.element_at("chain", -1)[Match._fields.index(f"{side}end")]
         origin = F.greatest(start - MARGIN_BYTES, F.lit(0))
-        stretch = F.substring("whole", origin + 1, end + MARGIN_BYTES - origin)
+        stretch = F.substring(f"{side}text", origin + 1, end + MARGIN_BYTES - origin)
         # Nothing groups by the key afterwards, which lets Spark split a much-copied source's task.
-        chained = never_broadcast(chained).join(texts.toDF(*key, "whole"), key)
-        chained = chained.withColumns({f"{side}origin": origin, f"{side}text": stretch}).drop("whole")
+        joined = never_broadcast(chained).join(texts.toDF(*key, f"{side}text"), key)
+        chained = joined.withColumns({f"{side}origin": origin, f"{side}text": stretch})
 
     def passages_of(row: dict) -> list[tuple]:
         origins = np.repeat([row["origin"], row["source_origin"]], 2)

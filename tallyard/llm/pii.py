@@ -179,7 +179,8 @@ def _disclosures(
         start = F.greatest(mention["start"] + 1 - reach, F.lit(0))
         before = F.substring(padded, start + 1, mention["start"] + 1 - start)
         context = F.concat_ws(" ", before, F.substring(padded, mention["end"] + 2, reach))
-        terms = let(_terms(F.regexp_replace(context, rf"\A{_TERM}|{_TERM}\z", "")), with_generalised)
+        whole_terms = _terms(F.regexp_replace(context, rf"\A{_TERM}|{_TERM}\z", ""))
+        terms = let(whole_terms, with_generalised)
         return F.transform(terms, lambda term: F.concat_ws(" ", mention["entity"], term))
 
     def document_counts(rows: DataFrame, distinct: Column, name: str) -> DataFrame:
@@ -230,15 +231,16 @@ def _spans() -> Column:
         return F.try_element_at("replacements", F.lower(term))
 
     def is_outside_entities(term: Column) -> Column:
-        return F.forall(
-            "mentions", lambda other: (other["end"] <= term["start"]) | (other["start"] >= term["end"])
-        )
+        start, end = term["start"], term["end"]
+        return F.forall("mentions", lambda other: (other["end"] <= start) | (other["start"] >= end))
 
     entities = F.transform(
         "mentions", lambda found: span(found["kind"], found, F.printf(F.lit("[%S]"), found["kind"]))
     )
-    terms = F.filter(_matches(_TERM, lambda term: replacement(term).isNotNull()), is_outside_entities)
-    terms = F.transform(terms, lambda term: span(F.lit(TERM_KIND), term, replacement(term["value"])))
+    terms = F.transform(
+        F.filter(_matches(_TERM, lambda term: replacement(term).isNotNull()), is_outside_entities),
+        lambda term: span(F.lit(TERM_KIND), term, replacement(term["value"])),
+    )
     terms = F.when(F.col("replacements").isNotNull(), terms.cast(_SPANS)).otherwise(F.array())
     return F.concat(entities.cast(_SPANS), terms)
 

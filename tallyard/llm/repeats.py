@@ -63,9 +63,10 @@ def remove_repeats(documents: DataFrame, shortest: int = 50, shard_bytes: int =
         found = _scan_shards(excerpts, shortest, _seen_earlier, "offset int, length int")
         windows = _crowded_windows(excerpts, shortest).where(F.col("earliest") < F.col("first"))
         found = found.unionByName(windows.select(found.columns))
-        inner = found.groupBy("excerpt").agg(F.collect_list(F.struct("offset", "length")))
+        stretches = F.collect_list(F.struct("offset", "length")).alias("inner")
+        inner = found.groupBy("excerpt").agg(stretches)
         known = excerpts.select("excerpt", "first").join(inner, "excerpt", "left")
-        places = skew_join(places, materialize(known.toDF("excerpt", "first", "inner")), ["excerpt"])
+        places = skew_join(places, materialize(known), ["excerpt"])
 
         # Every copy of an excerpt but the earliest is itself an occurrence of a repeat.
         whole = F.array(F.struct(F.lit(0).alias("offset"), "length"))
@@ -170,10 +171,13 @@ def _scan_shards(
 ) -> DataFrame:
     """Build the tree of maximal repeats for each shard, or several small ones, and report on it."""
 
+    def text_size(shard: list[tuple]) -> int:
+        return sum(len(text) for _, text, *_ in shard)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*map(values, batch.columns)))
         shards = ([row[1:] for row in shard] for _, shard in groupby(rows, itemgetter(0)))
-        for some in portions(shards, lambda rows: sum(len(row[1]) for row in rows), _SORTED_AT_ONCE):
+        for some in portions(shards, text_size, _SORTED_AT_ONCE):
             held = Excerpts(*zip(*chain.from_iterable(some)))
             yield from report(held, repeat_tree(held.texts, shortest))
 
@@ -237,4 +241,5 @@ def _crowded_windows(excerpts: DataFrame, shortest: int) -> DataFrame:
         F.min("first").alias("earliest"),
         (F.bool_or("repeated") | (F.count("*") > 1)).alias("shared"),
     )
-    return skew_join(windows, materialize(groups), list(names)).withColumn("length", F.lit(shortest))
+    grouped = skew_join(windows, materialize(groups), list(names))
+    return grouped.withColumn("length", F.lit(shortest))

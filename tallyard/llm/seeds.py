@@ -1,6 +1,7 @@
 """Finding the places that a corpus repeats, from a sample of hashes that equal texts agree on.
 
-See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting" (2003).
+See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting"
+(2003).
 """
 
 import math

@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 from tallyard.sources.scratch import materialize_counted
 
 _FIRST_DEPTH = 16
+_TOP_SCORE = 2**63 - 1
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, in which each ``x`` of ``embedding`` is ``floor(scale * x)``.
 
-    A row is left out if its id or vector is null, if a component is null or not finite, or if the
-    vector is so long that its inner products might not fit 64 bits.
+    A row is left out if its id or vector is null, or if a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null component makes the sum null, and Spark ranks NaN above every number.
-    squared = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared < 2.0**63))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    # Spark ranks NaN above infinity.
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
@@ -37,7 +36,8 @@ def top_k_search(
 
     Both tables come from ``quantise``. A query never finds its own id, ties go to the smaller id,
     and with fewer candidates all are returned. A shorter vector counts as padded with zeros. An id
-    that comes more than once counts once, with its greatest vector.
+    that comes more than once counts once, with its greatest vector. Components and scores beyond
+    64 bits stop at the ends of that range.
 
     Both sides are cut into blocks of about ``block_rows`` by a hash of the id, so masses of equal
     vectors spread evenly. A task searches one block for one block of queries, and nothing is
@@ -72,6 +72,7 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
+        self._largest = np.abs(vectors.astype(float)).max(axis=0)
         ascending = np.argsort(vectors.T, axis=1)
         self._lists = np.stack([ascending, ascending[:, ::-1]])
 
@@ -95,13 +96,19 @@ class SortedLists:
             unseen[new] = False
             scored += len(new)
             ids, scores = _best(
-                np.append(ids, self._ids[new]), np.append(scores, self._vectors[new] @ query), k
+                np.append(ids, self._ids[new]), np.append(scores, self._score(new, query)), k
             )
             bound = math.sumprod(self._vectors[rows[:, -1], dimensions].tolist(), query.tolist())
-            if not unseen.any() or (len(ids) == k and int(scores[-1]) > bound):
+            if not unseen.any() or (len(ids) == k and int(scores[-1]) > max(bound, -_TOP_SCORE)):
                 break
         return ids, scores, scored
 
+    def _score(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        if self._largest @ np.abs(query.astype(float)) < _TOP_SCORE / 2:
+            return self._vectors[rows] @ query
+        exact = self._vectors[rows].astype(object) @ query.astype(object)
+        return exact.clip(-_TOP_SCORE, _TOP_SCORE).astype(np.int64)
+
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     if len(scores) > k:

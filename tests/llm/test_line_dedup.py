@@ -35,7 +35,8 @@ def line_by_line(rows, max_edits: int, fuzzy_from: int) -> Counter:
             if not line or not repeats:
                 kept.append(raw)
             seen[len(line)].add(line)
-        outcomes[doc_id, text] = doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
+        rest = text and "\n".join(kept)
+        outcomes[doc_id, text] = doc_id, rest, len(lines), len(lines) - len(kept)
     return Counter(outcomes[row] for row in rows)
 
 
@@ -55,7 +56,8 @@ def test_edited_lines_match_a_comparison_with_all_earlier_ones(spark, max_edits)
         for doc_id in draw.sample(range(-20, 100), 40)
     ]
     found = dedup_lines(documents(spark, rows), max_edits, fuzzy_from=5)
-    assert Counter(results(found, "text", "n_lines", "n_removed")) == line_by_line(rows, max_edits, 5)
+    expected = line_by_line(rows, max_edits, fuzzy_from=5)
+    assert Counter(results(found, "text", "n_lines", "n_removed")) == expected
 
 
 def test_odd_rows_and_very_long_lines(spark, written_plans):
@@ -66,7 +68,8 @@ def test_odd_rows_and_very_long_lines(spark, written_plans):
         (950, f"{long[:90_000]}!{long[90_000:]}\n{run}\n{run}x\nend"),
     ]
     found = results(dedup_lines(documents(spark, rows)), "text", "n_lines", "n_removed")
-    assert {(1, "head\r\n\n\ntail", 6, 2), (950, f"{run}\nend", 4, 2), (None, "", 1, 1)} < set(found)
+    by_hand = {(1, "head\r\n\n\ntail", 6, 2), (950, f"{run}\nend", 4, 2), (None, "", 1, 1)}
+    assert by_hand < set(found)
     assert Counter(found) == line_by_line(rows, 1, 20)
     assert_no_python(written_plans)
     assert dedup_lines(documents(spark, [])).collect() == []

@@ -95,4 +95,5 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         "qui* helps with [ILLNESS]",
         *texts[4:],
     ]
-    assert sanitise(table).where("doc_id = 1").first().text == "[EMAIL], the [REMOVED] harpist, once"
+    by_default = sanitise(table).where("doc_id = 1").first()
+    assert by_default.text == "[EMAIL], the [REMOVED] harpist, once"

@@ -78,7 +78,8 @@ def test_the_sample_matches_a_window_by_window_search(spark, sample):
     expected = []
     for doc_id, kept, runs in window_by_window(stored_documents(sample), 50):
         gone = sum(end - start for start, end in runs)
-        expected.append((doc_id, len(kept) + gone, gone, len(runs), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(runs), digest))
     assert sorted(map(tuple, exact_repeats(spark, sample).collect())) == expected
 
 
@@ -102,10 +103,13 @@ def test_groups_hold_all_occurrences_and_cover_all_repeats(spark, shard_bytes):
         (string,) = {texts[number][start:end] for number, start, end in places}
         assert len(places) > 1
         assert sorted(place[:2] for place in places) == [
-            (n, at) for n, text in enumerate(texts) for at in range(len(text)) if text.startswith(string, at)
+            (number, at)
+            for number, text in enumerate(texts)
+            for at in range(len(text))
+            if text.startswith(string, at)
         ]
     assert {
-        (number, at) for places in groups.values() for number, *span in places for at in range(*span)
+        (number, at) for group in groups.values() for number, *span in group for at in range(*span)
     } == {
         (number, start + at)
         for string, places in maximal_repeats(texts, 20).items()
@@ -119,7 +123,8 @@ def test_a_shared_passage_is_one_group(spark):
     rows = [(1, f"a{passage}b"), (2, passage), (3, f"cc{passage}d{passage}")]
     found = repeat_groups(documents(spark, rows)).collect()
     assert len({row.repeat_id for row in found}) == 1
-    assert sorted(row[1:] for row in found) == [(1, 1, 600), (2, 0, 599), (3, 2, 601), (3, 602, 1201)]
+    places = sorted(row[1:] for row in found)
+    assert places == [(1, 1, 600), (2, 0, 599), (3, 2, 601), (3, 602, 1201)]
 
 
 def test_an_empty_table(spark):

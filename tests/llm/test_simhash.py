@@ -39,9 +39,8 @@ def test_meeting_in_the_middle_loses_no_link(spark, distance):
         for bit in draw.sample([*range(30), 63], draw.randint(1, 5)):
             value ^= -(2**63) if bit == 63 else 1 << bit
         points.add(value)
-    true = {
-        frozenset((a, b)) for a, b in combinations(points, 2) if ((a ^ b) % 2**64).bit_count() <= distance
-    }
+    pairs = combinations(points, 2)
+    true = {frozenset((a, b)) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
     table = spark.createDataFrame([(point,) for point in points], "fingerprint bigint")
     found = set(map(frozenset, close_pairs(table, distance).collect()))
     assert found <= true

@@ -9,9 +9,8 @@ from tallyard.llm.queries import token_counts
 from tallyard.llm.token_counts import count_tokens, join_fields
 from tests.llm.corpora import documents, odd_documents, results, stored_documents
 
-RANKS, JSON = (
-    os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")
-)
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(JSON)
 TOKENIZER.encode_special_tokens = True
 

@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -17,19 +18,19 @@ def test_the_sample_matches_its_sql(spark, sample):
         database.execute(f"create view embeddings as from '{sample}/embeddings.parquet'")
         expected = database.sql(NEAREST_VECTORS).fetchall()
     found = nearest_vectors(spark, sample)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert_same_rows(found.collect(), expected)
 
 
 def test_many_blocks_with_ties_and_unusable_vectors(spark):
     draw = random.Random(1)
     usable = {n: [draw.randint(-2, 2) / 256 for _ in range(draw.randint(0, 3))] for n in range(120)}
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf]]
     rows = [*usable.items(), (7, usable[7]), (None, [1.0]), *enumerate(unusable, 200)]
     vectors = quantise(spark.createDataFrame([(*row, "mine") for row in rows], EMBEDDINGS))
     expected = []
     for query_id, query in usable.items():
-        scores = {n: round(sum(a * b for a, b in zip(query, v)) * 256**2) for n, v in usable.items()}
+        scores = {n: round(sum(map(mul, query, other)) * 256**2) for n, other in usable.items()}
         best = sorted(usable.keys() - {query_id}, key=lambda n: (-scores[n], n))[:5]
         expected += [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
     assert_same_rows(top_k_search(vectors, vectors, block_rows=50).collect(), expected)
@@ -42,6 +43,13 @@ def test_few_candidates_or_none(spark):
     assert top_k_search(vectors.limit(0), vectors).collect() == []
 
 
+def test_huge_components_are_scored_exactly_as_far_as_they_fit(spark):
+    rows = [(1, [2.0**40, 2.0**40, 1.0]), (2, [2.0**40, -(2.0**40), 1.0]), (3, [1e30])]
+    vectors = quantise(spark.createDataFrame([(*row, "") for row in rows], EMBEDDINGS))
+    found = top_k_search(vectors.where("vec_id = 1"), vectors).collect()
+    assert_same_rows(found, [(1, 1, 3, 2**63 - 1), (1, 2, 2, 256**2)])
+
+
 def test_the_search_stops_at_the_threshold():
     vectors = np.random.default_rng(1).integers(-1000, 1000, (20_000, 3))
     query = np.array([3, -2, 1])
