@@ -55,7 +55,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Repeat or drop documents until the sources have their weights; ``copy`` counts from 1."""
     rows = docs.select("doc_id", "text", "source", "lang", _other_columns())
     mixed = mix_sources(rows, SOURCE_WEIGHTS, preserve=["lang"])
-    return mixed.select(*_restored([name for name in docs.columns if name.lower() != "copy"]), "copy")
+    return mixed.select(*_restored(docs.drop("copy").columns), "copy")
 
 
 STAGES = [
