@@ -6,16 +6,17 @@ from decimal import Decimal
 
 import pytest
 
+from tallyard.plans.clicks import feed, journeys
 from tallyard.plans.clicks.experiments import site_experiment_report
 from tallyard.plans.clicks.identity import click_identity_stitching
-from tallyard.plans.clicks.journeys import search_term_report
 from tallyard.plans.clicks.rollups import daily_top_recipes, session_metrics, unpack_events
 from tallyard.plans.clicks.sales import checkout_recipe_sales
-from tallyard.plans.delivery import suppliers
-from tallyard.plans.delivery.addresses import ambiguous_places
-from tallyard.plans.engagement.activity import actions_by_plan, growth_accounting
-from tallyard.plans.orders.reports import urgent_order_differences
-from tallyard.plans.snapshots import metrics
+from tallyard.plans.customers import profiles
+from tallyard.plans.delivery import addresses, planning, suppliers
+from tallyard.plans.engagement import activity, retention
+from tallyard.plans.menu import preferences, recipes, suggestions
+from tallyard.plans.orders import cohorts, reports
+from tallyard.plans.snapshots import audit, metrics
 from tallyard.plans.snapshots.backfill import database_snapshot_backfill
 from tallyard.plans.snapshots.plan_changes import plan_transitions
 from tests.comparing import assert_same_rows
@@ -53,10 +54,10 @@ def service(tmp_path_factory) -> str:
     actions = [(2, 2), (2, 2), (3, 3), (3, 9), (2, 28), (2, 29), (None, 29), (3, None)]
     return write_source(
         tmp_path_factory.mktemp("service"),
-        app_user=[(n, None, noon(confirmed), None, staff, None) for n, confirmed, staff in users],
-        hosted_databases=[(*row, None, noon(deleted)) for *row, deleted in databases],
+        app_user=[(n, noon(2), noon(day), None, staff, None) for n, day, staff in users],
+        hosted_databases=[(*row, noon(3), noon(deleted)) for *row, deleted in databases],
         billing=[(n, *row, noon(day), noon(day)) for n, (*row, day) in enumerate(plans)] * 2,
-        event_rollup_table=[(user, day and june(day), None, "sign_in") for user, day in actions],
+        event_rollup_table=[(who, day and june(day), noon(30), "sign_in") for who, day in actions],
     )
 
 
@@ -84,13 +85,31 @@ SERVICE_RESULTS = {
         (june(1), "free", "starter", 1, 1, 1.0),
         (june(1), "starter", "team", 1, 1, 0.0),
     ],
-    actions_by_plan: [
+    activity.actions_by_plan: [
         (june(2), None, 2, 2),
         (june(9), None, 1, 1),
         (june(23), "free", 1, 1),
         (june(23), "team", 1, 1),
     ],
-    growth_accounting: [
+    activity.activation_funnel: [(june(2), 2, 1, 1, 24.0)],
+    audit.snapshot_exclusion_audit: [
+        ("no_owner", 1, 1),
+        ("staff", 1, 1),
+        ("several_plans", 1, 1),
+        ("one_plan", 2, 0),
+    ],
+    retention.cohort_activity: [
+        (1, june(2), None, None),
+        (2, june(2), june(2), 0),
+        (2, june(2), june(23), 3),
+        (3, june(2), june(2), 0),
+        (3, june(2), june(9), 1),
+    ],
+    retention.retention_by_plan: [
+        *[(june(2), "free", n, 2, int(n in (0, 3)), 50.0 * (n in (0, 3))) for n in range(13)],
+        *[(june(2), None, n, 1, int(n < 2), 100.0 * (n < 2)) for n in range(13)],
+    ],
+    activity.growth_accounting: [
         (june(2), 2, 2, 0, 0, 0),
         (june(9), 1, 0, 1, 0, 1),
         (june(16), 0, 0, 0, 0, 1),
@@ -104,6 +123,12 @@ def test_service_job(spark, service, job):
     assert_same_rows(job(spark, service).collect(), SERVICE_RESULTS[job])
 
 
+def test_users_leave_each_rolling_window_in_turn(spark, service):
+    days = {day: rest for day, *rest in activity.rolling_active_users(spark, service).collect()}
+    expected = [[0, 0, 0, None], [0, 2, 2, 0.0], [1, 1, 2, 0.5], [0, 1, 2, 0.0]]
+    assert [days[june(day)] for day in (1, 8, 9, 30)] == expected and len(days) == 182
+
+
 def test_each_snapshot_run_sees_only_its_own_past(spark, service):
     history = metrics.metric_snapshots_run(spark, service)
     assert_same_rows(
@@ -132,8 +157,21 @@ def shop(tmp_path_factory) -> str:
     entries = [(name, lon) for name, lons in places.items() for lon in lons]
     homes = [(1, " A"), (1, "b"), (None, "b"), (2, "c"), (3, "d")]
     views = [click(n, "2024-05-01", "view_recipe", recipe_id=r) for n, r in enumerate("zzyxw")]
+    # The names and addresses are made up.
+    people = [("Ann", "Lee", " A@example.org"), ("Bo", None, "a@example.org")]
+    people += [(None, None, "")] * 2
+    ticked = [(1, 1), (1, 2), (1, 3), (2, 3), (None, 1), (3, 4)]
+    prices = {"1997-03-01": 10.0, "1997-01-31": 20.0, "1997-01-02": 30.0, "1997-01-01": 40.0}
+    orders = [(1, price, at(day), "1-URGENT ") for day, price in prices.items()]
     return write_source(
         tmp_path_factory.mktemp("shop"),
+        customer_data=[(n, *person) for n, person in enumerate(people, 1)],
+        recipe_tags=list(enumerate([" Fig", "fig", "nut", None], 1)),
+        customer_survey=[*[(*answer, True) for answer in ticked], (1, 3, False)],
+        recipe=[("w", None, ["fig", '"fig"', None]), ("p", "P", ["fig", "Nut"]), ("q", "Q", ["x"])],
+        customer=[(1, "Automobile")],
+        orders=[(n, *order) for n, order in enumerate([*orders, (1, None, None, None)])],
+        lineitem=[(0, 8, 1.0, 5.0), (0, 8, 1.0, 5.0), (1, 7, None, 10.0), (1, None, 1.0, 99.0)],
         us_cities=[(n, name, "EQ", (lon, 0)) for n, (name, lon) in enumerate(entries)],
         supplier_info=[(n, None, city, "eq") for n, city in enumerate("aacd", 1)],
         customer_address=[(n, who, "", city, "eq", None) for n, (who, city) in enumerate(homes)],
@@ -142,7 +180,7 @@ def shop(tmp_path_factory) -> str:
 
 
 SHOP_RESULTS = {
-    ambiguous_places: [
+    addresses.ambiguous_places: [
         ("a", "eq", 2, 0.0, 1, 1),
         ("b", "eq", 2, 2 * DEGREE, 2, 2),
         ("c", "eq", 2, None, 1, 1),
@@ -156,6 +194,57 @@ SHOP_RESULTS = {
     suppliers.supplier_radius_coverage: [("eq", 4, 2, 4, 4, 1)],
     suppliers.supplier_outage_impact: [(1, 2, 3, 0.0), (3, 1, 1, 9 * DEGREE)],
     suppliers.supplier_top_recipes: [(1, 1, "w", 1), (1, 2, "x", 1), (1, 3, "y", 1)],
+    suppliers.backup_suppliers: [
+        (address, choice, customer, supplier, degrees * DEGREE)
+        for address, customer, nearest in [
+            (0, 1, {1: 0, 2: 0, 3: 9}),
+            (1, 1, {1: 1, 2: 1, 3: 8}),
+            (2, None, {1: 1, 2: 1, 3: 8}),
+            (3, 2, {3: 0, 1: 9, 2: 9}),
+        ]
+        for choice, (supplier, degrees) in enumerate(nearest.items(), 1)
+    ],
+    addresses.geocode_addresses: [
+        (0, 1, "located", 2, 0, 0.0, 0.0),
+        (1, 1, "located", 2, 2, 1.0, 0.0),
+        (2, None, "located", 2, 2, 1.0, 0.0),
+        (3, 2, "located", 2, 5, 9.0, 0.0),
+        (4, 3, "no_point", 2, None, None, None),
+    ],
+    profiles.household_clusters: [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)],
+    profiles.customer_profile: [
+        (1, "Ann Lee", 1, 0.0, 3, 1, at("2024-05-01")),
+        (2, None, 3, 0.0, 1, 0, None),
+        (3, None, None, None, 1, 0, None),
+        (4, None, None, None, 0, 0, None),
+    ],
+    suggestions.mailing_exclusion_audit: [("mailed", 1), ("no_recipe", 2), ("no_address", 1)],
+    suggestions.best_matching_recipes: [(1, "p", "P", 2), (2, "p", "P", 1)],
+    preferences.customer_preferences_wide: [
+        (1, 2, "fig", "nut", None, "fig,nut"),
+        (2, 1, "nut", None, None, "nut"),
+    ],
+    preferences.tag_demand_supply: [("fig", 1, 2, 0.5), ("nut", 2, 1, 2.0), ("x", 0, 1, 0.0)],
+    preferences.preference_view_match: [("fig", 1, 1, 1, 1.0), ("nut", 2, 1, 0, 0.0)],
+    recipes.recipe_tag_index: [
+        ("fig", 3, 2, "P", "p"),
+        ("Nut", 1, 1, "P", "p"),
+        ("x", 1, 1, "Q", "q"),
+    ],
+    reports.top_orders_summary: [
+        (1, "1-urgent", 4, Decimal("90.00"), "3,2,1", date(1997, 1, 31)),
+        (1, None, 1, None, "4", None),
+    ],
+    reports.top_parts_wide: [(1, 7, None, Decimal(10), 8, 2.0, Decimal(10), None, None, None)],
+    reports.urgent_order_differences: [(1, 90, "3,2,1", 60, "0,1,2", 30)],
+    cohorts.order_cohort_retention: [
+        ("automobile", date(1997, 1, 1), 0, 1, 1, Decimal(90)),
+        ("automobile", date(1997, 1, 1), 2, 1, 1, Decimal(10)),
+    ],
+    journeys.viewed_next_recipes: [(one, 1, other, 1, 1.0) for one, other in ("zy", "yx", "xw")],
+    journeys.visitor_retention: [(date(2024, 4, 28), 1, n, int(n == 0)) for n in range(9)],
+    feed.delivery_health: [(MAY_1, 5, 5, 0, 0, 0, 0, 0.0)],
+    feed.payload_key_profile: [(key, "string", 5, MAY_1, MAY_1) for key in ("event", "recipe_id")],
     daily_top_recipes: [
         (MAY_1, "z", None, 2, 1, 0.4),
         *[(MAY_1, recipe, None, 1, 2, 0.2) for recipe in "wxy"],
@@ -177,17 +266,25 @@ def test_a_search_without_a_term_keeps_its_place(spark, make_source):
     steps += [("view_recipe", None)]
     log = [click(n, "2024-05-01", event, query=term) for n, (event, term) in enumerate(steps)]
     source = make_source(website_activity=log * 2)
-    assert_same_rows(search_term_report(spark, source).collect(), [("fig", 2, 1, 1)])
+    assert_same_rows(journeys.search_term_report(spark, source).collect(), [("fig", 2, 1, 1)])
 
 
-def test_the_text_order_understates_a_total(spark, make_source):
-    prices = [10.0, 20.0, 30.0, 40.0, None]
+def test_zones_and_sets_follow_their_thresholds(spark, shop):
+    zones = planning.delivery_zones(spark, shop, hop_miles=70)
+    assert_same_rows(zones.collect(), [(0, 1, 0, 2, 3), (2, 2, 0, 2, 3), (5, 1, 5, 1, 1)])
+    sets = preferences.frequent_preference_sets(spark, shop, min_customers=1)
+    assert_same_rows(sets.collect(), [(["fig", "nut"], 2, 1, 1.0)])
+
+
+def test_the_lowest_address_and_area_win_a_tie(spark, make_source):
+    places = [("Concord", 0.5), ("Ashland", -0.5), ("Middle", 0), ("Far", 2)]
+    homes = [(1, "middle"), (1, "middle"), (2, "far"), (None, "concord")]
     source = make_source(
-        customer=[(1, "automobile")],
-        orders=[(n, 1, price, None, "1-urgent") for n, price in enumerate(prices)],
+        us_cities=[(n, name, "KY", (lon, 0)) for n, (name, lon) in enumerate(places)],
+        customer_address=[(n, who, "", city, "ky", None) for n, (who, city) in enumerate(homes)],
     )
-    expected = [(1, Decimal(90), "3,2,1", Decimal(60), "0,1,2", Decimal(30))]
-    assert_same_rows(urgent_order_differences(spark, source).collect(), expected)
+    nearby = addresses.customers_near_impacted_areas(spark, source)
+    assert_same_rows(nearby.collect(), [(1, 0, "concord", "ky", DEGREE / 2)])
 
 
 def test_only_plain_items_of_the_first_delivery_are_sold(spark, make_source, output):
@@ -235,8 +332,8 @@ def test_only_goals_after_exposure_to_one_variant_count(spark, make_source):
         click(3, "2024-05-02", "checkout", "buyer", variant="b"),
         *[click(4, "2024-05-02", "view_recipe", "both", variant=arm) for arm in "ab"],
     ]
-    unreached = [(arm, goal, 1, 0, 0.0, None) for arm in "ab" for goal in ("view_recipe", "add_to_cart")]
-    assert_same_rows(
-        site_experiment_report(spark, make_source(website_activity=log)).collect(),
-        [*unreached, ("a", "checkout", 1, 0, 0.0, None), ("b", "checkout", 1, 1, 1.0, math.sqrt(2))],
-    )
+    expected = [("a", "checkout", 1, 0, 0.0, None), ("b", "checkout", 1, 1, 1.0, math.sqrt(2))]
+    for goal in ("view_recipe", "add_to_cart"):
+        expected += [(arm, goal, 1, 0, 0.0, None) for arm in "ab"]
+    report = site_experiment_report(spark, make_source(website_activity=log))
+    assert_same_rows(report.collect(), expected)
