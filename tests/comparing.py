@@ -9,8 +9,6 @@ from unittest.mock import patch
 import duckdb
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tallyard.sources.schemas import SCHEMAS
-
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -22,11 +20,9 @@ _SPARK_TYPES = {
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in the folder."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(source, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"create view {table} as from '{files}'")
+    for path in Path(source).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"create view {path.stem} as from '{files}'")
     return database
 
 
