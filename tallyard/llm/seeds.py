@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import portions, values
+from tallyard.llm.corpus import KEY
 from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.scratch import materialize
 
@@ -67,12 +68,13 @@ def shared_seeds(texts: DataFrame, sample: Sampler, fields: list[str]) -> DataFr
 
     def receive(parcels: pa.Table) -> pa.Table:
         seeds = pa.table({name: pc.list_flatten(parcels[name]) for name in types})
-        shared = pc.list_flatten(parcels["shared"]).to_numpy().copy()
-        shared[np.concatenate(_equal_neighbours(seeds["seed"].to_numpy()))] = True
-        return seeds.filter(shared)
+        met_here, _ = _repeated(seeds["seed"].to_numpy())
+        return seeds.filter(met_here | pc.list_flatten(parcels["shared"]).to_numpy())
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
-    parcels = texts.mapInArrow(send, f"bucket int, {arrays}, shared array<boolean>")
+    # A task that is run again must fill the same parcels, in whatever order its rows reach it.
+    in_order = texts.sortWithinPartitions(*KEY)
+    parcels = in_order.mapInArrow(send, f"bucket int, {arrays}, shared array<boolean>")
     grouped = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
     return materialize(grouped.applyInArrow(receive, ", ".join(map(" ".join, types.items()))))
 
@@ -91,18 +93,22 @@ def _sampled(rows: list[tuple[int, int, bytes]], sample: Sampler) -> pa.RecordBa
     )
 
 
-def _equal_neighbours(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each two equal hashes that follow each other in sorted order."""
+def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes occur more than once, and the places of all but the first of each value."""
     order = np.argsort(hashes)
-    equal = np.flatnonzero(np.diff(hashes[order]) == 0)
-    return order[equal], order[equal + 1]
+    in_order = hashes[order]
+    opens = np.flatnonzero(np.diff(in_order, prepend=~in_order[:1]))
+    firsts = np.minimum.reduceat(order, opens)
+    shared = np.ones(len(hashes), bool)
+    shared[firsts] = False
+    further = np.flatnonzero(shared)
+    shared[firsts] = np.diff(opens, append=len(hashes)) > 1
+    return shared, further
 
 
 def _by_bucket(seeds: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     hashes = seeds["seed"].to_numpy()
-    earlier, further = _equal_neighbours(hashes)
-    shared = np.zeros(len(hashes), bool)
-    shared[earlier] = shared[further] = True
+    shared, further = _repeated(hashes)
     bucket = hashes % buckets
     bucket[further] = (bucket[further] + further) % buckets
 
