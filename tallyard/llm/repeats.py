@@ -23,6 +23,7 @@ from tallyard.llm.corpus import (
     KEY,
     as_doc_id,
     keyed_bytes,
+    let,
     run_steps,
     text_bytes,
     with_fields,
@@ -62,9 +63,8 @@ def remove_repeats(documents: DataFrame, shortest: int = 50, shard_bytes: int =
         places, excerpts = _excerpts(keyed_bytes(documents), shortest, shard_bytes)
         found = _scan_shards(excerpts, shortest, _seen_earlier, "offset int, length int")
         windows = _crowded_windows(excerpts, shortest).where(F.col("earliest") < F.col("first"))
-        found = found.unionByName(windows.select(found.columns))
         stretches = F.collect_list(F.struct("offset", "length")).alias("inner")
-        inner = found.groupBy("excerpt").agg(stretches)
+        inner = found.groupBy("excerpt").agg(stretches).union(_joined_up(windows, shortest))
         known = excerpts.select("excerpt", "first").join(inner, "excerpt", "left")
         places = skew_join(places, materialize(known), ["excerpt"])
 
@@ -243,3 +243,22 @@ def _crowded_windows(excerpts: DataFrame, shortest: int) -> DataFrame:
     )
     grouped = skew_join(windows, materialize(groups), list(names))
     return grouped.withColumn("length", F.lit(shortest))
+
+
+def _joined_up(windows: DataFrame, shortest: int) -> DataFrame:
+    """Per excerpt, the stretches (offset, length) that its windows cover."""
+
+    def stretches(offsets: Column) -> Column:
+        def ends(side: int) -> Column:
+            def has_no_neighbour(offset: Column, place: Column) -> Column:
+                distance = F.abs(F.get(offsets, place + side) - offset)
+                return F.coalesce(distance > shortest, F.lit(True))
+
+            return F.filter(offsets, has_no_neighbour)
+
+        def stretch(first: Column, last: Column) -> Column:
+            return F.struct(first.alias("offset"), (last - first + shortest).alias("length"))
+
+        return F.zip_with(ends(-1), ends(1), stretch)
+
+    return windows.groupBy("excerpt").agg(let(F.sort_array(F.collect_list("offset")), stretches))
