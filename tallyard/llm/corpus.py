@@ -13,7 +13,13 @@ KEY = ["doc", "version"]
 WORD = r"[^\x20\x09-\x0D]+"
 
 _NULL_ID = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A stored step never needs its shuffle files again, but Spark would hold them until their plan
+    # happens to be garbage collected.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, on both sides of a Python task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def key_columns() -> list[Column]:
@@ -69,15 +75,16 @@ def with_findings(
 def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store the outcome of ``steps`` in the shared folder, and keep nothing else on disk.
 
-    Spark holds shuffle files until their plan happens to be garbage collected. A stored step never
-    needs them again, so while the steps run it is asked to drop them as each one ends.
+    Two of the session's settings are changed while the steps run, and put back afterwards.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         return materialize_outcome(steps)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
