@@ -99,7 +99,7 @@ def _sample(shapes: dict[int, int], data: bytes, starts: np.ndarray, ends: np.nd
         hashes *= inverses[: len(hashes)]
         picked = minimisers(hashes, width)
         picked = picked[inside(firsts, lasts - (k + width - 2), len(picked))]
-        picked = picked[np.diff(picked, prepend=-1) > 0]
+        picked = _thinned(picked[np.diff(picked, prepend=-1) > 0], hashes, firsts, max(shapes))
         found.append((picked, np.full(len(picked), k), hashes[picked]))
 
     at, lengths, hashes = map(np.concatenate, zip(*found))
@@ -113,6 +113,16 @@ def _sample(shapes: dict[int, int], data: bytes, starts: np.ndarray, ends: np.nd
     return owners, hashes, fields
 
 
+def _thinned(picked: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, reach: int) -> np.ndarray:
+    """Of one seed that periodic text picks over and over, keep the ends and one per ``reach``."""
+    text = np.searchsorted(firsts, picked, side="right") - 1
+    stretch = 2 * (picked - firsts[text]) // reach
+    repeats = (np.diff(hashes[picked]) == 0) & (np.diff(text) == 0) & (np.diff(stretch) <= 1)
+    keep = np.ones(len(picked), bool)
+    keep[1:-1] = ~(repeats[:-1] & repeats[1:] & (np.diff(stretch)[:-1] == 0))
+    return picked[keep]
+
+
 def _matches(seeds: DataFrame) -> DataFrame:
     """Per document and earlier source, the ``matches``: seeds merged along their diagonals."""
     place = [*KEY, "word", "start", "length"]
