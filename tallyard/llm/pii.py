@@ -109,14 +109,19 @@ def sanitise(
         named = named.join(_replacements(named, revealing, generalise), KEY, "left")
         return named.select(*KEY, _spans().alias("spans")).distinct()
 
-    return with_findings(
-        documents,
-        run_steps(documents.sparkSession, find),
+    # Only texts that a detector would search are shuffled to meet their spans.
+    is_searched = F.col("text").rlike("|".join(detector.trigger for detector in detectors))
+    no_spans = F.array().cast(_SPANS)
+    masked = with_findings(
+        documents.where(is_searched),
+        never_broadcast(run_steps(documents.sparkSession, find)),
         lambda found: {
             "text": F.when(found.isNull(), F.col("text")).otherwise(_masked(found["spans"])),
-            "spans": F.coalesce(found["spans"], F.array().cast(_SPANS)),
+            "spans": F.coalesce(found["spans"], no_spans),
         },
     )
+    others = documents.where(~is_searched.eqNullSafe(True))
+    return masked.union(others.withColumn("spans", no_spans))
 
 
 def _matches(pattern: str, is_wanted: Callable[[Column], Column]) -> Column:
