@@ -1,13 +1,14 @@
 """Comparing results with DuckDB SQL over the same tables, or with rows worked out in Python."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SPARK_TYPES = {
     "INTEGER": "int",
@@ -66,6 +67,22 @@ def recording_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that ``work`` writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def latest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (stages.apply(number) for number in range(stages.size()))
+
+    before = next((stage.stageId() for stage in latest_first()), -1)
+    work()
+    stages = takewhile(lambda stage: stage.stageId() > before, latest_first())
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 

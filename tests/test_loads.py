@@ -14,7 +14,7 @@ from tallyard.sources.readers import literal_table
 from tallyard.sources.tables import Load
 from tallyard.streaming.clicks import follow_daily_rollup
 from tallyard.streaming.recipes import follow_search_attribution
-from tests.comparing import rows_of
+from tests.comparing import rows_of, rows_shuffled
 from tests.tables import at, click, write_file
 
 VIEW = json.dumps({"event": "view_recipe", "recipe_id": "r"})
@@ -24,16 +24,6 @@ def rows_on_disk(folder: str) -> int:
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
 
 
-def rows_shuffled(spark) -> dict[int, int]:
-    """The rows that each stage of the application has written to a shuffle."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
-    stages = [stages.apply(number) for number in range(stages.size())]
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
-
-
 def from_feed(follow):
     return lambda spark, source, output: follow(
         spark, Feed(f"{source}/website_activity.parquet"), output
@@ -72,10 +62,9 @@ def test_a_small_load_moves_few_rows(spark, tmp_path, output, job, table):
         job(spark, str(tmp_path), output)
 
     load(range(20_000), "2024-05-31")
-    stored, last_stage = rows_on_disk(output), max(rows_shuffled(spark))
-    load(range(19_950, 20_050), "2024-06-01")
+    stored = rows_on_disk(output)
+    assert 0 < rows_shuffled(spark, lambda: load(range(19_950, 20_050), "2024-06-01")) < 3_000
     assert 0 < rows_on_disk(output) - stored <= 200
-    assert 0 < sum(n for stage, n in rows_shuffled(spark).items() if stage > last_stage) < 3_000
 
 
 def test_compaction_merges_the_rows_of_a_key(spark, output):
