@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.skew import skew_join
 from tallyard.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
@@ -31,7 +32,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     components = labelled.groupBy("_label").agg(
         F.min(node).alias("component"), F.count("*").alias("component_size")
     )
-    return labelled.join(materialize(components), "_label").drop("_label")
+    return skew_join(labelled, materialize(components), ["_label"]).drop("_label")
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -56,7 +57,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
     onward = picks.toDF("pick", "next_pick", "next_draw")
     label = F.when(F.col("next_draw") < F.col("draw"), F.col("next_pick")).otherwise(F.col("pick"))
-    return materialize(picks.join(onward, "pick").select("node", label.alias("label")))
+    return materialize(skew_join(picks, onward, ["pick"]).select("node", label.alias("label")))
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:

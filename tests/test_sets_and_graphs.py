@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyard.operators.graphs import connected_components, page_rank
 from tallyard.operators.itemsets import contained_itemsets, frequent_itemsets, subsets
 from tallyard.operators.similarity import similar_sets
+from tallyard.operators.skew import HOT_ROWS_SETTING
 from tallyard.operators.spelling import within_edits
 from tallyard.sources.readers import literal_table
 from tests.brute_force import edit_distance, similar_pairs
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
@@ -102,6 +103,18 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, written_plans):
     assert len(written_plans) < 40
 
 
+def test_a_hub_and_its_component_are_not_shuffled_into_one_task(spark, setting, written_plans):
+    setting(HOT_ROWS_SETTING, "100")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    star = [(0, leaf) for leaf in range(1, 500)]
+    edges = literal_table(spark, "source bigint, target bigint", [*star, (500, 501)])
+    found = connected_components(spark.range(503), "id", edges)
+    expected = [(node, 0, 500) for node in range(500)]
+    assert_same_rows(found.collect(), [*expected, (500, 500, 2), (501, 500, 2), (502, 502, 1)])
+    assert any("BroadcastHashJoin [pick" in plan for plan in written_plans)
+    assert "BroadcastHashJoin [_label" in physical_plan(found)
+
+
 def test_page_rank_spreads_the_score_of_dead_ends(spark):
     edges = literal_table(spark, "source bigint, target bigint, weight int", [(0, 1, 3), (0, 2, 1)])
     scores = page_rank(spark.range(3), edges, iterations=1, damping=0.5)
