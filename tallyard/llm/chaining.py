@@ -8,7 +8,7 @@ import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 # How far beyond a chain's ends the texts are compared.
@@ -96,8 +96,10 @@ def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list
             yield chain[::-1]
 
 
-def align(text: bytes, source: bytes, chain: list[Match], similarity: float) -> Iterator[Passage]:
-    """The passages along a chain in which at least ``similarity`` of the words are equal.
+def align(
+    text: bytes, source: bytes, chain: list[Match], similarity: float, least: int
+) -> Iterator[Passage]:
+    """The passages along a chain in which ``least`` words, and ``similarity`` of all, are equal.
 
     The chain's byte ranges refer to the two given texts. Gaps are aligned word by word, a chain
     that falls short is split at its worst gap, and each part is then extended at both ends.
@@ -119,16 +121,9 @@ def align(text: bytes, source: bytes, chain: list[Match], similarity: float) ->
             parts += [(low, worst), (worst, high)]
             continue
         first, last = chain[low], chain[high - 1]
-        left = _extend(_before(text, first.start), _before(source, first.source_start), similarity)
-        right = _extend(_after(text, last.end), _after(source, last.source_end), similarity)
-        yield Passage(
-            first.start - left.end,
-            last.end + right.end,
-            first.source_start - left.source_end,
-            last.source_end + right.source_end,
-            words + left.words + right.words,
-            edits + left.edits + right.edits,
-        )
+        core = Passage(first.start, last.end, first.source_start, last.source_end, words, edits)
+        if passage := _extended(core, text, source, similarity, least):
+            yield passage
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -166,20 +161,55 @@ def _after(text: bytes, end: int) -> bytes:
     return text[end : end + MARGIN_BYTES]
 
 
-def _extend(margin: bytes, source_margin: bytes, similarity: float) -> Passage:
-    """The start of two margins in which equal words exceed the share ``similarity`` by most."""
+def _extended(
+    core: Passage, text: bytes, source: bytes, similarity: float, least: int
+) -> Passage | None:
+    """The passage around ``core`` whose equal words exceed the share ``similarity`` by most."""
+
+    def surplus(passage: Passage) -> float:
+        return passage.words - passage.edits - similarity * passage.words
+
+    def best(extensions: Iterator[Passage]) -> Passage:
+        found = next(extensions)
+        for extension in extensions:
+            if surplus(extension) < surplus(found) - _PATIENCE:
+                break
+            found = max(found, extension, key=surplus)
+        return found
+
+    def joined(left: Passage, right: Passage) -> Passage:
+        return Passage(
+            core.start - left.end,
+            core.end + right.end,
+            core.source_start - left.source_end,
+            core.source_end + right.source_end,
+            core.words + left.words + right.words,
+            core.edits + left.edits + right.edits,
+        )
+
+    sides = [
+        (_before(text, core.start), _before(source, core.source_start)),
+        (_after(text, core.end), _after(source, core.source_end)),
+    ]
+    passage = joined(*(best(_extensions(*side)) for side in sides))
+    if passage.words - passage.edits >= least:
+        return passage
+    # What the middle has to spare can pay for more heavily edited ends that make it long enough.
+    most_edits = math.ceil(2 * least * (1 - similarity) / similarity)
+    options = product(*(islice(_extensions(*side), most_edits + 1) for side in sides))
+    lacking = least - core.words + core.edits
+    longer = (joined(a, b) for a, b in options if a.words - a.edits + b.words - b.edits >= lacking)
+    return max((passage for passage in longer if surplus(passage) >= 0), key=surplus, default=None)
+
+
+def _extensions(margin: bytes, source_margin: bytes) -> Iterator[Passage]:
+    """For 0, 1, 2, ... edits, the longest start of two margins that they align."""
     # A word that touches the edge of a full margin may be cut off.
     found = [
         [word for word in _WORD.finditer(side) if word.end() < MARGIN_BYTES]
         for side in (margin, source_margin)
     ]
     ends, source_ends = ([0, *(word.end() for word in side)] for side in found)
-    best, surplus = Passage(0, 0, 0, 0, 0, 0), -1.0
     for edits, front in enumerate(_wavefronts(*([word[0] for word in side] for side in found))):
         words, at, diagonal = max((at + max(d, 0), at, d) for d, at in front.items())
-        score = words - edits - similarity * words
-        if score > surplus:
-            best, surplus = Passage(0, ends[at], 0, source_ends[at + diagonal], words, edits), score
-        elif score < surplus - _PATIENCE:
-            break
-    return best
+        yield Passage(0, ends[at], 0, source_ends[at + diagonal], words, edits)

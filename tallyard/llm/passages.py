@@ -48,9 +48,8 @@ def remove_repeated_passages(
     least ``similarity`` of its words are equal, and at least that share of ``passage_words``. Words
     are separated by ASCII white space and compared without the case of A-Z.
 
-    Seeds are winnowed k-mers of two lengths. Every run of twice ``seed_words`` equal words shares a
-    short one; these find edited passages, of which those with hardly any run that long can be
-    missed. Every verbatim repeat of ``passage_words`` shares a long one that is a passage by
+    Every run of ``seed_words`` words is a seed, and a single shared one is enough to be aligned.
+    Every verbatim repeat of ``passage_words`` shares a long one that is a passage by
     itself, and is thus found even if its short k-mers were all first seen in different documents.
 
     A null text stays null, and a repeat within one document stays.
@@ -58,14 +57,13 @@ def remove_repeated_passages(
     least = math.ceil(similarity * passage_words)
     if not 0 < seed_words <= least <= passage_words:
         raise ValueError("a passage must have at least as many equal words as a seed")
-    shapes = {seed_words: seed_words + 1, least: passage_words - least + 1}
+    shapes = {least: passage_words - least + 1, seed_words: 1}
 
     def find() -> DataFrame:
         texts = keyed_bytes(documents)
         seeds = shared_seeds(texts, partial(_sample, shapes), ["word", "words", "start", "length"])
-        chained = _chained(_matches(seeds), min(2 * seed_words, least), least, gap_cost)
-        passages = _aligned(chained, texts, similarity)
-        passages = passages.where(F.col("words") - F.col("edits") >= least)
+        chained = _chained(_matches(seeds), seed_words, least, gap_cost)
+        passages = _aligned(chained, texts, similarity, least).where("words is not null")
         passage = F.struct("start", "end", "source_id", *Passage._fields[2:])
         return passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
 
@@ -173,7 +171,7 @@ def _chained(pairs: DataFrame, fewest: int, least: int, gap_cost: float) -> Data
     return materialize(pairs.where(matched >= fewest).select(*KEY, *_SOURCE, chain))
 
 
-def _aligned(chained: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _aligned(chained: DataFrame, texts: DataFrame, similarity: float, least: int) -> DataFrame:
     """Fetch the two stretches of text that each chain runs through, and align them."""
     for side, key in (("", KEY), ("source_", _SOURCE)):
         start = F.element_at("chain", 1)[Match._fields.index(f"{side}start")]
@@ -187,8 +185,8 @@ def _aligned(chained: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     def passages_of(row: dict) -> list[tuple]:
         origins = np.repeat([row["origin"], row["source_origin"]], 2)
         chain = list(map(Match._make, (row["chain"] - np.pad(origins, (3, 0))).tolist()))
-        found = align(row["text"].lower(), row["source_text"].lower(), chain, similarity)
-        return list(map(tuple, (list(found) + np.pad(origins, (0, 2))).tolist()))
+        found = align(row["text"].lower(), row["source_text"].lower(), chain, similarity, least)
+        return [tuple((passage + np.pad(origins, (0, 2))).tolist()) for passage in found]
 
     fields = ",".join(f"{name}:int" for name in Passage._fields)
     kind = pa.list_(pa.struct(dict.fromkeys(Passage._fields, pa.int32())))

@@ -98,3 +98,22 @@ def test_odd_rows_and_a_passage_whose_parts_all_came_earlier(spark):
         (doc_id, text.strip() if passages else text) for doc_id, text, passages in found
     ) == Counter((doc_id, changed.get(doc_id, text)) for doc_id, text in rows)
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_short_passages_near_the_threshold_are_found(spark):
+    # The edits are made up for the test: at random places, evenly spaced, or sparing one seed.
+    draw, rows = random.Random(0), []
+    edited = [(60, range(5, 60, 6))] * 20 + [(50, range(5, 50, 5))] * 20
+    for size, edits in [(50, 8), (50, 10), (55, 11), (60, 9), (60, 12)] * 20:
+        edited.append((size, draw.sample(range(size), edits)))
+    for number, (size, places) in enumerate(edited):
+        words = prose(number, size).split()
+        copy = " ".join("other" if at in places else word for at, word in enumerate(words))
+        rows.append((number, f"{prose(1000 + number, 30)} {' '.join(words)}"))
+        around = prose(2000 + number, 25), prose(3000 + number, 25)
+        rows.append((1000 + number, f"{around[0]} {copy} {around[1]}"))
+    found = results(remove_repeated_passages(documents(spark, rows)), "text", "passages")
+    cut = {doc_id: text for doc_id, text, listed in found if listed}
+    assert len(cut) == len(edited)
+    for doc_id, text in cut.items():
+        assert text.startswith(prose(1000 + doc_id, 25)) and text.endswith(prose(2000 + doc_id, 25))
