@@ -74,8 +74,9 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. An item leaks if windows of ``window`` tokens that
     it shares with the document cover ``min_tokens`` of its tokens, or all of a shorter item. An
-    item below the window is one window. A window of fewer than ``min_literals`` ordinary words
-    would match anywhere, and so must be found with its own numbers, names and units.
+    item below the window is one window. Windows that line up and hold fewer than ``min_literals``
+    ordinary words between them would match anywhere, and so must be found with their own numbers,
+    names and units.
 
     Windows that line up are checked together: a value of the item must always be replaced by the
     same one, and two names not by one. ``min_consistency`` is the share of replacements that must
@@ -87,7 +88,8 @@ def find_contamination(
 
     def find() -> DataFrame:
         index = _index(benchmark, window, min_literals)
-        return _leaks(_hits(keyed_texts(documents), index), min_tokens, min_consistency)
+        hits = _hits(keyed_texts(documents), index)
+        return _leaks(hits, min_literals, min_tokens, min_consistency)
 
     return with_findings(
         documents,
@@ -160,11 +162,12 @@ def _hits(texts: DataFrame, index: DataFrame) -> DataFrame:
     if count <= MAX_BROADCAST_WINDOWS:
         windows = windows.join(F.broadcast(known), "window", "left_semi")
     hits = windows.join(index.hint("shuffle_hash"), "window")
-    hits = hits.withColumn("found", _lowered(F.col("found")))
-    return materialize(hits.where(~F.col("weak") | (F.col("found") == F.col("values"))))
+    return materialize(hits.withColumn("found", _lowered(F.col("found"))))
 
 
-def _leaks(hits: DataFrame, min_tokens: int, min_consistency: float) -> DataFrame:
+def _leaks(
+    hits: DataFrame, min_literals: int, min_tokens: int, min_consistency: float
+) -> DataFrame:
     def gathered(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -173,9 +176,18 @@ def _leaks(hits: DataFrame, min_tokens: int, min_consistency: float) -> DataFram
 
     slots = F.filter(F.arrays_zip("kinds", "values", "found"), lambda slot: _is_slot(slot["kinds"]))
     covered = F.sequence("at", F.col("at") + F.col("length") - 1)
-    aligned = hits.groupBy(*KEY, "item_id", "size", F.col("position") - F.col("at")).agg(
-        gathered(slots).alias("slots"), gathered(covered).alias("covered")
+    literals = F.zip_with("kinds", covered, lambda kind, place: F.when(~_is_slot(kind), place))
+    # Windows that count by themselves are also judged alone, so that a list of unrelated values
+    # beside a quotation cannot make it inconsistent.
+    counts_alone = ~F.col("weak") | (F.col("found") == F.col("values"))
+    ways = F.when(counts_alone, F.lit([False, True])).otherwise(F.lit([False]))
+    hits = hits.withColumn("alone", F.explode(ways))
+    aligned = hits.groupBy(*KEY, "item_id", "size", "alone", F.col("position") - F.col("at")).agg(
+        gathered(slots).alias("slots"),
+        gathered(covered).alias("covered"),
+        F.size(gathered(F.array_compact(literals))).alias("literals"),
     )
+    aligned = aligned.where(F.col("alone") | (F.col("literals") >= min_literals))
     replaced = distinct_count(lambda slot: slot["values"])
     replacing = distinct_count(
         lambda slot: F.concat_ws(" ", slot["found"], F.when(slot["kinds"] != NAME, slot["values"]))

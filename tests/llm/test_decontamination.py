@@ -76,3 +76,21 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), some).collect() == []
     unchecked = find_contamination(documents(spark, [(1, ORIGINAL)]), none)
     assert results(unchecked, "contaminated", "leaks") == [(1, False, [])]
+
+
+def test_a_short_question_full_of_values_is_caught_with_other_ones(spark):
+    run = "{} runs {} {} in {} minutes. How fast does {} run?"
+    add = "add up all of the numbers that stand in the list shown here {}"
+    items = [(1, run.format("Tom", 5, "miles", 40, "Tom")), (2, add.format("1 1 1 1 1 1 1 1 1"))]
+    cases = {
+        run.format("Ann", 7, "km", 35, "Ann"): [(1, 12, 4)],
+        "Ann runs 7 km in 35 minutes. How nice for all of us!": [],
+        add.format("1 1 1 1 2 3 4 5 6"): [(2, 17, 0)],
+        "9 " * 30: [],
+    }
+    table = documents(spark, enumerate(cases))
+    found = results(find_contamination(table, literal_table(spark, ITEMS, items)), "leaks")
+    assert {
+        doc_id: [(leak["item_id"], leak["tokens"], leak["changed_slots"]) for leak in leaks]
+        for doc_id, leaks in found
+    } == dict(enumerate(cases.values()))
