@@ -82,15 +82,14 @@ def sanitise(
     documents: DataFrame,
     max_disclosure: float = 0.9,
     min_support: int = 2,
-    context_chars: int = 200,
     detectors: Sequence[Detector] = DETECTORS,
     generalise: Callable[[Column], Column] = by_prefix,
 ) -> DataFrame:
     """Mask ``text``, and add its ``spans``: (kind, start, end, replacement), by kind and start.
 
     Offsets count code points of the input, end exclusive. An entity that a detector finds becomes
-    its kind, such as ``[EMAIL]``. A lower-cased term occurs with an entity if it stands within
-    ``context_chars`` of it. It reveals the entity if that happens in ``min_support`` documents and
+    its kind, such as ``[EMAIL]``. A lower-cased term occurs with an entity if it stands anywhere in
+    the same document. It reveals the entity if that happens in ``min_support`` documents and
     its disclosure, from 0 (independent) to 1 (never without it), exceeds ``max_disclosure``.
     Throughout each document that names the entity, such a term becomes ``generalise(term)`` if that
     is not null and stays within the threshold, and is removed otherwise.
@@ -104,8 +103,7 @@ def sanitise(
         # By exploding rather than filtering, which would search each text twice.
         mentions = F.filter(F.array(_mentions(detectors)), lambda found: F.size(found) > 0)
         named = materialize(texts.withColumn("mentions", F.explode(mentions)))
-        disclosures = _disclosures(texts, named, context_chars, min_support, generalise)
-        revealing = materialize(disclosures.where(F.col("disclosure") > max_disclosure))
+        revealing = materialize(_revealing(texts, named, max_disclosure, min_support, generalise))
         named = named.join(_replacements(named, revealing, generalise), KEY, "left")
         return named.select(*KEY, _spans().alias("spans")).distinct()
 
@@ -165,52 +163,51 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(spellings, lambda term: F.lower(term)))
 
 
-def _disclosures(
+def _revealing(
     texts: DataFrame,
     named: DataFrame,
-    context_chars: int,
+    max_disclosure: float,
     min_support: int,
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` or generalised term seen with it."""
+    """Each ``entity`` with each ``term`` or generalised term that discloses too much of it."""
 
     def with_generalised(terms: Column) -> Column:
         general = F.transform(terms, lambda term: generalise(term))
         return F.array_union(terms, F.array_compact(general))
 
-    def pairs_around(mention: Column) -> Column:
-        # One character more is read on each side, to tell whether the outermost term is cut off.
-        reach, padded = context_chars + 1, F.concat(F.lit(" "), "text", F.lit(" "))
-        start = F.greatest(mention["start"] + 1 - reach, F.lit(0))
-        before = F.substring(padded, start + 1, mention["start"] + 1 - start)
-        context = F.concat_ws(" ", before, F.substring(padded, mention["end"] + 2, reach))
-        whole_terms = _terms(F.regexp_replace(context, rf"\A{_TERM}|{_TERM}\z", ""))
-        terms = let(whole_terms, with_generalised)
-        return F.transform(terms, lambda term: F.concat_ws(" ", mention["entity"], term))
-
-    def document_counts(rows: DataFrame, distinct: Column, name: str) -> DataFrame:
-        counted = rows.select(F.explode(distinct).alias(name)).groupBy(name)
-        return materialize(counted.agg(F.count("*").alias(f"with_{name}")))
-
-    pairs = F.array_distinct(F.flatten(F.transform("mentions", pairs_around)))
-    parts = F.split("pair", " ", 2)
-    together = document_counts(named, pairs, "pair").where(F.col("with_pair") >= min_support)
-    together = together.select(parts[0].alias("entity"), parts[1].alias("term"), "with_pair")
-    terms = document_counts(texts, let(_terms(F.col("text")), with_generalised), "term")
-    entities = document_counts(named, F.array_distinct("mentions.entity"), "entity")
-    counts = skew_join(materialize(skew_join(together, terms, ["term"])), entities, ["entity"])
+    def document_counts(rows: DataFrame, each: Column, name: str) -> DataFrame:
+        counted = rows.select(each).groupBy(name).agg(F.count("*").alias(f"with_{name}"))
+        return materialize(counted.where(F.col(f"with_{name}") >= min_support))
 
     information = F.log(texts.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_pair") / F.col("with_term"))
-    # An entity that every document names carries no information that could be disclosed.
-    return counts.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+
+    def reveals(with_both: Column) -> Column:
+        mutual = information + F.log(with_both / F.col("with_term"))
+        # An entity that every document names carries no information that could be disclosed.
+        return F.try_divide(mutual, information) > max_disclosure
+
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    recurring = document_counts(named, entity, "entity")
+    entities = materialize(skew_join(named.select(*KEY, entity), recurring, ["entity"]).distinct())
+
+    # Repeated rows stay apart on this side only, so that each of them counts once in a pair.
+    term = F.explode(let(_terms(F.col("text")), with_generalised)).alias("term")
+    terms = materialize(named.join(never_broadcast(entities), KEY, "left_semi").select(*KEY, term))
+    terms = skew_join(terms, document_counts(texts, term, "term"), ["term"])
+
+    # Most terms are too common to reveal an entity even if they stood in all of its documents.
+    pairs = terms.join(never_broadcast(entities), KEY)
+    pairs = pairs.where(reveals(F.least("with_entity", "with_term")))
+    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
+    together = F.col("count")
+    return counts.where((together >= min_support) & reveals(together)).select("entity", "term")
 
 
 def _replacements(
     named: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """Per document, a map from its revealing terms to their ``replacements``."""
-    revealing = revealing.select("entity", "term")
     too_telling = revealing.toDF("entity", "general").withColumn("telling", F.lit(True))
     rules = revealing.withColumn("general", generalise(F.col("term")))
     rules = materialize(rules.join(too_telling, ["entity", "general"], "left"))

@@ -97,3 +97,16 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     ]
     by_default = sanitise(table).where("doc_id = 1").first()
     assert by_default.text == "[EMAIL], the [REMOVED] harpist, once"
+
+
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    letters = [f"Dear Zyx, {prose(number, 80)} from a@example.org" for number in range(2)]
+    repeated = (2, f"Dear Qov, {'from ' * 80}b@example.net")
+    others = [(number, f"Dear x{number}, from me") for number in range(3, 99)]
+    table = documents(spark, [*enumerate(letters), repeated, repeated, *others])
+    masked = {doc_id: text for doc_id, _, text in results(sanitise(table), "spans", "text")}
+    assert masked == {
+        **{number: f"Dear [REMOVED], {prose(number, 80)} from [EMAIL]" for number in range(2)},
+        2: f"Dear [REMOVED], {'from ' * 80}[EMAIL]",
+        **dict(others),
+    }
