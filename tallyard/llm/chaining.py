@@ -7,12 +7,12 @@ Chaining follows Abouelhoda and Ohlebusch, "Chaining algorithms for multiple gen
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import islice, pairwise, product
 from typing import NamedTuple
 
-# How far beyond a chain's ends the texts are compared.
-MARGIN_BYTES = 512
+import numpy as np
 
 # An extension gives up once it has fallen this many edits behind its best.
 _PATIENCE = 4
@@ -61,6 +61,49 @@ class PrefixMaximum:
         return found
 
 
+def word_bounds(text: bytes) -> list[tuple[int, int]]:
+    return [word.span() for word in _WORD.finditer(text)]
+
+
+def maximal_matches(
+    text: bytes, source: bytes, k: int, similarity: float, least: int
+) -> list[Match]:
+    """Every maximal run of at least ``k`` equal words that a passage could hold."""
+    words, others = text.split(), source.split()
+    limits = _passage_limits(words, set(others), similarity, least)
+    other_limits = _passage_limits(others, set(words), similarity, least)
+    if not (limits[-1] and other_limits[-1]):
+        return []
+    kmers, other_kmers = (list(zip(*(side[at:] for at in range(k)))) for side in (words, others))
+    shared = set(kmers).intersection(other_kmers)
+    # What lies beyond either end differs between the two texts.
+    words, others = [*words, 0], [*others, 1]
+
+    def edges(step: int) -> list[tuple[int, int]]:
+        """The diagonal and place of the equal k-mers whose words ``step`` further on differ."""
+        places = {kmer: {} for kmer in shared}
+        for at, kmer in enumerate(other_kmers):
+            if kmer in shared:
+                places[kmer].setdefault(others[at + step], []).append(at)
+        return sorted(
+            (other - at, at)
+            for at, kmer in enumerate(kmers)
+            if kmer in shared
+            for neighbour, found in places[kmer].items()
+            if neighbour != words[at + step]
+            for other in found
+        )
+
+    bounds, other_bounds, matches = word_bounds(text), word_bounds(source), []
+    for (diagonal, first), (_, last) in zip(edges(-1), edges(k)):
+        if last + k > min(limits[first], other_limits[first + diagonal] - diagonal):
+            continue
+        here = bounds[first][0], bounds[last + k - 1][1]
+        there = other_bounds[first + diagonal][0], other_bounds[last + diagonal + k - 1][1]
+        matches.append(Match(first, first + diagonal, last + k - first, *here, *there))
+    return matches
+
+
 def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list[Match]]:
     """Disjoint chains of matches that advance in both texts, the best first.
 
@@ -116,14 +159,14 @@ def align(
         inner = gaps[low : high - 1]
         edits = sum(edits for edits, _ in inner)
         words = sum(words for _, words in inner) + sum(match.words for match in chain[low:high])
-        if words - edits < similarity * words:
-            worst = low + inner.index(max(inner)) + 1
-            parts += [(low, worst), (worst, high)]
-            continue
         first, last = chain[low], chain[high - 1]
         core = Passage(first.start, last.end, first.source_start, last.source_end, words, edits)
-        if passage := _extended(core, text, source, similarity, least):
+        is_similar = words - edits >= similarity * words
+        if is_similar and (passage := _extended(core, text, source, similarity, least)):
             yield passage
+        elif inner:
+            worst = low + inner.index(max(inner)) + 1
+            parts += [(low, worst), (worst, high)]
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -131,6 +174,15 @@ def edit_distance(one: list, other: list) -> int:
     return next(edits for edits, front in fronts if front.get(len(other) - len(one)) == len(one))
 
 
+def _passage_limits(words: list, known: set, similarity: float, least: int) -> list[int]:
+    """For each word, where a passage through it would end if every ``known`` word were equal."""
+    equal = np.cumsum([0, *map(known.__contains__, words)])
+    surplus = equal - similarity * np.arange(len(equal))
+    best_from_end = np.maximum.accumulate(surplus[::-1])
+    ends = len(words) - np.searchsorted(best_from_end, surplus - 1e-6)
+    return np.maximum.accumulate(np.where(equal[ends] - equal >= least, ends, 0)).tolist()
+
+
 def _gap(one: Match, later: Match) -> tuple[int, int]:
     """The words between two matches, in the text and in its source."""
     return later.word - one.word - one.words, later.source_word - one.source_word - one.words
@@ -153,14 +205,6 @@ def _wavefronts(one: list, other: list) -> Iterator[dict[int, int]]:
                     front[onto] = to
 
 
-def _before(text: bytes, start: int) -> bytes:
-    return text[max(0, start - MARGIN_BYTES) : start][::-1]
-
-
-def _after(text: bytes, end: int) -> bytes:
-    return text[end : end + MARGIN_BYTES]
-
-
 def _extended(
     core: Passage, text: bytes, source: bytes, similarity: float, least: int
 ) -> Passage | None:
@@ -187,28 +231,27 @@ def _extended(
             core.edits + left.edits + right.edits,
         )
 
-    sides = [
-        (_before(text, core.start), _before(source, core.source_start)),
-        (_after(text, core.end), _after(source, core.source_end)),
-    ]
+    reach = math.ceil(2 * least / similarity)
+    before = text[: core.start][::-1], source[: core.source_start][::-1]
+    after = text[core.end :], source[core.source_end :]
+    sides = [[list(islice(_WORD.finditer(rest), reach)) for rest in two] for two in (before, after)]
+    lacking = least - core.words + core.edits
+    bags = ([Counter(map(re.Match.group, margin)) for margin in side] for side in sides)
+    if lacking > 0 and sum((one & other).total() for one, other in bags) < lacking:
+        return None
     passage = joined(*(best(_extensions(*side)) for side in sides))
     if passage.words - passage.edits >= least:
         return passage
     # What the middle has to spare can pay for more heavily edited ends that make it long enough.
     most_edits = math.ceil(2 * least * (1 - similarity) / similarity)
     options = product(*(islice(_extensions(*side), most_edits + 1) for side in sides))
-    lacking = least - core.words + core.edits
     longer = (joined(a, b) for a, b in options if a.words - a.edits + b.words - b.edits >= lacking)
     return max((passage for passage in longer if surplus(passage) >= 0), key=surplus, default=None)
 
 
-def _extensions(margin: bytes, source_margin: bytes) -> Iterator[Passage]:
+def _extensions(margin: list[re.Match], source_margin: list[re.Match]) -> Iterator[Passage]:
     """For 0, 1, 2, ... edits, the longest start of two margins that they align."""
-    # A word that touches the edge of a full margin may be cut off.
-    found = [
-        [word for word in _WORD.finditer(side) if word.end() < MARGIN_BYTES]
-        for side in (margin, source_margin)
-    ]
+    found = margin, source_margin
     ends, source_ends = ([0, *(word.end() for word in side)] for side in found)
     for edits, front in enumerate(_wavefronts(*([word[0] for word in side] for side in found))):
         words, at, diagonal = max((at + max(d, 0), at, d) for d, at in front.items())

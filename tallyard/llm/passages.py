@@ -1,37 +1,33 @@
 """Removing passages that repeat an earlier document nearly word for word, by collinear chaining.
 
 Shared k-mers of words are joined into matches, the matches of two documents are chained, and the
-chains are aligned. Each k-mer is joined to its earliest occurrence, so the work grows with the
-occurrences of a passage and not with their pairs.
+chains are aligned. A k-mer tries its earlier sources in growing waves until a passage covers it,
+so the alignments grow with the occurrences of a passage and not with their pairs.
 """
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tallyard.llm.batches import values
-from tallyard.llm.chaining import MARGIN_BYTES, Match, Passage, align, chains
-from tallyard.llm.corpus import (
-    KEY,
-    keyed_bytes,
-    run_steps,
-    text_bytes,
-    with_findings,
-    with_run,
-)
+from tallyard.llm.candidates import candidate_sources, word_hashes
+from tallyard.llm.chaining import Passage, align, chains, maximal_matches, word_bounds
+from tallyard.llm.corpus import KEY, keyed_bytes, run_steps, text_bytes, with_findings
 from tallyard.llm.cutting import without_spans
-from tallyard.llm.seeds import inside, minimisers, shared_seeds
+from tallyard.llm.seeds import inside, shared_seeds
 from tallyard.operators.skew import never_broadcast, skew_join
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, materialize_counted
 
 _SOURCE = ["source_doc", "source_version"]
 _BASE = 0x9E3779B97F4A7C15
+# The sources that a seed tries at first, and the factor by which each further wave is larger.
+_FIRST_WAVE, _WAVE_GROWTH = 4, 16
 
 
 def remove_repeated_passages(
@@ -49,21 +45,22 @@ def remove_repeated_passages(
     are separated by ASCII white space and compared without the case of A-Z.
 
     Every run of ``seed_words`` words is a seed, and a single shared one is enough to be aligned.
-    Every verbatim repeat of ``passage_words`` shares a long one that is a passage by
-    itself, and is thus found even if its short k-mers were all first seen in different documents.
+    A seed reaches every earlier document that holds it, until it lies within a passage; not all
+    sources of a passage are therefore listed. A passage without one intact seed is not found,
+    which by default takes under 82% equal words, evenly spread.
 
     A null text stays null, and a repeat within one document stays.
     """
     least = math.ceil(similarity * passage_words)
     if not 0 < seed_words <= least <= passage_words:
         raise ValueError("a passage must have at least as many equal words as a seed")
-    shapes = {least: passage_words - least + 1, seed_words: 1}
+    compare = partial(_passages, seed_words, least, similarity, gap_cost)
 
     def find() -> DataFrame:
-        texts = keyed_bytes(documents)
-        seeds = shared_seeds(texts, partial(_sample, shapes), ["word", "words", "start", "length"])
-        chained = _chained(_matches(seeds), seed_words, least, gap_cost)
-        passages = _aligned(chained, texts, similarity, least).where("words is not null")
+        texts, copies = _folded(keyed_bytes(documents))
+        found = _searched(texts, compare, passage_words, similarity, seed_words)
+        passages = found.unionByName(_copied(copies, texts, compare))
+        passages = passages.withColumnRenamed("source_doc", "source_id")
         passage = F.struct("start", "end", "source_id", *Passage._fields[2:])
         return passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
 
@@ -77,123 +74,149 @@ def remove_repeated_passages(
     return with_findings(documents, run_steps(documents.sparkSession, find), columns)
 
 
-def _sample(shapes: dict[int, int], data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    """For each k and width in ``shapes``, the least k-mer of every so many in a row."""
+def _folded(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest document of each distinct text, and the later ones with it as their source."""
+    digests = materialize(texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("first"))
+    firsts = materialize(firsts.select("first.*", "digest").toDF(*_SOURCE, "digest"))
+    copies = skew_join(digests, firsts, ["digest"]).where("source_doc < doc")
+    copies = materialize(copies.select(*KEY, *_SOURCE).distinct())
+    originals = texts.join(never_broadcast(copies), KEY, "left_anti").dropDuplicates(KEY)
+    return materialize(originals), copies
+
+
+def _copied(copies: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame:
+    """The passage that each copy is as a whole, worked out once for all copies of a text."""
+    sources = copies.select(*_SOURCE).distinct()
+    themselves = sources.withColumns(dict(zip(KEY, map(F.col, _SOURCE))))
+    return skew_join(copies, _aligned(themselves, texts, compare).drop(*KEY), _SOURCE)
+
+
+def _searched(
+    texts: DataFrame, compare: Callable, passage_words: int, similarity: float, seed_words: int
+) -> DataFrame:
+    """Align documents with sources until each seed is covered or has no source left to try."""
+    seeds = _seeds(texts, seed_words)
+    waiting = seeds.where("source_doc < doc")
+
+    # Most repeats are settled by a document in which many of their seeds were first seen.
+    likely = waiting.groupBy(*KEY, "source_doc").count()
+    likely = likely.where(F.col("count") > similarity * passage_words - seed_words)
+    likely = likely.join(texts.select(*KEY).toDF(*_SOURCE), "source_doc")
+    tried = materialize(likely.select(*KEY, *_SOURCE))
+    found, limit = _aligned(tried, texts, compare), _FIRST_WAVE
+    while True:
+        asking, count = materialize_counted(_asking(waiting, found, seed_words))
+        if not count:
+            return found
+        latest = materialize(asking.groupBy("seed").agg(F.max("doc").alias("latest")))
+        sources = skew_join(seeds, latest, ["seed"]).where("doc < latest").select(asking.columns)
+        places = asking.withColumn("asks", F.lit(True)).union(sources.select("*", F.lit(False)))
+        pairs = materialize(candidate_sources(places, texts, passage_words, similarity, limit))
+        fresh = pairs.join(tried, [*KEY, *_SOURCE], "left_anti")
+        found = found.union(_aligned(fresh, texts, compare))
+        unfinished = pairs.where("more")
+        if unfinished.isEmpty():
+            return found
+        waiting = waiting.join(unfinished, KEY, "left_semi")
+        tried, limit = tried.union(pairs.drop("more")), limit * _WAVE_GROWTH
+
+
+def _sample(k: int, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Every k-mer of words."""
     codes = np.frombuffer(data, np.uint8)
     in_word = (codes != 32) & ((codes < 9) | (codes > 13))
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    word_starts, word_ends = edges[::2], edges[1::2]
+    word_starts = np.flatnonzero(np.diff(in_word, prepend=False, append=False))[::2]
     firsts, lasts = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
 
     # A k-mer's hash is a polynomial in those of its words, taken from running sums.
-    words = np.fromiter(map(xxh3_64_intdigest, data.lower().split()), np.uint64, len(word_starts))
+    words = word_hashes(data)
     powers, inverses = (
         np.cumprod(np.full(len(words), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
     )
     sums = np.append(np.uint64(0), np.cumsum(words * powers))
-    found = []
-    for k, width in shapes.items():
-        hashes = sums[k:] - sums[:-k]
-        hashes *= inverses[: len(hashes)]
-        picked = minimisers(hashes, width)
-        picked = picked[inside(firsts, lasts - (k + width - 2), len(picked))]
-        picked = _thinned(picked[np.diff(picked, prepend=-1) > 0], hashes, firsts, max(shapes))
-        found.append((picked, np.full(len(picked), k), hashes[picked]))
-
-    at, lengths, hashes = map(np.concatenate, zip(*found))
+    hashes = sums[k:] - sums[:-k]
+    hashes *= inverses[: len(hashes)]
+    at = np.flatnonzero(inside(firsts, lasts - (k - 1), len(hashes)))
     owners = np.searchsorted(firsts, at, side="right") - 1
-    fields = {
-        "word": at - firsts[owners],
-        "words": lengths,
-        "start": word_starts[at] - starts[owners],
-        "length": word_ends[at + lengths - 1] - word_starts[at],
-    }
-    return owners, hashes, fields
-
-
-def _thinned(picked: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, reach: int) -> np.ndarray:
-    """Of one seed that periodic text picks over and over, keep the ends and one per ``reach``."""
-    text = np.searchsorted(firsts, picked, side="right") - 1
-    stretch = 2 * (picked - firsts[text]) // reach
-    repeats = (np.diff(hashes[picked]) == 0) & (np.diff(text) == 0) & (np.diff(stretch) <= 1)
-    keep = np.ones(len(picked), bool)
-    keep[1:-1] = ~(repeats[:-1] & repeats[1:] & (np.diff(stretch)[:-1] == 0))
-    return picked[keep]
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Per document and earlier source, the ``matches``: seeds merged along their diagonals."""
-    place = [*KEY, "word", "start", "length"]
-    sources = seeds.groupBy("seed").agg(F.min(F.struct(*place)).alias("first"))
-    sources = sources.select("first.*", "seed").toDF(*[f"source_{name}" for name in place], "seed")
-    pairs = skew_join(seeds, materialize(sources), ["seed"]).where("source_doc < doc")
-
-    word, end = F.col("word"), F.col("word") + F.col("words")
-    pairs = pairs.withColumn("diagonal", word - F.col("source_word"))
-    match = Match(
-        word=F.min(word),
-        source_word=F.min("source_word"),
-        words=F.max(end) - F.min(word),
-        start=F.min("start"),
-        end=F.max(F.col("start") + F.col("length")),
-        source_start=F.min("source_start"),
-        source_end=F.max(F.col("source_start") + F.col("source_length")),
-    )
-    return (
-        with_run(pairs, [*_SOURCE, "diagonal"], word, end)
-        .groupBy(*KEY, *_SOURCE, "diagonal", "run")
-        .agg(F.array(*match).alias("match"))
-        .groupBy(*KEY, *_SOURCE)
-        .agg(F.collect_list("match").alias("matches"))
+    return owners, hashes[at], {"word": at - firsts[owners]}
+
+
+def _seeds(texts: DataFrame, seed_words: int) -> DataFrame:
+    """Each place of a seed that several documents hold, with the earliest of them as its source.
+
+    A seed ``branches`` unless the same seed stands before all of its ``occurrences``.
+    """
+    seeds = shared_seeds(texts, partial(_sample, seed_words), ["word"])
+    in_order = Window.partitionBy(*KEY).orderBy("word")
+    before = F.when(_follows(), F.lag("seed").over(in_order))
+    seeds = materialize(seeds.withColumn("before", before))
+    branches = (F.count("before") < F.count("*")) | (F.min("before") != F.max("before"))
+    known = seeds.groupBy("seed").agg(
+        F.min("doc").alias("source_doc"),
+        F.max("doc").alias("last"),
+        F.count("*").alias("occurrences"),
+        branches.alias("branches"),
     )
+    known = materialize(known.where("source_doc < last").drop("last"))
+    return materialize(skew_join(seeds.drop("before"), known, ["seed"]))
 
 
-def _chained(pairs: DataFrame, fewest: int, least: int, gap_cost: float) -> DataFrame:
-    """A row per ``chain`` that matches at least the ``fewest`` words worth aligning."""
-
-    def worthwhile(matches: list[list[int]]) -> Iterator[list[Match]]:
-        # Periodic text matches its source at every shift; what is a passage already needs no more.
-        settled = set()
-        for chain in chains(list(map(Match._make, matches)), gap_cost, least):
-            runs = [range(match.word, match.word + match.words) for match in chain]
-            if sum(map(len, runs)) >= fewest and not all(map(settled.issuperset, runs)):
-                settled.update(*(run for run in runs if len(run) >= least))
-                yield chain
-
-    @F.arrow_udf("array<array<array<int>>>")
-    def chain_up(matches: pa.Array) -> pa.Array:
-        found = [list(worthwhile(pair)) for pair in values(matches)]
-        return pa.array(found, pa.list_(pa.list_(pa.list_(pa.int32()))))
-
-    words = Match._fields.index("words")
-    matched = F.aggregate("matches", F.lit(0), lambda total, match: total + match[words])
-    chain = F.explode(chain_up("matches")).alias("chain")
-    return materialize(pairs.where(matched >= fewest).select(*KEY, *_SOURCE, chain))
-
-
-def _aligned(chained: DataFrame, texts: DataFrame, similarity: float, least: int) -> DataFrame:
-    """Fetch the two stretches of text that each chain runs through, and align them."""
-    for side, key in (("", KEY), ("source_", _SOURCE)):
-        start = F.element_at("chain", 1)[Match._fields.index(f"{side}start")]
-        end = F.element_at("chain", -1)[Match._fields.index(f"{side}end")]
-        origin = F.greatest(start - MARGIN_BYTES, F.lit(0))
-        stretch = F.substring(f"{side}text", origin + 1, end + MARGIN_BYTES - origin)
-        # Nothing groups by the key afterwards, which lets Spark split a much-copied source's task.
-        joined = never_broadcast(chained).join(texts.toDF(*key, f"{side}text"), key)
-        chained = joined.withColumns({f"{side}origin": origin, f"{side}text": stretch})
+def _follows() -> Column:
+    """Whether the document has a row for the word before, too."""
+    previous = F.lag("word").over(Window.partitionBy(*KEY).orderBy("word"))
+    return previous.eqNullSafe(F.col("word") - 1)
 
-    def passages_of(row: dict) -> list[tuple]:
-        origins = np.repeat([row["origin"], row["source_origin"]], 2)
-        chain = list(map(Match._make, (row["chain"] - np.pad(origins, (3, 0))).tolist()))
-        found = align(row["text"].lower(), row["source_text"].lower(), chain, similarity, least)
-        return [tuple((passage + np.pad(origins, (0, 2))).tolist()) for passage in found]
 
-    fields = ",".join(f"{name}:int" for name in Passage._fields)
-    kind = pa.list_(pa.struct(dict.fromkeys(Passage._fields, pa.int32())))
+def _asking(seeds: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
+    """The seeds outside all passages, less those that have the sources of the one before them."""
+    word = F.col("word")
+    covered = found.groupBy(*KEY).agg(F.collect_set(F.array("word", "end_word")).alias("covered"))
+    is_covered = F.exists("covered", lambda run: (run[0] <= word) & (word + seed_words <= run[1]))
+    left = seeds.join(never_broadcast(covered), KEY, "left").where(~is_covered.eqNullSafe(True))
+    left = left.withColumn("follows", _follows()).where("branches or not follows")
+    return left.select(*KEY, "seed", "word", "occurrences")
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
-    def align_chains(rows: pa.Array) -> pa.Array:
-        return pa.array(list(map(passages_of, values(rows))), kind)
 
-    found = align_chains(F.struct("chain", "text", "origin", "source_text", "source_origin"))
-    return chained.select(*KEY, F.col("source_doc").alias("source_id"), F.inline_outer(found))
+def _aligned(pairs: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame:
+    """The passages of each document and source, which run from ``word`` up to ``end_word``."""
+    for side, key in (("source_", _SOURCE), ("", KEY)):
+        # Nothing groups by the key afterwards, which lets Spark split a much-copied source's task.
+        pairs = never_broadcast(pairs).join(texts.toDF(*key, f"{side}text"), key)
+
+    names = [*Passage._fields, "word", "end_word"]
+    fields = ",".join(f"{name}:int" for name in names)
+    kind = pa.list_(pa.struct(dict.fromkeys(names, pa.int32())))
+
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def align_texts(own: pa.Array, sources: pa.Array) -> pa.Array:
+        return pa.array(list(map(list, map(compare, values(own), values(sources)))), kind)
+
+    found = pairs.select(*KEY, *_SOURCE, F.inline_outer(align_texts("text", "source_text")))
+    return materialize(found.where("words is not null"))
+
+
+def _passages(
+    seed_words: int, least: int, similarity: float, gap_cost: float, text: bytes, source: bytes
+) -> Iterator[tuple]:
+    text, source, bounds = text.lower(), source.lower(), word_bounds(text)
+    if len(bounds) < least:
+        return
+    if text == source:
+        whole = bounds[0][0], bounds[-1][1]
+        yield *Passage(*whole, *whole, len(bounds), 0), 0, len(bounds)
+        return
+    # Periodic text matches its source at every shift; what is a passage already needs no more.
+    settled = []
+
+    def is_settled(start: int, end: int) -> bool:
+        return any(passage.start <= start and end <= passage.end for passage in settled)
+
+    matches = maximal_matches(text, source, seed_words, similarity, least)
+    for chain in chains(matches, gap_cost, least):
+        if all(is_settled(match.start, match.end) for match in chain):
+            continue
+        for passage in align(text, source, chain, similarity, least):
+            if not is_settled(passage.start, passage.end):
+                settled.append(passage)
+                yield *passage, *(bisect_left(bounds, (at,)) for at in passage[:2])

@@ -117,3 +117,30 @@ def test_short_passages_near_the_threshold_are_found(spark):
     assert len(cut) == len(edited)
     for doc_id, text in cut.items():
         assert text.startswith(prose(1000 + doc_id, 25)) and text.endswith(prose(2000 + doc_id, 25))
+
+
+@pytest.mark.parametrize("padding", [0, 40])
+def test_an_edited_passage_whose_parts_all_came_earlier(spark, padding):
+    words = prose(1, 50).split()
+    rows = [
+        *((at, f"{' '.join(words[at : at + 12])} {prose(100 + at, padding)}") for at in range(39)),
+        (50, " ".join(words)),
+        (51, " ".join([*words[:25], "other", *words[26:]])),
+    ]
+    found = results(remove_repeated_passages(documents(spark, rows)), "text", "passages")
+    cut = [(doc_id, text, p["source_id"]) for doc_id, text, listed in found for p in listed]
+    assert cut == [(51, "", 50)]
+
+
+def test_a_source_is_reached_behind_many_that_fall_just_short(spark, monkeypatch):
+    monkeypatch.setattr("tallyard.llm.candidates.BLOCK_PLACES", 16)
+    words = prose(1, 50).split()
+    parts = [" ".join(words[:36]), " ".join(words[14:])]
+    rows = [
+        *((at, f"{parts[at % 2]} {prose(100 + at, 20)}") for at in range(30)),
+        (50, " ".join(words)),
+        (51, " ".join([*words[:25], "other", *words[26:]])),
+    ]
+    found = results(remove_repeated_passages(documents(spark, rows)), "text", "passages")
+    cut = [(doc_id, text, p["source_id"]) for doc_id, text, listed in found for p in listed]
+    assert cut == [(51, "", 50)]
