@@ -6,7 +6,7 @@ counts only if it fills the slots consistently. Everything here is built from Sp
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import KEY, keyed_texts, numbers, run_steps, with_findings
@@ -70,7 +70,7 @@ def find_contamination(
     min_tokens: int = 13,
     min_consistency: float = 0.8,
 ) -> DataFrame:
-    """Add ``contaminated`` and the ``leaks``: (item_id, tokens, coverage, changed_slots), by item.
+    """Add ``contaminated`` and the ``leaks``: (item_id, tokens, coverage, changed_slots, family).
 
     ``benchmark`` has ``item_id`` and ``text``. An item leaks if windows of ``window`` tokens that
     it shares with the document cover ``min_tokens`` of its tokens, or all of a shorter item. An
@@ -82,14 +82,16 @@ def find_contamination(
     same one, and two names not by one. ``min_consistency`` is the share of replacements that must
     keep to this, and ``changed_slots`` counts the values that differ.
 
-    Items that differ only in their values are one, under the smallest id. Null and empty texts
-    match nothing, nor do items of fewer than ``min_literals`` tokens.
+    Items that differ only in their values form a ``family``, whose ids each leak lists. Of a
+    family, the items quoted with their own values leak, or else the one with the most tokens found
+    and the smallest id. Null and empty texts match nothing, nor do items of fewer than
+    ``min_literals`` tokens.
     """
 
     def find() -> DataFrame:
         index = _index(benchmark, window, min_literals)
         hits = _hits(keyed_texts(documents), index)
-        return _leaks(hits, min_literals, min_tokens, min_consistency)
+        return _listed(_leaks(hits, min_literals, min_tokens, min_consistency), index)
 
     return with_findings(
         documents,
@@ -130,10 +132,9 @@ def _index(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
         literals = F.filter(F.slice(template, start, length), lambda word: ~_is_slot(word))
         return F.size(literals) < min_literals
 
-    needed_values = F.when(F.exists(starts, is_weak), tokens)
-    families = items.groupBy("template", "size", "length", equalities, needed_values)
-    items = families.agg(F.min(F.struct("item_id", "tokens")).alias("first"))
-    windows = items.select("template", "size", "length", "first.*", F.explode(starts).alias("at"))
+    family, wording = F.xxhash64(template, equalities), F.xxhash64(tokens)
+    items = items.distinct().withColumns({"family": family, "wording": wording})
+    windows = items.withColumn("at", F.explode(starts))
     kinds, values = F.slice(template, at, length), F.slice(tokens, at, length)
     # A copy in lower or upper case shows no names, so it has the template of the lowered tokens.
     hashes = F.array_distinct(F.array(F.xxhash64(kinds), F.xxhash64(template_of(values))))
@@ -182,7 +183,8 @@ def _leaks(
     counts_alone = ~F.col("weak") | (F.col("found") == F.col("values"))
     ways = F.when(counts_alone, F.lit([False, True])).otherwise(F.lit([False]))
     hits = hits.withColumn("alone", F.explode(ways))
-    aligned = hits.groupBy(*KEY, "item_id", "size", "alone", F.col("position") - F.col("at")).agg(
+    item = [*KEY, "item_id", "family", "wording", "size"]
+    aligned = hits.groupBy(*item, "alone", F.col("position") - F.col("at")).agg(
         gathered(slots).alias("slots"),
         gathered(covered).alias("covered"),
         F.size(gathered(F.array_compact(literals))).alias("literals"),
@@ -195,10 +197,26 @@ def _leaks(
     consistent = aligned.where(F.least(replaced, replacing) >= min_consistency * F.size("slots"))
 
     changed = F.size(F.filter("slots", lambda slot: slot["values"] != slot["found"]))
-    items = consistent.groupBy(*KEY, "item_id", "size").agg(
-        F.size(gathered(F.col("covered"))).alias("tokens"), F.max(changed).alias("changed_slots")
+    items = consistent.groupBy(*item).agg(
+        F.size(gathered(F.col("covered"))).alias("tokens"),
+        F.size(gathered(F.when(changed == 0, F.col("covered")))).alias("unchanged"),
+        F.max(changed).alias("changed_slots"),
     )
-    leaked = items.where(F.col("tokens") >= F.least(F.lit(min_tokens), "size"))
+    return items.where(F.col("tokens") >= F.least(F.lit(min_tokens), "size"))
+
+
+def _listed(leaked: DataFrame, index: DataFrame) -> DataFrame:
+    """Per document, the ``leaks`` that stand for each family found in it."""
+    quoted = F.col("unchanged") == F.col("tokens")
+    order = F.desc("quoted"), F.desc("tokens"), "item_id", "changed_slots"
+    place = F.row_number().over(Window.partitionBy(*KEY, "family").orderBy(*order))
+    chosen = leaked.withColumn("quoted", quoted).withColumn("place", place)
+    chosen = chosen.where("quoted or place = 1")
+
+    # In a struct, since a null id would not be collected.
+    ids = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"]
+    chosen = chosen.join(materialize(index.groupBy("family").agg(ids.alias("ids"))), "family")
     coverage = (F.col("tokens") / F.col("size")).alias("coverage")
-    leak = F.struct("item_id", "tokens", coverage, "changed_slots")
-    return leaked.groupBy(*KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    changed = F.when(quoted, 0).otherwise(F.col("changed_slots")).alias("changed_slots")
+    leak = F.struct("item_id", "tokens", coverage, changed, F.col("ids").alias("family"))
+    return chosen.groupBy(*KEY).agg(F.sort_array(F.collect_set(leak)).alias("leaks"))

@@ -94,3 +94,19 @@ def test_a_short_question_full_of_values_is_caught_with_other_ones(spark):
         doc_id: [(leak["item_id"], leak["tokens"], leak["changed_slots"]) for leak in leaks]
         for doc_id, leaks in found
     } == dict(enumerate(cases.values()))
+
+
+def test_every_item_of_one_template_is_found_under_its_own_id(spark):
+    second = QUESTION.format("Kim", "Joe", 8, "km", "Kim", 2)
+    cases = {
+        second: [(2, 0, [1, 2])],
+        second.upper(): [(2, 0, [1, 2])],
+        second.lower(): [(2, 0, [1, 2])],
+        f"{ORIGINAL} {second}": [(1, 0, [1, 2]), (2, 0, [1, 2])],
+        QUESTION.format("Eva", "Max", 9, "feet", "Eva", 7): [(1, 5, [1, 2])],
+    }
+    items = literal_table(spark, ITEMS, [(1, ORIGINAL), (2, second)])
+    found = dict(results(find_contamination(documents(spark, enumerate(cases)), items), "leaks"))
+    for doc_id, expected in enumerate(cases.values()):
+        assert [leak["item_id"] for leak in found[doc_id]] == [item for item, *_ in expected]
+        assert [(x["item_id"], x["changed_slots"], x["family"]) for x in found[doc_id]] == expected
