@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -21,3 +22,19 @@ def portions(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterat
             portion, size = [], 0
     if portion:
         yield portion
+
+
+def packed(records: np.ndarray, name: str, targets: np.ndarray) -> pa.RecordBatch:
+    """One row per target number, with its ``records`` as bytes that Spark need not decode."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    targets = targets[order]
+    starts = np.flatnonzero(np.diff(targets, prepend=-1))
+    offsets = pa.array(np.append(starts, len(order)) * records.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(records.take(order).view(np.uint8))]
+    contents = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch([pa.array(targets[starts], pa.int32()), contents], [name, "records"])
+
+
+def unpacked(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
+    """The records of all the rows that ``packed`` made."""
+    return np.frombuffer(bytearray().join(row.as_buffer() for row in parcels["records"]), layout)

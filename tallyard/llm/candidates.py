@@ -3,169 +3,310 @@
 An edit spoils at most two pairs of neighbouring words, so a passage keeps a known share of them.
 Counting them around a seed rules out most sources of a common phrase without aligning them. See
 Jokinen and Ukkonen, "Two algorithms for approximate string matching in static texts" (1991).
+Bounds on equal words and edits then rule out those of a phrase that is nearly a passage by itself.
 """
 
-from collections.abc import Iterator
-from itertools import batched, pairwise
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from tallyard.llm.batches import packed, portions, unpacked
 from tallyard.llm.corpus import KEY
-from tallyard.operators.skew import never_broadcast
+from tallyard.llm.occurrences import TEXT_BYTES_AT_ONCE, in_parts
+from tallyard.operators.ranking import top_n
+from tallyard.operators.skew import never_broadcast, shuffle_partitions
+from tallyard.sources.scratch import materialize, materialize_measured
 
-# The places of a frequent seed are dealt into blocks of about this size, which meet two at a time.
-BLOCK_PLACES = 8192
+# A frequent seed's askers and sources go into blocks of about this size, which meet in tiles.
+BLOCK_PLACES = 2**15
 
-_SOURCES_AT_ONCE = 256
-_ASKERS_AT_ONCE = 32
+_PLACES_PER_BUCKET = 2**15
+_SOURCES_AT_ONCE = 512
+_ASKERS_AT_ONCE = 64
 _PLACES_AT_ONCE = 512
-_ROWS_PER_BATCH = 8192
-_CODES_PER_SIDE = 2**15 - 1
-_PLACES = "seed bigint, doc bigint, version bigint, blocks bigint, asks boolean, context binary"
-_PAIRS = "doc bigint, version bigint, source_doc bigint, source_version bigint, more boolean"
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+_PAIRS_AT_ONCE = 4096
+_PAIRS_PER_ROUND = 2**17
+_CODES_PER_SIDE = 2**15
+_FREE_REPEATS = 3
+_PLACE = {"seed": "i8", "tile": "i8", "asks": "?", "offers": "?"}
+_PAIRS = "doc bigint, version int, seed bigint, source_doc bigint, source_version int"
 
 
 def candidate_sources(
-    places: DataFrame, texts: DataFrame, passage_words: int, similarity: float, limit: int
+    askers: DataFrame,
+    sources: DataFrame,
+    codes: DataFrame,
+    passage_words: int,
+    similarity: float,
+    limit: int,
 ) -> DataFrame:
-    """Documents with their possible sources, and whether ``more`` may wait behind those.
+    """Per document and seed, the ``limit`` earliest possible sources, and if ``more`` may wait.
 
-    ``places`` has a document's key, a ``seed`` with its ``occurrences`` in the corpus, its ``word``
-    and whether it ``asks`` for sources. One that asks gets the ``limit`` earliest of each block.
-    Twice ``passage_words`` are compared on each side of the seed.
+    ``askers`` and ``sources`` are places: a document's key, a ``seed`` and its ``word``. They meet
+    if they agree on ``kind``, of which the seed has about ``peers`` sources. ``codes`` has two
+    bytes for each word of a document. Twice ``passage_words`` are compared on each side of a seed.
     """
-    reach = 2 * passage_words
-
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        table = np.zeros((2**16, _SOURCES_AT_ONCE), np.uint8)
-        for batch in batches:
-            fields = batch["places"].flatten().flatten()
-            doc, version, block, asks, context = (f.to_numpy(zero_copy_only=False) for f in fields)
-            codes = np.frombuffer(b"".join(context), np.uint16).reshape(-1, 2 * reach)
-            keys = list(zip(doc.tolist(), version.tolist()))
-            offsets = batch["places"].offsets.to_numpy()
-            for tile, bounds in zip(batch["tile"].to_pylist(), pairwise(offsets - offsets[0])):
-                rows = np.array(sorted(range(*bounds), key=keys.__getitem__))
-                for one, other in {tuple(tile), tuple(tile[::-1])}:
-                    sides = rows[asks[rows] & (block[rows] == one)], rows[block[rows] == other]
-                    found = _earliest(*sides, doc, codes, table, passage_words, similarity, limit)
-                    yield from ((*keys[asker], *keys[held], more) for asker, held, more in found)
-
-    tiles = (
-        _with_context(places, texts, reach)
-        .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.sort_array(F.array("block", "other")))
-        .repartition("seed", "tile")
-        .groupBy("seed", "tile")
-        .agg(F.collect_list(F.struct(*KEY, "block", "asks", "context")).alias("places"))
+    reach, tasks = 2 * passage_words, shuffle_partitions(codes.sparkSession)
+    layout = [("doc", "i8"), ("version", "i4"), ("context", "u2", 2 * reach), *_PLACE.items()]
+    layout = np.dtype(layout, align=True)
+
+    listed = F.collect_list(F.struct("word", *_PLACE)).alias("places")
+    wanted = _tiled(askers, sources).groupBy(*KEY).agg(listed)
+    long_enough = codes.where(F.length("codes") >= 2 * math.ceil(similarity * passage_words))
+    wanted, sizes = materialize_measured(
+        never_broadcast(wanted).join(long_enough, KEY),
+        places=F.coalesce(F.sum(F.size("places")), F.lit(1)),
+        codes=F.coalesce(F.sum(F.length("codes")), F.lit(0)),
+    )
+
+    def pair_up(parcels: pa.Table) -> pa.Table:
+        return _earliest(unpacked(parcels, layout), passage_words, similarity, limit)
+
+    def pairs(part: int, parts: int) -> DataFrame:
+        buckets = tasks * math.ceil(sizes["places"] / parts / tasks / _PLACES_PER_BUCKET)
+        send = partial(_with_context, layout, buckets, part, parts)
+        parcels = wanted.mapInArrow(send, "bucket int, records binary")
+        grouped = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        return grouped.applyInArrow(pair_up, _PAIRS)
+
+    # The contexts on disk at one time take no more room than the texts, at six bytes a word.
+    room = max(3 * sizes["codes"], TEXT_BYTES_AT_ONCE)
+    found = in_parts(pairs, math.ceil(sizes["places"] * layout.itemsize / room))
+    found = top_n(found, [*KEY, "seed"], ["source_doc", "source_version"], limit)
+    return found.withColumn("more", F.col("place") == limit).drop("place")
+
+
+def _tiled(askers: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each place in every ``tile`` where it ``asks`` for sources or ``offers`` itself as one."""
+    blocks, draw = F.ceil(F.col("peers") / BLOCK_PLACES), F.xxhash64("doc")
+    block = ["seed", "kind", "block"]
+    askers = askers.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    demand = askers.groupBy(*block).agg(
+        F.max("doc").alias("latest"), F.ceil(F.count("*") / BLOCK_PLACES).alias("turns")
+    )
+    each_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
+    demand = materialize(demand.withColumn("turn", each_turn))
+    askers = askers.join(demand, block).where(F.col("turn") == F.pmod(draw, "turns"))
+    sources = sources.withColumn("block", F.pmod(draw, F.greatest(blocks, F.lit(1))))
+    sources = sources.join(demand, block).where("doc < latest")
+    place = [*KEY, "word", "seed", F.xxhash64(*block, "turn").alias("tile")]
+    return (
+        askers.select(*place, F.lit(True).alias("asks"))
+        .union(sources.select(*place, F.lit(False)))
+        .repartition(*KEY)
+        .groupBy(*KEY, "word", "seed", "tile")
+        .agg(F.bool_or("asks").alias("asks"), F.bool_or(~F.col("asks")).alias("offers"))
     )
-    pairs = tiles.mapInArrow(lambda batches: _batches(pair_up(batches), _PAIRS), _PAIRS)
-    versions = {name: F.col(name).cast("int") for name in ("version", "source_version")}
-    grouped = pairs.withColumns(versions).groupBy(*KEY, "source_doc", "source_version")
-    return grouped.agg(F.bool_or("more").alias("more"))
-
-
-def _batches(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
-    names = [field.split()[0] for field in schema.split(",")]
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(map(pa.array, zip(*some))), names)
-
-
-def _with_context(places: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Give each place its ``context``: a code for each word pair in ``reach``, 0 off the text."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for *key, wanted, text in (row for batch in batches for row in zip(*batch.columns)):
-            key, words = [part.as_py() for part in key], word_hashes(text.as_py())
-            codes = np.zeros(len(words) + 2 * reach, np.uint16)
-            codes[reach : -reach - 1] = (words[:-1] ^ words[1:] >> 1) % _CODES_PER_SIDE + 1
-            # A pair counts only on its own side of the seed.
-            left, right = codes.tobytes(), np.where(codes, codes + _CODES_PER_SIDE, 0).tobytes()
-            # In periodic text most places look alike, and one can stand for them all.
-            distinct = {}
-            for seed, word, blocks, asks in wanted.values.to_numpy().reshape(-1, 4).tolist():
-                start, middle, end = 2 * word, 2 * (word + reach), 2 * (word + 2 * reach)
-                place = seed, blocks, left[start:middle] + right[middle:end]
-                distinct[place] = distinct.get(place) or bool(asks)
-            for (seed, blocks, context), asks in distinct.items():
-                yield seed, *key, blocks, asks, context
-
-    blocks = F.ceil(F.col("occurrences") / BLOCK_PLACES)
-    place = F.array("seed", "word", blocks, F.col("asks").cast("bigint"))
-    wanted = F.flatten(F.collect_list(place)).alias("wanted")
-    rows = never_broadcast(places.repartition(*KEY).groupBy(*KEY).agg(wanted)).join(texts, KEY)
-    return rows.mapInArrow(lambda batches: _batches(_numbered(read(batches)), _PLACES), _PLACES)
-
-
-def _numbered(places: Iterator[tuple]) -> Iterator[tuple]:
-    """Recode the repeats of a pair, counting from the seed, so that one cannot match several."""
-    for some in batched(places, _PLACES_AT_ONCE):
-        codes = np.frombuffer(bytearray().join(place[-1] for place in some), np.uint16)
-        left, right = np.split(codes.reshape(len(some), -1), 2, axis=1)
-        for lowest, side in ((1, left[:, ::-1]), (1 + _CODES_PER_SIDE, right)):
-            order = np.argsort(side, kind="stable")
-            in_order, at = np.take_along_axis(side, order, 1), np.arange(side.shape[1])
-            repeat = at - np.maximum.accumulate(at * (np.diff(in_order, prepend=0) != 0), axis=1)
-            recoded = (repeat + in_order - lowest) % _CODES_PER_SIDE + lowest
-            np.put_along_axis(side, order, np.where(in_order, recoded, 0), 1)
-        for place, context in zip(some, codes.reshape(len(some), -1)):
-            yield *place[:-1], context.tobytes()
-
-
-def _earliest(
+
+
+def _with_context(
+    layout: np.dtype, buckets: int, part: int, parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One part of the places by bucket, each with the codes of the words around it, 0 for none."""
+    (width,) = layout["context"].shape
+    for batch in filter(len, batches):
+        texts = batch["codes"].to_pylist()
+        codes = np.frombuffer(bytes(width).join([b"", *texts, b""]), np.uint16)
+        starts = np.cumsum([0, *(len(text) + width for text in texts)]) // 2
+        listed = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        fields = {name: listed[name].to_numpy(zero_copy_only=False) for name in listed.column_names}
+        owners = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+        due = np.flatnonzero(fields["tile"] // buckets % parts == part)
+        due = due[np.argsort(fields["tile"][due] % buckets, kind="stable")]
+        for some in _slices(due, _PAIRS_AT_ONCE):
+            places = np.zeros(len(some), layout)
+            for name in KEY:
+                places[name] = batch[name].to_numpy()[owners[some]]
+            for name in _PLACE:
+                places[name] = fields[name][some]
+            firsts = starts[owners[some]] + fields["word"][some]
+            places["context"] = sliding_window_view(codes, width)[firsts]
+            yield packed(places, "bucket", places["tile"] % buckets)
+
+
+def _slices(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _first_alike(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the first of the neighbouring rows that equal it in all ``columns``."""
+    opens = np.any([np.diff(column, prepend=column[:1]) != 0 for column in columns], axis=0)
+    return np.maximum.accumulate(np.arange(len(opens)) * opens)
+
+
+def _earliest(places: np.ndarray, passage_words: int, similarity: float, limit: int) -> pa.Table:
+    """The first ``limit`` possible sources of each document in each tile."""
+    places = places.take(np.lexsort([places[name] for name in ("version", "doc", "tile")]))
+    owner = _first_alike(places["tile"], places["doc"], places["version"])
+    taken, found = np.zeros(len(places), int), [np.zeros((2, 0), int)]
+    least_hits = int((2 * similarity - 1) * passage_words) - 1
+    sifted = _sharing_pairs(places, least_hits, lambda askers: taken[owner[askers]] < limit)
+    for some in portions(sifted, lambda pairs: pairs.shape[1], _PAIRS_PER_ROUND):
+        pairs = np.concatenate(some, axis=1)
+        pairs = pairs[:, np.argsort(owner[pairs[0]] * len(places) + pairs[1], kind="stable")]
+        depth = limit
+        # Among near copies the first few pairs are enough, and the others are never looked at.
+        while pairs.size:
+            is_due = np.arange(pairs.shape[1]) - _first_alike(owner[pairs[0]]) < depth
+            due = pairs[:, is_due]
+            due = due[:2, _may_align(places["context"], *due, passage_words, similarity)]
+            owners = owner[due[0]]
+            rank = taken[owners] + np.arange(len(owners)) - _first_alike(owners)
+            found.append(due[:, rank < limit])
+            np.add.at(taken, owners, 1)
+            pairs, depth = pairs[:, ~is_due & (taken[owner[pairs[0]]] < limit)], 16 * depth
+    asker, source = np.concatenate(found, axis=1)
+    columns = {name: places[name][asker] for name in (*KEY, "seed")}
+    return pa.table(columns | {f"source_{name}": places[name][source] for name in KEY})
+
+
+def _sharing_pairs(places: np.ndarray, least: int, is_waiting: Callable) -> Iterator[np.ndarray]:
+    """Askers, earlier sources of their tile, and the ``least`` or more word pairs that they share.
+
+    ``places`` are ordered by tile and document, and so are the sources from one array to the next.
+    """
+    askers, sources = np.flatnonzero(places["asks"]), np.flatnonzero(places["offers"])
+    low = np.searchsorted(sources, _first_alike(places["tile"])[askers])
+    high = np.searchsorted(sources, _first_alike(places["tile"], places["doc"])[askers])
+    askers, low, high = (column[low < high] for column in (askers, low, high))
+    codes = np.concatenate(list(map(_pair_codes, _slices(places["context"], _PLACES_AT_ONCE))))
+    # Each code has a row, with a bit for every source that holds it.
+    table = np.zeros((2 * _CODES_PER_SIDE, _SOURCES_AT_ONCE // 8), np.uint8)
+    cells = table.reshape(-1)
+    for first in range(0, len(sources), _SOURCES_AT_ONCE):
+        some = sources[first : first + _SOURCES_AT_ONCE]
+        waiting = np.arange(high.searchsorted(first, "right"), low.searchsorted(first + len(some)))
+        waiting = waiting[is_waiting(askers[waiting])]
+        if not len(waiting):
+            continue
+        marks = codes[some].astype(np.intp) * table.shape[1] + np.arange(len(some))[:, None] // 8
+        for bit in range(8):
+            cells[marks[bit::8].ravel()] |= 1 << bit
+        table[0] = 0
+        for turn in _slices(waiting, _ASKERS_AT_ONCE):
+            counts = _bit_sums(table.take(codes[askers[turn]].T, axis=0))
+            at = np.flatnonzero(counts >= max(least, 0))
+            asker, source = turn[at // _SOURCES_AT_ONCE], first + at % _SOURCES_AT_ONCE
+            fits = (low[asker] <= source) & (source < high[asker])
+            yield np.stack([askers[asker[fits]], sources[source[fits]], counts[at[fits]]])
+        cells[marks] = 0
+
+
+def _pair_codes(contexts: np.ndarray) -> np.ndarray:
+    """A code for each word and the next, which counts only on its own side of the seed."""
+    words = contexts.astype(np.uint32)
+    codes = np.zeros_like(words)
+    mixed = (words[:, :-1] << 16 | words[:, 1:]) * np.uint32(0x9E3779B1)
+    codes[:, :-1] = np.maximum(mixed >> 17, 1) * (np.minimum(words[:, :-1], words[:, 1:]) > 0)
+    left, right = np.split(codes, 2, axis=1)
+    for side in (left, right):
+        # All but the first few repeats of a pair are recoded, so that one cannot match them all.
+        side.sort()
+        later, earlier = side[:, _FREE_REPEATS:], side[:, :-_FREE_REPEATS]
+        rows = np.flatnonzero(((later == earlier) & (later > 0)).any(axis=1))
+        some, at = side[rows], np.arange(side.shape[1], dtype=np.uint32)
+        opens = np.diff(some, prepend=np.uint32(0)) != 0
+        repeat = at - np.maximum.accumulate(at * opens, axis=1)
+        recoded = (some + repeat * (repeat >= _FREE_REPEATS)) & _CODES_PER_SIDE - 1
+        side[rows] = np.maximum(recoded, 1) * (some > 0)
+    right += (right > 0) * np.uint32(_CODES_PER_SIDE)
+    return codes.astype(np.uint16)
+
+
+def _bit_sums(rows: np.ndarray) -> np.ndarray:
+    """For each bit of a row, how many rows have it set. The sums stay binary digits to the end."""
+    digits, kind = [rows.reshape(len(rows), -1).view(np.uint64)], np.min_scalar_type(len(rows))
+    while len(digits[0]) > 1:
+        half, rest = len(digits[0]) // 2, (len(digits[0]) + 1) // 2
+        top = np.zeros_like(digits[0][:rest])
+        carry = top[:half]
+        for place, digit in enumerate(digits):
+            one, other = digit[:half], digit[rest:]
+            both = one & other
+            one ^= other
+            if place:
+                np.bitwise_and(one, carry, out=other)
+                one ^= carry
+                both |= other
+            carry[:] = both
+        digits = [*(digit[:rest] for digit in digits), top]
+    sums = np.zeros(64 * digits[0].size, kind)
+    for digit in reversed(digits):
+        sums += sums + np.unpackbits(digit.view(np.uint8), bitorder="little")
+    return sums
+
+
+def _may_align(
+    contexts: np.ndarray,
     askers: np.ndarray,
     sources: np.ndarray,
-    doc: np.ndarray,
-    codes: np.ndarray,
-    table: np.ndarray,
+    hits: np.ndarray,
     passage_words: int,
     similarity: float,
-    limit: int,
-) -> Iterator[tuple[int, int, bool]]:
-    """Each asker's first ``limit`` possible sources, and whether one is the last that is allowed.
+) -> np.ndarray:
+    """Whether a passage can cross the middle of two contexts that share ``hits`` word pairs."""
+    reach, possible = contexts.shape[1] // 2, np.zeros(len(hits), bool)
+    allowance = np.arange(2 * reach + 1) * (1 - similarity) + 1e-9
+    # The equal words that it takes to make up for 0, 1, 2, ... edits.
+    needed = np.searchsorted(allowance, np.arange(2 * reach + 1) * similarity)
+    needed = np.maximum(needed, math.ceil(similarity * passage_words))
+    needed = needed.astype(np.min_scalar_type(2 * reach + 1))[:, None]
+    edits_per_hit = (1 - similarity) / max(2 * similarity - 1, 1e-9)
+    # Pairs that can afford about as many edits are worked through together.
+    affordable = np.minimum((((hits + 1) * edits_per_hit + 1e-6).astype(int) + 3) // 4 * 4, reach)
+    alike = (np.flatnonzero(affordable == most) for most in np.unique(affordable))
+    for some in (some for pairs in alike for some in _slices(pairs, _PAIRS_AT_ONCE)):
+        most = int(affordable[some[0]])
+        own, other = contexts[askers[some]], contexts[sources[some]]
+        left, leaves_left = _most_equal(own[:, reach - 1 :: -1], other[:, reach - 1 :: -1], most)
+        right, leaves_right = _most_equal(own[:, reach:], other[:, reach:], most)
+        fits = leaves_left | leaves_right
+        for edits, equal in enumerate(left):
+            fits |= (equal + right >= needed[edits : edits + most + 1]).any(axis=0)
+        possible[some] = fits
+    return possible
 
-    Both are rows of ``doc`` and ``codes``, in the order of their documents. ``table`` is zeroed
-    working space, in which a column marks the codes of one source.
+
+def _most_equal(own: np.ndarray, other: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """For 0 to ``most`` edits, a bound on the equal words in aligning the starts of two rows.
+
+    Also tells whether the alignment can leave the rows at their end. The tables of edit distances
+    and of common subsequences are filled for all rows at once, one antidiagonal after the other.
     """
-    share = 2 * similarity - 1
-    taken = np.zeros(len(askers), int)
-    for first in range(0, len(sources), _SOURCES_AT_ONCE):
-        some = sources[first : first + _SOURCES_AT_ONCE]
-        waiting = np.flatnonzero((taken < limit) & (doc[askers] > doc[some[0]]))
-        if not len(waiting):
-            return
-        marks = codes[some], np.arange(len(some))[:, None]
-        table[marks] = codes[some] > 0
-        for start in range(0, len(waiting), _ASKERS_AT_ONCE):
-            turn = waiting[start : start + _ASKERS_AT_ONCE]
-            hits = table[codes[askers[turn]], : len(some)]
-            counts = hits.sum(axis=1, dtype=np.min_scalar_type(codes.shape[1]))
-            enough = counts >= int(share * passage_words) - 1
-            asker, source = np.nonzero(enough & (doc[askers[turn], None] > doc[some]))
-            if len(asker):
-                dense = _has_dense_stretch(hits[asker, :, source], passage_words, share)
-                asker, source = turn[asker[dense]], some[source[dense]]
-                rank = taken[asker] + np.arange(len(asker)) - np.searchsorted(asker, asker) + 1
-                np.add.at(taken, asker, 1)
-                columns = askers[asker], source, rank == limit
-                yield from zip(*(column[rank <= limit].tolist() for column in columns))
-        table[marks] = 0
-
-
-def _has_dense_stretch(hits: np.ndarray, words: int, share: float) -> np.ndarray:
-    """Per row, whether n >= ``words`` words through its middle hit ``share`` * n - 1 pairs."""
-    middle = hits.shape[1] // 2
-    sums = np.zeros((len(hits), 2 * middle + 1))
-    np.cumsum(hits - share, axis=1, out=sums[:, 1:])
-    lowest = np.minimum.accumulate(sums[:, : middle + 1], axis=1)
-    latest_starts = np.minimum(np.arange(middle, 2 * middle + 1) - words + 1, middle)
-    return (sums[:, middle:] - lowest[:, latest_starts]).max(axis=1) >= share - 1 - 1e-9
+    count, reach = own.shape
+    kind, middle = np.min_scalar_type(2 * reach + 2), most + 1
+    # Off the text the two rows always differ, and their equal starts need no table.
+    own, other = (np.concatenate([rows, np.zeros_like(rows)], axis=1) for rows in (own, other))
+    other = np.maximum(other, 1, out=other)
+    each, start = np.arange(count), (own == other).argmin(axis=1)
+    rests = (sliding_window_view(rows, reach, axis=1)[each, start] for rows in (own, other))
+    own, other = (rest.T.copy() for rest in rests)
+    edits = np.repeat(np.abs(np.arange(-middle, middle + 1)).astype(kind)[:, None], count, axis=1)
+    equal = np.zeros_like(edits)
+    fewest, longest = [np.zeros(count, kind)] * 2, [np.zeros(count, kind)] * 2
+    for step in range(2, 2 * reach + 1 if most else 0):
+        width = min(most, step - 2, 2 * reach - step)
+        width -= (width - step) % 2
+        words = slice((step - width) // 2 - 1, (step + width) // 2)
+        same = (own[words][::-1] == other[words]).view(np.uint8)
+        low, high = middle - width, middle + width + 1
+        below, here, above = (slice(low + shift, high + shift, 2) for shift in (-1, 0, 1))
+        gap = np.minimum(edits[below], edits[above])
+        gap += 1
+        np.minimum(edits[here] + (same ^ 1), gap, out=edits[here])
+        np.maximum(equal[here] + same, np.maximum(equal[below], equal[above]), out=equal[here])
+        fewest.append(edits[here].min(axis=0))
+        longest.append(equal[here].max(axis=0))
+        if fewest[-1].min() > most and fewest[-2].min() > most:
+            break
+    fewest, longest = np.stack(fewest), np.stack(longest)
+    bounds = [(longest * (fewest <= n).view(np.uint8)).max(axis=0) for n in range(most + 1)]
+    end = 2 * (reach - start)
+    leaves = (end < len(fewest)) & (fewest[end % len(fewest), each] <= most)
+    return np.stack(bounds) + start.astype(kind), leaves

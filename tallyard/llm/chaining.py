@@ -5,11 +5,11 @@ Chaining follows Abouelhoda and Ohlebusch, "Chaining algorithms for multiple gen
 """
 
 import math
-import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
-from itertools import islice, pairwise, product
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import count, islice, pairwise, product, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,8 @@ import numpy as np
 _PATIENCE = 4
 # A gap of more edits than this, in which most words differ, is other text between two passages.
 _REWORDING = 8
-_WORD = re.compile(rb"\S+")
+# Most extensions give up within this many words, and periodic text asks for the same ones again.
+_NEARBY = 16
 
 
 class Match(NamedTuple):
@@ -42,6 +43,27 @@ class Passage(NamedTuple):
     edits: int
 
 
+class Extension(NamedTuple):
+    """The words that an alignment takes from a margin and from the source's, and its own size."""
+
+    taken: int
+    source_taken: int
+    words: int
+    edits: int
+
+
+class SplitText:
+    """A text with its ``words``, and the bytes at which each ``starts`` and ``ends``."""
+
+    def __init__(self, text: bytes):
+        self.text, self.words = text, tuple(text.split())
+        self.starts, self.ends = (bounds.tolist() for bounds in word_bounds(text))
+
+    def margins(self, start: int, end: int, reach: int) -> tuple[tuple, tuple]:
+        """The words before and after a range of words, nearest first."""
+        return self.words[max(start - reach, 0) : start][::-1], self.words[end : end + reach]
+
+
 class PrefixMaximum:
     """A Fenwick tree that gives the best (score, match) offered up to a place, counted from 1."""
 
@@ -61,45 +83,56 @@ class PrefixMaximum:
         return found
 
 
-def word_bounds(text: bytes) -> list[tuple[int, int]]:
-    return [word.span() for word in _WORD.finditer(text)]
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and where it ends."""
+    codes = np.frombuffer(b" %b " % text, np.uint8)
+    in_word = (codes != 32) & (codes - 9 > 4)
+    bounds = np.flatnonzero(in_word[1:] != in_word[:-1])
+    return bounds[::2], bounds[1::2]
 
 
 def maximal_matches(
-    text: bytes, source: bytes, k: int, similarity: float, least: int
+    text: SplitText, source: SplitText, k: int, similarity: float, least: int
 ) -> list[Match]:
     """Every maximal run of at least ``k`` equal words that a passage could hold."""
-    words, others = text.split(), source.split()
+    words, others = text.words, source.words
     limits = _passage_limits(words, set(others), similarity, least)
     other_limits = _passage_limits(others, set(words), similarity, least)
     if not (limits[-1] and other_limits[-1]):
         return []
-    kmers, other_kmers = (list(zip(*(side[at:] for at in range(k)))) for side in (words, others))
-    shared = set(kmers).intersection(other_kmers)
+    # A k-mer goes by its first place in the source, and by -1 if it has none.
+    own, theirs = (zip(*(side[at:] for at in range(k))) for side in (words, others))
+    firsts = {}
+    other_kmers = np.fromiter(map(firsts.setdefault, theirs, count()), int)
+    kmers = np.array([*map(firsts.get, own, repeat(-1)), -1])
+    shared = np.flatnonzero(kmers >= 0)
+    is_repeated = np.bincount(other_kmers)[kmers[shared]] > 1
     # What lies beyond either end differs between the two texts.
     words, others = [*words, 0], [*others, 1]
 
     def edges(step: int) -> list[tuple[int, int]]:
         """The diagonal and place of the equal k-mers whose words ``step`` further on differ."""
-        places = {kmer: {} for kmer in shared}
-        for at, kmer in enumerate(other_kmers):
-            if kmer in shared:
+        beside = kmers[shared + min(step, 1)]
+        ends = shared[is_repeated | (beside < 0) | (beside != kmers[shared] + min(step, 1))]
+        ending = kmers[ends].tolist()
+        places = {kmer: {} for kmer in ending}
+        for at, kmer in enumerate(other_kmers.tolist()):
+            if kmer in places:
                 places[kmer].setdefault(others[at + step], []).append(at)
         return sorted(
             (other - at, at)
-            for at, kmer in enumerate(kmers)
-            if kmer in shared
+            for at, kmer in zip(ends.tolist(), ending)
             for neighbour, found in places[kmer].items()
             if neighbour != words[at + step]
             for other in found
         )
 
-    bounds, other_bounds, matches = word_bounds(text), word_bounds(source), []
+    matches = []
     for (diagonal, first), (_, last) in zip(edges(-1), edges(k)):
         if last + k > min(limits[first], other_limits[first + diagonal] - diagonal):
             continue
-        here = bounds[first][0], bounds[last + k - 1][1]
-        there = other_bounds[first + diagonal][0], other_bounds[last + diagonal + k - 1][1]
+        here = text.starts[first], text.ends[last + k - 1]
+        there = source.starts[first + diagonal], source.ends[last + diagonal + k - 1]
         matches.append(Match(first, first + diagonal, last + k - first, *here, *there))
     return matches
 
@@ -140,7 +173,7 @@ def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list
 
 
 def align(
-    text: bytes, source: bytes, chain: list[Match], similarity: float, least: int
+    text: SplitText, source: SplitText, chain: list[Match], similarity: float, least: int
 ) -> Iterator[Passage]:
     """The passages along a chain in which ``least`` words, and ``similarity`` of all, are equal.
 
@@ -148,7 +181,7 @@ def align(
     that falls short is split at its worst gap, and each part is then extended at both ends.
     """
     skipped = (
-        (text[a.end : b.start].split(), source[a.source_end : b.source_start].split())
+        (text.text[a.end : b.start].split(), source.text[a.source_end : b.source_start].split())
         for a, b in pairwise(chain)
     )
     gaps = [(edit_distance(*sides), max(map(len, sides))) for sides in skipped]
@@ -159,10 +192,9 @@ def align(
         inner = gaps[low : high - 1]
         edits = sum(edits for edits, _ in inner)
         words = sum(words for _, words in inner) + sum(match.words for match in chain[low:high])
-        first, last = chain[low], chain[high - 1]
-        core = Passage(first.start, last.end, first.source_start, last.source_end, words, edits)
+        core = chain[low], chain[high - 1], words, edits
         is_similar = words - edits >= similarity * words
-        if is_similar and (passage := _extended(core, text, source, similarity, least)):
+        if is_similar and (passage := _extended(*core, text, source, similarity, least)):
             yield passage
         elif inner:
             worst = low + inner.index(max(inner)) + 1
@@ -174,9 +206,9 @@ def edit_distance(one: list, other: list) -> int:
     return next(edits for edits, front in fronts if front.get(len(other) - len(one)) == len(one))
 
 
-def _passage_limits(words: list, known: set, similarity: float, least: int) -> list[int]:
+def _passage_limits(words: tuple, known: set, similarity: float, least: int) -> list[int]:
     """For each word, where a passage through it would end if every ``known`` word were equal."""
-    equal = np.cumsum([0, *map(known.__contains__, words)])
+    equal = np.frombuffer(b"\0" + bytes(map(known.__contains__, words)), bool).cumsum()
     surplus = equal - similarity * np.arange(len(equal))
     best_from_end = np.maximum.accumulate(surplus[::-1])
     ends = len(words) - np.searchsorted(best_from_end, surplus - 1e-6)
@@ -188,71 +220,90 @@ def _gap(one: Match, later: Match) -> tuple[int, int]:
     return later.word - one.word - one.words, later.source_word - one.source_word - one.words
 
 
-def _wavefronts(one: list, other: list) -> Iterator[dict[int, int]]:
+def _wavefronts(one: Sequence, other: Sequence) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits, how far into ``one`` an alignment gets on each diagonal."""
-    front = {0: 0}
+    front, size, other_size = {0: 0}, len(one), len(other)
     while front:
         for diagonal, at in front.items():
-            limit = min(len(one), len(other) - diagonal)
-            while at < limit and one[at] == other[at + diagonal]:
+            while at < size and at + diagonal < other_size and one[at] == other[at + diagonal]:
                 at += 1
             front[diagonal] = at
         yield front
         reached, front = front, {}
         for diagonal, at in reached.items():
             for onto, to in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
-                if front.get(onto, -1) < to <= min(len(one), len(other) - onto):
+                if front.get(onto, -1) < to <= size and to + onto <= other_size:
                     front[onto] = to
 
 
 def _extended(
-    core: Passage, text: bytes, source: bytes, similarity: float, least: int
+    first: Match,
+    last: Match,
+    words: int,
+    edits: int,
+    text: SplitText,
+    source: SplitText,
+    similarity: float,
+    least: int,
 ) -> Passage | None:
-    """The passage around ``core`` whose equal words exceed the share ``similarity`` by most."""
+    """The passage around an alignment whose equal words exceed the share ``similarity`` by most."""
 
     def surplus(passage: Passage) -> float:
-        return passage.words - passage.edits - similarity * passage.words
+        return _surplus(passage, similarity)
 
-    def best(extensions: Iterator[Passage]) -> Passage:
-        found = next(extensions)
-        for extension in extensions:
-            if surplus(extension) < surplus(found) - _PATIENCE:
-                break
-            found = max(found, extension, key=surplus)
-        return found
+    def best(margin: tuple, source_margin: tuple) -> Extension:
+        found, seen = _best_extension(margin[:_NEARBY], source_margin[:_NEARBY], similarity)
+        return found if seen < _NEARBY else _best_extension(margin, source_margin, similarity)[0]
 
-    def joined(left: Passage, right: Passage) -> Passage:
+    def joined(left: Extension, right: Extension) -> Passage:
         return Passage(
-            core.start - left.end,
-            core.end + right.end,
-            core.source_start - left.source_end,
-            core.source_end + right.source_end,
-            core.words + left.words + right.words,
-            core.edits + left.edits + right.edits,
+            text.starts[first.word - left.taken],
+            text.ends[end + right.taken - 1],
+            source.starts[first.source_word - left.source_taken],
+            source.ends[source_end + right.source_taken - 1],
+            words + left.words + right.words,
+            edits + left.edits + right.edits,
         )
 
     reach = math.ceil(2 * least / similarity)
-    before = text[: core.start][::-1], source[: core.source_start][::-1]
-    after = text[core.end :], source[core.source_end :]
-    sides = [[list(islice(_WORD.finditer(rest), reach)) for rest in two] for two in (before, after)]
-    lacking = least - core.words + core.edits
-    bags = ([Counter(map(re.Match.group, margin)) for margin in side] for side in sides)
-    if lacking > 0 and sum((one & other).total() for one, other in bags) < lacking:
-        return None
-    passage = joined(*(best(_extensions(*side)) for side in sides))
+    end, source_end = last.word + last.words, last.source_word + last.words
+    margins = text.margins(first.word, end, reach)
+    sides = list(zip(margins, source.margins(first.source_word, source_end, reach)))
+    passage = joined(*(best(*side) for side in sides))
     if passage.words - passage.edits >= least:
         return passage
     # What the middle has to spare can pay for more heavily edited ends that make it long enough.
     most_edits = math.ceil(2 * least * (1 - similarity) / similarity)
+    lacking = least - words + edits
+    bags = ([Counter(margin[: lacking + most_edits]) for margin in side] for side in sides)
+    if sum((one & other).total() for one, other in bags) < lacking:
+        return None
     options = product(*(islice(_extensions(*side), most_edits + 1) for side in sides))
     longer = (joined(a, b) for a, b in options if a.words - a.edits + b.words - b.edits >= lacking)
     return max((passage for passage in longer if surplus(passage) >= 0), key=surplus, default=None)
 
 
-def _extensions(margin: list[re.Match], source_margin: list[re.Match]) -> Iterator[Passage]:
+def _surplus(alignment: Passage | Extension, similarity: float) -> float:
+    return alignment.words - alignment.edits - similarity * alignment.words
+
+
+@lru_cache(maxsize=1024)
+def _best_extension(
+    margin: tuple, source_margin: tuple, similarity: float
+) -> tuple[Extension, int]:
+    """The extension with the greatest surplus, and how many words it took to be sure of it."""
+    found, highest, seen = None, -math.inf, 0
+    for extension in _extensions(margin, source_margin):
+        surplus, seen = _surplus(extension, similarity), max(seen, extension.words)
+        if surplus < highest - _PATIENCE:
+            break
+        if surplus > highest:
+            found, highest = extension, surplus
+    return found, seen
+
+
+def _extensions(margin: tuple, source_margin: tuple) -> Iterator[Extension]:
     """For 0, 1, 2, ... edits, the longest start of two margins that they align."""
-    found = margin, source_margin
-    ends, source_ends = ([0, *(word.end() for word in side)] for side in found)
-    for edits, front in enumerate(_wavefronts(*([word[0] for word in side] for side in found))):
-        words, at, diagonal = max((at + max(d, 0), at, d) for d, at in front.items())
-        yield Passage(0, ends[at], 0, source_ends[at + diagonal], words, edits)
+    for edits, front in enumerate(_wavefronts(margin, source_margin)):
+        words, at, diagonal = max([(at + d if d > 0 else at, at, d) for d, at in front.items()])
+        yield Extension(at, at + diagonal, words, edits)

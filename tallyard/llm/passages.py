@@ -8,24 +8,35 @@ so the alignments grow with the occurrences of a passage and not with their pair
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tallyard.llm.batches import values
-from tallyard.llm.candidates import candidate_sources, word_hashes
-from tallyard.llm.chaining import Passage, align, chains, maximal_matches, word_bounds
-from tallyard.llm.corpus import KEY, keyed_bytes, run_steps, text_bytes, with_findings
+from tallyard.llm.batches import portions, values
+from tallyard.llm.candidates import candidate_sources
+from tallyard.llm.chaining import Passage, SplitText, align, chains, maximal_matches, word_bounds
+from tallyard.llm.corpus import KEY, keyed_bytes, run_steps, text_bytes, with_findings, with_run
 from tallyard.llm.cutting import without_spans
-from tallyard.llm.seeds import inside, shared_seeds
-from tallyard.operators.skew import never_broadcast, skew_join
-from tallyard.sources.scratch import materialize, materialize_counted
+from tallyard.llm.occurrences import seed_places, seed_totals, shard_of
+from tallyard.llm.seeds import Sampler, inside
+from tallyard.operators.skew import never_broadcast, shuffle_partitions, skew_join
+from tallyard.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_outcome,
+    short_lived_scratch,
+)
 
 _SOURCE = ["source_doc", "source_version"]
-_BASE = 0x9E3779B97F4A7C15
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_PORTION_BYTES = 2**16
 # The sources that a seed tries at first, and the factor by which each further wave is larger.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 
@@ -57,9 +68,20 @@ def remove_repeated_passages(
     compare = partial(_passages, seed_words, least, similarity, gap_cost)
 
     def find() -> DataFrame:
-        texts, copies = _folded(keyed_bytes(documents))
-        found = _searched(texts, compare, passage_words, similarity, seed_words)
-        passages = found.unionByName(_copied(copies, texts, compare))
+        texts = keyed_bytes(documents)
+        copies, size = _copies(texts)
+        sample = partial(_sample, seed_words, 2 * passage_words)
+        seeds, codes = _seeded(texts, copies, size, sample)
+        # The passage that a copy is as a whole is worked out once, from its source against itself.
+        themselves = copies.select(*_SOURCE, *_SOURCE).toDF(*KEY, *_SOURCE).distinct()
+        likely = _likely(seeds, codes, similarity * passage_words - seed_words)
+        tried = materialize(likely.union(themselves))
+        found = _aligned(tried, texts, compare)
+        copied = skew_join(copies, found.where("source_doc = doc").drop(*KEY), _SOURCE)
+        sift = partial(_sifted, seeds, codes, passage_words, similarity)
+        align_pairs = partial(_aligned, texts=texts, compare=compare)
+        found = found.where("source_doc < doc")
+        passages = _searched(seeds, tried, found, sift, align_pairs, seed_words).unionByName(copied)
         passages = passages.withColumnRenamed("source_doc", "source_id")
         passage = F.struct("start", "end", "source_id", *Passage._fields[2:])
         return passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
@@ -74,116 +96,172 @@ def remove_repeated_passages(
     return with_findings(documents, run_steps(documents.sparkSession, find), columns)
 
 
-def _folded(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earliest document of each distinct text, and the later ones with it as their source."""
-    digests = materialize(texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest")))
-    firsts = digests.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("first"))
-    firsts = materialize(firsts.select("first.*", "digest").toDF(*_SOURCE, "digest"))
+def _copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The later documents of each text with the earliest as their source, and all texts' bytes."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests, total = materialize_measured(
+        texts.select(*KEY, digest, F.length("text").alias("size")), size=F.sum("size")
+    )
+    firsts = digests.groupBy("digest").agg(F.min("doc"), F.min("version"))
+    firsts = materialize(firsts.toDF("digest", *_SOURCE))
     copies = skew_join(digests, firsts, ["digest"]).where("source_doc < doc")
-    copies = materialize(copies.select(*KEY, *_SOURCE).distinct())
-    originals = texts.join(never_broadcast(copies), KEY, "left_anti").dropDuplicates(KEY)
-    return materialize(originals), copies
+    return materialize(copies.select(*KEY, *_SOURCE).distinct()), total["size"] or 0
+
+
+def _seeded(
+    texts: DataFrame, copies: DataFrame, size: int, sample: Sampler
+) -> tuple[DataFrame, DataFrame]:
+    """The repeated seeds and the word ``codes`` of the documents that are not copies."""
+    spark = texts.sparkSession
+    # A row without text marks a copy, so that one shuffle both drops them and gathers the shards.
+    originals = (
+        texts.unionByName(copies.select(*KEY), allowMissingColumns=True)
+        .withColumn("shard", shard_of(spark, size))
+        .repartitionById(shuffle_partitions(spark), "shard")
+        .groupBy("shard", *KEY)
+        .agg(F.first("text").alias("text"), F.bool_or(F.isnull("text")).alias("is_copy"))
+        .where("not is_copy")
+    )
+    encode = F.arrow_udf(_word_codes, "binary")
+    # The results are stored on behalf of the caller, and so outlive the texts and the totals.
+    caller = copy_context()
+    with short_lived_scratch():
+        originals = materialize(originals)
+        totals = seed_totals(originals, size, sample)
+        seeds = caller.run(seed_places, originals, size, sample, totals)
+        return seeds, caller.run(materialize, originals.select(*KEY, encode("text").alias("codes")))
 
 
-def _copied(copies: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame:
-    """The passage that each copy is as a whole, worked out once for all copies of a text."""
-    sources = copies.select(*_SOURCE).distinct()
-    themselves = sources.withColumns(dict(zip(KEY, map(F.col, _SOURCE))))
-    return skew_join(copies, _aligned(themselves, texts, compare).drop(*KEY), _SOURCE)
+def _likely(seeds: DataFrame, documents: DataFrame, over: float) -> DataFrame:
+    """Most repeats are settled by a document in which ``over`` so many seeds were first seen."""
+    likely = seeds.where("source_doc < doc").groupBy(*KEY, "source_doc").count()
+    sources = documents.select(*KEY).toDF(*_SOURCE)
+    return likely.where(F.col("count") > over).join(sources, "source_doc").select(*KEY, *_SOURCE)
 
 
 def _searched(
-    texts: DataFrame, compare: Callable, passage_words: int, similarity: float, seed_words: int
+    seeds: DataFrame,
+    tried: DataFrame,
+    found: DataFrame,
+    sift: Callable[[DataFrame, int], DataFrame],
+    align_pairs: Callable[[DataFrame], DataFrame],
+    seed_words: int,
 ) -> DataFrame:
     """Align documents with sources until each seed is covered or has no source left to try."""
-    seeds = _seeds(texts, seed_words)
-    waiting = seeds.where("source_doc < doc")
-
-    # Most repeats are settled by a document in which many of their seeds were first seen.
-    likely = waiting.groupBy(*KEY, "source_doc").count()
-    likely = likely.where(F.col("count") > similarity * passage_words - seed_words)
-    likely = likely.join(texts.select(*KEY).toDF(*_SOURCE), "source_doc")
-    tried = materialize(likely.select(*KEY, *_SOURCE))
-    found, limit = _aligned(tried, texts, compare), _FIRST_WAVE
+    waiting, limit = seeds.where("source_doc < doc"), _FIRST_WAVE
     while True:
         asking, count = materialize_counted(_asking(waiting, found, seed_words))
         if not count:
             return found
-        latest = materialize(asking.groupBy("seed").agg(F.max("doc").alias("latest")))
-        sources = skew_join(seeds, latest, ["seed"]).where("doc < latest").select(asking.columns)
-        places = asking.withColumn("asks", F.lit(True)).union(sources.select("*", F.lit(False)))
-        pairs = materialize(candidate_sources(places, texts, passage_words, similarity, limit))
-        fresh = pairs.join(tried, [*KEY, *_SOURCE], "left_anti")
-        found = found.union(_aligned(fresh, texts, compare))
-        unfinished = pairs.where("more")
+        offered = sift(asking, limit)
+        pairs = offered.select(*KEY, *_SOURCE).distinct()
+        fresh, count = materialize_counted(pairs.join(tried, [*KEY, *_SOURCE], "left_anti"))
+        if count:
+            found, tried = found.union(align_pairs(fresh)), tried.union(fresh)
+        unfinished = offered.where("more")
         if unfinished.isEmpty():
             return found
-        waiting = waiting.join(unfinished, KEY, "left_semi")
-        tried, limit = tried.union(pairs.drop("more")), limit * _WAVE_GROWTH
-
-
-def _sample(k: int, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    """Every k-mer of words."""
-    codes = np.frombuffer(data, np.uint8)
-    in_word = (codes != 32) & ((codes < 9) | (codes > 13))
-    word_starts = np.flatnonzero(np.diff(in_word, prepend=False, append=False))[::2]
+        runs = asking.join(unfinished, [*KEY, "seed"], "left_semi").select(*KEY, "run").distinct()
+        waiting = materialize(waiting.join(materialize(runs), runs.columns, "left_semi"))
+        limit *= _WAVE_GROWTH
+
+
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash without the case of A-Z."""
+
+    def mixed(hashes: np.ndarray) -> np.ndarray:
+        hashes = (hashes ^ hashes >> np.uint64(32)) * _BASE
+        return hashes ^ hashes >> np.uint64(29)
+
+    (starts, ends), text = word_bounds(text), text.lower() + bytes(8)
+    # Up to 16 bytes, a word is told by its size and its first and last eight.
+    eights, sizes = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)), ends - starts
+    beyond = 8 * np.maximum(8 - sizes, 0).view(np.uint64)
+    hashes = mixed(eights[starts] << beyond) + sizes.view(np.uint64)
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = mixed(hashes[longer]) ^ eights[ends[longer] - 8]
+    longer = longer[sizes[longer] > 16]
+    bounds = zip(starts[longer].tolist(), ends[longer].tolist())
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(text[a:b]) for a, b in bounds), np.uint64)
+    return starts, mixed(hashes)
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Two bytes for each word of each text; the codes 0 and 1 stay free."""
+    encoded = []
+    for some in portions(values(texts), lambda text: len(text) + 1, _PORTION_BYTES):
+        starts, hashes = _word_hashes(b"\n".join(some))
+        codes = np.maximum(hashes.astype(np.uint16), 2)
+        firsts = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in some)]))
+        encoded += [codes[first:last].tobytes() for first, last in pairwise(firsts.tolist())]
+    return pa.array(encoded, pa.binary())
+
+
+def _sample(k: int, reach: int, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Every k-mer of words; of those with nothing but one word in ``reach``, the outermost."""
+    word_starts, words = _word_hashes(data)
     firsts, lasts = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
+    hashes = words[k - 1 :].copy()
+    for at in range(k - 1):
+        hashes *= _BASE
+        hashes += words[at : at + len(hashes)]
+    kept = inside(firsts, lasts - (k - 1), len(hashes))
 
-    # A k-mer's hash is a polynomial in those of its words, taken from running sums.
-    words = word_hashes(data)
-    powers, inverses = (
-        np.cumprod(np.full(len(words), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
-    sums = np.append(np.uint64(0), np.cumsum(words * powers))
-    hashes = sums[k:] - sums[:-k]
-    hashes *= inverses[: len(hashes)]
-    at = np.flatnonzero(inside(firsts, lasts - (k - 1), len(hashes)))
-    owners = np.searchsorted(firsts, at, side="right") - 1
-    return owners, hashes[at], {"word": at - firsts[owners]}
+    stutters = kept[1:] & kept[:-1] & (hashes[1:] == hashes[:-1])
+    stutters[firsts[(0 < firsts) & (firsts < len(hashes))] - 1] = False
+    bounds = np.flatnonzero(np.diff(stutters, prepend=False, append=False))
+    kept &= ~inside(bounds[::2] + reach + 1, bounds[1::2] - reach, len(hashes))
+
+    at = np.flatnonzero(kept)
+    owners = np.repeat(np.arange(len(firsts)), np.diff(at.searchsorted(firsts), append=len(at)))
+    word = at - firsts[owners]
+    return owners, hashes[at], {"word": word, "before": words[at - 1].astype(np.int32) * (word > 0)}
 
 
-def _seeds(texts: DataFrame, seed_words: int) -> DataFrame:
-    """Each place of a seed that several documents hold, with the earliest of them as its source.
+def _asking(waiting: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
+    """The seeds outside all passages, once for each ``kind`` of source that they have to try.
 
-    A seed ``branches`` unless the same seed stands before all of its ``occurrences``.
+    Sources in which the seed goes on with a run are of one kind, and all others of the other. If it
+    goes on here too, the seed before it tries the former, unless a passage covers that one.
     """
-    seeds = shared_seeds(texts, partial(_sample, seed_words), ["word"])
-    in_order = Window.partitionBy(*KEY).orderBy("word")
-    before = F.when(_follows(), F.lag("seed").over(in_order))
-    seeds = materialize(seeds.withColumn("before", before))
-    branches = (F.count("before") < F.count("*")) | (F.min("before") != F.max("before"))
-    known = seeds.groupBy("seed").agg(
-        F.min("doc").alias("source_doc"),
-        F.max("doc").alias("last"),
-        F.count("*").alias("occurrences"),
-        branches.alias("branches"),
+    word, beyond = F.col("word"), F.col("end_word") - (seed_words - 1)
+    stretches = with_run(found, [], word, beyond).groupBy(*KEY, "run")
+    stretches = stretches.agg(F.min(word).alias("start"), F.max(beyond).alias("end"))
+    covered = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+    is_covered = F.exists("covered", lambda run: (run["start"] <= word) & (word < run["end"]))
+    leads = (F.col("run") == word) | F.array_contains("covered.end", word).eqNullSafe(True)
+    return (
+        waiting.join(covered.hint("shuffle_hash"), KEY, "left")
+        .withColumn("kind", F.explode(F.array(F.lit(False), F.when(leads, True))))
+        .withColumn("peers", _peers(F.col("kind")))
+        .where("kind is not null and peers > 0")
+        .where(~is_covered.eqNullSafe(True))
+        .select(*KEY, "seed", "word", "run", "kind", "peers")
     )
-    known = materialize(known.where("source_doc < last").drop("last"))
-    return materialize(skew_join(seeds.drop("before"), known, ["seed"]))
 
 
-def _follows() -> Column:
-    """Whether the document has a row for the word before, too."""
-    previous = F.lag("word").over(Window.partitionBy(*KEY).orderBy("word"))
-    return previous.eqNullSafe(F.col("word") - 1)
+def _peers(goes_on: Column) -> Column:
+    """About how many of a seed's occurrences go on with a run, or how many do not."""
+    return F.when(goes_on, F.col("alike")).otherwise(F.col("occurrences") - F.col("alike"))
 
 
-def _asking(seeds: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
-    """The seeds outside all passages, less those that have the sources of the one before them."""
-    word = F.col("word")
-    covered = found.groupBy(*KEY).agg(F.collect_set(F.array("word", "end_word")).alias("covered"))
-    is_covered = F.exists("covered", lambda run: (run[0] <= word) & (word + seed_words <= run[1]))
-    left = seeds.join(never_broadcast(covered), KEY, "left").where(~is_covered.eqNullSafe(True))
-    left = left.withColumn("follows", _follows()).where("branches or not follows")
-    return left.select(*KEY, "seed", "word", "occurrences")
+def _sifted(
+    seeds: DataFrame,
+    codes: DataFrame,
+    passage_words: int,
+    similarity: float,
+    asking: DataFrame,
+    limit: int,
+) -> DataFrame:
+    goes_on = F.col("run") != F.col("word")
+    sources = seeds.withColumns({"kind": goes_on, "peers": _peers(goes_on)})
+    return materialize_outcome(
+        lambda: candidate_sources(asking, sources, codes, passage_words, similarity, limit)
+    )
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame:
     """The passages of each document and source, which run from ``word`` up to ``end_word``."""
-    for side, key in (("source_", _SOURCE), ("", KEY)):
-        # Nothing groups by the key afterwards, which lets Spark split a much-copied source's task.
-        pairs = never_broadcast(pairs).join(texts.toDF(*key, f"{side}text"), key)
-
     names = [*Passage._fields, "word", "end_word"]
     fields = ",".join(f"{name}:int" for name in names)
     kind = pa.list_(pa.struct(dict.fromkeys(names, pa.int32())))
@@ -192,31 +270,39 @@ def _aligned(pairs: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame
     def align_texts(own: pa.Array, sources: pa.Array) -> pa.Array:
         return pa.array(list(map(list, map(compare, values(own), values(sources)))), kind)
 
-    found = pairs.select(*KEY, *_SOURCE, F.inline_outer(align_texts("text", "source_text")))
-    return materialize(found.where("words is not null"))
+    def steps() -> DataFrame:
+        named = pairs.select(*KEY).union(pairs.select(*_SOURCE)).distinct()
+        needed, both = materialize(texts.join(named, KEY, "left_semi").dropDuplicates(KEY)), pairs
+        for side, key in (("source_", _SOURCE), ("", KEY)):
+            # Nothing groups by the key afterwards, which lets Spark split a much-copied source.
+            both = never_broadcast(both).join(needed.toDF(*key, f"{side}text"), key)
+        # Periodic texts are small in a shuffle and slow to align, so size is no guide to the tasks.
+        both = both.repartition(shuffle_partitions(texts.sparkSession), F.hash(*KEY, *_SOURCE))
+        found = both.select(*KEY, *_SOURCE, F.inline_outer(align_texts("text", "source_text")))
+        return found.where("words is not null")
+
+    return materialize_outcome(steps)
 
 
 def _passages(
     seed_words: int, least: int, similarity: float, gap_cost: float, text: bytes, source: bytes
 ) -> Iterator[tuple]:
-    text, source, bounds = text.lower(), source.lower(), word_bounds(text)
-    if len(bounds) < least:
+    text, source = SplitText(text.lower()), source.lower()
+    size = len(text.words)
+    if size < least:
         return
-    if text == source:
-        whole = bounds[0][0], bounds[-1][1]
-        yield *Passage(*whole, *whole, len(bounds), 0), 0, len(bounds)
+    if text.text == source:
+        whole = text.starts[0], text.ends[-1]
+        yield *Passage(*whole, *whole, size, 0), 0, size
         return
     # Periodic text matches its source at every shift; what is a passage already needs no more.
-    settled = []
-
-    def is_settled(start: int, end: int) -> bool:
-        return any(passage.start <= start and end <= passage.end for passage in settled)
-
+    settled, source = np.zeros(size, int), SplitText(source)
     matches = maximal_matches(text, source, seed_words, similarity, least)
     for chain in chains(matches, gap_cost, least):
-        if all(is_settled(match.start, match.end) for match in chain):
+        if all(match.word + match.words <= settled[match.word] for match in chain):
             continue
         for passage in align(text, source, chain, similarity, least):
-            if not is_settled(passage.start, passage.end):
-                settled.append(passage)
-                yield *passage, *(bisect_left(bounds, (at,)) for at in passage[:2])
+            word, end = (bisect_left(text.starts, at) for at in passage[:2])
+            if settled[word] < end:
+                np.maximum(settled[word:end], end, out=settled[word:end])
+                yield *passage, word, end

@@ -5,7 +5,7 @@ See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fi
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +62,7 @@ def shared_seeds(texts: DataFrame, sample: Sampler, fields: list[str]) -> DataFr
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*map(values, batch.columns)))
-        parts = portions(rows, lambda row: len(row[2]) + 1, _PORTION_BYTES)
-        for parcel in portions((_sampled(part, sample) for part in parts), len, _SEEDS_PER_PARCEL):
+        for parcel in portions(sampled_portions(rows, sample), len, _SEEDS_PER_PARCEL):
             yield _by_bucket(pa.concat_batches(parcel), buckets)
 
     def receive(parcels: pa.Table) -> pa.Table:
@@ -79,6 +78,14 @@ def shared_seeds(texts: DataFrame, sample: Sampler, fields: list[str]) -> DataFr
     return materialize(grouped.applyInArrow(receive, ", ".join(map(" ".join, types.items()))))
 
 
+def sampled_portions(
+    rows: Iterable[tuple[int, int, bytes]], sample: Sampler
+) -> Iterator[pa.RecordBatch]:
+    """The seeds of documents given by key and text, for a few documents at a time."""
+    parts = portions(rows, lambda row: len(row[2]) + 1, _PORTION_BYTES)
+    return (_sampled(part, sample) for part in parts)
+
+
 def _sampled(rows: list[tuple[int, int, bytes]], sample: Sampler) -> pa.RecordBatch:
     docs, versions, texts = zip(*rows)
     bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])

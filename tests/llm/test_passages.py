@@ -2,13 +2,16 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyard.llm.candidates import _may_align, _pair_codes
 from tallyard.llm.chaining import Match, chains, edit_distance
 from tallyard.llm.passages import remove_repeated_passages
 from tallyard.llm.queries import repeated_passages
+from tests.comparing import rows_shuffled
 from tests.llm.corpora import documents, odd_documents, prose, results, stored_documents
 
 WORDS = st.lists(st.sampled_from("abc"), max_size=12)
@@ -144,3 +147,35 @@ def test_a_source_is_reached_behind_many_that_fall_just_short(spark, monkeypatch
     found = results(remove_repeated_passages(documents(spark, rows)), "text", "passages")
     cut = [(doc_id, text, p["source_id"]) for doc_id, text, listed in found for p in listed]
     assert cut == [(51, "", 50)]
+
+
+def test_a_common_line_too_short_for_a_passage_moves_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr("tallyard.llm.occurrences.TEXT_BYTES_AT_ONCE", 1)
+    size, line, found = 400, prose(5000, 31), []
+    rows = [(at, f"{prose(at, 20)} {line} {prose(1000 + at, 20)}") for at in range(size)]
+    cleaned = documents(spark, [*rows, (size, f"{prose(7, 20)} {line}")])
+
+    def clean() -> None:
+        found.extend(results(remove_repeated_passages(cleaned), "passages"))
+
+    assert 0 < rows_shuffled(spark, clean) < size * (size - 1) / 2
+    assert [(doc_id, p["source_id"]) for doc_id, listed in found for p in listed] == [(size, 7)]
+
+
+@pytest.mark.parametrize(("equal", "edits"), [(40, 0), (40, 10), (48, 12), (76, 19)])
+@pytest.mark.parametrize("vocabulary", [3, 60_000])
+def test_sifting_keeps_every_source_that_aligns(equal, edits, vocabulary):
+    draw, contexts = random.Random(equal), []
+    for _ in range(200):
+        words = draw.choices(range(4, 4 + vocabulary), k=equal)
+        columns = [*zip(words, words), *draw.choices([(2, 3), (2, None), (None, 3)], k=edits)]
+        draw.shuffle(columns)
+        middle = draw.choice([at for at, (one, other) in enumerate(columns) if one == other])
+        for side in zip(*columns):
+            left, right = (list(filter(None, part)) for part in (side[:middle], side[middle:]))
+            contexts.append([0] * (100 - len(left)) + left + right + [0] * (100 - len(right)))
+    contexts, askers = np.array(contexts, np.uint16), np.arange(0, 400, 2)
+    codes = _pair_codes(contexts)
+    hits = np.array([np.isin(codes[at][codes[at] > 0], codes[at + 1]).sum() for at in askers])
+    assert hits.min() >= equal - edits - 1
+    assert _may_align(contexts, askers, askers + 1, hits, 50, 0.8).all()

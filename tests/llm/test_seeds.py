@@ -10,7 +10,7 @@ from tallyard.llm import passages, repeats
 from tallyard.llm.seeds import _by_bucket, _repeated, _sampled, minimisers
 
 HASHES = st.lists(st.integers(0, 5), max_size=30)
-SAMPLERS = [partial(repeats._sample, 50), partial(passages._sample, {5: 6, 40: 11})]
+SAMPLERS = [partial(repeats._sample, 50), partial(passages._sample, 5, 100)]
 
 
 @given(HASHES, st.integers(1, 12))
