@@ -1,18 +1,25 @@
 """Finding rows whose sets of items are nearly the same.
 
-Two similar sets have their two rarest common items near the front of both. See Wang, Li and Feng,
+Two short similar sets meet at the subset that they have in common, and each has few such subsets.
+Long ones have their two rarest common items near the front of both. See Wang, Li and Feng,
 "Can we beat the prefix filtering?" (2012).
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.ranking import top_n_summary
-from tallyard.operators.skew import skew_join
+from tallyard.operators.ranking import top_n, top_n_summary
+from tallyard.operators.skew import never_broadcast, skew_join
 from tallyard.sources.scratch import materialize, materialize_counted
 
 # How many members of a bucket a set tries first, and by what factor that grows from wave to wave.
 _WAVE = 16
+# A set is long if there are more subsets than this that it could share with a similar one.
+_MOST_SUBSETS = 2048
+# The 64-bit columns of a long set's fingerprint, in which each item flips one bit.
+_BITS = [f"bits{number}" for number in range(4)]
 
 
 def similar_sets(rows: DataFrame, key: str, items: str, threshold: float, n: int) -> DataFrame:
@@ -37,20 +44,79 @@ def similar_sets(rows: DataFrame, key: str, items: str, threshold: float, n: int
 
 
 def _matches(sets: DataFrame, threshold: float, n: int) -> DataFrame:
-    """For each set, ``n`` similar ones or else all that there are.
+    """For each set, ``n`` similar ones or else all that there are."""
+    size, long = F.size("items"), _shortest_long_size(threshold)
+    matches = _measured(_subset_pairs(sets.where(size < long), threshold, n), sets, threshold)
+    if sets.where(size >= long).isEmpty():
+        return matches
+    long_or_nearly = materialize(sets.where(size / long >= threshold))
+    return matches.union(_wave_matches(long_or_nearly, threshold, n)).distinct()
+
+
+def _shortest_long_size(threshold: float) -> int:
+    def subsets(size: int) -> int:
+        return sum(math.comb(size, kept) for kept in range(1, size + 1) if kept / size >= threshold)
+
+    long_sizes = (size for size in range(1, _MOST_SUBSETS) if subsets(size) > _MOST_SUBSETS)
+    return next(long_sizes, _MOST_SUBSETS)
+
+
+def _subset_pairs(sets: DataFrame, threshold: float, n: int) -> DataFrame:
+    """Each set with the ``n`` most similar others.
+
+    Of all that hold a subset, the smallest are the most similar to any of them. So a set needs only
+    the first few holders of each of its subsets, however many there are.
+    """
+    size = F.size("hashes")
+
+    def subset(digest: Column, kept: Column) -> Column:
+        return F.struct(digest.alias("subset"), kept.alias("kept"))
+
+    def also_without(found: Column, item: Column) -> Column:
+        large = F.filter(found, lambda one: (one.kept > 1) & ((one.kept - 1) / size >= threshold))
+        less = F.transform(large, lambda one: subset(one.subset.bitwiseXOR(item), one.kept - 1))
+        return F.concat(found, less)
+
+    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    subsets = F.inline(F.aggregate("hashes", F.array(subset(whole, size)), also_without))
+    hashed = sets.select("set", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+    held = materialize(hashed.select("set", size.alias("size"), subsets))
+
+    holder = F.struct(F.col("set").alias("other"), F.col("size").alias("other_size"))
+    holders = F.collect_list(holder).alias("holders")
+    smallest = top_n_summary(held, ["subset"], ["size", "set"], n + 1, [holders])
+    smallest = materialize(smallest.where("size(holders) > 1"))
+    at_least = F.col("kept") / (F.col("size") + F.col("other_size") - F.col("kept"))
+    pairs = (
+        skew_join(never_broadcast(held), smallest, ["subset"])
+        .select("set", "size", "kept", F.inline("holders"))
+        .where((F.col("set") != F.col("other")) & (at_least >= threshold))
+        .groupBy("set", "other")
+        .agg(F.max(at_least).alias("at_least"))
+    )
+    return top_n(pairs, ["set"], [F.desc("at_least"), "other"], n)
+
+
+def _wave_matches(sets: DataFrame, threshold: float, n: int) -> DataFrame:
+    """Like ``_matches``, for sets of any size.
 
     A set tries the members of its buckets in growing waves and leaves as soon as it has enough, so
     a crowd of near copies costs each of them one small wave.
     """
     filed = _filed(sets, threshold)
-    partners = filed.select("bucket", "set", "size", "turn")
-    partners = partners.toDF("bucket", "other", "other_size", "other_turn")
+    described = ["size", "turn", *_BITS]
+    partners = filed.select("bucket", "set", *described)
+    partners = partners.toDF("bucket", "other", *(f"other_{name}" for name in described))
     sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
+    # Each differing bit takes an item that only one of the two has.
+    apart = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITS)
+    both = F.col("size") + F.col("other_size")
+    may_match = sizes_allow & ((both - apart) / (both + apart) >= threshold)
     seekers, matches, tried = filed, None, 0
     while True:
         reach = max(tried, 1) * _WAVE
         wave = partners.where(F.col("other_turn").between(tried, reach - 1))
-        found = _measured(seekers.join(wave, "bucket").where(sizes_allow), sets, threshold)
+        found = _measured(seekers.join(wave, "bucket").where(may_match), sets, threshold)
         matches = materialize(found if matches is None else matches.union(found).distinct())
         settled = matches.groupBy("set").count().where(F.col("count") >= n)
         waiting = seekers.where(F.col("members") > reach).join(settled, "set", "left_anti")
@@ -65,7 +131,13 @@ def _filed(sets: DataFrame, threshold: float) -> DataFrame:
     uses = sets.select("set", F.explode("items").alias("item"))
     uses = skew_join(uses, materialize(uses.groupBy("item").count()), ["item"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    ordered = uses.groupBy("set").agg(rarest_first.alias("items"))
+    bit = F.pmod(F.hash("item"), F.lit(64 * len(_BITS)))
+    flipped = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    fingerprint = [
+        F.bit_xor(F.when(F.floor(bit / 64) == number, flipped).otherwise(0)).alias(name)
+        for number, name in enumerate(_BITS)
+    ]
+    ordered = uses.groupBy("set").agg(rarest_first.alias("items"), *fingerprint)
 
     size = F.size("items")
     # A similar set lacks at most this many of the items.
@@ -78,7 +150,7 @@ def _filed(sets: DataFrame, threshold: float) -> DataFrame:
         return F.transform(seconds, lambda second: F.xxhash64(item, second))
 
     bucket = F.explode(F.flatten(F.transform(F.slice("items", 1, spare + 1), buckets)))
-    filed = materialize(ordered.select("set", size.alias("size"), bucket.alias("bucket")))
+    filed = materialize(ordered.select("set", *_BITS, size.alias("size"), bucket.alias("bucket")))
     shared = filed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     filed = skew_join(filed, shared, ["bucket"])
     return materialize(filed.withColumn("turn", F.pmod(F.xxhash64("bucket", "set"), "members")))

@@ -1,7 +1,10 @@
 """Searches and rankings neither redo their steps nor move every pair of their rows."""
 
+import random
 from itertools import product
 
+import pytest
+
 from tallyard.operators.itemsets import frequent_itemsets
 from tallyard.operators.similarity import similar_sets
 from tallyard.operators.siting import add_sites_greedily
@@ -35,6 +38,17 @@ def test_a_crowd_of_similar_sets_costs_in_proportion_to_its_size(spark):
     assert 0 < cost(1_200) < 5 * cost(300)
 
 
+@pytest.mark.parametrize(("tags", "vocabulary", "few"), [(6, 40, 1_000), (20, 50, 200)])
+def test_sets_of_common_tags_cost_in_proportion_to_their_number(spark, tags, vocabulary, few):
+    def cost(size: int) -> int:
+        draw = random.Random(size)
+        rows = [(number, sorted(draw.sample(range(vocabulary), tags))) for number in range(size)]
+        table = literal_table(spark, "id int, tags array<int>", rows)
+        return rows_shuffled(spark, lambda: similar_sets(table, "id", "tags", 0.7, 3).collect())
+
+    assert 0 < cost(4 * few) < 5 * cost(few)
+
+
 def test_siting_moves_no_pairs_when_every_point_could_serve_every_other(spark):
     grid = enumerate(product(range(40), repeat=2))
     rows = [(number, 1, x / 4 - 100, y / 4 + 35, 5_000.0) for number, (x, y) in grid]
