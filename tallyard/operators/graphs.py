@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import skew_join
+from tallyard.operators.skew import never_broadcast, skew_join
 from tallyard.sources.scratch import materialize, materialize_counted, materialize_measured
 
+_LINKS_PER_PIECE = 2**16
+_LINKS_PER_TASK = 2**20
+
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to each of the distinct ``nodes`` its ``component`` (the lowest id in it) and
@@ -75,28 +78,48 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     # The iterations join on numbers, which is much cheaper than on ids that may be text.
     numbered = nodes.toDF("node").withColumn("number", F.monotonically_increasing_id())
     numbered, count = materialize_counted(numbered)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    numbered = never_broadcast(numbered)
+    outgoing = edges.groupBy("source").agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / _LINKS_PER_PIECE).alias("pieces")
+    )
     senders = materialize(outgoing.join(numbered.toDF("source", "sender"), "source"))
     shares = (
-        edges.join(senders, "source")
+        edges.join(never_broadcast(senders), "source")
         .join(numbered.toDF("target", "number"), "target")
-        .select("sender", "number", (F.col("weight") / F.col("outgoing") * damping).alias("share"))
+        .withColumn("share", F.col("weight") / F.col("outgoing") * damping)
+        .withColumn("piece", F.pmod(F.xxhash64("number"), "pieces"))
+        .select("sender", "number", "share", "piece", F.lit(1).alias("pieces"))
     )
-    # An empty link to itself keeps a node that nobody links to in every iteration's result.
-    links = shares.union(numbered.select("number", "number", F.lit(0.0)))
-    # With a node's incoming links side by side, their sum is nearly done before each shuffle.
-    links = materialize(links.hint("rebalance", "number"))
+    # An empty link to itself keeps a node that nobody links to in every iteration's result, and
+    # tells it in how many pieces its own links lie.
+    sizes = numbered.select("number", F.lit(1).alias("pieces"))
+    sizes = sizes.union(senders.where("pieces > 1").select("sender", "pieces"))
+    links = shares.union(sizes.select("number", "number", F.lit(0.0), F.lit(0), "pieces"))
+    links, size = materialize_counted(links)
+    # A broadcast would take all scores through the driver in every iteration. Instead the links
+    # stay in place and the scores come to them; a hub's links lie in several pieces.
+    spark, place = nodes.sparkSession, ["sender", "piece"]
+    cores = min(spark.sparkContext.defaultParallelism, size // _LINKS_PER_PIECE)
+    tasks = max(cores, size // _LINKS_PER_TASK, 2)
+    links = links.repartition(tasks, *place).sortWithinPartitions(*place).persist()
 
     # A score is what arrived over links, plus an even part of whatever the links did not carry.
-    received, even_part = numbered.select("number", F.lit(0.0).alias("received")), 1 / max(count, 1)
-    for _ in range(iterations):
-        passed = (F.col("received") + even_part) * F.col("share")
-        received, measures = materialize_measured(
-            links.join(received.withColumnRenamed("number", "sender"), "sender")
-            .groupBy("number")
-            .agg(F.sum(passed).alias("received")),
-            carried=F.coalesce(F.sum("received"), F.lit(0.0)),
-        )
-        even_part = (1 - measures["carried"]) / max(count, 1)
+    pieces = F.max("pieces").alias("pieces")
+    received = sizes.groupBy("number").agg(F.lit(0.0).alias("received"), pieces)
+    even_part = 1 / max(count, 1)
+    each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    try:
+        for _ in range(iterations):
+            scores = received.select("number", each_piece, "received").toDF(*place, "received")
+            passed = (F.col("received") + even_part) * F.col("share")
+            received, measures = materialize_measured(
+                links.join(never_broadcast(scores), place)
+                .groupBy("number")
+                .agg(F.sum(passed).alias("received"), pieces),
+                carried=F.coalesce(F.sum("received"), F.lit(0.0)),
+            )
+            even_part = (1 - measures["carried"]) / max(count, 1)
+    finally:
+        links.unpersist()
     score = (F.col("received") + even_part).alias("score")
     return numbered.join(received, "number").select("node", score)

@@ -120,3 +120,12 @@ def test_page_rank_spreads_the_score_of_dead_ends(spark):
     scores = page_rank(spark.range(3), edges, iterations=1, damping=0.5)
     even = 0.5 / 3 + 0.5 * (2 / 3) / 3
     assert_same_rows(scores.collect(), [(0, even), (1, even + 1 / 8), (2, even + 1 / 24)])
+
+
+def test_page_rank_broadcasts_no_scores_and_splits_a_hub(spark, written_plans, monkeypatch):
+    monkeypatch.setattr("tallyard.operators.graphs._LINKS_PER_PIECE", 2, raising=False)
+    rows = [edge for leaf in range(1, 10) for edge in ((0, leaf, 1), (leaf, 0, 1))]
+    edges = literal_table(spark, "source bigint, target bigint, weight int", rows)
+    scores = page_rank(spark.range(10), edges, iterations=2, damping=0.5)
+    assert_same_rows(scores.collect(), [(0, 0.3), *((leaf, 0.7 / 9) for leaf in range(1, 10))])
+    assert not any("BroadcastExchange" in plan for plan in [*written_plans, physical_plan(scores)])
