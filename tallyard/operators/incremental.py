@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import midnight
 from tallyard.functions.digests import content_digest
-from tallyard.sources.scratch import materialize, materialize_measured
+from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import Load, StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
 
+# Up to this many facts are looked up in a ledger all at once.
+_FEW_FACTS = 50_000
+
 
 class Batch(NamedTuple):
     """Rows on their way into a table, materialized, and the partitions that they fall into."""
@@ -85,16 +88,39 @@ def stored_matches(table: StoredTable, batch: Batch, keys: Sequence[str]) -> Dat
 def add_facts(ledger: StoredTable, rows: DataFrame) -> Batch:
     """Add those of ``rows`` that a table of distinct rows lacks; return all of them, once each."""
     columns = ledger.schema.names
-    partitions = F.collect_set(ledger.partition_by).cast("array<string>")
-    facts, found = materialize_measured(rows.select(*columns).distinct(), touched=partitions)
-    batch = Batch(facts, found["touched"])
+    facts = materialize(rows.select(*columns).distinct())
+    arriving = _partition_sizes(facts, ledger.partition_by)
+    batch = Batch(facts, list(arriving))
     if batch.partitions:
-        known = stored_matches(ledger, batch, columns).select(F.struct(*columns).alias("_known"))
+        known = _possible_repeats(ledger, batch, arriving)
+        known = known.select(F.struct(*columns).alias("_known"))
         ledger.append(facts.join(known, F.struct(*columns) == F.col("_known"), "anti"))
         ledger.compact()
     return batch
 
 
+def _partition_sizes(rows: DataFrame, partition_by: str) -> dict[str, int]:
+    sizes = rows.dropna(subset=partition_by).groupBy(partition_by).count()
+    return dict(sizes.withColumn(partition_by, F.col(partition_by).cast("string")).collect())
+
+
+def _possible_repeats(ledger: StoredTable, batch: Batch, arriving: dict[str, int]) -> DataFrame:
+    """The stored rows that the batch brings again, and perhaps others, but no more than it has.
+
+    A large load mostly fills partitions that are still nearly empty, while its few late rows touch
+    many full ones. Only those late rows are looked up, which spares the full partitions a shuffle.
+    """
+    if sum(arriving.values()) <= _FEW_FACTS:
+        return stored_matches(ledger, batch, ledger.schema.names)
+    stored = _partition_sizes(ledger.read(batch.partitions), ledger.partition_by)
+    full = [partition for partition, size in stored.items() if size > arriving[partition]]
+    fingerprint = F.xxhash64(*ledger.schema.names)
+    late = batch.rows.where(F.col(ledger.partition_by).cast("string").isin(full))
+    late = materialize(late.select(fingerprint.alias("_late")))
+    repeats = ledger.read(full).join(late, fingerprint == F.col("_late"), "semi")
+    return materialize(repeats.union(ledger.read(stored.keys() - full)))
+
+
 def refresh_summary(
     ledger: StoredTable, summary: StoredTable, rows: DataFrame, load: Load, summarise: Transform
 ) -> None:

@@ -6,12 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyard.operators.incremental import MergingTable
+from tallyard.operators.incremental import MergingTable, add_facts
 from tallyard.plans.clicks.incremental import daily_rollup_incremental, key_action_rollup
 from tallyard.plans.customers.addresses import run_address_upsert
 from tallyard.sources.feeds import Feed
 from tallyard.sources.readers import literal_table
-from tallyard.sources.tables import Load
+from tallyard.sources.tables import Load, StoredTable
 from tallyard.streaming.clicks import follow_daily_rollup
 from tallyard.streaming.recipes import follow_search_attribution
 from tests.comparing import rows_of, rows_shuffled
@@ -67,6 +67,18 @@ def test_a_small_load_moves_few_rows(spark, tmp_path, output, job, table):
     assert 0 < rows_on_disk(output) - stored <= 200
 
 
+def test_late_rows_in_a_large_load_do_not_shuffle_the_ledger(spark, output, setting):
+    def facts(*numbers: int):
+        return spark.range(*numbers).selectExpr("nullif(id, 0) as id", "id div 30000 as day")
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "64k")
+    ledger = StoredTable(spark, output, "id bigint, day bigint", "day")
+    ledger.append(facts(300_010).where("id is distinct from 5000"))
+    load = facts(300_000, 360_000).union(facts(0, 300_000, 5_000))
+    assert 0 < rows_shuffled(spark, lambda: add_facts(ledger, load)) < 130_000
+    assert ledger.read().count() == ledger.read().distinct().count() == 360_000
+
+
 def test_compaction_merges_the_rows_of_a_key(spark, output):
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
