@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import packed, portions, unpacked
@@ -34,6 +34,8 @@ _PAIRS_AT_ONCE = 4096
 _PAIRS_PER_ROUND = 2**17
 _CODES_PER_SIDE = 2**15
 _FREE_REPEATS = 3
+# Unrelated texts use up their edits within this many words more than there are edits.
+_FIRST_LOOK = 5
 _PLACE = {"seed": "i8", "tile": "i8", "asks": "?", "offers": "?"}
 _PAIRS = "doc bigint, version int, seed bigint, source_doc bigint, source_version int"
 
@@ -51,6 +53,9 @@ def candidate_sources(
     ``askers`` and ``sources`` are places: a document's key, a ``seed`` and its ``word``. They meet
     if they agree on ``kind``, of which the seed has about ``peers`` sources. ``codes`` has two
     bytes for each word of a document. Twice ``passage_words`` are compared on each side of a seed.
+
+    An asker means the seed that lies ``shift`` words further on, in itself and in its sources. The
+    result names that one by ``shifted_seed``.
     """
     reach, tasks = 2 * passage_words, shuffle_partitions(codes.sparkSession)
     layout = [("doc", "i8"), ("version", "i4"), ("context", "u2", 2 * reach), *_PLACE.items()]
@@ -82,20 +87,29 @@ def candidate_sources(
     return found.withColumn("more", F.col("place") == limit).drop("place")
 
 
+def shifted_seed() -> Column:
+    """A name for the seed that always lies ``shift`` words after ``seed``."""
+    return F.col("seed").bitwiseXOR(F.col("shift"))
+
+
 def _tiled(askers: DataFrame, sources: DataFrame) -> DataFrame:
     """Each place in every ``tile`` where it ``asks`` for sources or ``offers`` itself as one."""
     blocks, draw = F.ceil(F.col("peers") / BLOCK_PLACES), F.xxhash64("doc")
     block = ["seed", "kind", "block"]
     askers = askers.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    demand = askers.groupBy(*block).agg(
+    demand = askers.groupBy(*block, "shift").agg(
         F.max("doc").alias("latest"), F.ceil(F.count("*") / BLOCK_PLACES).alias("turns")
     )
     each_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
     demand = materialize(demand.withColumn("turn", each_turn))
-    askers = askers.join(demand, block).where(F.col("turn") == F.pmod(draw, "turns"))
+    # This has less than one row for a whole block of askers.
+    crowded = F.broadcast(demand.where("turn = 1").select(*block, "shift", "turns"))
+    askers = askers.join(crowded, [*block, "shift"], "left")
+    askers = askers.withColumn("turn", F.pmod(draw, F.coalesce("turns", F.lit(1))))
     sources = sources.withColumn("block", F.pmod(draw, F.greatest(blocks, F.lit(1))))
     sources = sources.join(demand, block).where("doc < latest")
-    place = [*KEY, "word", "seed", F.xxhash64(*block, "turn").alias("tile")]
+    word, tile = F.col("word") + F.col("shift"), F.xxhash64(*block, "shift", "turn")
+    place = [*KEY, word.alias("word"), shifted_seed().alias("seed"), tile.alias("tile")]
     return (
         askers.select(*place, F.lit(True).alias("asks"))
         .union(sources.select(*place, F.lit(False)))
@@ -185,61 +199,76 @@ def _sharing_pairs(places: np.ndarray, least: int, is_waiting: Callable) -> Iter
         waiting = waiting[is_waiting(askers[waiting])]
         if not len(waiting):
             continue
-        marks = codes[some].astype(np.intp) * table.shape[1] + np.arange(len(some))[:, None] // 8
         for bit in range(8):
-            cells[marks[bit::8].ravel()] |= 1 << bit
+            marks = codes[some[bit::8]].astype(np.intp)
+            marks *= table.shape[1]
+            marks += np.arange(len(marks))[:, None]
+            marks = marks.ravel()
+            cells[marks] = cells.take(marks) | 1 << bit
         table[0] = 0
         for turn in _slices(waiting, _ASKERS_AT_ONCE):
-            counts = _bit_sums(table.take(codes[askers[turn]].T, axis=0))
-            at = np.flatnonzero(counts >= max(least, 0))
+            at, counts = _often_set(table.take(codes[askers[turn]].T, axis=0), least)
             asker, source = turn[at // _SOURCES_AT_ONCE], first + at % _SOURCES_AT_ONCE
             fits = (low[asker] <= source) & (source < high[asker])
-            yield np.stack([askers[asker[fits]], sources[source[fits]], counts[at[fits]]])
-        cells[marks] = 0
+            yield np.stack([askers[asker[fits]], sources[source[fits]], counts[fits]])
+        table.fill(0)
 
 
 def _pair_codes(contexts: np.ndarray) -> np.ndarray:
     """A code for each word and the next, which counts only on its own side of the seed."""
-    words = contexts.astype(np.uint32)
-    codes = np.zeros_like(words)
-    mixed = (words[:, :-1] << 16 | words[:, 1:]) * np.uint32(0x9E3779B1)
-    codes[:, :-1] = np.maximum(mixed >> 17, 1) * (np.minimum(words[:, :-1], words[:, 1:]) > 0)
-    left, right = np.split(codes, 2, axis=1)
-    for side in (left, right):
-        # All but the first few repeats of a pair are recoded, so that one cannot match them all.
-        side.sort()
-        later, earlier = side[:, _FREE_REPEATS:], side[:, :-_FREE_REPEATS]
-        rows = np.flatnonzero(((later == earlier) & (later > 0)).any(axis=1))
-        some, at = side[rows], np.arange(side.shape[1], dtype=np.uint32)
-        opens = np.diff(some, prepend=np.uint32(0)) != 0
-        repeat = at - np.maximum.accumulate(at * opens, axis=1)
-        recoded = (some + repeat * (repeat >= _FREE_REPEATS)) & _CODES_PER_SIDE - 1
-        side[rows] = np.maximum(recoded, 1) * (some > 0)
-    right += (right > 0) * np.uint32(_CODES_PER_SIDE)
-    return codes.astype(np.uint16)
-
-
-def _bit_sums(rows: np.ndarray) -> np.ndarray:
-    """For each bit of a row, how many rows have it set. The sums stay binary digits to the end."""
-    digits, kind = [rows.reshape(len(rows), -1).view(np.uint64)], np.min_scalar_type(len(rows))
-    while len(digits[0]) > 1:
-        half, rest = len(digits[0]) // 2, (len(digits[0]) + 1) // 2
-        top = np.zeros_like(digits[0][:rest])
-        carry = top[:half]
-        for place, digit in enumerate(digits):
-            one, other = digit[:half], digit[rest:]
-            both = one & other
+    words = contexts.ravel()
+    mixed, codes = words * np.uint32(0x9E3779B1), np.empty_like(words)
+    np.add(mixed[:-1].astype(np.uint16), (mixed[1:] >> 16).astype(np.uint16), out=codes[:-1])
+    codes >>= 1
+    codes += codes == 0
+    codes[:-1] *= np.minimum(words[:-1], words[1:]) > 0
+    codes = codes.reshape(contexts.shape)
+    codes[:, -1] = 0
+    # All but the first few repeats of a pair are recoded, so that one cannot match them all.
+    sides = codes.reshape(2 * len(codes), -1)
+    sides.sort()
+    later, earlier = sides[:, _FREE_REPEATS:], sides[:, :-_FREE_REPEATS]
+    rows = np.flatnonzero(((later == earlier) & (later > 0)).any(axis=1))
+    some, at = sides[rows], np.arange(sides.shape[1]).astype(np.uint16)
+    opens = np.diff(some, prepend=np.uint16(0)) != 0
+    repeat = at - np.maximum.accumulate(at * opens, axis=1)
+    recoded = (some + repeat * (repeat >= _FREE_REPEATS)) & _CODES_PER_SIDE - 1
+    sides[rows] = np.maximum(recoded, 1) * (some > 0)
+    sides[1::2] += (sides[1::2] > 0) * np.uint16(_CODES_PER_SIDE)
+    return codes
+
+
+def _often_set(rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of a row that ``least`` or more rows have set, and how many do."""
+    digits = list(_sum_digits(rows.reshape(len(rows), -1).view(np.uint64)))
+    enough = ~np.zeros_like(digits[0])
+    for place, digit in enumerate(digits):
+        enough = enough & digit if max(least, 0) >> place & 1 else enough | digit
+    groups = np.flatnonzero(enough)
+    bits = np.unpackbits(np.stack(digits).take(groups, axis=1).view(np.uint8), 1, bitorder="little")
+    sums = np.zeros(bits.shape[1], np.min_scalar_type(len(rows)))
+    for digit in bits[::-1]:
+        sums += sums + digit
+    at = np.flatnonzero(sums >= max(least, 0))
+    return 64 * groups[at // 64] + at % 64, sums[at]
+
+
+def _sum_digits(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The binary digits, lowest first, of each bit's sum over ``rows``, which are overwritten."""
+    while len(rows):
+        carries, made = np.empty_like(rows[: len(rows) // 2]), 0
+        while third := len(rows) // 3:
+            one, other, kept = rows[-third:], rows[-2 * third : -third], rows[:third]
+            carry = np.bitwise_and(one, other, out=carries[made : made + third])
             one ^= other
-            if place:
-                np.bitwise_and(one, carry, out=other)
-                one ^= carry
-                both |= other
-            carry[:] = both
-        digits = [*(digit[:rest] for digit in digits), top]
-    sums = np.zeros(64 * digits[0].size, kind)
-    for digit in reversed(digits):
-        sums += sums + np.unpackbits(digit.view(np.uint8), bitorder="little")
-    return sums
+            carry |= np.bitwise_and(one, kept, out=other)
+            kept ^= one
+            rows, made = rows[: -2 * third], made + third
+        if len(rows) == 2:
+            carries[-1] = rows[0] & rows[1]
+            rows[0] ^= rows[1]
+        yield rows[0]
+        rows = carries
 
 
 def _may_align(
@@ -260,53 +289,92 @@ def _may_align(
     edits_per_hit = (1 - similarity) / max(2 * similarity - 1, 1e-9)
     # Pairs that can afford about as many edits are worked through together.
     affordable = np.minimum((((hits + 1) * edits_per_hit + 1e-6).astype(int) + 3) // 4 * 4, reach)
-    alike = (np.flatnonzero(affordable == most) for most in np.unique(affordable))
-    for some in (some for pairs in alike for some in _slices(pairs, _PAIRS_AT_ONCE)):
-        most = int(affordable[some[0]])
-        own, other = contexts[askers[some]], contexts[sources[some]]
-        left, leaves_left = _most_equal(own[:, reach - 1 :: -1], other[:, reach - 1 :: -1], most)
-        right, leaves_right = _most_equal(own[:, reach:], other[:, reach:], most)
-        fits = leaves_left | leaves_right
+    # Off the text the two sides of a pair always differ.
+    (own, askers), (other, sources) = _sides(contexts, askers, 0), _sides(contexts, sources, 1)
+    for most in np.unique(affordable).tolist():
+        some = np.flatnonzero(affordable == most)
+        pairs = np.stack([askers[:, some].ravel(), sources[:, some].ravel()], axis=1)
+        bounds, leaves = _most_equal(own, other, pairs, most)
+        left, right = np.split(bounds, 2, axis=1)
+        fits = leaves.reshape(2, -1).any(axis=0)
         for edits, equal in enumerate(left):
             fits |= (equal + right >= needed[edits : edits + most + 1]).any(axis=0)
         possible[some] = fits
     return possible
 
 
-def _most_equal(own: np.ndarray, other: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _sides(contexts: np.ndarray, places: np.ndarray, filler: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of contexts, from the middle outwards and padded, and each place's two rows."""
+    used, reach = np.zeros(len(contexts), bool), contexts.shape[1] // 2
+    used[places] = True
+    some, rows = contexts[used], used.cumsum()[places] - 1
+    some += (some == 0) * np.uint16(filler)
+    sides = np.full((2, len(some), 2 * reach), filler, some.dtype)
+    sides[0, :, :reach], sides[1, :, :reach] = some[:, reach - 1 :: -1], some[:, reach:]
+    return sides.reshape(-1, 2 * reach), np.stack([rows, rows + len(some)])
+
+
+def _most_equal(
+    own: np.ndarray, other: np.ndarray, pairs: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For 0 to ``most`` edits, a bound on the equal words in aligning the starts of two rows.
 
-    Also tells whether the alignment can leave the rows at their end. The tables of edit distances
-    and of common subsequences are filled for all rows at once, one antidiagonal after the other.
+    Also tells whether the alignment can leave the rows at their end. Equal starts need no table,
+    and only the ``pairs`` that have edits left after a first look are followed further.
+    """
+    reach = own.shape[1] // 2
+    starts = [
+        (own[some[:, 0], : reach + 1] != other[some[:, 1], : reach + 1]).argmax(axis=1)
+        for some in _slices(pairs, _PLACES_AT_ONCE)
+    ]
+    start, leaves = np.concatenate(starts), np.zeros(len(pairs), bool)
+    bounds = np.zeros((most + 1, len(pairs)), np.min_scalar_type(2 * reach + 2))
+    waiting, look = np.arange(len(pairs)), min(most + _FIRST_LOOK, reach)
+    while len(waiting):
+        unfinished, span = [], min(look + most // 2, reach)
+        windows = [sliding_window_view(rows, span, axis=1) for rows in (own, other)]
+        for some in _slices(waiting, _PAIRS_AT_ONCE):
+            rests = (rows[at, start[some]].T.copy() for rows, at in zip(windows, pairs[some].T))
+            fewest, longest = _antidiagonals(*rests, most, look, reach)
+            within = ((fewest <= edits).view(np.uint8) for edits in range(most + 1))
+            bounds[:, some] = [(longest * affordable).max(axis=0) for affordable in within]
+            end, each = 2 * (reach - start[some]), np.arange(len(some))
+            leaves[some] = (end < len(fewest)) & (fewest[end % len(fewest), each] <= most)
+            unfinished.append(some[(fewest[-2:].min(axis=0) <= most) & (look < reach)])
+        waiting, look = np.concatenate(unfinished), min(3 * look, reach)
+    return bounds + start.astype(bounds.dtype), leaves
+
+
+def _antidiagonals(
+    own: np.ndarray, other: np.ndarray, most: int, look: int, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edits and the longest common subsequence on each antidiagonal of two tables.
+
+    They are filled for all columns at once, up to word ``look`` of ``reach`` or ``most`` edits.
     """
-    count, reach = own.shape
-    kind, middle = np.min_scalar_type(2 * reach + 2), most + 1
-    # Off the text the two rows always differ, and their equal starts need no table.
-    own, other = (np.concatenate([rows, np.zeros_like(rows)], axis=1) for rows in (own, other))
-    other = np.maximum(other, 1, out=other)
-    each, start = np.arange(count), (own == other).argmin(axis=1)
-    rests = (sliding_window_view(rows, reach, axis=1)[each, start] for rows in (own, other))
-    own, other = (rest.T.copy() for rest in rests)
-    edits = np.repeat(np.abs(np.arange(-middle, middle + 1)).astype(kind)[:, None], count, axis=1)
-    equal = np.zeros_like(edits)
-    fewest, longest = [np.zeros(count, kind)] * 2, [np.zeros(count, kind)] * 2
-    for step in range(2, 2 * reach + 1 if most else 0):
+    count, kind, middle = own.shape[1], np.min_scalar_type(2 * reach + 2), most + 1
+    # Neighbouring diagonals are filled in turns, so the even and the odd ones each lie together.
+    offsets = np.abs(np.arange(-middle, middle + 1)).astype(kind)
+    edits = [offsets[turn::2, None].repeat(count, axis=1) for turn in (0, 1)]
+    equal = list(map(np.zeros_like, edits))
+    fewest, longest = np.zeros((2, 2 * look + 1 if most else 2, count), kind)
+    backwards = own[::-1].copy()
+    for step in range(2, len(fewest)):
         width = min(most, step - 2, 2 * reach - step)
         width -= (width - step) % 2
-        words = slice((step - width) // 2 - 1, (step + width) // 2)
-        same = (own[words][::-1] == other[words]).view(np.uint8)
-        low, high = middle - width, middle + width + 1
-        below, here, above = (slice(low + shift, high + shift, 2) for shift in (-1, 0, 1))
-        gap = np.minimum(edits[below], edits[above])
-        gap += 1
-        np.minimum(edits[here] + (same ^ 1), gap, out=edits[here])
-        np.maximum(equal[here] + same, np.maximum(equal[below], equal[above]), out=equal[here])
-        fewest.append(edits[here].min(axis=0))
-        longest.append(equal[here].max(axis=0))
-        if fewest[-1].min() > most and fewest[-2].min() > most:
-            break
-    fewest, longest = np.stack(fewest), np.stack(longest)
-    bounds = [(longest * (fewest <= n).view(np.uint8)).max(axis=0) for n in range(most + 1)]
-    end = 2 * (reach - start)
-    leaves = (end < len(fewest)) & (fewest[end % len(fewest), each] <= most)
-    return np.stack(bounds) + start.astype(kind), leaves
+        first, last = (step - width) // 2 - 1, (step + width) // 2
+        same = (backwards[len(own) - last : len(own) - first] == other[first:last]).view(np.uint8)
+        low, turn = divmod(middle - width, 2)
+        here, beside = slice(low, low + width + 1), slice(low + turn - 1, low + turn + width + 1)
+        cells, gaps = edits[turn][here], edits[1 - turn][beside]
+        cells += 1
+        cells -= same
+        np.minimum(cells, np.minimum(gaps[:-1], gaps[1:]) + 1, out=cells)
+        np.minimum.reduce(cells, out=fewest[step])
+        cells, gaps = equal[turn][here], equal[1 - turn][beside]
+        cells += same
+        np.maximum(cells, np.maximum(gaps[:-1], gaps[1:]), out=cells)
+        np.maximum.reduce(cells, out=longest[step])
+        if step % 8 == 0 and fewest[step - 1 : step + 1].min() > most:
+            return fewest[: step + 1], longest[: step + 1]
+    return fewest, longest

@@ -8,11 +8,12 @@ import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import count, islice, pairwise, product, repeat
+from functools import lru_cache, partial
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # An extension gives up once it has fallen this many edits behind its best.
 _PATIENCE = 4
@@ -20,6 +21,8 @@ _PATIENCE = 4
 _REWORDING = 8
 # Most extensions give up within this many words, and periodic text asks for the same ones again.
 _NEARBY = 16
+_UNREACHED = -2
+_WHITE_SPACE = b" \t\n\v\f\r"
 
 
 class Match(NamedTuple):
@@ -52,16 +55,21 @@ class Extension(NamedTuple):
     edits: int
 
 
+_NO_EXTENSION = Extension(0, 0, 0, 0)
+
+
 class SplitText:
-    """A text with its ``words``, and the bytes at which each ``starts`` and ``ends``."""
+    """A text with its ``words`` as numbers, and the bytes at which each ``starts`` and ``ends``."""
 
-    def __init__(self, text: bytes):
-        self.text, self.words = text, tuple(text.split())
-        self.starts, self.ends = (bounds.tolist() for bounds in word_bounds(text))
+    def __init__(self, text: bytes, words: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self.text = text
+        self.words, self.starts, self.ends = map(memoryview, (words, starts, ends))
+        self._backwards = memoryview(words[::-1].copy())
 
-    def margins(self, start: int, end: int, reach: int) -> tuple[tuple, tuple]:
+    def margins(self, start: int, end: int, reach: int) -> tuple[memoryview, memoryview]:
         """The words before and after a range of words, nearest first."""
-        return self.words[max(start - reach, 0) : start][::-1], self.words[end : end + reach]
+        back = len(self.words) - start
+        return self._backwards[back : back + reach], self.words[end : end + reach]
 
 
 class PrefixMaximum:
@@ -71,15 +79,18 @@ class PrefixMaximum:
         self._nodes = [(-math.inf, -1)] * (size + 1)
 
     def offer(self, place: int, entry: tuple[float, int]) -> None:
-        while place < len(self._nodes):
-            self._nodes[place] = max(self._nodes[place], entry)
+        nodes, size = self._nodes, len(self._nodes)
+        # Each further node covers the one before it, so it is at least as good.
+        while place < size and nodes[place] < entry:
+            nodes[place] = entry
             place += place & -place
 
     def best(self, place: int) -> tuple[float, int]:
-        found = self._nodes[0]
-        while place:
-            found = max(found, self._nodes[place])
-            place -= place & -place
+        nodes = self._nodes
+        found = nodes[place]
+        while place := place & place - 1:
+            if nodes[place] > found:
+                found = nodes[place]
         return found
 
 
@@ -91,50 +102,62 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return bounds[::2], bounds[1::2]
 
 
+def split_texts(text: bytes, source: bytes) -> tuple[SplitText, SplitText]:
+    """Two texts in which equal words, and no others, have the same number."""
+    own, other = word_bounds(text), word_bounds(source)
+    offsets = np.concatenate([[0], own[1] - own[0], other[1] - other[0]]).cumsum()
+    letters = (text + source).translate(None, _WHITE_SPACE)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    words = _numbered(pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers))
+    size = len(own[0])
+    return SplitText(text, words[:size], *own), SplitText(source, words[size:], *other)
+
+
 def maximal_matches(
     text: SplitText, source: SplitText, k: int, similarity: float, least: int
 ) -> list[Match]:
     """Every maximal run of at least ``k`` equal words that a passage could hold."""
-    words, others = text.words, source.words
-    limits = _passage_limits(words, set(others), similarity, least)
-    other_limits = _passage_limits(others, set(words), similarity, least)
+    # The two texts lie in one row, and what lies beyond either end differs between them.
+    row = np.concatenate([[-1], text.words, [-2], source.words, [-3]]) + 3
+    size, origin = len(text.words), len(text.words) + 2
+    held = np.zeros(len(row), np.uint8)
+    held[row[:origin]] = 1
+    held[row[origin:]] += 1
+    known = (held == 2).take(row)
+    limits = _passage_limits(known[: size + 1], similarity, least)
+    other_limits = _passage_limits(known[size + 1 : -1], similarity, least)
     if not (limits[-1] and other_limits[-1]):
         return []
-    # A k-mer goes by its first place in the source, and by -1 if it has none.
-    own, theirs = (zip(*(side[at:] for at in range(k))) for side in (words, others))
-    firsts = {}
-    other_kmers = np.fromiter(map(firsts.setdefault, theirs, count()), int)
-    kmers = np.array([*map(firsts.get, own, repeat(-1)), -1])
-    shared = np.flatnonzero(kmers >= 0)
-    is_repeated = np.bincount(other_kmers)[kmers[shared]] > 1
-    # What lies beyond either end differs between the two texts.
-    words, others = [*words, 0], [*others, 1]
-
-    def edges(step: int) -> list[tuple[int, int]]:
-        """The diagonal and place of the equal k-mers whose words ``step`` further on differ."""
-        beside = kmers[shared + min(step, 1)]
-        ends = shared[is_repeated | (beside < 0) | (beside != kmers[shared] + min(step, 1))]
-        ending = kmers[ends].tolist()
-        places = {kmer: {} for kmer in ending}
-        for at, kmer in enumerate(other_kmers.tolist()):
-            if kmer in places:
-                places[kmer].setdefault(others[at + step], []).append(at)
-        return sorted(
-            (other - at, at)
-            for at, kmer in zip(ends.tolist(), ending)
-            for neighbour, found in places[kmer].items()
-            if neighbour != words[at + step]
-            for other in found
-        )
 
-    matches = []
-    for (diagonal, first), (_, last) in zip(edges(-1), edges(k)):
-        if last + k > min(limits[first], other_limits[first + diagonal] - diagonal):
-            continue
-        here = text.starts[first], text.ends[last + k - 1]
-        there = source.starts[first + diagonal], source.ends[last + diagonal + k - 1]
-        matches.append(Match(first, first + diagonal, last + k - first, *here, *there))
-    return matches
+    places, kmers = _kmers(row, known, k)
+    cut = places.searchsorted(origin)
+    theirs, other_kmers = places[cut:], kmers[cut:]
+    counts, partners = np.bincount(other_kmers, minlength=len(kmers)), np.zeros(len(kmers), int)
+    partners[other_kmers] = theirs
+    shared = counts[kmers[:cut]].nonzero()
+    own, kmers = places[shared], kmers[shared]
+    is_repeated, partners = counts[kmers] > 1, partners[kmers]
+
+    def edges(step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The diagonal and place of the equal k-mers whose words ``step`` further on differ."""
+        beside = row[own + step]
+        single = (beside != row[partners + step]) & ~is_repeated
+        here, there = own[single], partners[single]
+        if is_repeated.any():
+            other_beside = row[theirs + step]
+            pairs = _diverging(kmers[is_repeated], beside[is_repeated], other_kmers, other_beside)
+            here = np.concatenate([here, own[is_repeated][pairs[0]]])
+            there = np.concatenate([there, theirs[pairs[1]]])
+        return np.divmod(np.sort((there - here) * len(row) + here), len(row))
+
+    (diagonal, first), (_, last) = edges(-1), edges(k)
+    word, source_word, words = first - 1, first + diagonal - origin, last + k - first
+    columns = [word, source_word, words]
+    for side, at in ((text, word), (source, source_word)):
+        columns += [np.asarray(side.starts)[at], np.asarray(side.ends)[at + words - 1]]
+    fits = (word + words <= limits[word]) & (source_word + words <= other_limits[source_word])
+    order = word.argsort(kind="stable")
+    return list(map(Match._make, zip(*np.array(columns)[:, order[fits[order]]].tolist())))
 
 
 def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list[Match]]:
@@ -145,27 +168,31 @@ def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list
     Chains are cut where they skip more than ``max_gap`` words.
     """
     matches = sorted(matches)
-    places = sorted({match.source_word + match.words for match in matches})
-    ending = sorted((match.word + match.words, n) for n, match in enumerate(matches))[::-1]
-    tree, scores, previous = PrefixMaximum(len(places)), [], []
-    for match in matches:
-        while ending and ending[-1][0] <= match.word:
-            end, done = ending.pop()
-            source_end = matches[done].source_word + matches[done].words
-            offered = scores[done] + gap_cost * (end + source_end)
-            tree.offer(bisect_right(places, source_end), (offered, done))
-        offered, before = tree.best(bisect_right(places, match.source_word))
-        gain = offered - gap_cost * (match.word + match.source_word)
-        scores.append(match.words + max(gain, 0))
-        previous.append(before if gain > 0 else None)
-
-    unused = set(range(len(matches)))
-    for number in sorted(unused, key=lambda number: -scores[number]):
+    ends = [match.word + match.words for match in matches]
+    source_ends = [match.source_word + match.words for match in matches]
+    places = sorted(set(source_ends))
+    ending = iter(sorted(range(len(matches)), key=ends.__getitem__))
+    tree, scores, previous, done = PrefixMaximum(len(places)), [], [], next(ending, None)
+    for word, source_word, words, _, _, _, _ in matches:
+        while ends[done] <= word:
+            offered = scores[done] + gap_cost * (ends[done] + source_ends[done])
+            tree.offer(bisect_right(places, source_ends[done]), (offered, done))
+            done = next(ending)
+        offered, before = tree.best(bisect_right(places, source_word))
+        gain = offered - gap_cost * (word + source_word)
+        if gain > 0:
+            is_near = max(word - ends[before], source_word - source_ends[before]) <= max_gap
+            scores.append(words + gain)
+            previous.append(before if is_near else -1)
+        else:
+            scores.append(float(words))
+            previous.append(-1)
+
+    unused = [True] * len(matches) + [False]
+    for number in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
         chain = []
-        while number in unused:
-            if chain and max(_gap(matches[number], chain[-1])) > max_gap:
-                break
-            unused.remove(number)
+        while unused[number]:
+            unused[number] = False
             chain.append(matches[number])
             number = previous[number]
         if chain:
@@ -180,6 +207,10 @@ def align(
     The chain's byte ranges refer to the two given texts. Gaps are aligned word by word, a chain
     that falls short is split at its worst gap, and each part is then extended at both ends.
     """
+    if len(chain) == 1:
+        if passage := _extended(*chain, *chain, chain[0].words, 0, text, source, similarity, least):
+            yield passage
+        return
     skipped = (
         (text.text[a.end : b.start].split(), source.text[a.source_end : b.source_start].split())
         for a, b in pairwise(chain)
@@ -202,38 +233,86 @@ def align(
 
 
 def edit_distance(one: list, other: list) -> int:
+    if set(one).isdisjoint(other):
+        return max(len(one), len(other))
     fronts = enumerate(_wavefronts(one, other))
     return next(edits for edits, front in fronts if front.get(len(other) - len(one)) == len(one))
 
 
-def _passage_limits(words: tuple, known: set, similarity: float, least: int) -> list[int]:
-    """For each word, where a passage through it would end if every ``known`` word were equal."""
-    equal = np.frombuffer(b"\0" + bytes(map(known.__contains__, words)), bool).cumsum()
-    surplus = equal - similarity * np.arange(len(equal))
-    best_from_end = np.maximum.accumulate(surplus[::-1])
-    ends = len(words) - np.searchsorted(best_from_end, surplus - 1e-6)
-    return np.maximum.accumulate(np.where(equal[ends] - equal >= least, ends, 0)).tolist()
+def _numbered(items: pa.Array) -> np.ndarray:
+    """For each item, a number from 0 that it shares with just the equal ones."""
+    return items.dictionary_encode().indices.to_numpy()
+
+
+def _kmers(words: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the k-mers of ``known`` words, and a number for each distinct one."""
+    whole = known[k - 1 :].copy()
+    for at in range(k - 1):
+        whole &= known[at : at + len(whole)]
+    places, base = whole.nonzero()[0], int(words.max()) + 1
+    kmers, bound = words[places], base
+    for at in range(1, k):
+        if bound * base >= 2**63:
+            kmers, bound = _numbered(pa.array(kmers)).astype(int), len(kmers)
+        kmers, bound = kmers * base + words[at:][places], bound * base
+    return places, _numbered(pa.array(kmers)).astype(int)
 
 
-def _gap(one: Match, later: Match) -> tuple[int, int]:
-    """The words between two matches, in the text and in its source."""
-    return later.word - one.word - one.words, later.source_word - one.source_word - one.words
+def _diverging(
+    kmers: np.ndarray, beside: np.ndarray, other_kmers: np.ndarray, other_beside: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of equal k-mers with different words beside them; no other pair is formed."""
+    keys = other_kmers << 32 | other_beside
+    order, low = keys.argsort(kind="stable"), kmers << 32
+    # A k-mer's partners lie in two ranges, before and after those with the same word beside them.
+    bounds = keys[order].searchsorted([low, low + beside + 1, low + beside, low + 2**32])
+    starts, sizes = bounds[:2].ravel(), (bounds[2:] - bounds[:2]).ravel()
+    ranges = np.arange(len(sizes)).repeat(sizes)
+    firsts = starts - sizes.cumsum() + sizes
+    return ranges % len(kmers), order[firsts[ranges] + np.arange(len(ranges))]
+
+
+def _passage_limits(known: np.ndarray, similarity: float, least: int) -> np.ndarray:
+    """For each word, where a passage through it would end if every ``known`` word were equal.
+
+    ``known`` begins with a false entry before the first word.
+    """
+    equal = known.cumsum()
+    surplus = equal - similarity * np.arange(len(equal))
+    best_from_end = np.maximum.accumulate(surplus[::-1])
+    ends = len(known) - 1 - best_from_end.searchsorted(surplus - 1e-6)
+    return np.maximum.accumulate(ends * (equal[ends] - equal >= least))
 
 
 def _wavefronts(one: Sequence, other: Sequence) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits, how far into ``one`` an alignment gets on each diagonal."""
-    front, size, other_size = {0: 0}, len(one), len(other)
-    while front:
-        for diagonal, at in front.items():
-            while at < size and at + diagonal < other_size and one[at] == other[at + diagonal]:
-                at += 1
-            front[diagonal] = at
+    size, other_size = len(one), len(other)
+    one, other = (*one, object()), (*other, object())
+    front, lowest, highest = {0: -1}, 0, 0
+    while True:
+        reached, front = front.get, {}
+        left, middle = _UNREACHED, reached(lowest, _UNREACHED)
+        for diagonal in range(lowest, highest + 1):
+            right = reached(diagonal + 1, _UNREACHED)
+            at = middle + 1 if middle > right else right + 1
+            if left > at:
+                at = left
+            if at > size or at + diagonal > other_size:
+                # No step ends more than one word beyond the texts.
+                end, at = at - 1, left if left < at else -1
+                if at <= middle < end:
+                    at = middle + 1
+                if at <= right < end:
+                    at = right + 1
+            if at >= 0:
+                while one[at] == other[at + diagonal]:
+                    at += 1
+                front[diagonal] = at
+            left, middle = middle, right
+        if not front:
+            return
         yield front
-        reached, front = front, {}
-        for diagonal, at in reached.items():
-            for onto, to in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
-                if front.get(onto, -1) < to <= size and to + onto <= other_size:
-                    front[onto] = to
+        lowest, highest = next(iter(front)) - 1, next(reversed(front)) + 1
 
 
 def _extended(
@@ -248,13 +327,6 @@ def _extended(
 ) -> Passage | None:
     """The passage around an alignment whose equal words exceed the share ``similarity`` by most."""
 
-    def surplus(passage: Passage) -> float:
-        return _surplus(passage, similarity)
-
-    def best(margin: tuple, source_margin: tuple) -> Extension:
-        found, seen = _best_extension(margin[:_NEARBY], source_margin[:_NEARBY], similarity)
-        return found if seen < _NEARBY else _best_extension(margin, source_margin, similarity)[0]
-
     def joined(left: Extension, right: Extension) -> Passage:
         return Passage(
             text.starts[first.word - left.taken],
@@ -267,19 +339,21 @@ def _extended(
 
     reach = math.ceil(2 * least / similarity)
     end, source_end = last.word + last.words, last.source_word + last.words
-    margins = text.margins(first.word, end, reach)
-    sides = list(zip(margins, source.margins(first.source_word, source_end, reach)))
-    passage = joined(*(best(*side) for side in sides))
-    if passage.words - passage.edits >= least:
-        return passage
+    before, after = text.margins(first.word, end, reach)
+    source_before, source_after = source.margins(first.source_word, source_end, reach)
+    left = _extension(before, source_before, similarity)
+    right = _extension(after, source_after, similarity)
+    lacking = least - words + edits
+    if left.words - left.edits + right.words - right.edits >= lacking:
+        return joined(left, right)
     # What the middle has to spare can pay for more heavily edited ends that make it long enough.
     most_edits = math.ceil(2 * least * (1 - similarity) / similarity)
-    lacking = least - words + edits
-    bags = ([Counter(margin[: lacking + most_edits]) for margin in side] for side in sides)
-    if sum((one & other).total() for one, other in bags) < lacking:
+    sides, near = [(before, source_before), (after, source_after)], lacking + most_edits
+    if sum(_in_common(one[:near], other[:near]) for one, other in sides) < lacking:
         return None
-    options = product(*(islice(_extensions(*side), most_edits + 1) for side in sides))
+    options = product(*(_gainful(*map(bytes, side), most_edits) for side in sides))
     longer = (joined(a, b) for a, b in options if a.words - a.edits + b.words - b.edits >= lacking)
+    surplus = partial(_surplus, similarity=similarity)
     return max((passage for passage in longer if surplus(passage) >= 0), key=surplus, default=None)
 
 
@@ -287,13 +361,41 @@ def _surplus(alignment: Passage | Extension, similarity: float) -> float:
     return alignment.words - alignment.edits - similarity * alignment.words
 
 
+def _in_common(margin: memoryview, source_margin: memoryview) -> int:
+    """How many words two margins share, in any order."""
+    one, other = _bag(margin.tobytes()), _bag(source_margin.tobytes())
+    return sum([min(one[word], other[word]) for word in one.keys() & other.keys()])
+
+
 @lru_cache(maxsize=1024)
+def _bag(margin: bytes) -> Counter:
+    return Counter(_words(margin))
+
+
+def _words(margin: bytes) -> list[int]:
+    """The words of a margin that was turned into bytes to serve as a key."""
+    return memoryview(margin).cast("i").tolist()
+
+
+def _extension(margin: memoryview, source_margin: memoryview, similarity: float) -> Extension:
+    """The best extension, which the nearest words mostly decide."""
+    near, source_near = margin[:_NEARBY].tobytes(), source_margin[:_NEARBY].tobytes()
+    found, seen = _best_extension(near, source_near, similarity)
+    if seen < _NEARBY:
+        return found
+    return _best_extension(margin.tobytes(), source_margin.tobytes(), similarity)[0]
+
+
+@lru_cache(maxsize=4096)
 def _best_extension(
-    margin: tuple, source_margin: tuple, similarity: float
+    margin: bytes, source_margin: bytes, similarity: float
 ) -> tuple[Extension, int]:
     """The extension with the greatest surplus, and how many words it took to be sure of it."""
+    one, other, hopeless = _words(margin), _words(source_margin), int(_PATIENCE / similarity) + 3
+    if set(one[:hopeless]).isdisjoint(other[:hopeless]):
+        return _NO_EXTENSION, hopeless
     found, highest, seen = None, -math.inf, 0
-    for extension in _extensions(margin, source_margin):
+    for extension in _extensions(one, other):
         surplus, seen = _surplus(extension, similarity), max(seen, extension.words)
         if surplus < highest - _PATIENCE:
             break
@@ -302,7 +404,19 @@ def _best_extension(
     return found, seen
 
 
-def _extensions(margin: tuple, source_margin: tuple) -> Iterator[Extension]:
+@lru_cache(maxsize=1024)
+def _gainful(margin: bytes, source_margin: bytes, most_edits: int) -> list[Extension]:
+    """The extensions of up to ``most_edits`` that have more equal words than all with fewer."""
+    one, other, found = _words(margin), _words(source_margin), []
+    if set(one[: most_edits + 1]).isdisjoint(other[: most_edits + 1]):
+        return [_NO_EXTENSION]
+    for extension in islice(_extensions(one, other), most_edits + 1):
+        if not found or extension.words - extension.edits > found[-1].words - found[-1].edits:
+            found.append(extension)
+    return found
+
+
+def _extensions(margin: list, source_margin: list) -> Iterator[Extension]:
     """For 0, 1, 2, ... edits, the longest start of two margins that they align."""
     for edits, front in enumerate(_wavefronts(margin, source_margin)):
         words, at, diagonal = max([(at + d if d > 0 else at, at, d) for d, at in front.items()])

@@ -33,7 +33,7 @@ _TALLY = np.dtype(
     }
 )
 _SEEDS = (
-    "doc bigint, version int, word int, run int, seed bigint, source_doc bigint, "
+    "doc bigint, version int, word int, length int, run int, seed bigint, source_doc bigint, "
     "occurrences bigint, alike bigint"
 )
 
@@ -66,6 +66,9 @@ def seed_places(texts: DataFrame, size: int, sample: Sampler, totals: DataFrame)
     If most of a seed's ``occurrences`` follow one and the same seed, ``alike`` is a lower bound of
     their number, and exact if that is all of them; otherwise it is 0. Those occurrences go on with
     the ``run`` before them. All others begin one at their own ``word``.
+
+    Seeds that always and only occur one after the other share a row, that of the first, which
+    stands for ``length`` of them. A long repeat thus takes few rows, not one for each word.
     """
 
     def places(part: int, parts: int) -> DataFrame:
@@ -164,13 +167,16 @@ def _placed(texts: pa.Table, answers: pa.Table, sample: Sampler) -> pa.Table:
     owner, word, before = (sampled[name].to_numpy()[places] for name in ("doc", "word", "before"))
     goes_on = (totals["alike"] > 0) & (before == totals["before"])
     goes_on &= (np.diff(word, prepend=0) == 1) & (np.diff(owner, prepend=-1) == 0)
+    occurrences = totals["occurrences"].astype(np.int64)
+    folded = goes_on & (totals["alike"] == occurrences) & (np.diff(occurrences, prepend=0) == 0)
+    firsts = np.flatnonzero(~folded)
     fields = {
-        "word": word,
-        "run": word[np.maximum.accumulate(np.arange(len(word)) * ~goes_on)],
-        "seed": totals["seed"],
-        "source_doc": totals["doc"],
-        "occurrences": totals["occurrences"].astype(np.int64),
-        "alike": totals["alike"].astype(np.int64),
+        "word": word[firsts],
+        "length": np.diff(firsts, append=len(word)).astype(np.int32),
+        "run": word[np.maximum.accumulate(firsts * ~goes_on[firsts])],
+        "seed": totals["seed"][firsts],
+        "source_doc": totals["doc"][firsts],
+        "occurrences": occurrences[firsts],
+        "alike": totals["alike"][firsts].astype(np.int64),
     }
-    keys = {name: texts[name].to_numpy()[owner] for name in KEY}
-    return pa.table(keys | {name: np.ascontiguousarray(field) for name, field in fields.items()})
+    return pa.table({name: texts[name].to_numpy()[owner[firsts]] for name in KEY} | fields)

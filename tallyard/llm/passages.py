@@ -6,7 +6,7 @@ so the alignments grow with the occurrences of a passage and not with their pair
 """
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from contextvars import copy_context
 from functools import partial
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyard.llm.batches import portions, values
-from tallyard.llm.candidates import candidate_sources
-from tallyard.llm.chaining import Passage, SplitText, align, chains, maximal_matches, word_bounds
+from tallyard.llm.candidates import candidate_sources, shifted_seed
+from tallyard.llm.chaining import Passage, align, chains, maximal_matches, split_texts, word_bounds
 from tallyard.llm.corpus import KEY, keyed_bytes, run_steps, text_bytes, with_findings, with_run
 from tallyard.llm.cutting import without_spans
 from tallyard.llm.occurrences import seed_places, seed_totals, shard_of
@@ -87,7 +87,8 @@ def remove_repeated_passages(
         return passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
 
     def columns(found: Column) -> dict[str, Column]:
-        kept = without_spans(text_bytes(), found["passages"])["kept"].cast("string")
+        spans = F.arrays_zip(*(found["passages"][name].alias(name) for name in ("start", "end")))
+        kept = without_spans(text_bytes(), spans)["kept"].cast("string")
         return {
             "text": F.when(F.col("text").isNotNull(), kept),
             "passages": F.coalesce(found["passages"], F.array()),
@@ -134,7 +135,8 @@ def _seeded(
 
 def _likely(seeds: DataFrame, documents: DataFrame, over: float) -> DataFrame:
     """Most repeats are settled by a document in which ``over`` so many seeds were first seen."""
-    likely = seeds.where("source_doc < doc").groupBy(*KEY, "source_doc").count()
+    likely = seeds.where("source_doc < doc").groupBy(*KEY, "source_doc")
+    likely = likely.agg(F.sum("length").alias("count"))
     sources = documents.select(*KEY).toDF(*_SOURCE)
     return likely.where(F.col("count") > over).join(sources, "source_doc").select(*KEY, *_SOURCE)
 
@@ -148,9 +150,9 @@ def _searched(
     seed_words: int,
 ) -> DataFrame:
     """Align documents with sources until each seed is covered or has no source left to try."""
-    waiting, limit = seeds.where("source_doc < doc"), _FIRST_WAVE
+    waiting, covering, limit = seeds.where("source_doc < doc"), found, _FIRST_WAVE
     while True:
-        asking, count = materialize_counted(_asking(waiting, found, seed_words))
+        asking, count = materialize_counted(_asking(waiting, covering, seed_words))
         if not count:
             return found
         offered = sift(asking, limit)
@@ -161,8 +163,11 @@ def _searched(
         unfinished = offered.where("more")
         if unfinished.isEmpty():
             return found
-        runs = asking.join(unfinished, [*KEY, "seed"], "left_semi").select(*KEY, "run").distinct()
-        waiting = materialize(waiting.join(materialize(runs), runs.columns, "left_semi"))
+        asked = asking.withColumn("seed", shifted_seed())
+        runs = asked.join(unfinished, [*KEY, "seed"], "left_semi").select(*KEY, "run")
+        runs = materialize(runs.distinct())
+        waiting = materialize(waiting.join(runs, runs.columns, "left_semi"))
+        covering = found.join(runs, KEY, "left_semi")
         limit *= _WAVE_GROWTH
 
 
@@ -223,6 +228,9 @@ def _asking(waiting: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
 
     Sources in which the seed goes on with a run are of one kind, and all others of the other. If it
     goes on here too, the seed before it tries the former, unless a passage covers that one.
+
+    Of the seeds that are folded into a place, only one right after a passage therefore has to ask.
+    It lies ``shift`` words after that place, as it does in all of the place's sources.
     """
     word, beyond = F.col("word"), F.col("end_word") - (seed_words - 1)
     stretches = with_run(found, [], word, beyond).groupBy(*KEY, "run")
@@ -230,16 +238,25 @@ def _asking(waiting: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
     covered = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     is_covered = F.exists("covered", lambda run: (run["start"] <= word) & (word < run["end"]))
     leads = (F.col("run") == word) | F.array_contains("covered.end", word).eqNullSafe(True)
+    shift = F.explode(F.coalesce(F.when(F.col("length") > 1, _shifts()), F.array(F.lit(0))))
+    is_shifted = F.col("shift") > 0
     return (
         waiting.join(covered.hint("shuffle_hash"), KEY, "left")
-        .withColumn("kind", F.explode(F.array(F.lit(False), F.when(leads, True))))
+        .withColumn("shift", shift)
+        .withColumn("kind", F.explode(F.array(F.lit(False), F.when(is_shifted | leads, True))))
         .withColumn("peers", _peers(F.col("kind")))
         .where("kind is not null and peers > 0")
-        .where(~is_covered.eqNullSafe(True))
-        .select(*KEY, "seed", "word", "run", "kind", "peers")
+        .where(is_shifted | ~is_covered.eqNullSafe(True))
+        .select(*KEY, "seed", "word", "shift", "run", "kind", "peers")
     )
 
 
+def _shifts() -> Column:
+    """0, and how far after a place each of its folded seeds lies at which ``covered`` ones end."""
+    ends = F.transform("covered.end", lambda end: end - F.col("word"))
+    return F.array_prepend(F.filter(ends, lambda end: (0 < end) & (end < F.col("length"))), 0)
+
+
 def _peers(goes_on: Column) -> Column:
     """About how many of a seed's occurrences go on with a run, or how many do not."""
     return F.when(goes_on, F.col("alike")).otherwise(F.col("occurrences") - F.col("alike"))
@@ -287,22 +304,30 @@ def _aligned(pairs: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame
 def _passages(
     seed_words: int, least: int, similarity: float, gap_cost: float, text: bytes, source: bytes
 ) -> Iterator[tuple]:
-    text, source = SplitText(text.lower()), source.lower()
-    size = len(text.words)
-    if size < least:
-        return
-    if text.text == source:
-        whole = text.starts[0], text.ends[-1]
-        yield *Passage(*whole, *whole, size, 0), 0, size
+    text, source = text.lower(), source.lower()
+    if text == source:
+        starts, ends = word_bounds(text)
+        if len(starts) >= least:
+            whole = int(starts[0]), int(ends[-1])
+            yield *Passage(*whole, *whole, len(starts), 0), 0, len(starts)
         return
+    text, source = split_texts(text, source)
     # Periodic text matches its source at every shift; what is a passage already needs no more.
-    settled, source = np.zeros(size, int), SplitText(source)
+    # These are the passages that no other holds, in order, after an empty one.
+    firsts, ends = [0], [0]
     matches = maximal_matches(text, source, seed_words, similarity, least)
     for chain in chains(matches, gap_cost, least):
-        if all(match.word + match.words <= settled[match.word] for match in chain):
+        for match in chain:
+            if ends[bisect_right(firsts, match.word) - 1] < match.word + match.words:
+                break
+        else:
             continue
         for passage in align(text, source, chain, similarity, least):
-            word, end = (bisect_left(text.starts, at) for at in passage[:2])
-            if settled[word] < end:
-                np.maximum(settled[word:end], end, out=settled[word:end])
+            word = bisect_left(text.starts, passage.start)
+            end = bisect_left(text.starts, passage.end, word)
+            if ends[bisect_right(firsts, word) - 1] < end:
+                held = slice(bisect_left(firsts, word), bisect_right(ends, end))
+                firsts[held], ends[held] = [word], [end]
                 yield *passage, word, end
+        if ends[0] == len(text.words):
+            return

@@ -1,14 +1,14 @@
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyard.llm.candidates import _may_align, _pair_codes
-from tallyard.llm.chaining import Match, chains, edit_distance
+from tallyard.llm.candidates import _may_align, _often_set, _pair_codes
+from tallyard.llm.chaining import Match, chains, edit_distance, maximal_matches, split_texts
 from tallyard.llm.passages import remove_repeated_passages
 from tallyard.llm.queries import repeated_passages
 from tests.comparing import rows_shuffled
@@ -47,6 +47,26 @@ def test_the_first_chain_is_the_best_of_all(runs):
     assert sorted(match for chain in found for match in chain) == matches
 
 
+@settings(max_examples=200, deadline=None)
+@given(WORDS, WORDS, st.integers(1, 3))
+def test_every_maximal_run_is_a_match(one, other, k):
+    runs, own, theirs = [], [*one, 0], [*other, 1]
+    for at, to in product(range(len(one)), range(len(other))):
+        size = [a == b for a, b in zip(own[at:], theirs[to:])].index(False)
+        if size >= k and own[at - 1] != theirs[to - 1]:
+            runs.append((at, to, size))
+    texts = split_texts(*(" ".join(words).encode() for words in (one, other)))
+    assert [match[:3] for match in maximal_matches(*texts, k, 0.8, k)] == runs
+
+
+@pytest.mark.parametrize(("size", "least"), [(1, -1), (2, 2), (7, 3), (200, 110), (400, 215)])
+def test_bits_are_counted_over_all_rows(size, least):
+    rows = np.random.default_rng(size).integers(0, 256, (size, 128), np.uint8)
+    sums = np.unpackbits(rows, axis=1, bitorder="little").sum(axis=0).tolist()
+    wanted = [(at, total) for at, total in enumerate(sums) if total >= least]
+    assert list(zip(*_often_set(rows, least))) == wanted
+
+
 def test_the_sample_loses_every_verbatim_repeat_and_only_true_passages(spark, sample):
     texts = {doc_id: text.encode().lower() for doc_id, text in sorted(stored_documents(sample))}
     found = {row.doc_id: row for row in repeated_passages(spark, sample).collect()}
@@ -162,6 +182,31 @@ def test_a_common_line_too_short_for_a_passage_moves_no_pairs(spark, monkeypatch
     assert [(doc_id, p["source_id"]) for doc_id, listed in found for p in listed] == [(size, 7)]
 
 
+def test_a_long_repeat_moves_no_row_for_each_word(spark):
+    copies, size, found = 10, 3_000, []
+    rows = [(at, f"{prose(at, 20)} {prose(5000, size)}") for at in range(copies + 1)]
+    cleaned = documents(spark, rows)
+
+    def clean() -> None:
+        found.extend(results(remove_repeated_passages(cleaned), "text"))
+
+    assert 0 < rows_shuffled(spark, clean) < copies * size / 10
+    assert dict(found) == dict(rows[:1]) | {at: f"{prose(at, 20)} " for at, _ in rows[1:]}
+
+
+def test_a_shared_run_that_begins_inside_a_passage_is_followed_beyond_it(spark):
+    # The edits are made up for the test: each source has just enough equal words for a passage.
+    words = prose(1, 74).split()
+    rows = [
+        (1, " ".join([prose(2, 60), prose(3, 60), *words[:36], "other", *words[37:41]])),
+        (2, " ".join([*words[30:69], "other", *words[70:]])),
+        (3, " ".join([prose(2, 60), prose(4, 60), *words])),
+    ]
+    found = results(remove_repeated_passages(documents(spark, rows)), "text", "passages")
+    cut = [(doc_id, text.strip(), p["source_id"]) for doc_id, text, listed in found for p in listed]
+    assert cut == [(3, prose(4, 60), source) for source in (1, 1, 2)]
+
+
 @pytest.mark.parametrize(("equal", "edits"), [(40, 0), (40, 10), (48, 12), (76, 19)])
 @pytest.mark.parametrize("vocabulary", [3, 60_000])
 def test_sifting_keeps_every_source_that_aligns(equal, edits, vocabulary):
