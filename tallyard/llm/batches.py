@@ -11,6 +11,11 @@ def values(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
 
 
+def listed(column: pa.Array | pa.ChunkedArray) -> list:
+    """The Python values of a column of numbers or bytes without nulls, converted all at once."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def portions(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
     """Consecutive lists of items, each closed as soon as its sizes add up to ``limit``."""
     portion, size = [], 0
@@ -26,15 +31,53 @@ def portions(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterat
 
 def packed(records: np.ndarray, name: str, targets: np.ndarray) -> pa.RecordBatch:
     """One row per target number, with its ``records`` as bytes that Spark need not decode."""
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    targets = targets[order]
-    starts = np.flatnonzero(np.diff(targets, prepend=-1))
-    offsets = pa.array(np.append(starts, len(order)) * records.itemsize, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(records.take(order).view(np.uint8))]
-    contents = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.record_batch([pa.array(targets[starts], pa.int32()), contents], [name, "records"])
+    order, numbers, bounds = _by_target(targets)
+    return pa.record_batch([numbers, as_bytes(records.take(order), bounds)], [name, "records"])
 
 
 def unpacked(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
     """The records of all the rows that ``packed`` made."""
     return np.frombuffer(bytearray().join(row.as_buffer() for row in parcels["records"]), layout)
+
+
+def packed_columns(
+    columns: dict[str, np.ndarray], rows: np.ndarray, name: str, targets: np.ndarray
+) -> pa.RecordBatch:
+    """Like ``packed`` for some ``rows`` of integer columns, each in as few bytes as will do."""
+    order, numbers, bounds = _by_target(targets.take(rows))
+    order, parcels = rows.take(order), {name: numbers, "size": np.diff(bounds).astype(np.int32)}
+    for field, column in columns.items():
+        kind = np.min_scalar_type(min(int(column.min(initial=0)), ~int(column.max(initial=0))))
+        parcels[f"{field}_bytes"] = as_bytes(column.astype(kind, copy=False).take(order), bounds)
+    return pa.record_batch(parcels)
+
+
+def packed_schema(name: str, fields: Iterable[str]) -> str:
+    """The schema of the rows that ``packed_columns`` makes."""
+    return ", ".join([f"{name} int", "size int", *(f"{field}_bytes binary" for field in fields)])
+
+
+def unpacked_columns(parcels: pa.Table, kinds: dict[str, str]) -> dict[str, np.ndarray]:
+    """The columns of all the rows that ``packed_columns`` made."""
+    sizes, columns = listed(parcels["size"]), {}
+    for field, kind in kinds.items():
+        rows = zip(listed(parcels[f"{field}_bytes"]), sizes)
+        parts = [np.frombuffer(data, f"i{len(data) // size}") for data, size in rows]
+        columns[field] = np.concatenate(parts or [[]], dtype=kind, casting="unsafe")
+    return columns
+
+
+def as_bytes(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the ``records`` from each of the ``bounds`` up to the next."""
+    offsets = pa.array(bounds * records.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _by_target(targets: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The order that sorts ``targets``, the distinct ones, and where each begins and ends in it."""
+    targets = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+    order = np.argsort(targets, kind="stable")
+    targets = targets.take(order)
+    starts = np.flatnonzero(np.diff(targets, prepend=~targets[:1]) != 0)
+    return order, pa.array(targets[starts].astype(np.int32)), np.append(starts, len(order))

@@ -12,15 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import packed, portions, unpacked
+from tallyard.llm.batches import as_bytes, listed, packed, portions, unpacked
 from tallyard.llm.corpus import KEY
 from tallyard.llm.occurrences import TEXT_BYTES_AT_ONCE, in_parts
 from tallyard.operators.ranking import top_n
-from tallyard.operators.skew import never_broadcast, shuffle_partitions
+from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.scratch import materialize, materialize_measured
 
 # A frequent seed's askers and sources go into blocks of about this size, which meet in tiles.
@@ -28,7 +29,9 @@ BLOCK_PLACES = 2**15
 
 _PLACES_PER_BUCKET = 2**15
 _SOURCES_AT_ONCE = 512
-_ASKERS_AT_ONCE = 64
+# Tiles with up to so many sources are worked through 64 sources at a time.
+_FEW_SOURCES = 384
+_COUNTS_AT_ONCE = 2**15
 _PLACES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 4096
 _PAIRS_PER_ROUND = 2**17
@@ -36,7 +39,10 @@ _CODES_PER_SIDE = 2**15
 _FREE_REPEATS = 3
 # Unrelated texts use up their edits within this many words more than there are edits.
 _FIRST_LOOK = 5
+_LEADING_RUNS = 5
 _PLACE = {"seed": "i8", "tile": "i8", "asks": "?", "offers": "?"}
+_LISTED_PLACE = np.dtype([("word", "i4"), *_PLACE.items()])
+_WANTED = "doc bigint, version int, codes binary, places binary, size int, words int"
 _PAIRS = "doc bigint, version int, seed bigint, source_doc bigint, source_version int"
 
 
@@ -44,9 +50,11 @@ def candidate_sources(
     askers: DataFrame,
     sources: DataFrame,
     codes: DataFrame,
+    shard: Column,
     passage_words: int,
     similarity: float,
     limit: int,
+    few: bool = False,
 ) -> DataFrame:
     """Per document and seed, the ``limit`` earliest possible sources, and if ``more`` may wait.
 
@@ -56,18 +64,24 @@ def candidate_sources(
 
     An asker means the seed that lies ``shift`` words further on, in itself and in its sources. The
     result names that one by ``shifted_seed``.
+
+    Places and codes meet by their document's ``shard``. If ``few`` places ask, the codes of the
+    documents that they concern are picked out first.
     """
     reach, tasks = 2 * passage_words, shuffle_partitions(codes.sparkSession)
     layout = [("doc", "i8"), ("version", "i4"), ("context", "u2", 2 * reach), *_PLACE.items()]
     layout = np.dtype(layout, align=True)
 
-    listed = F.collect_list(F.struct("word", *_PLACE)).alias("places")
-    wanted = _tiled(askers, sources).groupBy(*KEY).agg(listed)
-    long_enough = codes.where(F.length("codes") >= 2 * math.ceil(similarity * passage_words))
+    places = _tiled(askers, sources, few)
+    codes = codes.where(F.length("codes") >= 2 * math.ceil(similarity * passage_words))
+    if few:
+        places = materialize(places)
+        codes = codes.join(materialize(places.select("doc").distinct()), "doc", "left_semi")
+    places, codes = (rows.withColumn("shard", shard).groupBy("shard") for rows in (places, codes))
     wanted, sizes = materialize_measured(
-        never_broadcast(wanted).join(long_enough, KEY),
-        places=F.coalesce(F.sum(F.size("places")), F.lit(1)),
-        codes=F.coalesce(F.sum(F.length("codes")), F.lit(0)),
+        places.cogroup(codes).applyInArrow(_by_document, _WANTED),
+        places=F.coalesce(F.sum("size"), F.lit(1)),
+        words=F.coalesce(F.sum("words"), F.lit(0)),
     )
 
     def pair_up(parcels: pa.Table) -> pa.Table:
@@ -81,7 +95,7 @@ def candidate_sources(
         return grouped.applyInArrow(pair_up, _PAIRS)
 
     # The contexts on disk at one time take no more room than the texts, at six bytes a word.
-    room = max(3 * sizes["codes"], TEXT_BYTES_AT_ONCE)
+    room = max(6 * sizes["words"], TEXT_BYTES_AT_ONCE)
     found = in_parts(pairs, math.ceil(sizes["places"] * layout.itemsize / room))
     found = top_n(found, [*KEY, "seed"], ["source_doc", "source_version"], limit)
     return found.withColumn("more", F.col("place") == limit).drop("place")
@@ -92,8 +106,8 @@ def shifted_seed() -> Column:
     return F.col("seed").bitwiseXOR(F.col("shift"))
 
 
-def _tiled(askers: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each place in every ``tile`` where it ``asks`` for sources or ``offers`` itself as one."""
+def _tiled(askers: DataFrame, sources: DataFrame, few: bool) -> DataFrame:
+    """Each place in every ``tile`` where it ``asks`` for sources, and where it is one."""
     blocks, draw = F.ceil(F.col("peers") / BLOCK_PLACES), F.xxhash64("doc")
     block = ["seed", "kind", "block"]
     askers = askers.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -107,16 +121,31 @@ def _tiled(askers: DataFrame, sources: DataFrame) -> DataFrame:
     askers = askers.join(crowded, [*block, "shift"], "left")
     askers = askers.withColumn("turn", F.pmod(draw, F.coalesce("turns", F.lit(1))))
     sources = sources.withColumn("block", F.pmod(draw, F.greatest(blocks, F.lit(1))))
-    sources = sources.join(demand, block).where("doc < latest")
+    sources = sources.join(demand if few else demand.hint("shuffle_hash"), block)
     word, tile = F.col("word") + F.col("shift"), F.xxhash64(*block, "shift", "turn")
     place = [*KEY, word.alias("word"), shifted_seed().alias("seed"), tile.alias("tile")]
-    return (
-        askers.select(*place, F.lit(True).alias("asks"))
-        .union(sources.select(*place, F.lit(False)))
-        .repartition(*KEY)
-        .groupBy(*KEY, "word", "seed", "tile")
-        .agg(F.bool_or("asks").alias("asks"), F.bool_or(~F.col("asks")).alias("offers"))
-    )
+    offers = sources.where("doc < latest").select(*place, F.lit(False))
+    return askers.select(*place, F.lit(True).alias("asks")).union(offers)
+
+
+def _by_document(places: pa.Table, codes: pa.Table) -> pa.Table:
+    """The documents that have ``places``, with those as bytes; one that asks and offers is one."""
+    rows = codes.select(KEY).append_column("row", pa.array(np.arange(len(codes))))
+    places = places.join(rows, KEY, join_type="inner", use_threads=False)
+    row, word, tile = (places[name].to_numpy() for name in ("row", "word", "tile"))
+    order = np.lexsort([tile, row << 32 | word])
+    opens = _first_alike(row[order], word[order], tile[order]) == np.arange(len(order))
+    distinct, records = order[opens], np.zeros(opens.sum(), _LISTED_PLACE)
+    for name in ("word", "seed", "tile"):
+        records[name] = places[name].to_numpy()[distinct]
+    record, asks = opens.cumsum() - 1, places["asks"].to_numpy()[order]
+    records["asks"][record[asks]] = records["offers"][record[~asks]] = True
+
+    sizes = np.bincount(row[distinct]).astype(np.int32)
+    wanted, sizes = codes.select([*KEY, "codes"]).take(np.flatnonzero(sizes)), sizes[sizes > 0]
+    words = pc.binary_length(wanted["codes"]).to_numpy().astype(np.int32) // 2
+    added = [as_bytes(records, np.append(0, sizes.cumsum())), sizes, words]
+    return pa.table([*wanted.columns, *added], [*wanted.column_names, "places", "size", "words"])
 
 
 def _with_context(
@@ -125,12 +154,11 @@ def _with_context(
     """One part of the places by bucket, each with the codes of the words around it, 0 for none."""
     (width,) = layout["context"].shape
     for batch in filter(len, batches):
-        texts = batch["codes"].to_pylist()
+        texts = listed(batch["codes"])
         codes = np.frombuffer(bytes(width).join([b"", *texts, b""]), np.uint16)
         starts = np.cumsum([0, *(len(text) + width for text in texts)]) // 2
-        listed = pa.RecordBatch.from_struct_array(batch["places"].flatten())
-        fields = {name: listed[name].to_numpy(zero_copy_only=False) for name in listed.column_names}
-        owners = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+        fields = np.frombuffer(b"".join(listed(batch["places"])), _LISTED_PLACE)
+        owners = np.repeat(np.arange(len(batch)), batch["size"].to_numpy())
         due = np.flatnonzero(fields["tile"] // buckets % parts == part)
         due = due[np.argsort(fields["tile"][due] % buckets, kind="stable")]
         for some in _slices(due, _PAIRS_AT_ONCE):
@@ -161,13 +189,14 @@ def _earliest(places: np.ndarray, passage_words: int, similarity: float, limit:
     taken, found = np.zeros(len(places), int), [np.zeros((2, 0), int)]
     least_hits = int((2 * similarity - 1) * passage_words) - 1
     sifted = _sharing_pairs(places, least_hits, lambda askers: taken[owner[askers]] < limit)
-    for some in portions(sifted, lambda pairs: pairs.shape[1], _PAIRS_PER_ROUND):
-        pairs = np.concatenate(some, axis=1)
+    past_runs = partial(_past_runs, places["context"], passage_words, similarity)
+    for pairs in _gathered(map(past_runs, _gathered(sifted))):
         pairs = pairs[:, np.argsort(owner[pairs[0]] * len(places) + pairs[1], kind="stable")]
         depth = limit
         # Among near copies the first few pairs are enough, and the others are never looked at.
         while pairs.size:
             is_due = np.arange(pairs.shape[1]) - _first_alike(owner[pairs[0]]) < depth
+            is_due |= pairs.shape[1] <= _PAIRS_AT_ONCE
             due = pairs[:, is_due]
             due = due[:2, _may_align(places["context"], *due, passage_words, similarity)]
             owners = owner[due[0]]
@@ -180,38 +209,119 @@ def _earliest(places: np.ndarray, passage_words: int, similarity: float, limit:
     return pa.table(columns | {f"source_{name}": places[name][source] for name in KEY})
 
 
+def _gathered(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    filled = (some for some in pairs if some.size)
+    rounds = portions(filled, lambda some: some.shape[1], _PAIRS_PER_ROUND)
+    return (np.concatenate(some, axis=1) for some in rounds)
+
+
 def _sharing_pairs(places: np.ndarray, least: int, is_waiting: Callable) -> Iterator[np.ndarray]:
     """Askers, earlier sources of their tile, and the ``least`` or more word pairs that they share.
 
-    ``places`` are ordered by tile and document, and so are the sources from one array to the next.
+    ``places`` are ordered by tile and document, and so are a tile's sources from array to array.
     """
-    askers, sources = np.flatnonzero(places["asks"]), np.flatnonzero(places["offers"])
-    low = np.searchsorted(sources, _first_alike(places["tile"])[askers])
-    high = np.searchsorted(sources, _first_alike(places["tile"], places["doc"])[askers])
-    askers, low, high = (column[low < high] for column in (askers, low, high))
-    codes = np.concatenate(list(map(_pair_codes, _slices(places["context"], _PLACES_AT_ONCE))))
-    # Each code has a row, with a bit for every source that holds it.
-    table = np.zeros((2 * _CODES_PER_SIDE, _SOURCES_AT_ONCE // 8), np.uint8)
-    cells = table.reshape(-1)
-    for first in range(0, len(sources), _SOURCES_AT_ONCE):
-        some = sources[first : first + _SOURCES_AT_ONCE]
-        waiting = np.arange(high.searchsorted(first, "right"), low.searchsorted(first + len(some)))
-        waiting = waiting[is_waiting(askers[waiting])]
-        if not len(waiting):
+    tile, document = _first_alike(places["tile"]), _first_alike(places["tile"], places["doc"])
+    is_small = np.bincount(tile, places["offers"])[tile] <= _FEW_SOURCES
+    for is_due, width, look_up in (
+        (is_small, 64, _holders_among_few),
+        (~is_small, _SOURCES_AT_ONCE, partial(_holders_among_many, is_waiting)),
+    ):
+        askers, sources = (np.flatnonzero(places[name] & is_due) for name in ("asks", "offers"))
+        low, high = sources.searchsorted(tile[askers]), sources.searchsorted(document[askers])
+        askers, low, high = (column[low < high] for column in (askers, low, high))
+        if not len(askers):
             continue
-        for bit in range(8):
-            marks = codes[some[bit::8]].astype(np.intp)
-            marks *= table.shape[1]
-            marks += np.arange(len(marks))[:, None]
-            marks = marks.ravel()
-            cells[marks] = cells.take(marks) | 1 << bit
-        table[0] = 0
-        for turn in _slices(waiting, _ASKERS_AT_ONCE):
-            at, counts = _often_set(table.take(codes[askers[turn]].T, axis=0), least)
-            asker, source = turn[at // _SOURCES_AT_ONCE], first + at % _SOURCES_AT_ONCE
-            fits = (low[asker] <= source) & (source < high[asker])
-            yield np.stack([askers[asker[fits]], sources[source[fits]], counts[fits]])
-        table.fill(0)
+        for turn, first, rows in look_up(places["context"], askers, sources, low, high):
+            bounds = np.array([low[turn], high[turn]])[..., None] - np.arange(0, width, 64)
+            onwards = ~np.uint64(0) << np.maximum(bounds - first[:, None], 0).view(np.uint64)
+            among = onwards[0] & ~onwards[1]
+            at, counts = _often_set(rows, least, among.ravel())
+            if not len(at):
+                continue
+            each = at // width
+            source = at + (first - width * np.arange(len(turn)))[each]
+            yield np.array([askers[turn][each], sources[source], counts])
+
+
+def _holders_among_few(
+    contexts: np.ndarray, askers: np.ndarray, sources: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> Iterator[tuple]:
+    """Some askers, the first of 64 sources for each, and which of those hold each of its codes."""
+
+    def looked_up() -> Iterator[tuple]:
+        used = np.flatnonzero(np.bincount(np.concatenate([askers, sources])))
+        codes, own = _coded(contexts, used), used.searchsorted(askers)
+        held, table = _once(codes[used.searchsorted(sources)]), _Holders(64, codes.shape[1])
+        for first, waiting in _blocks(low, high, 64):
+            table.fill(held[first : first + 64])
+            for turn in _slices(waiting, _COUNTS_AT_ONCE // 64):
+                yield turn, np.full(len(turn), first), table.of(codes[own[turn]])
+
+    for some in portions(looked_up(), lambda found: 64 * len(found[0]), _COUNTS_AT_ONCE):
+        turns, firsts, rows = zip(*some)
+        yield np.concatenate(turns), np.concatenate(firsts), np.concatenate(rows, axis=1)
+
+
+def _holders_among_many(
+    is_waiting: Callable,
+    contexts: np.ndarray,
+    askers: np.ndarray,
+    sources: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+) -> Iterator[tuple]:
+    """The same for more sources at once, as long as askers wait, and without codes off the text."""
+    codes, table = _coded(contexts, askers), _Holders(_SOURCES_AT_ONCE, contexts.shape[1])
+    codes.sort()
+    blanks = np.minimum((codes == 0).sum(axis=1), codes.shape[1] - 1)
+    # Askers with about as many blanks go together, and so do those with the same sources.
+    rank = blanks[_first_alike(high)]
+    for first, waiting in _blocks(low, high, _SOURCES_AT_ONCE):
+        waiting = waiting[is_waiting(askers[waiting])]
+        if len(waiting):
+            table.fill(_once(_coded(contexts, sources[first : first + _SOURCES_AT_ONCE])))
+        waiting = waiting[rank[waiting].argsort(kind="stable")]
+        for turn in _slices(waiting, _COUNTS_AT_ONCE // _SOURCES_AT_ONCE):
+            yield turn, np.full(len(turn), first), table.of(codes[turn, blanks[turn].min() :])
+
+
+def _blocks(low: np.ndarray, high: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The first of every ``width`` sources, and the askers whose range of sources meets them."""
+    firsts = np.arange(0, high.max(initial=0), width)
+    starts, ends = high.searchsorted(firsts, "right"), low.searchsorted(firsts + width)
+    return ((first, np.arange(a, b)) for first, a, b in zip(firsts, starts, ends) if a < b)
+
+
+class _Holders:
+    """For each code a row, with a bit for every one of ``width`` sources that holds it."""
+
+    def __init__(self, width: int, codes_each: int):
+        self._rows = np.zeros((2 * _CODES_PER_SIDE, width // 64), np.uint64)
+        source = np.arange(width).repeat(codes_each)
+        self._cell, self._bit = source >> 6, np.uint64(1) << (source & 63).view(np.uint64)
+
+    def fill(self, codes: np.ndarray) -> None:
+        """Enter other sources, none of which has a code twice."""
+        cells = codes.astype(np.intp).ravel()
+        if self._rows.shape[1] > 1:
+            cells = cells * self._rows.shape[1] + self._cell[: len(cells)]
+        self._rows.view(np.uint8).fill(0)
+        np.add.at(self._rows.ravel(), cells, self._bit[: len(cells)])
+        self._rows[0] = 0
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        return self._rows.take(codes.T, axis=0)
+
+
+def _coded(contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    parts = (_pair_codes(contexts[some]) for some in _slices(places, _PLACES_AT_ONCE))
+    return np.concatenate([contexts[:0], *parts])
+
+
+def _once(codes: np.ndarray) -> np.ndarray:
+    """Blank each code that repeats the one before it."""
+    codes[:, 1:] *= codes[:, 1:] != codes[:, :-1]
+    return codes
 
 
 def _pair_codes(contexts: np.ndarray) -> np.ndarray:
@@ -233,24 +343,28 @@ def _pair_codes(contexts: np.ndarray) -> np.ndarray:
     opens = np.diff(some, prepend=np.uint16(0)) != 0
     repeat = at - np.maximum.accumulate(at * opens, axis=1)
     recoded = (some + repeat * (repeat >= _FREE_REPEATS)) & _CODES_PER_SIDE - 1
-    sides[rows] = np.maximum(recoded, 1) * (some > 0)
+    sides[rows] = np.sort(np.maximum(recoded, 1) * (some > 0))
     sides[1::2] += (sides[1::2] > 0) * np.uint16(_CODES_PER_SIDE)
     return codes
 
 
-def _often_set(rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bits of a row that ``least`` or more rows have set, and how many do."""
+def _often_set(
+    rows: np.ndarray, least: int, among: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of a row, or ``among`` some, that ``least`` or more rows have set, and how many."""
     digits = list(_sum_digits(rows.reshape(len(rows), -1).view(np.uint64)))
     enough = ~np.zeros_like(digits[0])
     for place, digit in enumerate(digits):
         enough = enough & digit if max(least, 0) >> place & 1 else enough | digit
+    enough = (enough if among is None else enough & among) * (least <= len(rows))
     groups = np.flatnonzero(enough)
-    bits = np.unpackbits(np.stack(digits).take(groups, axis=1).view(np.uint8), 1, bitorder="little")
+    digits = np.array([digit[groups] for digit in (enough, *digits)])
+    bits = np.unpackbits(digits.view(np.uint8), 1, bitorder="little")
     sums = np.zeros(bits.shape[1], np.min_scalar_type(len(rows)))
-    for digit in bits[::-1]:
+    for digit in bits[:0:-1]:
         sums += sums + digit
-    at = np.flatnonzero(sums >= max(least, 0))
-    return 64 * groups[at // 64] + at % 64, sums[at]
+    at = np.flatnonzero(bits[0].view(bool))
+    return groups[at >> 6] << 6 | at & 63, sums[at]
 
 
 def _sum_digits(rows: np.ndarray) -> Iterator[np.ndarray]:
@@ -271,6 +385,53 @@ def _sum_digits(rows: np.ndarray) -> Iterator[np.ndarray]:
         rows = carries
 
 
+def _affordable(hits: np.ndarray, similarity: float, reach: int) -> np.ndarray:
+    """At least as many edits as a passage can have that keeps only ``hits`` word pairs."""
+    edits_per_hit = (1 - similarity) / max(2 * similarity - 1, 1e-9)
+    edits = (np.arange(1, 2 * reach + 2) * edits_per_hit + 1e-6).astype(int)
+    return np.minimum((edits + 3) // 4 * 4, reach).astype(np.min_scalar_type(2 * reach + 2))[hits]
+
+
+def _past_runs(
+    contexts: np.ndarray, passage_words: int, similarity: float, pairs: np.ndarray
+) -> np.ndarray:
+    """The pairs that are not stopped too early by runs of a word that their other side lacks.
+
+    Texts that stutter share many word pairs, and each word of such a run costs them an edit.
+    """
+    reach = contexts.shape[1] // 2
+    sides, rows = _sides(contexts, pairs[:2], 0)
+    if len(sides) > 2 * pairs.shape[1]:
+        return pairs
+    words = sides[:, :reach].ravel()
+    opens = np.diff(words, prepend=words[:1]) != 0
+    opens[::reach] = True
+    starts = np.flatnonzero(opens)
+    words, firsts = words[starts], starts.searchsorted(np.arange(len(sides) + 1) * reach)
+    bits = (words > 0).astype(np.uint64) << (words & 63)
+    held, runs = np.bitwise_or.reduceat(bits, firsts[:-1]), np.arange(_LEADING_RUNS)[:, None]
+    # The bound of ``_most_equal`` looks half as many words further as there are edits.
+    most = _affordable(pairs[2], similarity, reach)
+    most += most // 2
+    sizes = np.diff(starts, append=len(opens)).astype(most.dtype)
+    bits, sizes = (column.take(firsts[:-1] + runs, mode="clip") for column in (bits, sizes))
+    sizes *= runs < np.diff(firsts)
+
+    bounds = np.full((2, pairs.shape[1]), reach, most.dtype)
+    for own in (1, 0):
+        at, known = rows[:, own].copy(), held.take(rows[:, 1 - own])
+        equal, edits = np.zeros_like(bounds), np.zeros_like(bounds)
+        for bit, size in zip(bits, sizes):
+            size = size.take(at)
+            lacking = size * (bit.take(at) & known == 0)
+            equal += (size - lacking) * (edits <= most)
+            edits += lacking
+        bounds = np.where(edits <= most, bounds, np.minimum(bounds, equal))
+        kept = np.flatnonzero(bounds[0] + bounds[1] >= math.ceil(similarity * passage_words))
+        pairs, rows, bounds, most = (some.take(kept, -1) for some in (pairs, rows, bounds, most))
+    return pairs
+
+
 def _may_align(
     contexts: np.ndarray,
     askers: np.ndarray,
@@ -280,25 +441,31 @@ def _may_align(
     similarity: float,
 ) -> np.ndarray:
     """Whether a passage can cross the middle of two contexts that share ``hits`` word pairs."""
-    reach, possible = contexts.shape[1] // 2, np.zeros(len(hits), bool)
+    reach = contexts.shape[1] // 2
     allowance = np.arange(2 * reach + 1) * (1 - similarity) + 1e-9
     # The equal words that it takes to make up for 0, 1, 2, ... edits.
     needed = np.searchsorted(allowance, np.arange(2 * reach + 1) * similarity)
     needed = np.maximum(needed, math.ceil(similarity * passage_words))
     needed = needed.astype(np.min_scalar_type(2 * reach + 1))[:, None]
-    edits_per_hit = (1 - similarity) / max(2 * similarity - 1, 1e-9)
-    # Pairs that can afford about as many edits are worked through together.
-    affordable = np.minimum((((hits + 1) * edits_per_hit + 1e-6).astype(int) + 3) // 4 * 4, reach)
     # Off the text the two sides of a pair always differ.
     (own, askers), (other, sources) = _sides(contexts, askers, 0), _sides(contexts, sources, 1)
-    for most in np.unique(affordable).tolist():
-        some = np.flatnonzero(affordable == most)
-        pairs = np.stack([askers[:, some].ravel(), sources[:, some].ravel()], axis=1)
-        bounds, leaves = _most_equal(own, other, pairs, most)
-        left, right = np.split(bounds, 2, axis=1)
-        fits = leaves.reshape(2, -1).any(axis=0)
+    starts = [
+        (own[one, : reach + 1] != other[another, : reach + 1]).argmax(axis=1)
+        for one, another in zip(*(_slices(at.ravel(), _PLACES_AT_ONCE) for at in (askers, sources)))
+    ]
+    starts = np.concatenate(starts).reshape(2, -1)
+    possible, affordable = starts.sum(axis=0) >= needed[0], _affordable(hits, similarity, reach)
+    # Pairs that can afford about as many edits are worked through together.
+    group = np.frexp(np.maximum(affordable, 1) - 1.0)[1]
+    for due in np.unique(group[~possible]).tolist():
+        some = np.flatnonzero((group == due) & ~possible)
+        some = some[affordable[some].argsort(kind="stable")]
+        sides = (rows[:, some].T.ravel() for rows in (askers, sources, starts))
+        bounds, leaves = _most_equal(own, other, *sides, affordable[some].repeat(2))
+        left, right = bounds[:, ::2].copy(), bounds[:, 1::2].copy()
+        fits = leaves[::2] | leaves[1::2]
         for edits, equal in enumerate(left):
-            fits |= (equal + right >= needed[edits : edits + most + 1]).any(axis=0)
+            fits |= (equal + right >= needed[edits : edits + len(right)]).any(axis=0)
         possible[some] = fits
     return possible
 
@@ -315,48 +482,57 @@ def _sides(contexts: np.ndarray, places: np.ndarray, filler: int) -> tuple[np.nd
 
 
 def _most_equal(
-    own: np.ndarray, other: np.ndarray, pairs: np.ndarray, most: int
+    own: np.ndarray,
+    other: np.ndarray,
+    askers: np.ndarray,
+    sources: np.ndarray,
+    start: np.ndarray,
+    affordable: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For 0 to ``most`` edits, a bound on the equal words in aligning the starts of two rows.
+    """For 0, 1, 2, ... ``affordable`` edits, a bound on the equal words in aligning two rows.
 
-    Also tells whether the alignment can leave the rows at their end. Equal starts need no table,
-    and only the ``pairs`` that have edits left after a first look are followed further.
+    Also tells whether the alignment can leave the rows at their end. Their equal ``start`` needs no
+    table, and only the pairs that have edits left after a first look are followed further.
     """
-    reach = own.shape[1] // 2
-    starts = [
-        (own[some[:, 0], : reach + 1] != other[some[:, 1], : reach + 1]).argmax(axis=1)
-        for some in _slices(pairs, _PLACES_AT_ONCE)
-    ]
-    start, leaves = np.concatenate(starts), np.zeros(len(pairs), bool)
-    bounds = np.zeros((most + 1, len(pairs)), np.min_scalar_type(2 * reach + 2))
-    waiting, look = np.arange(len(pairs)), min(most + _FIRST_LOOK, reach)
+    reach, leaves = own.shape[1] // 2, np.zeros(len(start), bool)
+    bounds = np.zeros((int(affordable.max()) + 1, len(start)), affordable.dtype)
+    waiting, depth = np.arange(len(start)), 1
     while len(waiting):
-        unfinished, span = [], min(look + most // 2, reach)
-        windows = [sliding_window_view(rows, span, axis=1) for rows in (own, other)]
+        unfinished = []
         for some in _slices(waiting, _PAIRS_AT_ONCE):
-            rests = (rows[at, start[some]].T.copy() for rows, at in zip(windows, pairs[some].T))
-            fewest, longest = _antidiagonals(*rests, most, look, reach)
+            allowed = affordable[some]
+            most = int(allowed.max())
+            look = min(depth * (most + _FIRST_LOOK), reach)
+            span = min(look + most // 2, reach)
+            rests = (
+                sliding_window_view(rows, span, axis=1)[at[some], start[some]].T.copy()
+                for rows, at in ((own, askers), (other, sources))
+            )
+            fewest, longest = _antidiagonals(*rests, allowed, look, reach)
+            longest *= fewest <= allowed
             within = ((fewest <= edits).view(np.uint8) for edits in range(most + 1))
-            bounds[:, some] = [(longest * affordable).max(axis=0) for affordable in within]
+            bounds[: most + 1, some] = [(longest * reached).max(axis=0) for reached in within]
             end, each = 2 * (reach - start[some]), np.arange(len(some))
-            leaves[some] = (end < len(fewest)) & (fewest[end % len(fewest), each] <= most)
-            unfinished.append(some[(fewest[-2:].min(axis=0) <= most) & (look < reach)])
-        waiting, look = np.concatenate(unfinished), min(3 * look, reach)
+            leaves[some] = (end < len(fewest)) & (fewest[end % len(fewest), each] <= allowed)
+            unfinished.append(some[(fewest[-2:].min(axis=0) <= allowed) & (look < reach)])
+        waiting, depth = np.concatenate(unfinished), 3 * depth
     return bounds + start.astype(bounds.dtype), leaves
 
 
 def _antidiagonals(
-    own: np.ndarray, other: np.ndarray, most: int, look: int, reach: int
+    own: np.ndarray, other: np.ndarray, allowed: np.ndarray, look: int, reach: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The fewest edits and the longest common subsequence on each antidiagonal of two tables.
 
-    They are filled for all columns at once, up to word ``look`` of ``reach`` or ``most`` edits.
+    They are filled for all columns at once, up to word ``look`` of ``reach`` or ``allowed`` edits.
     """
-    count, kind, middle = own.shape[1], np.min_scalar_type(2 * reach + 2), most + 1
+    most = int(allowed.max())
+    count, kind, middle = own.shape[1], allowed.dtype, most + 1
     # Neighbouring diagonals are filled in turns, so the even and the odd ones each lie together.
     offsets = np.abs(np.arange(-middle, middle + 1)).astype(kind)
     edits = [offsets[turn::2, None].repeat(count, axis=1) for turn in (0, 1)]
     equal = list(map(np.zeros_like, edits))
+    in_band = [(cells <= allowed).view(np.uint8) for cells in edits]
     fewest, longest = np.zeros((2, 2 * look + 1 if most else 2, count), kind)
     backwards = own[::-1].copy()
     for step in range(2, len(fewest)):
@@ -374,7 +550,8 @@ def _antidiagonals(
         cells, gaps = equal[turn][here], equal[1 - turn][beside]
         cells += same
         np.maximum(cells, np.maximum(gaps[:-1], gaps[1:]), out=cells)
+        cells *= in_band[turn][here]
         np.maximum.reduce(cells, out=longest[step])
-        if step % 8 == 0 and fewest[step - 1 : step + 1].min() > most:
+        if step % 8 == 0 and (fewest[step - 1 : step + 1] > allowed).all():
             return fewest[: step + 1], longest[: step + 1]
     return fewest, longest

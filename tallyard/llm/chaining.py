@@ -8,8 +8,8 @@ import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import islice, pairwise, product
+from functools import lru_cache
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +21,18 @@ _PATIENCE = 4
 _REWORDING = 8
 # Most extensions give up within this many words, and periodic text asks for the same ones again.
 _NEARBY = 16
+# Periodic text has a match at every shift. From so many on, they are worked through as arrays.
+_CROWD = 32
+_MATCHES_AT_ONCE = 4096
 _UNREACHED = -2
 _WHITE_SPACE = b" \t\n\v\f\r"
 
 
 class Match(NamedTuple):
-    """A run of equal words: its first word and byte range in a text and in its source."""
+    """A run of equal words: its first word and byte range in a text and in its source.
+
+    The two are known to share none of the ``clear_before`` words before it, and likewise after it.
+    """
 
     word: int
     source_word: int
@@ -35,6 +41,25 @@ class Match(NamedTuple):
     end: int
     source_start: int
     source_end: int
+    clear_before: int = 0
+    clear_after: int = 0
+
+
+class Matches(Sequence):
+    """Ordered matches with one row of ``columns`` per field, of which few are ever looked at.
+
+    Those marked as ``barren`` are known not to grow into a passage by themselves.
+    """
+
+    def __init__(self, columns: np.ndarray, barren: np.ndarray | None = None):
+        self.columns, self._rows = columns, columns.T
+        self.barren = [False] * len(self) if barren is None else barren.tolist()
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def __getitem__(self, number: int) -> Match:
+        return tuple.__new__(Match, self._rows[number].tolist())
 
 
 class Passage(NamedTuple):
@@ -115,7 +140,7 @@ def split_texts(text: bytes, source: bytes) -> tuple[SplitText, SplitText]:
 
 def maximal_matches(
     text: SplitText, source: SplitText, k: int, similarity: float, least: int
-) -> list[Match]:
+) -> Sequence[Match]:
     """Every maximal run of at least ``k`` equal words that a passage could hold."""
     # The two texts lie in one row, and what lies beyond either end differs between them.
     row = np.concatenate([[-1], text.words, [-2], source.words, [-3]]) + 3
@@ -157,45 +182,39 @@ def maximal_matches(
         columns += [np.asarray(side.starts)[at], np.asarray(side.ends)[at + words - 1]]
     fits = (word + words <= limits[word]) & (source_word + words <= other_limits[source_word])
     order = word.argsort(kind="stable")
-    return list(map(Match._make, zip(*np.array(columns)[:, order[fits[order]]].tolist())))
+    columns = np.array(columns).take(order[fits[order]], axis=1)
+    if columns.shape[1] < _CROWD:
+        return Matches(np.concatenate([columns, 0 * columns[:2]]))
+    clear = _clearances(text, source, held[3:] == 2, *columns[:3])
+    _, most_edits, hopeless = _extension_limits(similarity, least)
+    barren = (columns[2] < least) & (clear.min(axis=0) >= max(most_edits + 1, hopeless))
+    return Matches(np.concatenate([columns, clear]), barren)
 
 
-def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list[Match]]:
+def chains(matches: Sequence[Match], gap_cost: float, max_gap: int) -> Iterator[list[Match]]:
     """Disjoint chains of matches that advance in both texts, the best first.
 
     A chain scores its matched words, less ``gap_cost`` for each word skipped in either text. That
     cost splits into a part for each end of a gap, so the best predecessor is a prefix maximum.
-    Chains are cut where they skip more than ``max_gap`` words.
+    Chains are cut where they skip more than ``max_gap`` words; a lone barren match is none.
     """
-    matches = sorted(matches)
-    ends = [match.word + match.words for match in matches]
-    source_ends = [match.source_word + match.words for match in matches]
-    places = sorted(set(source_ends))
-    ending = iter(sorted(range(len(matches)), key=ends.__getitem__))
-    tree, scores, previous, done = PrefixMaximum(len(places)), [], [], next(ending, None)
-    for word, source_word, words, _, _, _, _ in matches:
-        while ends[done] <= word:
-            offered = scores[done] + gap_cost * (ends[done] + source_ends[done])
-            tree.offer(bisect_right(places, source_ends[done]), (offered, done))
-            done = next(ending)
-        offered, before = tree.best(bisect_right(places, source_word))
-        gain = offered - gap_cost * (word + source_word)
-        if gain > 0:
-            is_near = max(word - ends[before], source_word - source_ends[before]) <= max_gap
-            scores.append(words + gain)
-            previous.append(before if is_near else -1)
-        else:
-            scores.append(float(words))
-            previous.append(-1)
-
+    if len(matches) < 2:
+        yield from ([matches[0]] for _ in range(len(matches)))
+        return
+    if not isinstance(matches, Matches):
+        matches = Matches(np.array(sorted(matches)).T)
+    runs, barren = matches.columns[:3], matches.barren
+    scores, previous = _crowded_links(runs, gap_cost, max_gap) or _links(runs, gap_cost, max_gap)
     unused = [True] * len(matches) + [False]
     for number in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
-        chain = []
-        while unused[number]:
+        if barren[number] and not unused[previous[number]]:
             unused[number] = False
-            chain.append(matches[number])
-            number = previous[number]
-        if chain:
+        elif unused[number]:
+            chain = []
+            while unused[number]:
+                unused[number] = False
+                chain.append(matches[number])
+                number = previous[number]
             yield chain[::-1]
 
 
@@ -239,6 +258,84 @@ def edit_distance(one: list, other: list) -> int:
     return next(edits for edits, front in fronts if front.get(len(other) - len(one)) == len(one))
 
 
+def _links(runs: np.ndarray, gap_cost: float, max_gap: int) -> tuple[list, list]:
+    """The score of the best chain up to each of the ordered matches, and the match before it."""
+    ends, source_ends = (runs[:2] + runs[2]).tolist()
+    places = sorted(set(source_ends))
+    ending = iter(sorted(range(len(ends)), key=ends.__getitem__))
+    tree, scores, previous, done = PrefixMaximum(len(places)), [], [], next(ending, None)
+    for word, source_word, words in zip(*runs.tolist()):
+        while ends[done] <= word:
+            offered = scores[done] + gap_cost * (ends[done] + source_ends[done])
+            tree.offer(bisect_right(places, source_ends[done]), (offered, done))
+            done = next(ending)
+        offered, before = tree.best(bisect_right(places, source_word))
+        gain = offered - gap_cost * (word + source_word)
+        if gain > 0:
+            is_near = max(word - ends[before], source_word - source_ends[before]) <= max_gap
+            scores.append(words + gain)
+            previous.append(before if is_near else -1)
+        else:
+            scores.append(float(words))
+            previous.append(-1)
+    return scores, previous
+
+
+def _crowded_links(runs: np.ndarray, gap_cost: float, max_gap: int) -> tuple[list, list] | None:
+    """The same as ``_links``, if most matches overlap: those cannot follow one another."""
+    count = runs.shape[1]
+    if not _CROWD <= count <= _MATCHES_AT_ONCE:
+        return None
+    word, source_word, words = runs.astype(np.int32)
+    end, source_end = word + words, source_word + words
+    following, bounds = np.minimum.accumulate(word.searchsorted(end)[::-1])[::-1], [0]
+    while bounds[-1] < count:
+        bounds.append(int(following[bounds[-1]]))
+    if len(bounds) * _CROWD > 2 * count:
+        return None
+
+    scores, previous = words.astype(float), np.full(count, -1)
+    cost, refund = gap_cost * (word + source_word), gap_cost * (end + source_end)
+    for first, last in pairwise(bounds[1:]):
+        crowd = slice(first, last)
+        ranked = np.flatnonzero(source_end[:first] <= source_word[crowd].max())
+        if not len(ranked):
+            continue
+        ranked = ranked[(scores[ranked] + refund[ranked]).argsort(kind="stable")[::-1]]
+        # A match is of no use if a better one ends before the crowd, and no later in the source.
+        beaten = np.where(end[ranked] <= word[first], source_end[ranked], np.iinfo(np.int32).max)
+        ranked = ranked[source_end[ranked] <= np.minimum.accumulate(beaten)]
+        fits = (end[ranked] <= word[crowd, None]) & (source_end[ranked] <= source_word[crowd, None])
+        before = ranked[fits.argmax(axis=1)]
+        gain = np.maximum(scores[before] + refund[before] - cost[crowd], 0) * fits.any(axis=1)
+        scores[crowd] += gain
+        previous[crowd] = np.where(gain > 0, before, -1)
+    previous[np.maximum(word - end[previous], source_word - source_end[previous]) > max_gap] = -1
+    return scores.tolist(), previous.tolist()
+
+
+def _clearances(
+    text: SplitText,
+    source: SplitText,
+    is_shared: np.ndarray,
+    word: np.ndarray,
+    source_word: np.ndarray,
+    words: np.ndarray,
+) -> np.ndarray:
+    """Before and after each match, how many of the nearest words surely differ: 0, 8, 16 or 24."""
+    bits = is_shared.astype(np.uint64) << (is_shared.cumsum(dtype=np.uint64) & np.uint64(63))
+    beyond, steps, nearby = np.zeros(24, np.uint64), np.arange(0, 24, 8)[:, None], []
+    for side, at in ((text, word), (source, source_word)):
+        eights = np.concatenate([beyond, bits.take(side.words), beyond])
+        for width in (1, 2, 4):
+            eights = eights[:-width] | eights[width:]
+        marks = eights.take([at + 16 - steps, at + words + 24 + steps])
+        marks[:, 1] |= marks[:, 0]
+        marks[:, 2] |= marks[:, 1]
+        nearby.append(marks)
+    return 8 * (nearby[0] & nearby[1] == 0).sum(axis=1)
+
+
 def _numbered(items: pa.Array) -> np.ndarray:
     """For each item, a number from 0 that it shares with just the equal ones."""
     return items.dictionary_encode().indices.to_numpy()
@@ -273,15 +370,18 @@ def _diverging(
 
 
 def _passage_limits(known: np.ndarray, similarity: float, least: int) -> np.ndarray:
-    """For each word, where a passage through it would end if every ``known`` word were equal.
+    """For each ``known`` word, where a passage through it would end if all those were equal.
 
     ``known`` begins with a false entry before the first word.
     """
     equal = known.cumsum()
     surplus = equal - similarity * np.arange(len(equal))
     best_from_end = np.maximum.accumulate(surplus[::-1])
-    ends = len(known) - 1 - best_from_end.searchsorted(surplus - 1e-6)
-    return np.maximum.accumulate(ends * (equal[ends] - equal >= least))
+    # The longest passage through a known word begins with a run of them.
+    starts, limits = (known[1:] > known[:-1]).nonzero()[0], np.zeros(len(known), int)
+    ends = len(known) - 1 - best_from_end.searchsorted(surplus[starts] - 1e-6)
+    limits[starts] = ends * (equal[ends] - equal[starts] >= least)
+    return np.maximum.accumulate(limits)
 
 
 def _wavefronts(one: Sequence, other: Sequence) -> Iterator[dict[int, int]]:
@@ -315,6 +415,17 @@ def _wavefronts(one: Sequence, other: Sequence) -> Iterator[dict[int, int]]:
         lowest, highest = next(iter(front)) - 1, next(reversed(front)) + 1
 
 
+@lru_cache
+def _extension_limits(similarity: float, least: int) -> tuple[int, int, int]:
+    """The most words and edits of an extension, and how many differing words rule one out."""
+    most_edits = math.ceil(2 * least * (1 - similarity) / similarity)
+    return math.ceil(2 * least / similarity), most_edits, _hopeless(similarity)
+
+
+def _hopeless(similarity: float) -> int:
+    return int(_PATIENCE / similarity) + 3
+
+
 def _extended(
     first: Match,
     last: Match,
@@ -326,6 +437,10 @@ def _extended(
     least: int,
 ) -> Passage | None:
     """The passage around an alignment whose equal words exceed the share ``similarity`` by most."""
+    reach, most_edits, hopeless = _extension_limits(similarity, least)
+    lacking = least - words + edits
+    if lacking <= 0 and first.clear_before >= hopeless and last.clear_after >= hopeless:
+        return Passage(first.start, last.end, first.source_start, last.source_end, words, edits)
 
     def joined(left: Extension, right: Extension) -> Passage:
         return Passage(
@@ -337,33 +452,55 @@ def _extended(
             edits + left.edits + right.edits,
         )
 
-    reach = math.ceil(2 * least / similarity)
     end, source_end = last.word + last.words, last.source_word + last.words
     before, after = text.margins(first.word, end, reach)
     source_before, source_after = source.margins(first.source_word, source_end, reach)
-    left = _extension(before, source_before, similarity)
-    right = _extension(after, source_after, similarity)
-    lacking = least - words + edits
+    left = right = _NO_EXTENSION
+    if first.clear_before < hopeless:
+        left = _extension(before, source_before, similarity)
+    if last.clear_after < hopeless:
+        right = _extension(after, source_after, similarity)
     if left.words - left.edits + right.words - right.edits >= lacking:
         return joined(left, right)
     # What the middle has to spare can pay for more heavily edited ends that make it long enough.
-    most_edits = math.ceil(2 * least * (1 - similarity) / similarity)
     sides, near = [(before, source_before), (after, source_after)], lacking + most_edits
-    if sum(_in_common(one[:near], other[:near]) for one, other in sides) < lacking:
+    if sum(_in_common(bytes(one[:near]), bytes(other[:near])) for one, other in sides) < lacking:
         return None
-    options = product(*(_gainful(*map(bytes, side), most_edits) for side in sides))
-    longer = (joined(a, b) for a, b in options if a.words - a.edits + b.words - b.edits >= lacking)
-    surplus = partial(_surplus, similarity=similarity)
-    return max((passage for passage in longer if surplus(passage) >= 0), key=surplus, default=None)
+    sides = [tuple(map(bytes, side)) for side in sides]
+    most_equal = words - edits + sum(_in_common(*side) for side in sides)
+    affordable = max(int(most_equal * (1 - similarity) / similarity + 1e-6) - edits, 0)
+    lefts, rights = (_gainful(*side, min(affordable, most_edits)) for side in sides)
+    best = _best_ends(lefts, rights, words, edits, similarity, least)
+    return best and joined(*best)
+
+
+@lru_cache(maxsize=4096)
+def _best_ends(
+    lefts: tuple, rights: tuple, words: int, edits: int, similarity: float, least: int
+) -> tuple[Extension, Extension] | None:
+    """The two extensions that make a passage of an alignment, with the greatest surplus."""
+    found, highest = None, -math.inf
+    spare = words - edits - similarity * words + max(_surplus(end, similarity) for end in rights)
+    for left in lefts:
+        if spare + _surplus(left, similarity) < -1e-6:
+            continue
+        so_far, edited = words + left.words, edits + left.edits
+        for right in rights:
+            total = so_far + right.words
+            equal = total - edited - right.edits
+            if equal >= least and (surplus := equal - similarity * total) > highest:
+                found, highest = (left, right), surplus
+    return found if highest >= 0 else None
 
 
 def _surplus(alignment: Passage | Extension, similarity: float) -> float:
     return alignment.words - alignment.edits - similarity * alignment.words
 
 
-def _in_common(margin: memoryview, source_margin: memoryview) -> int:
+@lru_cache(maxsize=4096)
+def _in_common(margin: bytes, source_margin: bytes) -> int:
     """How many words two margins share, in any order."""
-    one, other = _bag(margin.tobytes()), _bag(source_margin.tobytes())
+    one, other = _bag(margin), _bag(source_margin)
     return sum([min(one[word], other[word]) for word in one.keys() & other.keys()])
 
 
@@ -391,7 +528,7 @@ def _best_extension(
     margin: bytes, source_margin: bytes, similarity: float
 ) -> tuple[Extension, int]:
     """The extension with the greatest surplus, and how many words it took to be sure of it."""
-    one, other, hopeless = _words(margin), _words(source_margin), int(_PATIENCE / similarity) + 3
+    one, other, hopeless = _words(margin), _words(source_margin), _hopeless(similarity)
     if set(one[:hopeless]).isdisjoint(other[:hopeless]):
         return _NO_EXTENSION, hopeless
     found, highest, seen = None, -math.inf, 0
@@ -405,15 +542,15 @@ def _best_extension(
 
 
 @lru_cache(maxsize=1024)
-def _gainful(margin: bytes, source_margin: bytes, most_edits: int) -> list[Extension]:
+def _gainful(margin: bytes, source_margin: bytes, most_edits: int) -> tuple[Extension, ...]:
     """The extensions of up to ``most_edits`` that have more equal words than all with fewer."""
     one, other, found = _words(margin), _words(source_margin), []
     if set(one[: most_edits + 1]).isdisjoint(other[: most_edits + 1]):
-        return [_NO_EXTENSION]
+        return (_NO_EXTENSION,)
     for extension in islice(_extensions(one, other), most_edits + 1):
         if not found or extension.words - extension.edits > found[-1].words - found[-1].edits:
             found.append(extension)
-    return found
+    return tuple(found)
 
 
 def _extensions(margin: list, source_margin: list) -> Iterator[Extension]:

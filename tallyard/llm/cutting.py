@@ -1,10 +1,13 @@
 """Cutting byte ranges out of texts."""
 
+from collections.abc import Iterable
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import values
+from tallyard.llm.batches import listed, values
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT = pa.struct({"kept": pa.binary(), "removed": _SPANS})
@@ -18,14 +21,16 @@ def without_spans(text: Column, spans: Column) -> Column:
 
     @F.arrow_udf("kept binary, removed array<struct<start:int,end:int>>")
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array(map(_cut, values(texts), values(cuts)), _CUT, size=len(texts))
+        ranges = zip(*(listed(cuts.flatten().field(name)) for name in ("start", "end")))
+        each = (islice(ranges, count) for count in listed(cuts.value_lengths().fill_null(0)))
+        return pa.array(map(_cut, values(texts), each), _CUT, size=len(texts))
 
     return cut(text, spans)
 
 
-def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, list[tuple[int, int]]]:
+def _cut(text: bytes, spans: Iterable[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
     runs = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans or []):
+    for start, end in sorted(spans):
         if runs and start <= runs[-1][1]:
             runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:

@@ -1,7 +1,7 @@
 """Finding the places of the seeds that a corpus repeats, when every word starts a seed.
 
-Most seeds are unique, so their places never travel. Each shard of documents sends one tally per
-distinct seed, gets back the totals of the repeated ones, and finds their places again by itself.
+Most seeds are unique, so only four bytes of them travel. Each shard of documents then sends one
+tally per seed that may repeat, gets back the totals of those that do, and finds their places again.
 """
 
 import math
@@ -14,24 +14,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import packed, portions, unpacked
+from tallyard.llm.batches import (
+    as_bytes,
+    listed,
+    packed_columns,
+    packed_schema,
+    portions,
+    unpacked_columns,
+)
 from tallyard.llm.corpus import KEY
-from tallyard.llm.seeds import Sampler, sampled_portions
 from tallyard.operators.skew import shuffle_partitions
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, materialize_outcome
+
+# Takes the words of some documents as numbers, with where each document starts and ends. Returns
+# the hash of the k-mer at each word, and whether that is a seed.
+Sampler = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+Columns = dict[str, np.ndarray]
 
 # More text than this is shuffled a part at a time, so that only one part is on disk.
 TEXT_BYTES_AT_ONCE = 2**26
 
 _TEXT_BYTES_PER_SHARD = 2**22
+_WORDS_AT_ONCE = 2**15
 _FILTER_BITS = 22
+_HALF = 2**32 - 1
 # Of a seed's ``occurrences``, at least ``alike`` come after the word ``before``.
-_TALLY = np.dtype(
-    {
-        "names": ["seed", "before", "doc", "shard", "occurrences", "alike"],
-        "formats": ["i8", "i4", "i8", "i4", "u4", "u4"],
-    }
-)
+_TALLY = {
+    "seed": "i8",
+    "before": "i4",
+    "doc": "i8",
+    "shard": "i4",
+    "occurrences": "u4",
+    "alike": "u4",
+}
 _SEEDS = (
     "doc bigint, version int, word int, length int, run int, seed bigint, source_doc bigint, "
     "occurrences bigint, alike bigint"
@@ -43,24 +58,34 @@ def shard_of(spark: SparkSession, size: int) -> Column:
     return F.pmod(F.xxhash64("doc"), F.lit(_shards(spark, size))).cast("int")
 
 
-def seed_totals(texts: DataFrame, size: int, sample: Sampler) -> DataFrame:
+def seed_totals(words: DataFrame, size: int, sample: Sampler) -> DataFrame:
     """For each ``shard``, the totals of its repeated seeds over the whole corpus.
 
-    ``texts`` have ``size`` bytes and lie together by ``shard``. ``sample`` gives each seed its
-    ``word`` and a hash of the word ``before``, 0 for none.
+    ``words`` has the documents of ``size`` bytes of text, together by ``shard``. Each word's number
+    is split into two bytes in ``codes`` and a third in ``checks``.
     """
-    spark = texts.sparkSession
+    spark = words.sparkSession
+    words, tasks = words.select("doc", "codes", "checks", "shard"), shuffle_partitions(spark)
+
+    def by_bucket(parcels: DataFrame, answer: Callable, schema: str) -> DataFrame:
+        buckets = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(answer, schema)
 
-    def totals(part: int, parts: int) -> DataFrame:
-        send = partial(_send, sample, _shards(spark, size // parts), part, parts)
-        tallies = texts.select(*KEY, "text", "shard").mapInArrow(send, "bucket int, records binary")
-        buckets = tallies.repartitionById(shuffle_partitions(spark), "bucket").groupBy("bucket")
-        return buckets.applyInArrow(_answer, "shard int, records binary")
+    def steps() -> DataFrame:
+        send = partial(_marks, sample, _shards(spark, size))
+        marks = words.mapInArrow(send, "bucket int, shard int, marks binary")
+        marks = materialize(by_bucket(marks, _repeated_marks, "shard int, marks binary"))
+        buckets, shards = _shards(spark, size // 2), words.groupBy("shard")
+        tallies = shards.cogroup(marks.groupBy("shard")).applyInArrow(
+            lambda own, marked: _tallies(own, marked, sample, buckets),
+            packed_schema("bucket", _TALLY),
+        )
+        return by_bucket(tallies, _answer, packed_schema("shard", _TALLY))
 
-    return in_parts(totals, 2 if size > TEXT_BYTES_AT_ONCE else 1)
+    return materialize_outcome(steps)
 
 
-def seed_places(texts: DataFrame, size: int, sample: Sampler, totals: DataFrame) -> DataFrame:
+def seed_places(words: DataFrame, sample: Sampler, totals: DataFrame) -> DataFrame:
     """Every place of a repeated ``seed``, with the ``source_doc`` in which that was first seen.
 
     If most of a seed's ``occurrences`` follow one and the same seed, ``alike`` is a lower bound of
@@ -70,13 +95,8 @@ def seed_places(texts: DataFrame, size: int, sample: Sampler, totals: DataFrame)
     Seeds that always and only occur one after the other share a row, that of the first, which
     stands for ``length`` of them. A long repeat thus takes few rows, not one for each word.
     """
-
-    def places(part: int, parts: int) -> DataFrame:
-        is_due = F.col("shard") % parts == part
-        own, known = (rows.where(is_due).groupBy("shard") for rows in (texts, totals))
-        return own.cogroup(known).applyInArrow(lambda a, b: _placed(a, b, sample), _SEEDS)
-
-    return in_parts(places, 4 if size > TEXT_BYTES_AT_ONCE else 1)
+    shards = words.groupBy("shard").cogroup(totals.groupBy("shard"))
+    return shards.applyInArrow(lambda own, known: _placed(own, known, sample), _SEEDS)
 
 
 def in_parts(step: Callable[[int, int], DataFrame], parts: int) -> DataFrame:
@@ -89,54 +109,101 @@ def _shards(spark: SparkSession, size: int) -> int:
     return tasks * max(math.ceil(size / tasks / _TEXT_BYTES_PER_SHARD), 1)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+def seeds_at(
+    at: np.ndarray, words: np.ndarray, firsts: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, Columns]:
+    """The document, hash and ``word`` of some seeds, and the word ``before`` each, 0 for none."""
+    owners = np.repeat(np.arange(len(firsts)), np.diff(at.searchsorted(firsts), append=len(at)))
+    word = (at - firsts[owners]).astype(np.int32)
+    return owners, hashes[at], {"word": word, "before": words[at - 1].view(np.int32) * (word > 0)}
+
+
+def _sampled(rows: Iterable[tuple], sample: Sampler) -> Iterator[tuple]:
+    """For a few documents at a time: their numbers, words and first words, and their sample."""
+    for some in portions(rows, lambda row: len(row[2]) + 1, _WORDS_AT_ONCE):
+        numbers, codes, checks, *_ = zip(*some)
+        bounds = np.cumsum([0, *map(len, checks)])
+        words = np.frombuffer(b"".join(checks), np.uint8).astype(np.uint32) << 16
+        words |= np.frombuffer(b"".join(codes), np.uint16)
+        yield numbers, words, bounds[:-1], *sample(words, bounds[:-1], bounds[1:])
+
+
+def _places(shard: pa.Table, sample: Sampler, wanted: np.ndarray) -> Columns:
+    """In order, the places of all seeds that are ``wanted`` or have such a mark, and a few more."""
+    rows = zip(range(len(shard)), listed(shard["codes"]), listed(shard["checks"]))
+    is_wanted, parts = _filter(wanted), []
+    for numbers, words, firsts, hashes, kept in _sampled(rows, sample):
+        at = np.flatnonzero(kept & is_wanted(hashes))
+        owners, seeds, fields = seeds_at(at, words, firsts, hashes)
+        parts.append({"seed": seeds, "row": numbers[0] + owners, **fields})
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
 
+def _taken(columns: Columns, rows: np.ndarray) -> Columns:
+    return {name: column.take(rows) for name, column in columns.items()}
 
-def _send(
-    sample: Sampler, buckets: int, part: int, parts: int, batches: Iterator[pa.RecordBatch]
+
+def _marks(
+    sample: Sampler, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def due(seeds: pa.RecordBatch) -> pa.RecordBatch:
-        return seeds.take(np.flatnonzero(seeds["seed"].to_numpy() // buckets % parts == part))
-
-    for shard, rows in groupby(_rows(batches), lambda row: row[3]):
-        sampled = map(due, sampled_portions((row[:3] for row in rows), sample))
-        for some in portions(sampled, len, _TEXT_BYTES_PER_SHARD // 8):
-            seeds = pa.concat_batches(some)
-            tallies = np.empty(len(seeds), _TALLY)
-            for name in ("seed", "before", "doc"):
-                tallies[name] = seeds[name].to_numpy()
-            tallies["shard"], tallies["occurrences"] = shard, 1
-            tallies["alike"] = tallies["before"] != 0
-            repeats, leaders = _add_up(tallies)
-            kept = np.ones(len(tallies), bool)
-            kept[repeats] = repeats == leaders
-            tallies = tallies.compress(kept)
-            yield packed(tallies, "bucket", tallies["seed"] % buckets)
+    """The upper halves of a shard's seeds, at most twice each, in buckets by their lower halves."""
+    rows = (row for batch in batches for row in zip(*map(listed, batch.columns)))
+    for shard, own in groupby(rows, lambda row: row[3]):
+        seeds = (hashes[kept] for _, _, _, hashes, kept in _sampled(own, sample))
+        keys = ((some & _HALF) * buckets & ~_HALF | some >> 32 & _HALF for some in seeds)
+        for some in portions(keys, len, _TEXT_BYTES_PER_SHARD // 4):
+            marks = np.sort(np.concatenate([[-1, -1], *some]))
+            marks = marks[2:][marks[2:] != marks[:-2]]
+            bounds = marks.searchsorted(np.arange(buckets + 1) << 32)
+            filled = np.flatnonzero(np.diff(bounds)).astype(np.int32)
+            contents = as_bytes(marks.astype(np.int32), np.append(bounds[filled], len(marks)))
+            parcels = [filled, np.full_like(filled, shard), contents]
+            yield pa.record_batch(parcels, ["bucket", "shard", "marks"])
+
+
+def _repeated_marks(parcels: pa.Table) -> pa.Table:
+    """Of each shard's marks, all that occur more than once in the bucket, and a few others."""
+    contents = listed(parcels["marks"])
+    marks = np.frombuffer(b"".join(contents), np.int32)
+    shared = np.flatnonzero(_filter(_twice(marks))(marks))
+    bounds = shared.searchsorted(np.cumsum([0, *map(len, contents)]) // marks.itemsize)
+    return pa.table({"shard": parcels["shard"], "marks": as_bytes(marks[shared], bounds)})
+
+
+def _tallies(words: pa.Table, marked: pa.Table, sample: Sampler, buckets: int) -> pa.Table:
+    tallies = _places(words, sample, np.frombuffer(b"".join(listed(marked["marks"])), np.int32))
+    kept = np.ones(len(tallies["seed"]), bool)
+    tallies |= {name: words[name].to_numpy()[tallies["row"]] for name in ("doc", "shard")}
+    tallies |= {"occurrences": kept, "alike": tallies["before"] != 0}
+    tallies = {name: tallies[name].astype(kind, copy=False) for name, kind in _TALLY.items()}
+    repeats, leaders = _add_up(tallies)
+    kept[repeats] = repeats == leaders
+    bucket = (tallies["seed"] & _HALF) * buckets >> 32
+    return pa.Table.from_batches([packed_columns(tallies, np.flatnonzero(kept), "bucket", bucket)])
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
-    tallies = unpacked(parcels, _TALLY)
+    tallies = unpacked_columns(parcels, _TALLY)
     repeats, leaders = _add_up(tallies)
-    leader = np.arange(len(tallies))
+    leader = np.arange(len(tallies["seed"]))
     leader[repeats] = leaders
-    shared = np.flatnonzero(tallies["occurrences"][leader] > 1)
-    totals = tallies.take(leader[shared])
-    totals["shard"] = tallies["shard"][shared]
+    shared = np.flatnonzero((tallies["occurrences"] > 1).take(leader))
+    totals = _taken(tallies, leader[shared]) | {"shard": tallies["shard"][shared]}
     totals["alike"] *= totals["alike"] > totals["occurrences"] // 2
-    return pa.Table.from_batches([packed(totals, "shard", totals["shard"])])
+    parcels = packed_columns(totals, np.arange(len(shared)), "shard", totals["shard"])
+    return pa.Table.from_batches([parcels])
 
 
-def _add_up(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(tallies: Columns) -> tuple[np.ndarray, np.ndarray]:
     """Sum each seed's tallies into the one with most ``alike``; give all their places and its."""
-    seeds = np.ascontiguousarray(tallies["seed"])
-    in_order = np.sort(seeds)
-    repeats = _perhaps_among(seeds, in_order[1:][in_order[1:] == in_order[:-1]])
-    some = tallies.take(repeats)
+    seeds = tallies["seed"]
+    repeats = np.flatnonzero(_filter(_twice((seeds >> 32).astype(np.int32)))(seeds))
+    repeats = repeats[_order(seeds[repeats])]
+    some = _taken(tallies, repeats)
     opens = np.flatnonzero(np.diff(some["seed"], prepend=~some["seed"][:1]))
     ranks = some["alike"].astype(np.uint64) << np.uint64(32) | repeats.view(np.uint64)
     firsts = np.maximum.reduceat(ranks, opens).astype(np.uint32)
-    leaders = np.repeat(firsts, np.diff(opens, append=len(some)))
+    leaders = np.repeat(firsts, np.diff(opens, append=len(repeats)))
     alike = some["alike"] * (some["before"] == tallies["before"][leaders])
     tallies["alike"][firsts] = np.add.reduceat(alike, opens)
     tallies["occurrences"][firsts] = np.add.reduceat(some["occurrences"], opens)
@@ -144,27 +211,38 @@ def _add_up(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeats, leaders
 
 
-def _perhaps_among(seeds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The places of all ``wanted`` seeds and of a few others, in the order of the seeds."""
+def _twice(marks: np.ndarray) -> np.ndarray:
+    in_order = np.sort(marks)
+    return in_order[1:][in_order[1:] == in_order[:-1]]
+
+
+def _filter(wanted: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of seeds or marks by their upper bits, which all the ``wanted`` ones pass."""
     marked = np.zeros(2**_FILTER_BITS, bool)
-    marked[wanted >> 64 - _FILTER_BITS] = True
-    places = np.flatnonzero(marked[seeds >> 64 - _FILTER_BITS])
-    return places[np.argsort(seeds[places])]
-
-
-def _placed(texts: pa.Table, answers: pa.Table, sample: Sampler) -> pa.Table:
-    contents, totals = texts["text"].to_pylist(), unpacked(answers, _TALLY)
-    numbered = ((number, 0, text) for number, text in enumerate(contents))
-    sampled = pa.concat_batches(list(sampled_portions(numbered, sample)))
-    seeds, totals = sampled["seed"].to_numpy(), totals.take(np.argsort(totals["seed"]))
-    places = _perhaps_among(seeds, totals["seed"])
-    at = np.searchsorted(totals["seed"][:-1], seeds[places])
-    answer = np.full(len(seeds), -1, np.int32)
-    answer[places] = np.where(totals["seed"][at] == seeds[places], at, -1)
-    places = np.flatnonzero(answer >= 0)
-    totals = totals.take(answer[places])
-
-    owner, word, before = (sampled[name].to_numpy()[places] for name in ("doc", "word", "before"))
+
+    def cells(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 8 * hashes.itemsize - _FILTER_BITS) + len(marked) // 2
+
+    marked[cells(wanted)] = True
+    return lambda hashes: marked.take(cells(hashes))
+
+
+def _order(seeds: np.ndarray) -> np.ndarray:
+    """The order of the seeds. Sorting their upper bits with their places nearly gives it."""
+    places = (1 << len(seeds).bit_length()) - 1
+    order = np.sort(seeds & ~places | np.arange(len(seeds))) & places
+    return order[seeds[order].argsort(kind="stable")]
+
+
+def _placed(words: pa.Table, answers: pa.Table, sample: Sampler) -> pa.Table:
+    totals = unpacked_columns(answers, _TALLY)
+    sampled, known = _places(words, sample, totals["seed"]), _order(totals["seed"])
+    order, answer = _order(sampled["seed"]), np.empty_like(sampled["seed"])
+    answer[order] = known[totals["seed"][known[:-1]].searchsorted(sampled["seed"][order])]
+    places = np.flatnonzero(totals["seed"][answer] == sampled["seed"])
+    totals = _taken(totals, answer[places])
+
+    owner, word, before = (sampled[name][places] for name in ("row", "word", "before"))
     goes_on = (totals["alike"] > 0) & (before == totals["before"])
     goes_on &= (np.diff(word, prepend=0) == 1) & (np.diff(owner, prepend=-1) == 0)
     occurrences = totals["occurrences"].astype(np.int64)
@@ -179,4 +257,4 @@ def _placed(texts: pa.Table, answers: pa.Table, sample: Sampler) -> pa.Table:
         "occurrences": occurrences[firsts],
         "alike": totals["alike"][firsts].astype(np.int64),
     }
-    return pa.table({name: texts[name].to_numpy()[owner[firsts]] for name in KEY} | fields)
+    return pa.table({name: words[name].to_numpy()[owner[firsts]] for name in KEY} | fields)

@@ -7,10 +7,8 @@ so the alignments grow with the occurrences of a passage and not with their pair
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
-from contextvars import copy_context
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyard.llm.batches import portions, values
+from tallyard.llm.batches import as_bytes, listed, portions
 from tallyard.llm.candidates import candidate_sources, shifted_seed
 from tallyard.llm.chaining import Passage, align, chains, maximal_matches, split_texts, word_bounds
 from tallyard.llm.corpus import KEY, keyed_bytes, run_steps, text_bytes, with_findings, with_run
 from tallyard.llm.cutting import without_spans
-from tallyard.llm.occurrences import seed_places, seed_totals, shard_of
-from tallyard.llm.seeds import Sampler, inside
+from tallyard.llm.occurrences import Sampler, seed_places, seed_totals, seeds_at, shard_of
+from tallyard.llm.seeds import inside
 from tallyard.operators.skew import never_broadcast, shuffle_partitions, skew_join
 from tallyard.sources.scratch import (
     materialize,
     materialize_counted,
     materialize_measured,
     materialize_outcome,
-    short_lived_scratch,
 )
 
 _SOURCE = ["source_doc", "source_version"]
@@ -70,7 +67,7 @@ def remove_repeated_passages(
     def find() -> DataFrame:
         texts = keyed_bytes(documents)
         copies, size = _copies(texts)
-        sample = partial(_sample, seed_words, 2 * passage_words)
+        sample = partial(_kmers, seed_words, 2 * passage_words)
         seeds, codes = _seeded(texts, copies, size, sample)
         # The passage that a copy is as a whole is worked out once, from its source against itself.
         themselves = copies.select(*_SOURCE, *_SOURCE).toDF(*KEY, *_SOURCE).distinct()
@@ -78,25 +75,37 @@ def remove_repeated_passages(
         tried = materialize(likely.union(themselves))
         found = _aligned(tried, texts, compare)
         copied = skew_join(copies, found.where("source_doc = doc").drop(*KEY), _SOURCE)
-        sift = partial(_sifted, seeds, codes, passage_words, similarity)
+        shard = shard_of(documents.sparkSession, size)
+        sift = partial(_sifted, codes, shard, passage_words, similarity)
         align_pairs = partial(_aligned, texts=texts, compare=compare)
         found = found.where("source_doc < doc")
-        passages = _searched(seeds, tried, found, sift, align_pairs, seed_words).unionByName(copied)
-        passages = passages.withColumnRenamed("source_doc", "source_id")
-        passage = F.struct("start", "end", "source_id", *Passage._fields[2:])
-        return passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+        passages = _searched(seeds, tried, found, sift, align_pairs).unionByName(copied)
+        return _listed_by_document(passages)
 
     def columns(found: Column) -> dict[str, Column]:
         spans = F.arrays_zip(*(found["passages"][name].alias(name) for name in ("start", "end")))
-        kept = without_spans(text_bytes(), spans)["kept"].cast("string")
+        is_cut = found["passages"].isNotNull()
+        kept = without_spans(F.when(is_cut, text_bytes()).otherwise(F.lit(b"")), spans)["kept"]
         return {
-            "text": F.when(F.col("text").isNotNull(), kept),
+            "text": F.when(is_cut, kept.cast("string")).otherwise(F.col("text")),
             "passages": F.coalesce(found["passages"], F.array()),
         }
 
     return with_findings(documents, run_steps(documents.sparkSession, find), columns)
 
 
+def _listed_by_document(found: DataFrame) -> DataFrame:
+    """The distinct ``passages`` that each document has from all its sources, in order."""
+
+    def with_source(passage: Column) -> Column:
+        fields = [passage[name].alias(name) for name in Passage._fields]
+        return F.struct(*fields[:2], F.col("source_doc").alias("source_id"), *fields[2:])
+
+    ordered = F.sort_array(F.flatten(F.collect_list(F.transform("passages", with_source))))
+    distinct = F.filter("passages", lambda one, at: ~one.eqNullSafe(F.get("passages", at - 1)))
+    return found.groupBy(*KEY).agg(ordered.alias("passages")).withColumn("passages", distinct)
+
+
 def _copies(texts: DataFrame) -> tuple[DataFrame, int]:
     """The later documents of each text with the earliest as their source, and all texts' bytes."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
@@ -114,23 +123,23 @@ def _seeded(
 ) -> tuple[DataFrame, DataFrame]:
     """The repeated seeds and the word ``codes`` of the documents that are not copies."""
     spark = texts.sparkSession
-    # A row without text marks a copy, so that one shuffle both drops them and gathers the shards.
-    originals = (
-        texts.unionByName(copies.select(*KEY), allowMissingColumns=True)
+    # Words are hashed once; the later passes read their numbers, which are shorter than the text.
+    encode = F.arrow_udf(_word_codes, "codes binary, checks binary")
+    words = texts.select(*KEY, encode("text").alias("words")).select(*KEY, "words.*")
+    # A row without words marks a copy, so that one shuffle both drops them and gathers the shards.
+    firsts = (F.first(name).alias(name) for name in ("codes", "checks"))
+    words = materialize(
+        words.unionByName(copies.select(*KEY), allowMissingColumns=True)
         .withColumn("shard", shard_of(spark, size))
         .repartitionById(shuffle_partitions(spark), "shard")
         .groupBy("shard", *KEY)
-        .agg(F.first("text").alias("text"), F.bool_or(F.isnull("text")).alias("is_copy"))
+        .agg(*firsts, F.bool_or(F.isnull("codes")).alias("is_copy"))
         .where("not is_copy")
     )
-    encode = F.arrow_udf(_word_codes, "binary")
-    # The results are stored on behalf of the caller, and so outlive the texts and the totals.
-    caller = copy_context()
-    with short_lived_scratch():
-        originals = materialize(originals)
-        totals = seed_totals(originals, size, sample)
-        seeds = caller.run(seed_places, originals, size, sample, totals)
-        return seeds, caller.run(materialize, originals.select(*KEY, encode("text").alias("codes")))
+    seeds = materialize_outcome(
+        lambda: seed_places(words, sample, seed_totals(words, size, sample))
+    )
+    return seeds, words.select(*KEY, "codes")
 
 
 def _likely(seeds: DataFrame, documents: DataFrame, over: float) -> DataFrame:
@@ -145,17 +154,19 @@ def _searched(
     seeds: DataFrame,
     tried: DataFrame,
     found: DataFrame,
-    sift: Callable[[DataFrame, int], DataFrame],
+    sift: Callable[[DataFrame, DataFrame, int], DataFrame],
     align_pairs: Callable[[DataFrame], DataFrame],
-    seed_words: int,
 ) -> DataFrame:
     """Align documents with sources until each seed is covered or has no source left to try."""
     waiting, covering, limit = seeds.where("source_doc < doc"), found, _FIRST_WAVE
     while True:
-        asking, count = materialize_counted(_asking(waiting, covering, seed_words))
+        asking, count = materialize_counted(_asking(waiting, covering))
         if not count:
             return found
-        offered = sift(asking, limit)
+        if limit > _FIRST_WAVE:
+            left = materialize(waiting.select("seed").distinct())
+            seeds = materialize(seeds.join(left, "seed", "left_semi"))
+        offered = sift(seeds, asking, limit)
         pairs = offered.select(*KEY, *_SOURCE).distinct()
         fresh, count = materialize_counted(pairs.join(tried, [*KEY, *_SOURCE], "left_anti"))
         if count:
@@ -191,39 +202,55 @@ def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, mixed(hashes)
 
 
+def _word_numbers(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Three bytes for each word of some joined texts, and the word at which each starts and ends.
+
+    The lower two bytes are the word's code, of which 0 and 1 stay free.
+    """
+    word_starts, hashes = _word_hashes(data)
+    numbers = hashes.astype(np.uint32) & 0xFF0000 | np.maximum(hashes.astype(np.uint16), 2)
+    return numbers, word_starts.searchsorted(starts), word_starts.searchsorted(ends)
+
+
 def _word_codes(texts: pa.Array) -> pa.Array:
-    """Two bytes for each word of each text; the codes 0 and 1 stay free."""
-    encoded = []
-    for some in portions(values(texts), lambda text: len(text) + 1, _PORTION_BYTES):
-        starts, hashes = _word_hashes(b"\n".join(some))
-        codes = np.maximum(hashes.astype(np.uint16), 2)
-        firsts = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in some)]))
-        encoded += [codes[first:last].tobytes() for first, last in pairwise(firsts.tolist())]
-    return pa.array(encoded, pa.binary())
+    """The ``codes`` of each text's words, and the third bytes of their numbers as ``checks``."""
+    parts, sizes = [np.zeros(0, np.uint32)], [[0]]
+    for some in portions(listed(texts), lambda text: len(text) + 1, _PORTION_BYTES):
+        bounds = np.cumsum([0, *(len(text) + 1 for text in some)])
+        numbers, firsts, lasts = _word_numbers(b"\n".join(some), bounds[:-1], bounds[1:])
+        parts.append(numbers)
+        sizes.append(lasts - firsts)
+    numbers, bounds = np.concatenate(parts), np.concatenate(sizes).cumsum()
+    fields = numbers.astype(np.uint16), (numbers >> 16).astype(np.uint8)
+    return pa.StructArray.from_arrays([as_bytes(f, bounds) for f in fields], ["codes", "checks"])
 
 
 def _sample(k: int, reach: int, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    """Every k-mer of words; of those with nothing but one word in ``reach``, the outermost."""
-    word_starts, words = _word_hashes(data)
-    firsts, lasts = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
-    hashes = words[k - 1 :].copy()
+    """All the seeds of some joined texts at once, without storing the numbers of their words."""
+    words, firsts, lasts = _word_numbers(data, starts, ends)
+    hashes, kept = _kmers(k, reach, words, firsts, lasts)
+    return seeds_at(np.flatnonzero(kept), words, firsts, hashes)
+
+
+def _kmers(k: int, reach: int, words: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple:
+    """Every k-mer is a seed; of those with nothing but one word in ``reach``, the outermost."""
+    wide = words.astype(np.uint64)
+    hashes = wide[k - 1 :] * _BASE
     for at in range(k - 1):
+        hashes += wide[at : at + len(hashes)]
         hashes *= _BASE
-        hashes += words[at : at + len(hashes)]
+    hashes ^= hashes >> np.uint64(32)
     kept = inside(firsts, lasts - (k - 1), len(hashes))
 
     stutters = kept[1:] & kept[:-1] & (hashes[1:] == hashes[:-1])
     stutters[firsts[(0 < firsts) & (firsts < len(hashes))] - 1] = False
     bounds = np.flatnonzero(np.diff(stutters, prepend=False, append=False))
-    kept &= ~inside(bounds[::2] + reach + 1, bounds[1::2] - reach, len(hashes))
-
-    at = np.flatnonzero(kept)
-    owners = np.repeat(np.arange(len(firsts)), np.diff(at.searchsorted(firsts), append=len(at)))
-    word = at - firsts[owners]
-    return owners, hashes[at], {"word": word, "before": words[at - 1].astype(np.int32) * (word > 0)}
+    if (bounds[1::2] - bounds[::2] > 2 * reach).any():
+        kept &= ~inside(bounds[::2] + reach + 1, bounds[1::2] - reach, len(hashes))
+    return hashes.view(np.int64), kept
 
 
-def _asking(waiting: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
+def _asking(waiting: DataFrame, found: DataFrame) -> DataFrame:
     """The seeds outside all passages, once for each ``kind`` of source that they have to try.
 
     Sources in which the seed goes on with a run are of one kind, and all others of the other. If it
@@ -232,60 +259,60 @@ def _asking(waiting: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
     Of the seeds that are folded into a place, only one right after a passage therefore has to ask.
     It lies ``shift`` words after that place, as it does in all of the place's sources.
     """
-    word, beyond = F.col("word"), F.col("end_word") - (seed_words - 1)
-    stretches = with_run(found, [], word, beyond).groupBy(*KEY, "run")
-    stretches = stretches.agg(F.min(word).alias("start"), F.max(beyond).alias("end"))
-    covered = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-    is_covered = F.exists("covered", lambda run: (run["start"] <= word) & (word < run["end"]))
-    leads = (F.col("run") == word) | F.array_contains("covered.end", word).eqNullSafe(True)
-    shift = F.explode(F.coalesce(F.when(F.col("length") > 1, _shifts()), F.array(F.lit(0))))
-    is_shifted = F.col("shift") > 0
+    word, stretches = F.col("word"), found.select(*KEY, F.inline("covered"))
+    stretches = with_run(stretches, [], F.col("start"), F.col("end")).groupBy(*KEY, "run")
+    stretches = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    covered = F.sort_array(F.collect_list(F.struct("start", "end")))
+    start, end = F.lit(-1), F.lit(2**31 - 1)
+    starts, ends = F.array_prepend(covered["end"], start), F.array_append(covered["start"], end)
+    between = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+    gaps = stretches.groupBy(*KEY).agg(between.alias("gaps"))
+    everywhere = F.array(F.struct(start.alias("start"), end.alias("end")))
+    leads = (F.col("run") == word) | (F.col("start") >= word)
     return (
-        waiting.join(covered.hint("shuffle_hash"), KEY, "left")
-        .withColumn("shift", shift)
-        .withColumn("kind", F.explode(F.array(F.lit(False), F.when(is_shifted | leads, True))))
+        waiting.join(gaps.hint("shuffle_hash"), KEY, "left")
+        .select(*waiting.columns, F.inline(F.coalesce("gaps", everywhere)))
+        .where((F.col("start") < word + F.col("length")) & (word < F.col("end")))
+        .withColumn("shift", F.greatest(F.col("start") - word, F.lit(0)))
+        .withColumn("kind", F.explode(F.array(F.lit(False), F.when(leads, True))))
         .withColumn("peers", _peers(F.col("kind")))
         .where("kind is not null and peers > 0")
-        .where(is_shifted | ~is_covered.eqNullSafe(True))
         .select(*KEY, "seed", "word", "shift", "run", "kind", "peers")
     )
 
 
-def _shifts() -> Column:
-    """0, and how far after a place each of its folded seeds lies at which ``covered`` ones end."""
-    ends = F.transform("covered.end", lambda end: end - F.col("word"))
-    return F.array_prepend(F.filter(ends, lambda end: (0 < end) & (end < F.col("length"))), 0)
-
-
 def _peers(goes_on: Column) -> Column:
     """About how many of a seed's occurrences go on with a run, or how many do not."""
     return F.when(goes_on, F.col("alike")).otherwise(F.col("occurrences") - F.col("alike"))
 
 
 def _sifted(
-    seeds: DataFrame,
     codes: DataFrame,
+    shard: Column,
     passage_words: int,
     similarity: float,
+    seeds: DataFrame,
     asking: DataFrame,
     limit: int,
 ) -> DataFrame:
     goes_on = F.col("run") != F.col("word")
     sources = seeds.withColumns({"kind": goes_on, "peers": _peers(goes_on)})
-    return materialize_outcome(
-        lambda: candidate_sources(asking, sources, codes, passage_words, similarity, limit)
-    )
+    sift = partial(candidate_sources, asking, sources, codes, shard, few=limit > _FIRST_WAVE)
+    return materialize_outcome(lambda: sift(passage_words, similarity, limit))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame:
-    """The passages of each document and source, which run from ``word`` up to ``end_word``."""
-    names = [*Passage._fields, "word", "end_word"]
-    fields = ",".join(f"{name}:int" for name in names)
-    kind = pa.list_(pa.struct(dict.fromkeys(names, pa.int32())))
+    """The pairs that have ``passages``, with the ranges of words whose seeds are ``covered``."""
+    lists = {"passages": Passage._fields, "covered": ("start", "end")}
+    kind = pa.struct(
+        {name: pa.list_(pa.struct(dict.fromkeys(lists[name], pa.int32()))) for name in lists}
+    )
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
+    @F.arrow_udf(
+        ", ".join(f"{name} array<struct<{':int,'.join(lists[name])}:int>>" for name in lists)
+    )
     def align_texts(own: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.array(list(map(list, map(compare, values(own), values(sources)))), kind)
+        return pa.array(map(compare, listed(own), listed(sources)), kind, size=len(own))
 
     def steps() -> DataFrame:
         named = pairs.select(*KEY).union(pairs.select(*_SOURCE)).distinct()
@@ -295,22 +322,22 @@ def _aligned(pairs: DataFrame, texts: DataFrame, compare: Callable) -> DataFrame
             both = never_broadcast(both).join(needed.toDF(*key, f"{side}text"), key)
         # Periodic texts are small in a shuffle and slow to align, so size is no guide to the tasks.
         both = both.repartition(shuffle_partitions(texts.sparkSession), F.hash(*KEY, *_SOURCE))
-        found = both.select(*KEY, *_SOURCE, F.inline_outer(align_texts("text", "source_text")))
-        return found.where("words is not null")
+        found = both.select(*KEY, *_SOURCE, align_texts("text", "source_text").alias("found"))
+        return found.select(*KEY, *_SOURCE, "found.*")
 
-    return materialize_outcome(steps)
+    return materialize_outcome(steps).where(F.size("covered") > 0)
 
 
 def _passages(
     seed_words: int, least: int, similarity: float, gap_cost: float, text: bytes, source: bytes
-) -> Iterator[tuple]:
-    text, source = text.lower(), source.lower()
+) -> tuple[list[Passage], list[tuple[int, int]]]:
+    text, source, found = text.lower(), source.lower(), []
     if text == source:
         starts, ends = word_bounds(text)
-        if len(starts) >= least:
-            whole = int(starts[0]), int(ends[-1])
-            yield *Passage(*whole, *whole, len(starts), 0), 0, len(starts)
-        return
+        if len(starts) < least:
+            return [], []
+        whole = int(starts[0]), int(ends[-1])
+        return [Passage(*whole, *whole, len(starts), 0)], _covered([0], [len(starts)], seed_words)
     text, source = split_texts(text, source)
     # Periodic text matches its source at every shift; what is a passage already needs no more.
     # These are the passages that no other holds, in order, after an empty one.
@@ -323,11 +350,25 @@ def _passages(
         else:
             continue
         for passage in align(text, source, chain, similarity, least):
-            word = bisect_left(text.starts, passage.start)
-            end = bisect_left(text.starts, passage.end, word)
+            word, end = match.word, match.word + match.words
+            if passage.start != match.start or passage.end != match.end:
+                word = bisect_left(text.starts, passage.start)
+                end = bisect_left(text.starts, passage.end, word)
             if ends[bisect_right(firsts, word) - 1] < end:
                 held = slice(bisect_left(firsts, word), bisect_right(ends, end))
                 firsts[held], ends[held] = [word], [end]
-                yield *passage, word, end
+                found.append(passage)
         if ends[0] == len(text.words):
-            return
+            break
+    return found, _covered(firsts, ends, seed_words)
+
+
+def _covered(firsts: list[int], ends: list[int], seed_words: int) -> list[tuple[int, int]]:
+    """The ranges of words whose seeds lie within one of some ordered passages."""
+    ranges = []
+    for first, end in zip(firsts, ends):
+        if ranges and first <= ranges[-1][1]:
+            first = ranges.pop()[0]
+        if end:
+            ranges.append((first, end - (seed_words - 1)))
+    return ranges

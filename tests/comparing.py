@@ -69,6 +69,14 @@ def recording_plans() -> Iterator[list[str]]:
 
 def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     """The rows that ``work`` writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> Iterator:
     context = spark.sparkContext._jsc.sc()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -79,8 +87,7 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
 
     before = next((stage.stageId() for stage in latest_first()), -1)
     work()
-    stages = takewhile(lambda stage: stage.stageId() > before, latest_first())
-    return sum(stage.shuffleWriteRecords() for stage in stages)
+    return takewhile(lambda stage: stage.stageId() > before, latest_first())
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

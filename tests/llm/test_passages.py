@@ -1,17 +1,19 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyard.llm import candidates, chaining
 from tallyard.llm.candidates import _may_align, _often_set, _pair_codes
 from tallyard.llm.chaining import Match, chains, edit_distance, maximal_matches, split_texts
-from tallyard.llm.passages import remove_repeated_passages
+from tallyard.llm.passages import _passages, remove_repeated_passages
 from tallyard.llm.queries import repeated_passages
-from tests.comparing import rows_shuffled
+from tests.comparing import bytes_shuffled, rows_shuffled
 from tests.llm.corpora import documents, odd_documents, prose, results, stored_documents
 
 WORDS = st.lists(st.sampled_from("abc"), max_size=12)
@@ -224,3 +226,87 @@ def test_sifting_keeps_every_source_that_aligns(equal, edits, vocabulary):
     hits = np.array([np.isin(codes[at][codes[at] > 0], codes[at + 1]).sum() for at in askers])
     assert hits.min() >= equal - edits - 1
     assert _may_align(contexts, askers, askers + 1, hits, 50, 0.8).all()
+
+
+def stutters(draw: random.Random, size: int, vocabulary: int) -> list[int]:
+    """Runs of one word each, made up for the tests."""
+    words = []
+    while len(words) < size:
+        words += [draw.randrange(2, 2 + vocabulary)] * draw.choice([1, 7, 25, 36, 60])
+    return words[:size]
+
+
+def noisy_loop(draw: random.Random, size: int) -> list[int]:
+    """A repeated phrase in which many words are replaced, made up for the tests."""
+    return [draw.randrange(30) if draw.random() < 0.14 else at % 30 for at in range(size)]
+
+
+def as_text(words: list[int]) -> bytes:
+    return b" ".join(b"w%d" % word for word in words)
+
+
+def places_of(contexts: list[list[int]], tiles: list[int] | int = 0) -> np.ndarray:
+    layout = [("doc", "i8"), ("version", "i4"), ("context", "u2", 200), *candidates._PLACE.items()]
+    places = np.ones(len(contexts), np.dtype(layout, align=True))
+    places["doc"], places["context"], places["tile"] = range(len(contexts)), contexts, tiles
+    return places
+
+
+def test_words_that_never_repeat_move_few_bytes(spark):
+    count, size = 100, 3_000
+    cleaned = documents(spark, [(at, prose(at, size)) for at in range(count)])
+    assert 0 < bytes_shuffled(spark, lambda: remove_repeated_passages(cleaned)) < 18 * count * size
+
+
+def test_a_repeat_within_one_shard_is_found(spark, setting):
+    setting("spark.sql.shuffle.partitions", "1")
+    rows = [(-(2**40), prose(1, 60)), (2**40, f"{prose(2, 10)} {prose(1, 60)}")]
+    found = results(remove_repeated_passages(documents(spark, rows)), "text")
+    assert sorted(found) == [rows[0], (2**40, f"{prose(2, 10)} ")]
+
+
+def test_stutters_too_short_for_a_passage_are_not_compared_word_by_word(monkeypatch):
+    compared = Mock(wraps=_may_align)
+    monkeypatch.setattr(candidates, "_may_align", compared)
+    contexts = [[3 + at] * 100 + [2] * 36 + [3 + at] * 64 for at in range(50)]
+    found = candidates._earliest(places_of([*contexts, contexts[7]]), 50, 0.8, 4)
+    assert [(row["doc"], row["source_doc"]) for row in found.to_pylist()] == [(50, 7)]
+    assert sum(len(call.args[1]) for call in compared.call_args_list) < len(contexts)
+
+
+@pytest.mark.parametrize("sizes", [[1, 2, 70, 5, 130], [3, 600, 40]])
+def test_tiles_of_any_size_lose_no_pair_that_may_align(sizes):
+    draw, tiles = random.Random(0), np.arange(len(sizes)).repeat(sizes)
+    edges = [draw.choice([0, 0, 60, 100]) for _ in tiles]
+    places = places_of([[0] * edge + stutters(draw, 200 - edge, 40) for edge in edges], tiles)
+    contexts, wanted = places["context"], []
+    codes = _pair_codes(contexts.copy())
+    for source, held in enumerate(codes):
+        hits = np.isin(codes, held[held > 0]).sum(axis=1) * (tiles == tiles[source])
+        wanted += [[at, source, hits[at]] for at in np.flatnonzero(hits >= 29) if at > source]
+    pairs = np.concatenate(list(candidates._sharing_pairs(places, 29, lambda at: at >= 0)), axis=1)
+    assert sorted(pairs.T.tolist()) == sorted(wanted)
+    kept = candidates._past_runs(contexts, 50, 0.8, pairs)
+    assert kept.shape[1] < pairs.shape[1]
+    possible = [some[:, _may_align(contexts, *some, 50, 0.8)].tolist() for some in (kept, pairs)]
+    assert possible[0] == possible[1] != [[], [], []]
+
+
+def test_a_noisy_loop_weighs_its_ends_without_building_a_passage_for_each(monkeypatch):
+    draw, built = random.Random(0), Mock(wraps=chaining.Passage)
+    monkeypatch.setattr(chaining, "Passage", built)
+    texts = split_texts(as_text(noisy_loop(draw, 300)), as_text(noisy_loop(draw, 300)))
+    linked = chains(maximal_matches(*texts, 5, 0.8, 40), 0.1, 40)
+    found = [passage for chain in linked for passage in chaining.align(*texts, chain, 0.8, 40)]
+    assert 0 < len(found) == built.call_count
+
+
+@pytest.mark.parametrize(("similarity", "least"), [(0.8, 40), (0.6, 30), (1.0, 20)])
+def test_crowds_of_matches_give_the_same_passages_as_one_by_one(similarity, least, monkeypatch):
+    draw = random.Random(least)
+    texts = [as_text(stutters(draw, 400, size)) for size in (3, 8, 20) for _ in range(6)]
+    texts += [as_text(noisy_loop(draw, 200)) for _ in range(3)]
+    found = [_passages(5, least, similarity, 0.1, *pair) for pair in pairwise(texts)]
+    monkeypatch.setattr(chaining, "_CROWD", 10**9)
+    assert any(passages for passages, _ in found)
+    assert found == [_passages(5, least, similarity, 0.1, *pair) for pair in pairwise(texts)]
